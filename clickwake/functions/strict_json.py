@@ -1,69 +1,78 @@
 """Strict JSON decoding, as pieces of SQL text that compose into one projection.
 
-`from_json` turns `4711` into a string and stops reading after the first value, so it cannot
-tell a sound record from a damaged one. Parsing into a VARIANT keeps each value's JSON type,
-which is then checked against the declared column type. Nothing is ever converted.
+`from_json` turns `4711` into a string and reads on after some syntax errors, so it cannot tell a
+sound record from a damaged one. Parsing into a VARIANT keeps each value's JSON type, which is then
+checked against the declared column type. Nothing is ever converted. An object that repeats a
+field name has no single meaning, and counts as damaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, StringType, StructType
 
 from clickwake.functions.names import quoted
 
+PARSED = "_json"
 
-def object_shape(names: Iterable[str]) -> str:
-    """The type of a JSON object whose named fields are still undecoded."""
-    return "STRUCT<" + ", ".join(f"{quoted(name)}: VARIANT" for name in names) + ">"
 
+@dataclass(frozen=True)
+class JsonValue:
+    """A place in the document that `parse` has read. Its methods give SQL expressions."""
 
-def with_json_object(lines: DataFrame, text: str, shape: str) -> DataFrame:
-    """Add `json`: column `text` in the given shape, or null unless it is exactly one JSON object.
+    path: str
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as
-    the first element of an array whose second element is the text's own hash: only a single
-    complete value leaves that hash in second place.
+    def __getitem__(self, name: str) -> JsonValue:
+        if set(name) & set("\"'\\"):
+            raise ValueError(f"the JSON field name {name!r} cannot be written in a path")
+        return JsonValue(f'{self.path}["{name}"]')
+
+    def is_object(self) -> str:
+        return f"{self._get('STRUCT<_any: VARIANT>')} IS NOT NULL"
+
+    def is_set(self) -> str:
+        """Whether there is a value here, and it is not JSON's null."""
+        return f"schema_of_variant({self._get('VARIANT')}) <> 'VOID'"
+
+    def decoded(self, data_type: DataType) -> str:
+        """The value as the given type; null if it has another type or is out of range."""
+        match data_type:
+            case StringType():
+                # Any value casts to a string, but only a string casts to bytes.
+                return f"CAST({self._get('BINARY')} AS STRING)"
+            case IntegralType():
+                accepted = "= 'BIGINT'"
+            case BooleanType():
+                accepted = "= 'BOOLEAN'"
+            case DoubleType():
+                accepted = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+            case _:
+                raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
+        return f"IF(schema_of_variant({self._get('VARIANT')}) {accepted}, {self._get(data_type.simpleString())}, NULL)"
+
+    def decoded_row(self, schema: StructType) -> str:
+        """The object as a struct of the declared columns."""
+        return f"struct({', '.join(f'{self[f.name].decoded(f.dataType)} AS {quoted(f.name)}' for f in schema)})"
+
+    def lost_in(self, row: str, names: Iterable[str]) -> str:
+        """Whether the object has a value that its decoded `row` had to leave null."""
+        return " OR ".join(f"{row}.{quoted(name)} IS NULL AND {self[name].is_set()}" for name in names)
+
+    def _get(self, data_type: str) -> str:
+        return f"try_variant_get({PARSED}, '{self.path}', '{data_type}')"
+
+
+def parse(lines: DataFrame, text: str) -> tuple[DataFrame, JsonValue]:
+    """The lines with column `text` parsed, and the document's root: absent unless it is one value.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+    first element of an array whose second element is the text's own hash: only a single complete
+    value leaves that hash in second place.
     """
     seal = f"xxhash64({quoted(text)})"
-    sealed = lines.selectExpr("*", f"try_parse_json(concat('[', {quoted(text)}, ',', {seal}, ']')) AS sealed")
-    whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
-    return sealed.selectExpr(
-        "* EXCEPT (sealed)", f"IF({whole}, TRY_CAST(variant_get(sealed, '$[0]') AS {shape}), NULL) AS json"
-    )
-
-
-def _has_json_type(value: str, data_type: DataType) -> str:
-    found = f"schema_of_variant({value})"
-    match data_type:
-        case StringType():
-            return f"{found} = 'STRING'"
-        case IntegralType():
-            return f"{found} = 'BIGINT'"
-        case BooleanType():
-            return f"{found} = 'BOOLEAN'"
-        case DoubleType():
-            return f"{found} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
-
-
-def decoded(value: str, data_type: DataType) -> str:
-    """An undecoded value as the given type; null if it has another type or is out of range."""
-    return f"IF({_has_json_type(value, data_type)}, TRY_CAST({value} AS {data_type.simpleString()}), NULL)"
-
-
-def decoded_row(source: str, schema: StructType) -> str:
-    """The object `source` as a struct of the declared columns."""
-    fields = (f"{decoded(f'{source}.{quoted(f.name)}', f.dataType)} AS {quoted(f.name)}" for f in schema)
-    return f"struct({', '.join(fields)})"
-
-
-def lost_value(source: str, row: str, names: Iterable[str]) -> str:
-    """Whether the object `source` has a value that its decoded `row` had to leave null."""
-    checks = (
-        f"({row}.{name} IS NULL AND {source}.{name} IS NOT NULL AND NOT is_variant_null({source}.{name}))"
-        for name in map(quoted, names)
-    )
-    return f"({' OR '.join(checks)})"
+    sealed = lines.selectExpr("*", f"try_parse_json(concat('[', {quoted(text)}, ',', {seal}, ']')) AS _sealed")
+    whole = f"IF(try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}, _sealed, NULL) AS {PARSED}"
+    return sealed.selectExpr("* EXCEPT (_sealed)", whole), JsonValue("$[0]")

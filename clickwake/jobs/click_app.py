@@ -7,7 +7,7 @@ Settings:
     print       optional: where every change of a count is printed; see `open_printer`. Its
                 `order` names the column that orders the clicks, by default `id`.
     write_back  optional: a user whose stored rows are queried and written back at the first start
-    quarantine  where clicks go that do not fit the table; see `open_quarantine`
+    quarantine  where clicks go that do not fit a table, in a folder per sink; see `open_quarantine`
     progress    `path` and `every`; see `Progress`
 """
 
@@ -19,14 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.names import quoted
 from clickwake.jobs.maintenance import write_back
-from clickwake.jobs.settings import Settings, open_feed, open_printer, open_quarantine, open_target
+from clickwake.jobs.settings import Settings, open_feed, open_printer, open_quarantine, open_table
 from clickwake.operators.binding import bind_by_position
 from clickwake.operators.counts import count_urls
 from clickwake.operators.relational import sql
-from clickwake.streaming.counting import COUNT_COLUMNS, keep_counts
+from clickwake.streaming.counting import COUNT_COLUMNS, add_to_counts, keep_counts
 from clickwake.streaming.ingest import insert_stream
 from clickwake.streaming.printing import print_running_counts
 from clickwake.streaming.progress import Progress
+from clickwake.tables import Sink
 
 CLICK_COLUMNS = "record_id BIGINT, user_name STRING, url STRING"
 STREAM_VIEW = "click_stream"
@@ -48,12 +49,14 @@ class ClickApp:
         self._rows = sql(spark, f"SELECT id, username, url FROM {STREAM_VIEW}")
         self._clicks = sql(spark, f"SELECT CAST({order} AS BIGINT) AS seq, username AS user_name, url FROM {STREAM_VIEW}")
 
-        self.table = open_target(spark, "click", settings.get("columns", CLICK_COLUMNS), settings["table"])
+        self.table = open_table(spark, "click", settings.get("columns", CLICK_COLUMNS), settings["table"])
         bind_by_position(self._rows, self.table)
         self.counts = None
         if "counts" in settings:
-            self.counts = open_target(spark, "user_counts", COUNT_COLUMNS, settings["counts"], ["user_name"])
+            self.counts = open_table(spark, "user_counts", COUNT_COLUMNS, settings["counts"], ["user_name"])
             bind_by_position(count_urls(self._clicks), self.counts)
+            self.counts.create()
+        self.table.create()
 
     def start(self) -> list[StreamingQuery]:
         """Finish the write-back, unless an earlier run did, and then start all sinks."""
@@ -63,11 +66,13 @@ class ClickApp:
         return [start() for section, start in sinks.items() if section in self._settings]
 
     def start_storing(self) -> StreamingQuery:
-        quarantine = open_quarantine(self._spark, self._settings.get("quarantine"))
-        return insert_stream(self._rows, self.table, self._progress.of("table"), quarantine)
+        return insert_stream(self._rows, self.table, self._progress.of("table"), self._quarantine("table"))
 
     def start_counting(self) -> StreamingQuery:
-        return keep_counts(self._clicks, self.counts, self._progress.of("counts"))
+        progress = self._progress.of("counts")
+        if self.counts.allows_null_keys:
+            return keep_counts(self._clicks, self.counts, progress)
+        return add_to_counts(self._clicks, self.counts, self._quarantine("counts"), progress)
 
     def start_printing(self) -> StreamingQuery:
         printer = open_printer(self._spark, self._settings["print"])
@@ -85,3 +90,7 @@ class ClickApp:
                 F.max("url_count").alias("url_count"),
             )
         )
+
+    def _quarantine(self, sink: str) -> Sink:
+        shared = self._settings.get("quarantine")
+        return open_quarantine(self._spark, shared and {"path": f"{shared['path']}/{sink}"})

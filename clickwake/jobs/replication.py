@@ -29,6 +29,10 @@ from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import replicate
 
 
+def _is_flat(log: Settings) -> bool:
+    return "before" in log
+
+
 def log_events(spark: SparkSession, settings: Settings, streaming: bool = True) -> DataFrame:
     """The screened events of the `log`.
 
@@ -37,7 +41,7 @@ def log_events(spark: SparkSession, settings: Settings, streaming: bool = True)
     """
     log = settings["log"]
     rows = open_feed(spark, log, streaming)
-    if "before" in log:
+    if _is_flat(log):
         return screen_events(nest_images(rows, log["before"], log["after"]), settings["key"])
     return decode_events(rows, settings["columns"], settings["key"], log["table"], log["database"])
 
@@ -62,4 +66,5 @@ def start_replication(spark: SparkSession, settings: Settings) -> StreamingQuery
         return print_table(events, open_printer(spark, settings["print"]), quarantine, progress, snapshot)
     target = open_target(spark, "target", settings["columns"], settings["target"], settings["key"])
     where = F.expr(settings["where"]) if "where" in settings else None
-    return replicate(events, target, quarantine, progress, snapshot, where, settings["log"].get("tie"))
+    log = settings["log"]
+    return replicate(events, target, quarantine, progress, snapshot, where, log.get("tie"), cache=not _is_flat(log))

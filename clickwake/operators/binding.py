@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, IntegralType, NullType, StructField
+from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, NullType, ShortType, StructField
 
 from clickwake.functions.names import quoted
 from clickwake.operators.screening import Refuse, set_aside
 from clickwake.tables import Batch, Relation, Sink, Table
 
+_INTEGER_BITS = {ByteType(): 8, ShortType(): 16, IntegerType(): 32, LongType(): 64}
+
 
 class BindingError(ValueError):
     """A query's columns cannot be inserted into a table."""
@@ -21,10 +23,12 @@ def _out_of_range(given: DataType, field: StructField) -> str | None:
     declared = field.dataType
     if given == declared or isinstance(given, NullType):
         return None
-    if isinstance(given, IntegralType) and isinstance(declared, IntegralType):
-        name = quoted(field.name)
-        return f"{name} IS NOT NULL AND TRY_CAST({name} AS {declared.simpleString()}) IS NULL"
-    raise BindingError(f"column {field.name} is {declared.simpleString()}, but is given {given.simpleString()}")
+    if given not in _INTEGER_BITS or declared not in _INTEGER_BITS:
+        raise BindingError(f"column {field.name} is {declared.simpleString()}, but is given {given.simpleString()}")
+    if _INTEGER_BITS[given] < _INTEGER_BITS[declared]:
+        return None
+    limit = 2 ** (_INTEGER_BITS[declared] - 1)
+    return f"{quoted(field.name)} NOT BETWEEN {-limit} AND {limit - 1}"
 
 
 def bind_by_position(rows: DataFrame, table: Relation, columns: Sequence[str] | None = None) -> DataFrame:

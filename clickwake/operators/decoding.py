@@ -1,6 +1,6 @@
 """Decode landed JSON lines, held in a column `payload`, into typed records and log events.
 
-Every function keeps the input's columns, so a rejected line is quarantined with its text.
+The input's other columns come along, and a rejected line keeps its text for the quarantine.
 """
 
 from __future__ import annotations
@@ -12,34 +12,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from clickwake.functions.names import as_schema
-from clickwake.functions.strict_json import decoded, decoded_row, lost_value, object_shape, with_json_object
+from clickwake.functions.strict_json import PARSED, JsonValue, parse
 from clickwake.operators.events import KNOWN_OP, in_needed_image, lacks_key
 from clickwake.plans.reuse import evaluated_once
 
-_SOURCE_SHAPE = f"source: {object_shape(['db', 'table'])}"
-_SOURCE_COLUMNS = (
-    f"{decoded('json.source.db', StringType())} AS src_db",
-    f"{decoded('json.source.table', StringType())} AS src_table",
-)
 _NO_SOURCE = "src_db IS NULL OR src_table IS NULL"
 
 
+def _screened(typed: DataFrame, reason: str) -> DataFrame:
+    screened = typed.selectExpr(f"* EXCEPT ({PARSED})", f"{reason} AS reason")
+    return evaluated_once(screened).withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
+
+
 def decode_records(lines: DataFrame, columns: str | StructType) -> DataFrame:
     """Add the struct `record`, and a `reason` where a line does not fit the declared columns.
 
     Absent fields are null and undeclared ones are ignored. Names match exactly.
     """
     schema = as_schema(columns)
-    parsed = with_json_object(lines, "payload", object_shape(schema.names))
-    typed = parsed.selectExpr("*", f"{decoded_row('json', schema)} AS record")
-    reason = f"""CASE WHEN json IS NULL THEN 'bad_json'
-                      WHEN {lost_value("json", "record", schema.names)} THEN 'bad_value' END AS reason"""
-    return evaluated_once(typed.selectExpr("* EXCEPT (json)", reason))
+    parsed, json = parse(lines, "payload")
+    typed = parsed.selectExpr("*", f"{json.decoded_row(schema)} AS record")
+    reason = f"""
+        CASE WHEN NOT {json.is_object()} THEN 'bad_json'
+             WHEN {json.lost_in("record", schema.names)} THEN 'bad_value'
+        END"""
+    return _screened(typed, reason)
+
+
+def _source_names(json: JsonValue) -> list[str]:
+    return [f"{json['source'][name].decoded(StringType())} AS src_{name}" for name in ("db", "table")]
 
 
 def with_source_table(lines: DataFrame) -> DataFrame:
     """Add `src_db` and `src_table`, the table that a line is about; both null if it names none."""
-    named = with_json_object(lines, "payload", f"STRUCT<{_SOURCE_SHAPE}>").selectExpr("* EXCEPT (json)", *_SOURCE_COLUMNS)
+    parsed, json = parse(lines, "payload")
+    named = parsed.selectExpr(f"* EXCEPT ({PARSED})", *_source_names(json))
     return named.withColumns({name: F.expr(f"IF({_NO_SOURCE}, NULL, {name})") for name in ("src_db", "src_table")})
 
 
@@ -54,29 +61,28 @@ def decode_events(
     been one of ours, so it is kept with a `reason` like every other unusable line.
     """
     schema = as_schema(columns)
-    image = object_shape(schema.names)
-    shape = f"STRUCT<op: VARIANT, seq: VARIANT, {_SOURCE_SHAPE}, before: {image}, after: {image}>"
-    typed = with_json_object(lines, "payload", shape).selectExpr(
+    parsed, json = parse(lines, "payload")
+    wanted = F.col("src_table") == table
+    if database is not None:
+        wanted &= F.col("src_db") == database
+    ours = evaluated_once(parsed.selectExpr("*", *_source_names(json))).where(wanted | F.expr(_NO_SOURCE))
+    typed = ours.selectExpr(
         "*",
-        *_SOURCE_COLUMNS,
-        f"{decoded('json.op', StringType())} AS op",
-        f"{decoded('json.seq', LongType())} AS seq",
-        f"{decoded_row('json.before', schema)} AS before",
-        f"{decoded_row('json.after', schema)} AS after",
+        f"{json['op'].decoded(StringType())} AS op",
+        f"{json['seq'].decoded(LongType())} AS seq",
+        f"{json['before'].decoded_row(schema)} AS before",
+        f"{json['after'].decoded_row(schema)} AS after",
     )
+    # The nested conditions go back to the document only for lines already known to be bad.
+    no_image = in_needed_image(lambda image: f"NOT {json[image].is_object()}")
     reason = f"""
-        CASE WHEN json IS NULL THEN 'bad_json'
-             WHEN {_NO_SOURCE} THEN 'no_source'
+        CASE WHEN {_NO_SOURCE} THEN IF({json.is_object()}, 'no_source', 'bad_json')
              WHEN ({KNOWN_OP}) IS NOT TRUE THEN 'bad_op'
              WHEN seq IS NULL THEN 'bad_seq'
-             WHEN {in_needed_image("json.{image} IS NULL")} THEN 'no_image'
-             WHEN {lacks_key(key)} THEN 'bad_key'
-             WHEN {in_needed_image(lost_value("json.{image}", "{image}", schema.names))} THEN 'bad_value'
-        END AS reason"""
-    wanted = F.col("src_table") == table
-    if database is not None:
-        wanted &= F.col("src_db") == database
-    return evaluated_once(typed.selectExpr("* EXCEPT (json)", reason)).where(wanted | F.expr(_NO_SOURCE))
+             WHEN {lacks_key(key)} THEN IF({no_image}, 'no_image', 'bad_key')
+             WHEN {in_needed_image(lambda image: json[image].lost_in(image, schema.names))} THEN 'bad_value'
+        END"""
+    return _screened(typed, reason)
 
 
 def keyed_by_database(events: DataFrame) -> DataFrame:

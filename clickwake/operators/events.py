@@ -10,7 +10,7 @@ key and a write to the new one. A null `after` always means that the key is gone
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +31,14 @@ def nest_images(log: DataFrame, before: Mapping[str, str], after: Mapping[str, s
     return log.selectExpr("*", *images).drop(*before.values(), *after.values())
 
 
-def in_needed_image(condition: str) -> str:
-    """SQL for whether `condition`, written about `{image}`, holds for an image that the op needs."""
-    return " OR ".join(f"{needed} AND ({condition.replace('{image}', image)})" for image, needed in NEEDS_IMAGE.items())
+def in_needed_image(condition: Callable[[str], str]) -> str:
+    """SQL for whether the `condition` about a named image holds for one that the op needs."""
+    return " OR ".join(f"{needed} AND ({condition(image)})" for image, needed in NEEDS_IMAGE.items())
 
 
 def lacks_key(key: Sequence[str]) -> str:
     """SQL for whether an image that the op needs has a null in its key."""
-    return in_needed_image(" OR ".join(f"{{image}}.{quoted(name)} IS NULL" for name in key))
+    return in_needed_image(lambda image: " OR ".join(f"{image}.{quoted(name)} IS NULL" for name in key))
 
 
 def screen_events(events: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -95,7 +95,7 @@ def last_actions(events: DataFrame, key: Sequence[str], tie: str | None = None)
     Column `tie` orders events that share a `seq`. Repeats and row order change nothing.
     """
     changes = key_changes(events, key, *filter(None, [tie]))
-    position = f"struct(seq AS _seq, {quoted(tie) if tie else '0L'} AS _tie)"
-    last = changes.groupBy(*key).agg(F.expr(f"max_by(after, {position}) AS after"), F.expr(f"max({position}) AS _at"))
+    position = f"seq AS _seq, {quoted(tie) if tie else '0L'} AS _tie"
     values = (f"after.{quoted(name)}" for name in events.schema["after"].dataType.names if name not in key)
-    return last.selectExpr(*map(quoted, key), *values, "after IS NULL AS _deleted", "_at.*")
+    action = f"struct({', '.join([position, 'after IS NULL AS _deleted', *values])})"
+    return changes.groupBy(*key).agg(F.expr(f"max({action}) AS action")).select(*key, "action.*")

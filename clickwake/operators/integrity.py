@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.names import quoted
 from clickwake.plans.ordered import KeyedOrder
+from clickwake.plans.reuse import materialized
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -18,10 +19,27 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.where(" OR ".join(["row_count > 1", *(f"{quoted(name)} IS NULL" for name in key)]))
 
 
+def _stretch_ends(numbers: DataFrame) -> DataFrame:
+    """Of each producer's numbers, those at which an unbroken stretch may begin (`opens`) or end.
+
+    Sixty-four neighbouring numbers are folded into the bits of one word before the shuffle, which
+    also drops repeats. Only a word's edges and the neighbours of its holes come out again.
+    """
+    words = numbers.groupBy("producer", F.expr("number & ~63L AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(number & 63 AS INT))) AS bits")
+    )
+    edges = words.selectExpr(
+        "*", "bits & ~shiftleft(bits, 1) AS firsts", "bits & ~shiftrightunsigned(bits, 1) AS lasts"
+    ).selectExpr("*", "explode(sequence(0, 63)) AS bit")
+    return edges.where("getbit(firsts | lasts, bit) = 1").selectExpr(
+        "producer", "word + bit AS number", "getbit(firsts, bit) = 1 AS opens"
+    )
+
+
 def counter_gaps(rows: DataFrame, producer: str, counter: str) -> DataFrame:
     """The stretches of absent counter values between those that a producer did deliver."""
-    numbers = rows.select(producer, counter).dropna()
-    order = KeyedOrder.balanced_for(numbers, [producer], counter)
-    this, last = quoted(counter), f"previous.{quoted(counter)}"
-    gaps = order.neighbours(numbers.distinct()).where(f"{last} + 1 < {this}")
-    return gaps.selectExpr(quoted(producer), f"{last} + 1 AS first_missing", f"{this} - 1 AS last_missing")
+    ends = materialized(_stretch_ends(rows.select(producer, counter).dropna().toDF("producer", "number")), "stretches")
+    linked = KeyedOrder.balanced_for(ends, ["producer"], "number").neighbours(ends)
+    return linked.where("opens AND previous.number + 1 < number").selectExpr(
+        f"producer AS {quoted(producer)}", "previous.number + 1 AS first_missing", "number - 1 AS last_missing"
+    )

@@ -7,6 +7,7 @@ compare text without regard to case or trailing blanks.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOGIN_NAME = '"class":"org.apache.spark.sql.catalyst.expressions.CurrentUser"'
 
@@ -34,8 +35,7 @@ def select(rows: DataFrame, *columns: str | Column) -> DataFrame:
 def where_equal(rows: DataFrame, column: str, value: object) -> DataFrame:
     """The rows whose column is exactly `value`; null never matches.
 
-    The plain comparison is pushed down to the store. Text is then compared once more as bytes,
-    which no store is asked to do, in case its collation let similar values through.
+    The plain comparison is pushed down to the store, whose collation may let similar text through.
+    So Spark compares once more, in a form that it neither pushes down nor sees to be the same.
     """
-    equal = rows.where(rows[column] == value)
-    return equal.where(rows[column].cast("binary") == value.encode()) if isinstance(value, str) else equal
+    return rows.where((rows[column] == value) & F.array_contains(F.array(rows[column]), value))

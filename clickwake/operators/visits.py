@@ -35,33 +35,27 @@ def click_spans(clicks: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFram
     )
 
 
-def join_spans(spans: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Merge the spans or visits of a user that overlap or lie at most `pause` apart."""
-    in_time = Window.partitionBy("user_name").orderBy("first_at")
-    reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(pause)
-    return (
-        spans.withColumn("after_pause", F.col("first_at") > reach)
-        .withColumn("visit", F.count_if("after_pause").over(in_time))
-        .groupBy("user_name", "visit")
-        .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(click_count) AS click_count"),
-            F.expr("sum(url_count) AS url_count"),
-        )
-        .drop("visit")
-    )
-
-
 def visit_actions(stored: DataFrame, spans: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """The upserts and deletes that add new spans to stored visits, ready for `Table.merge`.
 
-    A late click can join two visits or move a visit's start; the old keys are then deleted.
+    Pieces that overlap or lie at most `pause` apart make one visit, which takes the key of its
+    first piece. A late click can join two visits or move a visit's start; their old keys are then
+    deleted. Visits that get no new span are left alone.
     """
-    reach = spans.groupBy("user_name").agg(
-        (F.min("first_at") - F.lit(pause)).alias("earliest"), (F.max("last_at") + F.lit(pause)).alias("latest")
+    pieces = stored.selectExpr("*", "false AS is_new").unionByName(spans.selectExpr("*", "true AS is_new"))
+    in_time = Window.partitionBy("user_name").orderBy("first_at", "is_new")
+    reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(pause)
+    numbered = pieces.withColumn("opens", F.coalesce(F.col("first_at") > reach, F.lit(True))).withColumn(
+        "visit", F.count_if("opens").over(in_time)
+    )
+    whole = "OVER (PARTITION BY user_name, visit)"
+    visits = numbered.selectExpr(
+        "user_name",
+        "first_at",
+        f"max(last_at) {whole} AS last_at",
+        f"sum(click_count) {whole} AS click_count",
+        f"sum(url_count) {whole} AS url_count",
+        "NOT opens AS _deleted",
+        f"max(is_new) {whole} AND (opens OR NOT is_new) AS is_action",
     )
-    near = stored.join(reach, "user_name").where("last_at >= earliest AND first_at <= latest").select(stored.columns)
-    visits = join_spans(spans.unionByName(near), pause)
-    merged_away = near.join(visits, VISIT_KEY, "left_anti")
-    return visits.selectExpr("*", "false AS _deleted").unionByName(merged_away.selectExpr("*", "true AS _deleted"))
+    return visits.where("is_action").drop("is_action")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,12 +23,14 @@ def _within_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in all of its columns; null matches null.
+def matching(rows: DataFrame, keys: DataFrame, condition: Column | None = None) -> DataFrame:
+    """The rows that meet `condition` and equal a row of `keys` in its columns; null matches null.
 
     The range of each integer column of `keys` is pushed down to the scan. Log positions and
     counters mostly rise, so a micro-batch reads only the recent end of a table of any age.
     """
+    if condition is not None:
+        rows = rows.where(condition)
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     same = (F.expr(f"{quoted(name)} <=> {quoted(f'_wanted_{name}')}") for name in keys.columns)
     return _within_ranges(rows, keys).join(wanted, functools.reduce(operator.and_, same), "left_semi")

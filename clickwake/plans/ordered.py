@@ -22,6 +22,8 @@ from clickwake.functions.names import quoted
 # Several slices for each shuffle partition even out the luck of the hash.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 10_000
+# The share of rows that is looked at to choose slices. It affects their balance, never the result.
+PROBED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class KeyedOrder:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         shares = ", ".join(f"{number / slices}D" for number in range(1, slices))
-        total, frequent, cuts = rows.selectExpr(
+        total, frequent, cuts = rows.sample(PROBED_SHARE, seed=0).selectExpr(
             "count(*)",
             f"approx_top_k({_hash_of(key)}, {slices}, {8 * slices})",
             f"percentile_approx(CAST({quoted(order)} AS DOUBLE), array({shares}), {8 * slices})",

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwake.operators import changelog
 from clickwake.operators.counts import count_steps
-from clickwake.operators.screening import accepted, rejected, set_aside
+from clickwake.operators.screening import accepted, set_aside
 from clickwake.queries.shop import CLICK_KEY, Shop
 from clickwake.queries.workspace import Workspace
 from clickwake.streaming.counting import NET_COUNT_COLUMNS, keep_net_counts
-from clickwake.streaming.ingest import append_stream
+from clickwake.streaming.ingest import append_messages
 from clickwake.streaming.printing import print_changes
 from clickwake.streaming.progress import await_all
 
@@ -77,12 +77,8 @@ def encode_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode a changelog stream as add and retract messages, quarantining unknown kinds."""
     work = Workspace(spark)
     changes = changelog.screen_changes(Shop(spark, data_dir).stream("click_changelog"))
-    messages = changelog.as_messages(accepted(changes))
-    result = work.result_table(messages.schema)
-    await_all(
-        append_stream(messages, result, work.progress().of("messages")),
-        append_stream(rejected(changes), work.quarantine(), work.progress().of("quarantine")),
-    )
+    result = work.result_table(changelog.as_messages(accepted(changes)).schema)
+    await_all(append_messages(changes, result, work.quarantine(), work.progress()))
     return result.read()
 
 

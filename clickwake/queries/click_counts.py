@@ -118,7 +118,7 @@ def stored_then_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work, shop = Workspace(spark), Shop(spark, data_dir)
     counts = work.table("user_counts", COUNT_COLUMNS, ["user_name"])
     stored, clicks = shop.read("click_records"), shop.clicks(streaming=True)
-    await_all(counting.keep_counts_from(stored, clicks, counts, work.quarantine(), work.progress()))
+    await_all(counting.add_to_counts(clicks, counts, work.quarantine(), work.progress(), stored))
     return counts.read()
 
 

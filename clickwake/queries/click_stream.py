@@ -18,7 +18,7 @@ from clickwake.sources.generator import URLS, USERS, draw_clicks
 from clickwake.sources.replay import replay_parquet
 from clickwake.storage import Folder
 from clickwake.streaming.handoff import append_and_follow
-from clickwake.streaming.ingest import append_once_each, append_screened, insert_stream
+from clickwake.streaming.ingest import append_once_each, for_each_screened, insert_stream
 from clickwake.streaming.printing import print_clicks
 from clickwake.streaming.progress import await_all
 from clickwake.streaming.replication import replicate_inserts
@@ -117,7 +117,7 @@ def type_raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     accepted(records).drop("payload").createOrReplaceTempView("typed_clicks")
     result = work.result_table(spark.table("typed_clicks").schema)
-    await_all(append_screened(records, result, work.quarantine(), work.progress()))
+    await_all(for_each_screened(records, result.append, work.quarantine(), work.progress(), cache=True))
     return result.read()
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickwake.functions.changes import is_known_kind, transition
 from clickwake.functions.clock import hour_start
@@ -19,6 +20,7 @@ from clickwake.operators.monitoring import change_rates, heavy_user_places
 from clickwake.operators.screening import set_aside
 from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
+from clickwake.streaming.ingest import for_each_screened
 from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import after_snapshot
 from clickwake.streaming.state import add_up, for_each_first_delivery, new_totals
@@ -77,20 +79,29 @@ def keep_count_histogram(clicks: DataFrame, target: Table, progress: Progress) -
     return progress.for_each_batch(clicks.select("user_name", "url"), shift)
 
 
-def keep_counts_from(stored: DataFrame, clicks: DataFrame, target: Table, quarantine: Sink, progress: Progress) -> StreamingQuery:
-    """Add to a table keyed by user the counts of `stored` clicks once, and then those of a stream.
+def add_to_counts(
+    clicks: DataFrame, target: Table, quarantine: Sink, progress: Progress, stored: DataFrame | None = None
+) -> StreamingQuery:
+    """Add a stream's clicks to the counts in a table keyed by user, after adding `stored` clicks once.
 
-    A key cannot be null, so clicks without a name go to `quarantine`.
+    A primary key cannot be null, so clicks without a name go to `quarantine`.
     """
 
     def screened(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("user_name", "url", "IF(user_name IS NULL, 'bad_key', NULL) AS reason")
 
-    def add(rows: DataFrame, batch: Batch) -> None:
-        target.merge(new_totals(target, count_urls(set_aside(rows, quarantine, batch))), batch)
+    def add(named: DataFrame, batch: Batch) -> None:
+        target.merge(new_totals(target, count_urls(named)), batch)
+
+    opening = progress.opening_batch
+    if stored is not None:
+        add(set_aside(screened(stored), quarantine, opening), opening)
+    return for_each_screened(screened(clicks), add, quarantine, progress)
 
-    add(screened(stored), progress.opening_batch)
-    return progress.for_each_batch(screened(clicks), add)
+
+def _without_url_text(rows: DataFrame) -> DataFrame:
+    """A count only asks whether there is a URL, so its text need not be shuffled or stored."""
+    return rows.withColumn("url", F.expr("nvl2(url, '', NULL)"))
 
 
 def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
@@ -106,7 +117,7 @@ def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> St
             target.merge(totals.selectExpr("*", "row_count <= 0 AS _deleted"), batch)
             balances.merge(totals, batch)
 
-    known = changes.where(is_known_kind()).selectExpr("seq", "op", "user_name", "nvl2(url, '', NULL) AS url")
+    known = _without_url_text(changes.where(is_known_kind()).select("seq", "op", "user_name", "url"))
     return for_each_first_delivery(known, ["seq", "op"], add, progress)
 
 
@@ -130,22 +141,20 @@ def keep_table_counts(
     The job holds its own copy of the table and retracts what that copy held, so a wrong before
     image, or a change that is repeated or late, cannot make the counts drift.
     """
-    copy = progress.state_table("rows", events.schema["after"].dataType, key)
-
-    def count(changes: DataFrame, batch: Batch) -> None:
-        with cached(net_counts(changes)) as increments:
-            target.merge(new_totals(target, increments).selectExpr("*", "row_count = 0 AS _deleted"), batch)
+    row_type = events.schema["after"].dataType
+    copy = progress.state_table("rows", StructType([row_type[name] for name in [*key, "user_name", "url"]]), key)
 
     def load(rows: DataFrame, position: int) -> None:
-        copy.merge(rows, progress.opening_batch)
+        copy.merge(_without_url_text(rows), progress.opening_batch)
         target.merge(net_counts(as_inserts(copy.read(), F.lit(position))), progress.opening_batch)
 
-    def apply(screened: DataFrame, batch: Batch) -> None:
-        with cached(last_actions(set_aside(screened, quarantine, batch), key)) as actions:
-            count(_effects(copy, actions), batch)
+    def apply(valid: DataFrame, batch: Batch) -> None:
+        with cached(_without_url_text(last_actions(valid, key))) as actions:
+            with cached(net_counts(_effects(copy, actions))) as increments:
+                target.merge(new_totals(target, increments).selectExpr("*", "row_count = 0 AS _deleted"), batch)
             copy.merge(actions, batch)
 
-    return progress.for_each_batch(after_snapshot(events, snapshot, load, progress), apply)
+    return for_each_screened(after_snapshot(events, snapshot, load, progress), apply, quarantine, progress)
 
 
 def keep_change_rates(events: DataFrame, target: Table, progress: Progress) -> StreamingQuery:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.names import quoted
 from clickwake.operators.binding import bind_by_position
+from clickwake.operators.changelog import as_messages
 from clickwake.operators.screening import Refuse, set_aside
-from clickwake.streaming.progress import Progress
+from clickwake.plans.reuse import cached
+from clickwake.streaming.progress import BatchHandler, Progress
 from clickwake.streaming.state import unseen
 from clickwake.tables import Batch, Sink, Table
 
@@ -21,9 +24,20 @@ def append_stream(stream: DataFrame, target: Sink, progress: Progress) -> Stream
     return progress.for_each_batch(stream, target.append)
 
 
-def append_screened(stream: DataFrame, target: Sink, quarantine: Sink, progress: Progress) -> StreamingQuery:
-    """Append the sound rows of a screened stream to `target` and the others to `quarantine`."""
-    return progress.for_each_batch(stream, lambda rows, batch: target.append(set_aside(rows, quarantine, batch), batch))
+def for_each_screened(
+    stream: DataFrame, handle: BatchHandler, quarantine: Sink, progress: Progress, cache: bool = False
+) -> StreamingQuery:
+    """Append the bad rows of a screened stream to `quarantine`, and hand the sound ones to `handle`.
+
+    That reads each micro-batch twice, which for columnar files is cheaper than caching it. Ask for
+    `cache` where rows are costly to make, as decoded JSON is.
+    """
+
+    def part(screened: DataFrame, batch: Batch) -> None:
+        with cached(screened) if cache else nullcontext():
+            handle(set_aside(screened, quarantine, batch), batch)
+
+    return progress.for_each_batch(stream, part)
 
 
 def insert_stream(stream: DataFrame, target: Table, progress: Progress, quarantine: Sink | None = None) -> StreamingQuery:
@@ -32,7 +46,12 @@ def insert_stream(stream: DataFrame, target: Table, progress: Progress, quaranti
     The binding is checked before the job starts. Without a quarantine, a row that does not fit
     the table stops the job.
     """
-    return append_screened(bind_by_position(stream, target), target, quarantine or Refuse(), progress)
+    return for_each_screened(bind_by_position(stream, target), target.append, quarantine or Refuse(), progress)
+
+
+def append_messages(changes: DataFrame, target: Sink, quarantine: Sink, progress: Progress) -> StreamingQuery:
+    """Append a screened changelog stream as add and retract messages."""
+    return for_each_screened(changes, lambda rows, batch: target.append(as_messages(rows), batch), quarantine, progress)
 
 
 def append_once_each(
@@ -46,8 +65,9 @@ def append_once_each(
     identified = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in identity)
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        first = F.min_by(F.struct(*rows.columns), order).alias("first")
-        firsts = rows.where(identified).groupBy(*identity).agg(first).select("first.*")
+        others = (name for name in rows.columns if name != order and name not in identity)
+        first = F.min(F.struct(order, *others)).alias("first")
+        firsts = rows.where(identified).groupBy(*identity).agg(first).select(*identity, "first.*")
         target.append(unseen(firsts, target, identity).unionByName(rows.where(f"NOT ({identified})")), batch)
 
     return progress.for_each_batch(stream, append_new)

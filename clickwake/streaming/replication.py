@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.names import quoted
 from clickwake.operators.events import after_position, last_actions, screen_events
-from clickwake.operators.screening import set_aside
-from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
+from clickwake.streaming.ingest import for_each_screened
 from clickwake.streaming.progress import Progress
 from clickwake.tables import Batch, Sink, Table
 
@@ -45,24 +44,25 @@ def replicate(
     snapshot: Snapshot | None = None,
     where: Column | None = None,
     tie: str | None = None,
+    cache: bool = False,
 ) -> StreamingQuery:
     """Apply a stream of screened events to `target`, by the target's key.
 
     When no progress is saved, `snapshot` is first upserted onto whatever the target holds. The
     target may have fewer columns than the source, and with `where` it holds only the matching
-    rows, which updates move in and out. Column `tie` orders events that share a position.
+    rows, which updates move in and out. Column `tie` orders events that share a position, and
+    `cache` suits events that are costly to decode.
     """
     wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
 
     def load(rows: DataFrame, position: int) -> None:
         target.merge(rows.where(wanted), progress.opening_batch)
 
-    def apply(screened: DataFrame, batch: Batch) -> None:
-        with cached(screened):
-            actions = last_actions(set_aside(screened, quarantine, batch), target.key, tie)
-            target.merge(actions.withColumn("_deleted", actions["_deleted"] | ~wanted), batch)
+    def apply(valid: DataFrame, batch: Batch) -> None:
+        actions = last_actions(valid, target.key, tie)
+        target.merge(actions.withColumn("_deleted", actions["_deleted"] | ~wanted), batch)
 
-    return progress.for_each_batch(after_snapshot(events, snapshot, load, progress), apply)
+    return for_each_screened(after_snapshot(events, snapshot, load, progress), apply, quarantine, progress, cache)
 
 
 def replicate_inserts(inserts: DataFrame, order: str, target: Table, quarantine: Sink, progress: Progress) -> StreamingQuery:

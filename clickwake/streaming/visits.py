@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.operators.visits import LONGEST_PAUSE, click_spans, visit_actions
-from clickwake.plans.reuse import cached
 from clickwake.streaming.progress import Progress
 from clickwake.tables import Batch, Table
 
@@ -17,11 +17,13 @@ def keep_visits(clicks: DataFrame, target: Table, progress: Progress, pause: tim
     """Keep every visit, open ones too, in a table keyed by `user_name` and `first_at`.
 
     Spark's session windows either drop clicks behind a watermark or emit all visits again in
-    each batch. Here the table is the state, and a batch rewrites only the visits near its clicks.
+    each batch. Here the table is the state, and a batch reads only the visits that end after its
+    oldest click, or shortly before.
     """
 
     def extend(rows: DataFrame, batch: Batch) -> None:
-        with cached(target.lookup(rows.select("user_name").distinct())) as stored:
-            target.merge(visit_actions(stored, click_spans(rows, pause), pause), batch)
+        earliest = rows.select(F.min("emitted_at") - F.lit(pause)).scalar()
+        stored = target.lookup(rows.select("user_name").distinct(), recent=F.col("last_at") >= earliest)
+        target.merge(visit_actions(stored, click_spans(rows, pause), pause), batch)
 
     return progress.for_each_batch(clicks.select("user_name", "url", "emitted_at"), extend)

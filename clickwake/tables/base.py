@@ -6,8 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from clickwake.functions.names import as_schema, quoted
 from clickwake.plans.matching import matching
@@ -52,9 +52,13 @@ class Relation(ABC):
         """Let SQL and `spark.table` find the table by name. Call again to see later writes."""
         self.read().createOrReplaceTempView(self.name)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of `keys`, whose columns are part of the key if there is one."""
-        return matching(self.read(), keys)
+    def lookup(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
+        """The rows that match a row of `keys`, whose columns are part of the key if there is one.
+
+        `recent` is a further condition, which is pushed down to the scan. Once it holds for a
+        row, it must hold for every later action on that row's key.
+        """
+        return matching(self.read(), keys, recent)
 
     def _require_columns(self, present: Sequence[str]) -> None:
         known = {name.lower() for name in present}
@@ -62,9 +66,16 @@ class Relation(ABC):
             raise ValueError(f"table {self.name} is declared with columns {missing}, but found only {list(present)}")
 
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """`rows` in the declared columns and types. A needless cast would keep filters from the scan."""
         self._require_columns(rows.columns)
-        casts = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema)
-        return rows.selectExpr(*casts, *extra)
+        given = {field.name.lower(): field.dataType for field in rows.schema}
+
+        def conformed(field: StructField) -> str:
+            name = quoted(field.name)
+            value = name if given[field.name.lower()] == field.dataType else f"CAST({name} AS {field.dataType.simpleString()})"
+            return f"{value} AS {name}"
+
+        return rows.selectExpr(*map(conformed, self.schema), *extra)
 
 
 class Table(Relation):
@@ -73,6 +84,8 @@ class Table(Relation):
     Every write takes effect wholly or not at all, and is skipped if its `batch` already has.
     """
 
+    allows_null_keys = False
+
     @abstractmethod
     def has(self, batch: Batch) -> bool:
         """Whether this batch has been written."""

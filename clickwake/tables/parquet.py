@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,8 @@ class ParquetTable(Table):
     picks each key's winning action. `flush_rows` limits the rows in one file.
     """
 
+    allows_null_keys = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -54,18 +56,18 @@ class ParquetTable(Table):
             path,
             stored,
             options={"maxRecordsPerFile": flush_rows} if flush_rows else None,
-            combine=self._winning_actions if self.key else None,
+            combine=self._resolved if self.key else None,
         )
 
     def read(self) -> DataFrame:
-        return self._rows()
+        return self._live(self._resolved(self.journal.parts()))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        return self._rows(keys)
+    def lookup(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
+        return self._live(self.last_actions(keys, recent))
 
-    def last_actions(self, keys: DataFrame) -> DataFrame:
+    def last_actions(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
         """Like `lookup`, but with deleted keys too, and with each key's latest position."""
-        return self._winning_actions(self.journal.parts(), keys)
+        return self._resolved(self.journal.parts(), lambda stored: matching(stored, keys, recent))
 
     def has(self, batch: Batch) -> bool:
         return self.journal.has(batch)
@@ -85,22 +87,17 @@ class ParquetTable(Table):
     def _write(self, rows: DataFrame, batch: Batch | None) -> None:
         self.journal.append(rows, batch)
 
-    def _rows(self, keys: DataFrame | None = None) -> DataFrame:
-        parts = self.journal.parts()
-        if self.key:
-            return self._winning_actions(parts, keys).where("_deleted IS NOT TRUE").drop(*ACTION_COLUMNS, "_reset")
-        rows = self.journal.read(parts)
-        return matching(rows, keys) if parts and keys is not None else rows
+    def _live(self, stored: DataFrame) -> DataFrame:
+        return stored.where("_deleted IS NOT TRUE").drop(*ACTION_COLUMNS, "_reset") if self.key else stored
 
-    def _winning_actions(self, parts: Sequence[Part], keys: DataFrame | None = None) -> DataFrame:
+    def _resolved(self, parts: Sequence[Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """What the parts store, narrowed down before each key's winning action is picked."""
         if not parts:
             return self.journal.read(parts)
-        numbered = (self.journal.read([part]).selectExpr("*", f"{age} AS _part") for age, part in enumerate(parts))
-        actions = functools.reduce(DataFrame.union, numbered)
-        if keys is not None:
-            actions = matching(actions, keys)
-        if len(parts) == 1:
-            return actions.drop("_part")
+        if len(parts) == 1 or not self.key:
+            return narrow(self.journal.read(parts))
+        numbered = (self.journal.read([part]).selectExpr("*", f"{place} AS _part") for place, part in enumerate(parts))
+        actions = narrow(functools.reduce(DataFrame.union, numbered))
         # A key has at most one action in each part, so this window has no hot partition.
         latest_first = Window.partitionBy(*self.key).orderBy(F.desc("_seq"), F.desc("_tie"), F.desc("_part"))
         whole_key = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
