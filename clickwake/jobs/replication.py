@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.names import quoted
 from clickwake.jobs.settings import Settings, open_feed, open_printer, open_quarantine, open_source, open_target
-from clickwake.operators.decoding import decode_events
+from clickwake.operators.decoding import binlog_position, decode_events, numbered_position
 from clickwake.operators.events import nest_images, screen_events
 from clickwake.operators.screening import accepted
 from clickwake.sources.snapshot import Snapshot, last_position
@@ -28,6 +28,8 @@ from clickwake.streaming.printing import print_table
 from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import replicate
 
+POSITIONS = {"seq": numbered_position, "binlog": binlog_position}
+
 
 def _is_flat(log: Settings) -> bool:
     return "before" in log
@@ -37,13 +39,15 @@ def log_events(spark: SparkSession, settings: Settings, streaming: bool = True)
     """The screened events of the `log`.
 
     A flat log names its columns for each image under `before` and `after`. Otherwise it holds
-    JSON lines in a column `payload`, of which `database` and `table` pick ours.
+    JSON lines in a column `payload`, of which `database` and `table` pick ours, and
+    `position` names one of `POSITIONS`.
     """
     log = settings["log"]
     rows = open_feed(spark, log, streaming)
     if _is_flat(log):
         return screen_events(nest_images(rows, log["before"], log["after"]), settings["key"])
-    return decode_events(rows, settings["columns"], settings["key"], log["table"], log["database"])
+    position = POSITIONS[log.get("position", "seq")]
+    return decode_events(rows, settings["columns"], settings["key"], log["table"], log["database"], position)
 
 
 def _snapshot(spark: SparkSession, settings: Settings) -> Snapshot | None:

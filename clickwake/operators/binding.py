@@ -36,7 +36,7 @@ def bind_by_position(rows: DataFrame, table: Relation, columns: Sequence[str] |
 
     `columns` names the table's columns that are filled, by default all; the rest are null. A
     wrong number or type of columns fails here, before anything is read. A value that is out of
-    range, or null in a key or a NOT NULL column, is left as it is and gets a `reason`.
+    range, or null in a key or a NOT NULL column, is left as it is and gets a `_reason`.
     """
     filled = list(table.columns if columns is None else columns)
     if len(set(filled)) < len(filled) or not set(filled) <= set(table.columns):
@@ -59,8 +59,8 @@ def bind_by_position(rows: DataFrame, table: Relation, columns: Sequence[str] |
         else quoted(field.name)
         for given, field in zip(bound.schema, table.schema)
     )
-    reason = f"CASE {' '.join(checks)} END" if checks else "CAST(NULL AS STRING)"
-    return bound.selectExpr(*typed, f"{reason} AS reason")
+    reason = [f"CASE {' '.join(checks)} END AS _reason"] if checks else []
+    return bound.selectExpr(*typed, *reason)
 
 
 def insert(

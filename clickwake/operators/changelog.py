@@ -45,10 +45,10 @@ def as_messages(changes: DataFrame) -> DataFrame:
 
 
 def screen_changes(changes: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Give a `reason` to changes of an unknown kind, without a position or with a null key."""
+    """Give a `_reason` to changes of an unknown kind, without a position or with a null key."""
     null_key = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in key) or "false")
     reason = F.when(~is_known_kind(), "bad_op").when(F.isnull("seq"), "bad_seq").when(null_key, "bad_key")
-    return changes.withColumn("reason", reason)
+    return changes.withColumn("_reason", reason)
 
 
 def materialize(changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ The input's other columns come along, and a rejected line keeps its text for the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,12 @@ _NO_SOURCE = "src_db IS NULL OR src_table IS NULL"
 
 
 def _screened(typed: DataFrame, reason: str) -> DataFrame:
-    screened = typed.selectExpr(f"* EXCEPT ({PARSED})", f"{reason} AS reason")
-    return evaluated_once(screened).withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
+    screened = typed.selectExpr(f"* EXCEPT ({PARSED})", f"{reason} AS _reason")
+    return evaluated_once(screened).withColumn("payload", F.expr("nvl2(_reason, payload, NULL)"))
 
 
 def decode_records(lines: DataFrame, columns: str | StructType) -> DataFrame:
-    """Add the struct `record`, and a `reason` where a line does not fit the declared columns.
+    """Add the struct `record`, and a `_reason` where a line does not fit the declared columns.
 
     Absent fields are null and undeclared ones are ignored. Names match exactly.
     """
@@ -50,15 +50,36 @@ def with_source_table(lines: DataFrame) -> DataFrame:
     return named.withColumns({name: F.expr(f"IF({_NO_SOURCE}, NULL, {name})") for name in ("src_db", "src_table")})
 
 
+def numbered_position(json: JsonValue) -> str:
+    """An event's position where the log states it in the field `seq`."""
+    return json["seq"].decoded(LongType())
+
+
+def binlog_position(json: JsonValue) -> str:
+    """An event's position from its place in a binary log: `file`, `pos` and `row` under `source`.
+
+    Files are numbered, as in `binlog.000012`, and offsets have 32 bits. Rows that were logged
+    together share an offset, but take a byte each at least, so adding `row` keeps them in order.
+    """
+    file = json["source"]["file"].decoded(StringType())
+    offset, row = (json["source"][name].decoded(LongType()) for name in ("pos", "row"))
+    return f"try_add({2**32}L * TRY_CAST(substring_index({file}, '.', -1) AS INT), try_add({offset}, {row}))"
+
+
 def decode_events(
-    lines: DataFrame, columns: str | StructType, key: Sequence[str], table: str, database: str | None = None
+    lines: DataFrame,
+    columns: str | StructType,
+    key: Sequence[str],
+    table: str,
+    database: str | None = None,
+    position: Callable[[JsonValue], str] = numbered_position,
 ) -> DataFrame:
     """The screened events of one table in a log that many tables share.
 
     A line looks like `{"op": "u", "seq": 9, "source": {"db": ..., "table": ...}, "before": {...},
     "after": {...}}`. Lines of other tables are passed over; without `database`, the tables of that
     name in all databases are read, told apart by `src_db`. A line that names no table might have
-    been one of ours, so it is kept with a `reason` like every other unusable line.
+    been one of ours, so it is kept with a `_reason` like every other unusable line.
     """
     schema = as_schema(columns)
     parsed, json = parse(lines, "payload")
@@ -69,7 +90,7 @@ def decode_events(
     typed = ours.selectExpr(
         "*",
         f"{json['op'].decoded(StringType())} AS op",
-        f"{json['seq'].decoded(LongType())} AS seq",
+        f"{position(json)} AS seq",
         f"{json['before'].decoded_row(schema)} AS before",
         f"{json['after'].decoded_row(schema)} AS after",
     )

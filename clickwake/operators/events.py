@@ -42,12 +42,12 @@ def lacks_key(key: Sequence[str]) -> str:
 
 
 def screen_events(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give a `reason` to the events that cannot be applied."""
+    """Give a `_reason` to the events that cannot be applied."""
     return events.selectExpr(
         "*",
         f"""CASE WHEN ({KNOWN_OP}) IS NOT TRUE THEN 'bad_op'
                  WHEN seq IS NULL THEN 'bad_seq'
-                 WHEN {lacks_key(key)} THEN 'bad_key' END AS reason""",
+                 WHEN {lacks_key(key)} THEN 'bad_key' END AS _reason""",
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.names import quoted
@@ -48,28 +48,21 @@ def _jump(walkers: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _saved(links: DataFrame) -> tuple[DataFrame, int]:
-    """The links on shared storage, and how many of them have not yet reached an end."""
-    counted = Observation()
-    saved = materialized(links.observe(counted, F.count("link").alias("open")), "lineage")
-    return saved, counted.get.get("open", 0)
-
-
 def move_chains(events: DataFrame, key: str) -> DataFrame:
     """For each update that changes `key`: its chain's `first_id` and `last_id`, and its `hop`.
 
     Every move walks to both ends of its chain by pointer jumping, so the number of passes grows
     with the logarithm of the longest chain and no chain is ever gathered in one place.
     """
-    walkers, unfinished = _saved(_links(events, key))
+    walkers = materialized(_links(events, key), "lineage")
     finished: list[DataFrame] = []
-    while unfinished:
+    while not walkers.where("link IS NOT NULL").isEmpty():
         links = functools.reduce(DataFrame.union, finished, walkers)
         finished.append(walkers.where("link IS NULL"))
         walkers = walkers.where("link IS NOT NULL")
         for _ in range(JUMPS_PER_PASS):
             walkers = _jump(walkers, links)
-        walkers, unfinished = _saved(walkers)
+        walkers = materialized(walkers, "lineage")
     return (
         functools.reduce(DataFrame.union, finished, walkers)
         .groupBy("seq")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,10 +13,10 @@ from clickwake.functions.clock import epoch_micros, hour_start
 def change_rates(events: DataFrame) -> DataFrame:
     """Inserts, updates, deletes and invalid events per hour, from distinct screened events."""
     return events.groupBy(hour_start("committed_at").alias("hour_start")).agg(
-        F.expr("count_if(reason IS NULL AND op IN ('c', 'r')) AS inserts"),
-        F.expr("count_if(reason IS NULL AND op = 'u') AS updates"),
-        F.expr("count_if(reason IS NULL AND op = 'd') AS deletes"),
-        F.expr("count(reason) AS invalid"),
+        F.expr("count_if(_reason IS NULL AND op IN ('c', 'r')) AS inserts"),
+        F.expr("count_if(_reason IS NULL AND op = 'u') AS updates"),
+        F.expr("count_if(_reason IS NULL AND op = 'd') AS deletes"),
+        F.expr("count(_reason) AS invalid"),
     )
 
 
@@ -53,23 +52,3 @@ def users_per_url(clicks: DataFrame, log2_entries: int = 13) -> DataFrame:
     user = F.expr("IF(user_name IS NULL, NULL, xxhash64(user_name))")
     users = F.theta_sketch_estimate(F.theta_sketch_agg(user, log2_entries))
     return clicks.where("url IS NOT NULL").groupBy("url").agg(F.count("*").alias("click_count"), users.alias("approx_users"))
-
-
-def heavy_user_places(clicks: DataFrame, share: float) -> DataFrame:
-    """A list of fixed length that holds every user with more than `share` of the clicks.
-
-    Rows have a `place`, a `user_name` and an `approx_count`; unused places have a null name. No
-    user below half that share is listed, and no count is off by more than half that share of all
-    clicks. On a stream, the only state is one frequent-items sketch whose size `share` fixes.
-    """
-    # With this many counters the sketch is off by less than a quarter of `share`, so cutting at
-    # three quarters of it parts the users who must be listed from those who must not.
-    counters, places = math.ceil(12 / share), math.ceil(2 / share)
-    summary = clicks.dropna(subset=["user_name", "url"]).selectExpr(
-        "count(*) AS total", f"approx_top_k(user_name, {places}, {counters}) AS top"
-    )
-    heavy = summary.selectExpr(f"filter(top, entry -> entry.count > {0.75 * share}D * total) AS heavy")
-    padded = f"concat(heavy, array_repeat(NULL, {places} - size(heavy)))"
-    return heavy.selectExpr(f"posexplode({padded}) AS (index, entry)").selectExpr(
-        "index + 1 AS place", "entry.item AS user_name", "entry.count AS approx_count"
-    )

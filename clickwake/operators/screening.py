@@ -1,6 +1,6 @@
 """Keep bad rows out of a job without losing them.
 
-Every check in this library adds a column `reason`, which is null for a sound row. Checks are
+Every check in this library adds a column `_reason`, which is null for a sound row. Checks are
 plain projections, so they work on streams too; `set_aside` then parts the two kinds of row.
 """
 
@@ -20,18 +20,23 @@ class Refuse:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         for row in rows.take(1):
-            raise RejectedRows(f"refusing a row for {row.reason}: {row}")
+            raise RejectedRows(f"refusing a row for {row['_reason']}: {row}")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NULL").drop("reason")
+    return screened.where("_reason IS NULL").drop("_reason")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NOT NULL")
+    return screened.where("_reason IS NOT NULL")
 
 
 def set_aside(screened: DataFrame, quarantine: Sink, batch: Batch | None = None) -> DataFrame:
-    """Write the bad rows, with their reasons, to `quarantine` and return the sound ones."""
+    """Write the bad rows, with their reasons, to `quarantine` and return the sound ones.
+
+    A check that can reject nothing leaves the column out, which saves the pass over the rows.
+    """
+    if "_reason" not in screened.columns:
+        return screened
     quarantine.append(rejected(screened), batch)
     return accepted(screened)

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickwake.functions.names import quoted
+from clickwake.session import shuffle_partitions
 
 # Several slices for each shuffle partition even out the luck of the hash.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 10_000
-# The share of rows that is looked at to choose slices. It affects their balance, never the result.
-PROBED_SHARE = 0.02
+# So many rows are drawn for each slice to choose the cuts. It affects balance, never the result.
+PROBES_PER_SLICE = 100
+PROBE_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,16 @@ class KeyedOrder:
 
     @classmethod
     def balanced_for(cls, rows: DataFrame, key: Sequence[str], order: str) -> KeyedOrder:
-        """Find the hot keys and even cuts with two fixed-size sketches, in one scan.
+        """Find the hot keys and even cuts from a probe whose size does not grow with the data.
 
         `rows` only has to resemble the rows to be windowed, so pass them as they are before any
         shuffle.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+        slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        probed_share = min(PROBES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+        probe = rows.select(*key, order).sample(probed_share, seed=0).repartition(PROBE_TASKS)
         shares = ", ".join(f"{number / slices}D" for number in range(1, slices))
-        total, frequent, cuts = rows.sample(PROBED_SHARE, seed=0).selectExpr(
+        total, frequent, cuts = probe.selectExpr(
             "count(*)",
             f"approx_top_k({_hash_of(key)}, {slices}, {8 * slices})",
             f"percentile_approx(CAST({quoted(order)} AS DOUBLE), array({shares}), {8 * slices})",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.names import quoted
+from clickwake.session import shuffle_partitions
 
 RUN_LENGTH = 4096
 
@@ -17,13 +18,12 @@ def repeat_rows(rows: DataFrame, times: str, run_length: int = RUN_LENGTH) -> Da
     cluster, so no task writes out a hot row alone. Other rows are expanded where they lie.
     """
     count = quoted(times)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     short = rows.where(f"{count} BETWEEN 1 AND {run_length}")
     runs = (
         rows.where(f"{count} > {run_length}")
         .selectExpr("*", f"explode(sequence(0L, {count} - 1, {run_length})) AS _done")
         .withColumn(times, F.expr(f"least({count} - _done, {run_length})"))
         .drop("_done")
-        .repartition(partitions)
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
     return short.unionByName(runs).selectExpr("*", f"explode(sequence(1, {count})) AS _copy").drop(times, "_copy")

@@ -1,6 +1,6 @@
 """Every job, run to its end on a folder of the shop's tables.
 
-Each query is a function of `(spark, data_dir)` that returns a DataFrame. It writes whatever it
+Each query is a function of `(spark, sf_dir)` that returns a DataFrame. It writes whatever it
 stores to a fresh `Workspace`, and returns what its sink holds. The `*_SQL` constants state the
 same results in DuckDB's SQL, independently of the Spark code, and the tests compare the two.
 """

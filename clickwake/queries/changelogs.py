@@ -68,53 +68,53 @@ def _sound_changes(work: Workspace, shop: Shop, key: Sequence[str] = ()) -> Data
     return set_aside(changelog.screen_changes(shop.read("click_changelog"), key), work.quarantine())
 
 
-def project_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Select the id and URL from a changelog stream, keeping each change's kind and position."""
-    return Workspace(spark).consume(changelog.project(Shop(spark, data_dir).stream("click_changelog"), "record_id", "url"))
+    return Workspace(spark).consume(changelog.project(Shop(spark, sf_dir).stream("click_changelog"), "record_id", "url"))
 
 
-def encode_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_as_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode a changelog stream as add and retract messages, quarantining unknown kinds."""
     work = Workspace(spark)
-    changes = changelog.screen_changes(Shop(spark, data_dir).stream("click_changelog"))
+    changes = changelog.screen_changes(Shop(spark, sf_dir).stream("click_changelog"))
     result = work.result_table(changelog.as_messages(accepted(changes)).schema)
     await_all(append_messages(changes, result, work.quarantine(), work.progress()))
     return result.read()
 
 
-def print_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def print_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print every row of a changelog stream to a text log, just as it arrives."""
     work = Workspace(spark)
     log = work.text_log()
-    await_all(print_changes(Shop(spark, data_dir).stream("click_changelog"), log, work.progress()))
+    await_all(print_changes(Shop(spark, sf_dir).stream("click_changelog"), log, work.progress()))
     return log.read()
 
 
-def last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keyed table in which the last change of each id decides."""
-    return changelog.materialize(_sound_changes(Workspace(spark), Shop(spark, data_dir), CLICK_KEY), CLICK_KEY)
+    return changelog.materialize(_sound_changes(Workspace(spark), Shop(spark, sf_dir), CLICK_KEY), CLICK_KEY)
 
 
-def newest_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_live_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keyed table that holds, of the rows sharing an id, the newest one not yet retracted."""
-    changes = _sound_changes(Workspace(spark), Shop(spark, data_dir), CLICK_KEY)
+    changes = _sound_changes(Workspace(spark), Shop(spark, sf_dir), CLICK_KEY)
     return changelog.materialize_newest_live(changes, CLICK_KEY)
 
 
-def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a full copy of the keyless table, true duplicates included."""
     work = Workspace(spark)
-    return work.store(changelog.rebuild_keyless(_sound_changes(work, Shop(spark, data_dir))))
+    return work.store(changelog.rebuild_keyless(_sound_changes(work, Shop(spark, sf_dir))))
 
 
-def live_net_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_net_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the counts per user over a changelog stream, where changes also take counts down."""
     work = Workspace(spark)
     counts = work.result_table(NET_COUNT_COLUMNS, ["user_name"])
-    await_all(keep_net_counts(Shop(spark, data_dir).stream("click_changelog"), counts, work.progress()))
+    await_all(keep_net_counts(Shop(spark, sf_dir).stream("click_changelog"), counts, work.progress()))
     return counts.read()
 
 
-def count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the table's changelog into the changelog of its counts per user."""
-    return count_steps(Shop(spark, data_dir).read("click_changelog"))
+    return count_steps(Shop(spark, sf_dir).read("click_changelog"))

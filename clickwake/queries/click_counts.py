@@ -70,61 +70,62 @@ def _kept_by(
     return target.read()
 
 
-def stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each user's clicked URLs in the stored click table."""
-    return count_urls(Shop(spark, data_dir).read("click_records"))
+    return count_urls(Shop(spark, sf_dir).read("click_records"))
 
 
-def backfill_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_count_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every step of each user's running count as a changelog, in one batch."""
-    return running_counts(Shop(spark, data_dir).clicks())
+    return running_counts(Shop(spark, sf_dir).clicks())
 
 
-def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each user's number of clicked URLs up to date."""
-    return _kept_by(counting.keep_counts, Shop(spark, data_dir), COUNT_COLUMNS, ["user_name"])
+    return _kept_by(counting.keep_counts, Shop(spark, sf_dir), COUNT_COLUMNS, ["user_name"])
 
 
-def live_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each user's count by hour of sending, correcting past hours when clicks come late."""
     columns = f"hour_start TIMESTAMP_NTZ, {COUNT_COLUMNS}"
-    return _kept_by(counting.keep_hourly_counts, Shop(spark, data_dir), columns, ["hour_start", "user_name"])
+    return _kept_by(counting.keep_hourly_counts, Shop(spark, sf_dir), columns, ["hour_start", "user_name"])
 
 
-def live_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_top_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the list of the ten users with the most clicks."""
-    return _kept_by(counting.keep_top_users, Shop(spark, data_dir), f"place INT, {COUNT_COLUMNS}", ["place"])
+    return _kept_by(counting.keep_top_users, Shop(spark, sf_dir), f"place INT, {COUNT_COLUMNS}", ["place"])
 
 
-def live_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_heavy_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the users with over a thousandth of all clicks, in state that does not grow."""
     columns = "place INT, user_name STRING, approx_count BIGINT"
-    return _kept_by(counting.keep_heavy_users, Shop(spark, data_dir), columns, ["place"]).drop("place")
+    return _kept_by(counting.keep_heavy_users, Shop(spark, sf_dir), columns, ["place"]).drop("place")
 
 
-def live_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_count_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the number of users at each click count."""
     columns = "url_count BIGINT, user_count BIGINT"
-    return _kept_by(counting.keep_count_histogram, Shop(spark, data_dir), columns, ["url_count"])
+    return _kept_by(counting.keep_count_histogram, Shop(spark, sf_dir), columns, ["url_count"])
 
 
-def live_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each user's visits, which end with a pause of more than half an hour."""
-    return _kept_by(keep_visits, Shop(spark, data_dir), VISIT_COLUMNS, VISIT_KEY)
+    return _kept_by(keep_visits, Shop(spark, sf_dir), VISIT_COLUMNS, VISIT_KEY)
 
 
-def stored_then_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_then_live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep counts in a keyed table, starting from the stored clicks and adding the stream."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     counts = work.table("user_counts", COUNT_COLUMNS, ["user_name"])
     stored, clicks = shop.read("click_records"), shop.clicks(streaming=True)
     await_all(counting.add_to_counts(clicks, counts, work.quarantine(), work.progress(), stored))
     return counts.read()
 
 
-def print_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def print_live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print every change of a user's count to a text log, with the retraction of its old value."""
     work = Workspace(spark)
     log = work.text_log()
-    await_all(print_running_counts(Shop(spark, data_dir).clicks(streaming=True), log, work.progress()))
+    clicks = Shop(spark, sf_dir).clicks(streaming=True, in_order=True)
+    await_all(print_running_counts(clicks, log, work.progress()))
     return log.read().withColumnRenamed("seq", "arrival_no")

@@ -22,26 +22,26 @@ WHERE earlier + 1 < id
 """
 
 
-def broken_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def broken_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the null and repeated ids of the stored click table, before replicating by them."""
-    return key_violations(Shop(spark, data_dir).read("click_records"), CLICK_KEY)
+    return key_violations(Shop(spark, sf_dir).read("click_records"), CLICK_KEY)
 
 
-def lost_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find clicks lost on the way in, from the gaps in each producer run's counter."""
-    return counter_gaps(Shop(spark, data_dir).read("click_events"), "run_id", "id")
+    return counter_gaps(Shop(spark, sf_dir).read("click_events"), "run_id", "id")
 
 
-def url_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each URL its number of clicks and an estimate of its distinct users."""
-    return users_per_url(Shop(spark, data_dir).clicks())
+    return users_per_url(Shop(spark, sf_dir).clicks())
 
 
-def next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn which page users open next, and test it on each user's last click."""
-    return predict_last_clicks(Shop(spark, data_dir).clicks())
+    return predict_last_clicks(Shop(spark, sf_dir).clicks())
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn four segments of users from how their clicks spread over the ten main pages."""
-    return segment_users(Shop(spark, data_dir).clicks())
+    return segment_users(Shop(spark, sf_dir).clicks())

@@ -76,14 +76,14 @@ FROM stored LEFT JOIN counted ON user_name IS NOT DISTINCT FROM username
 """
 
 
-def stand_in_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stand_in_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw a made-up click for each real arrival: a load test of true size without personal data."""
-    return draw_clicks(Shop(spark, data_dir).read("click_events").selectExpr("arrival_no AS id"), SEED)
+    return draw_clicks(Shop(spark, sf_dir).read("click_events").selectExpr("arrival_no AS id"), SEED)
 
 
-def replay_with_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_with_cancel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Serve the clicks from a user-written source, cancel it part-way, and let a restart finish."""
-    work, files = Workspace(spark), Folder(spark, Shop(spark, data_dir).path("click_events"))
+    work, files = Workspace(spark), Folder(spark, Shop(spark, sf_dir).path("click_events"))
     clicks = replay_parquet(
         spark,
         files.uri(),
@@ -109,11 +109,11 @@ def replay_with_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REPLAYED_COLUMNS).parquet(work.path("received"))
 
 
-def type_raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_raw_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expose a stream of JSON lines as the table `typed_clicks`, quarantining lines that don't fit."""
     work = Workspace(spark)
-    records = decode_records(Shop(spark, data_dir).stream("click_lines"), RECORD_COLUMNS).selectExpr(
-        "line_no", "record.user AS username", "record.url", "record.id", "payload", "reason"
+    records = decode_records(Shop(spark, sf_dir).stream("click_lines"), RECORD_COLUMNS).selectExpr(
+        "line_no", "record.user AS username", "record.url", "record.id", "payload", "_reason"
     )
     accepted(records).drop("payload").createOrReplaceTempView("typed_clicks")
     result = work.result_table(spark.table("typed_clicks").schema)
@@ -121,73 +121,74 @@ def type_raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.read()
 
 
-def query_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_stream_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name the click stream, and read its records through that name in SQL."""
-    Shop(spark, data_dir).stream("click_events").createOrReplaceTempView(STREAM_VIEW)
+    Shop(spark, sf_dir).stream("click_events").createOrReplaceTempView(STREAM_VIEW)
     return Workspace(spark).consume(sql(spark, f"SELECT username, url, id FROM {STREAM_VIEW}"))
 
 
-def query_table_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_table_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name a table that is derived from the click stream, and read it through that name in SQL."""
-    Shop(spark, data_dir).stream("click_events").select("username", "url", "id").createOrReplaceTempView("click_fields")
+    Shop(spark, sf_dir).stream("click_events").select("username", "url", "id").createOrReplaceTempView("click_fields")
     return Workspace(spark).consume(sql(spark, "SELECT * FROM click_fields"))
 
 
-def query_unnamed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_unnamed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Select from the click stream in SQL without giving it a name."""
-    clicks = Shop(spark, data_dir).stream("click_events")
+    clicks = Shop(spark, sf_dir).stream("click_events")
     return Workspace(spark).consume(sql(spark, "SELECT username, url FROM {clicks}", clicks=clicks))
 
 
-def project_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Select the user and URL of every streamed click in SQL."""
-    Shop(spark, data_dir).stream("click_events").createOrReplaceTempView(STREAM_VIEW)
+    Shop(spark, sf_dir).stream("click_events").createOrReplaceTempView(STREAM_VIEW)
     return Workspace(spark).consume(sql(spark, f"SELECT username, url FROM {STREAM_VIEW}"))
 
 
-def ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the click stream continuously to the table of stored clicks."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
-    table = click_table(work, shop)
+def ingest_clicks(spark: SparkSession, sf_dir: str, flush_rows: int | None = None) -> DataFrame:
+    """Append the click stream continuously to the table of stored clicks, `flush_rows` at a time."""
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
+    table = click_table(work, shop, flush_rows)
     shop.stream("click_events").createOrReplaceTempView(STREAM_VIEW)
     await_all(insert_stream(sql(spark, f"SELECT id, username, url FROM {STREAM_VIEW}"), table, work.progress()))
     return table.read()
 
 
-def ingest_into_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_into_new_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the click stream continuously to a table that the job itself creates."""
     work = Workspace(spark)
     table = work.table(CLICK_TABLE, CLICK_COLUMNS)
-    clicks = Shop(spark, data_dir).stream("click_events").select("id", "username", "url")
+    clicks = Shop(spark, sf_dir).stream("click_events").select("id", "username", "url")
     await_all(insert_stream(clicks, table, work.progress()))
     return table.read()
 
 
-def ingest_each_click_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_each_click_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a stream that is delivered at least once, keeping each click's first delivery."""
     work = Workspace(spark)
     table = work.table(CLICK_TABLE, f"arrival_no BIGINT, run_id BIGINT, {CLICK_COLUMNS}")
-    clicks = Shop(spark, data_dir).stream("click_events").select("arrival_no", "run_id", "id", "username", "url")
-    await_all(append_once_each(clicks.toDF(*table.columns), table, ["run_id", "record_id"], "arrival_no", work.progress()))
+    received = Shop(spark, sf_dir).stream("click_events", in_order=True)
+    clicks = received.withColumnsRenamed({"id": "record_id", "username": "user_name"}).select(table.columns)
+    await_all(append_once_each(clicks, table, ["run_id", "record_id"], "arrival_no", work.progress()))
     return table.read()
 
 
-def ingest_and_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_and_replicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append clicks to a keyless table, and replicate its inserts into a copy keyed by id."""
     work = Workspace(spark)
     copy = work.table("click_copy", CLICK_COLUMNS, CLICK_KEY)
-    clicks = Shop(spark, data_dir).clicks(streaming=True).select("seq", F.col("id").alias("record_id"), "user_name", "url")
+    clicks = Shop(spark, sf_dir).clicks(streaming=True).select("seq", F.col("id").alias("record_id"), "user_name", "url")
     storing, inserts = append_and_follow(clicks, work.path(CLICK_TABLE), work.progress().of("store"))
     await_all(storing)
     await_all(replicate_inserts(inserts, "seq", copy, work.quarantine(), work.progress().of("replicate")))
     return copy.read()
 
 
-def print_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def print_click_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print every streamed click to a text log."""
     work = Workspace(spark)
     log = work.text_log()
-    await_all(print_clicks(Shop(spark, data_dir).clicks(streaming=True), log, work.progress()))
+    await_all(print_clicks(Shop(spark, sf_dir).clicks(streaming=True), log, work.progress()))
     return log.read().withColumnRenamed("seq", "arrival_no")
 
 
@@ -198,13 +199,13 @@ def _run_click_app(work: Workspace, shop: Shop, **more: object) -> DataFrame:
     return app.report()
 
 
-def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feed an empty click table and the counts from one stream, and show that both sinks agree."""
-    return _run_click_app(Workspace(spark), Shop(spark, data_dir))
+    return _run_click_app(Workspace(spark), Shop(spark, sf_dir))
 
 
-def run_click_app(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_click_app(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole click program on the stored clicks: the write-back, and then both sinks."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     click_table(work, shop)
     return _run_click_app(work, shop, write_back=CHOSEN_USER)

@@ -78,70 +78,70 @@ def _copy_settings(work: Workspace, shop: Shop) -> Settings:
     }
 
 
-def replicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a keyed copy up to date: load the snapshot once, and then follow the log."""
     work = Workspace(spark)
     copy = work.table(COPY, CLICK_COLUMNS, CLICK_KEY)
-    await_all(start_replication(spark, _copy_settings(work, Shop(spark, data_dir))))
+    await_all(start_replication(spark, _copy_settings(work, Shop(spark, sf_dir))))
     return copy.read()
 
 
-def replicate_onto_stale_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_onto_stale_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start replication on an existing copy with no saved progress, so that it snapshots again."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     copy = _stale_copy(work, shop)
     await_all(start_replication(spark, _copy_settings(work, shop)))
     return copy.read()
 
 
-def replicate_one_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_one_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replicate the id and URL of one user's rows, while updates move rows in and out."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     copy = work.table(COPY, "record_id BIGINT, url STRING", CLICK_KEY)
     chosen = F.col("user_name") == CHOSEN_USER
     await_all(replicate(shop.binlog(streaming=True), copy, work.quarantine(), work.progress(), shop.snapshot(), chosen))
     return copy.read()
 
 
-def live_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_source_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the counts per user of the changing source table, from its snapshot and log."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     counts = work.result_table(NET_COUNT_COLUMNS, ["user_name"])
     events = shop.binlog(streaming=True)
     await_all(keep_table_counts(events, CLICK_KEY, counts, work.quarantine(), work.progress(), shop.snapshot()))
     return counts.read().drop("row_count")
 
 
-def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the keyed source once and upsert it into the existing copy."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     copy = _stale_copy(work, shop)
     run_copy(spark, _copy_settings(work, shop))
     return copy.read()
 
 
-def catch_up_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let a stopped copy catch up without a snapshot, by applying the whole log as one batch."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     copy = _stale_copy(work, shop)
     catch_up(copy, shop.binlog(), work.quarantine())
     return copy.read()
 
 
-def repair_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make the stale copy equal to the snapshot without any log, and give the changes it took."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     _stale_copy(work, shop)
     return run_repair(spark, _copy_settings(work, shop))
 
 
-def reconcile_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare the copy with the source's current state, and tell lag from drift."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, sf_dir)
     return disagreements(shop.read("click_replica"), shop.timeline())
 
 
-def check_copy_by_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_copy_by_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the ranges of a hundred ids in which the copy must be read again."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, sf_dir)
     return compare_ranges(shop.read("click_replica"), shop.read("click_snapshot"), "record_id", RANGE_WIDTH)

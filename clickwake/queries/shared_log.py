@@ -71,43 +71,43 @@ def _events(shop: Shop, database: str | None) -> DataFrame:
     return decode_events(shop.read("cdc_lines"), CLICK_COLUMNS, CLICK_KEY, TABLE, database)
 
 
-def bad_lines(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+def bad_lines(spark: SparkSession, sf_dir: str, fail: bool = False) -> DataFrame:
     """Quarantine each line that would be lost to the click table's copy, or `fail` on the first."""
-    bad = rejected(_events(Shop(spark, data_dir), DATABASE)).select("line_no", "reason", "payload")
+    bad = rejected(_events(Shop(spark, sf_dir), DATABASE)).select("line_no", "_reason", "payload")
     if fail:
         Refuse().append(bad)
     quarantine = Workspace(spark).quarantine()
     quarantine.append(bad)
-    return quarantine.read()
+    return quarantine.read().withColumnRenamed("_reason", "reason")
 
 
-def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode the click table's lines into changelog rows."""
-    events = materialized(_events(Shop(spark, data_dir), DATABASE), "events")
+    events = materialized(_events(Shop(spark, sf_dir), DATABASE), "events")
     return to_changelog(set_aside(events, Workspace(spark).quarantine()), "line_no")
 
 
-def replicate_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_from_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replicate the click table from the raw log, which begins with its snapshot."""
     work = Workspace(spark)
     copy = work.table("click_copy", CLICK_COLUMNS, CLICK_KEY)
-    log = {**Shop(spark, data_dir).feed("cdc_lines"), "database": DATABASE, "table": TABLE, "tie": "line_no"}
+    log = {**Shop(spark, sf_dir).feed("cdc_lines"), "database": DATABASE, "table": TABLE, "tie": "line_no"}
     settings = {"columns": CLICK_COLUMNS, "key": CLICK_KEY, "log": log, "target": work.table_settings(copy.name)}
     await_all(start_replication(spark, settings | work.job_settings()))
     return copy.read()
 
 
-def merge_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replicate the click tables of all databases into one copy, keyed by database and id."""
     work = Workspace(spark)
     copy = work.table("all_clicks", f"src_db STRING, {CLICK_COLUMNS}", [*CLICK_KEY, "src_db"])
-    events = set_aside(materialized(_events(Shop(spark, data_dir), None), "events"), work.quarantine())
+    events = set_aside(materialized(_events(Shop(spark, sf_dir), None), "events"), work.quarantine())
     copy.merge(last_actions(keyed_by_database(events), copy.key, tie="line_no"))
     return copy.read()
 
 
-def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the log into one folder per source table and one for rejects, and read them back."""
     work = Workspace(spark)
-    await_all(route_tables(Shop(spark, data_dir).stream("cdc_lines"), work.path("tables"), work.progress()))
+    await_all(route_tables(Shop(spark, sf_dir).stream("cdc_lines"), work.path("tables"), work.progress()))
     return routed_lines(spark, work.path("tables"))

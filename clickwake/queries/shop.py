@@ -38,6 +38,7 @@ BINLOG_IMAGES = {
 }
 # The user whose rows the filtering queries pick.
 CHOSEN_USER = "Bob"
+BATCH_BYTES_PER_CORE = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -45,28 +46,34 @@ class Shop:
     """A folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
     spark: SparkSession
-    data_dir: str
+    folder: str
 
     def path(self, table: str) -> str:
-        return f"{self.data_dir.rstrip('/')}/{table}.parquet"
+        return f"{self.folder.rstrip('/')}/{table}.parquet"
 
-    def feed(self, table: str) -> Settings:
-        return {"path": self.path(table), "columns": SCHEMAS[table]}
+    def feed(self, table: str, in_order: bool = False) -> Settings:
+        """A table as a stream, worked off in micro-batches of a size that suits the cluster.
+
+        Its files lie in no order, so a job that needs rows `in_order` gets all waiting files at once.
+        """
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {} if in_order else {"maxBytesPerTrigger": batch_bytes}
+        return {"path": self.path(table), "columns": SCHEMAS[table], "options": options}
 
     def read(self, table: str) -> DataFrame:
-        return open_feed(self.spark, self.feed(table), streaming=False)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str) -> DataFrame:
-        return open_feed(self.spark, self.feed(table))
+    def stream(self, table: str, in_order: bool = False) -> DataFrame:
+        return open_feed(self.spark, self.feed(table, in_order))
 
-    def clicks(self, streaming: bool = False) -> DataFrame:
+    def clicks(self, streaming: bool = False, in_order: bool = False) -> DataFrame:
         """The click stream under the names that the operators use."""
-        received = open_feed(self.spark, self.feed("click_events"), streaming)
+        received = self.stream("click_events", in_order) if streaming else self.read("click_events")
         return received.withColumnsRenamed({"arrival_no": "seq", "username": "user_name"})
 
     def binlog(self, streaming: bool = False) -> DataFrame:
         """The keyed table's log as screened events."""
-        log = open_feed(self.spark, self.feed("click_binlog"), streaming)
+        log = self.stream("click_binlog") if streaming else self.read("click_binlog")
         return screen_events(nest_images(log, **BINLOG_IMAGES), CLICK_KEY)
 
     def snapshot(self) -> Snapshot:

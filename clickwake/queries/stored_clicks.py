@@ -28,75 +28,75 @@ FROM click_events WHERE id IS NULL OR id BETWEEN -2147483648 AND 2147483647
 """
 
 
-def click_table(work: Workspace, shop: Shop) -> Table:
+def click_table(work: Workspace, shop: Shop, flush_rows: int | None = None) -> Table:
     """The keyless click table, holding the stored clicks and declared under its name."""
-    table = work.table(CLICK_TABLE, CLICK_COLUMNS, starting_as=shop.path("click_records"))
+    table = work.table(CLICK_TABLE, CLICK_COLUMNS, starting_as=shop.path("click_records"), flush_rows=flush_rows)
     table.declare()
     return table
 
 
-def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read all of a declared table in parallel, in its declared types."""
-    return click_table(Workspace(spark), Shop(spark, data_dir)).read()
+    return click_table(Workspace(spark), Shop(spark, sf_dir)).read()
 
 
-def declare_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def declare_keyed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bind a name to columns, a key and a store, and query that name in SQL."""
-    Workspace(spark).table("click_copy", CLICK_COLUMNS, CLICK_KEY, Shop(spark, data_dir).path("click_replica")).declare()
+    Workspace(spark).table("click_copy", CLICK_COLUMNS, CLICK_KEY, Shop(spark, sf_dir).path("click_replica")).declare()
     return sql(spark, "SELECT record_id, user_name, url FROM click_copy")
 
 
-def look_up_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def look_up_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find a declared table by nothing but its name."""
-    click_table(Workspace(spark), Shop(spark, data_dir))
+    click_table(Workspace(spark), Shop(spark, sf_dir))
     return spark.table(CLICK_TABLE)
 
 
-def project_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Select the user and URL of every stored click."""
-    return select(look_up_table(spark, data_dir), "user_name", "url")
+    return select(look_up_table(spark, sf_dir), "user_name", "url")
 
 
-def filter_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored clicks of exactly one user, whatever the store's collation."""
-    return where_equal(look_up_table(spark, data_dir), "user_name", CHOSEN_USER)
+    return where_equal(look_up_table(spark, sf_dir), "user_name", CHOSEN_USER)
 
 
-def append_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append all received clicks to the stored ones in one batch."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, sf_dir)
     table = click_table(Workspace(spark), shop)
     insert(table, shop.read("click_events").select("id", "username", "url"))
     return table.read()
 
 
-def insert_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_by_position(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Insert the received clicks into a table with 32-bit ids, quarantining those that overflow."""
     work = Workspace(spark)
     table = work.table(CLICK_TABLE, "record_id INT, user_name STRING, url STRING")
-    clicks = Shop(spark, data_dir).read("click_events").select("id", "username", "url")
+    clicks = Shop(spark, sf_dir).read("click_events").select("id", "username", "url")
     insert(table, clicks, quarantine=work.quarantine())
     return table.read()
 
 
-def write_back_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_back_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Query the click table for one user's name, and insert the result into the same table."""
-    table = click_table(Workspace(spark), Shop(spark, data_dir))
+    table = click_table(Workspace(spark), Shop(spark, sf_dir))
     write_back(table, "user_name", CHOSEN_USER)
     return table.read()
 
 
-def stream_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_query_result(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a consumer receives when a query on the click table is handed on as inserts."""
     work = Workspace(spark)
-    click_table(work, Shop(spark, data_dir))
+    click_table(work, Shop(spark, sf_dir))
     result = equal_values(spark, CLICK_TABLE, "user_name", CHOSEN_USER)
     return work.consume(to_append_stream(result, work.path("handoff")))
 
 
-def stream_query_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_query_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a consumer receives when a query on the click table is handed on as a changelog."""
     work = Workspace(spark)
-    click_table(work, Shop(spark, data_dir))
+    click_table(work, Shop(spark, sf_dir))
     result = equal_values(spark, CLICK_TABLE, "user_name", CHOSEN_USER)
     return work.consume(to_changelog_stream(result, work.path("handoff")))

@@ -110,85 +110,85 @@ FROM logged GROUP BY hour_start
 """
 
 
-def snapshot_as_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_as_inserts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit every existing row as an insert at the snapshot's log position."""
-    snapshot = Shop(spark, data_dir).snapshot()
+    snapshot = Shop(spark, sf_dir).snapshot()
     position = snapshot.position()
     return as_inserts(snapshot.rows(), F.lit(position))
 
 
-def whole_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One changelog from the snapshot and the log, with no gap and no repeat between them."""
-    table = Shop(spark, data_dir).timeline(Workspace(spark).quarantine())
+    table = Shop(spark, sf_dir).timeline(Workspace(spark).quarantine())
     return snapshot_then_log(table.snapshot, table.position, table.events)
 
 
-def print_snapshot_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def print_snapshot_and_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print the snapshot and then each logged change to a text log."""
-    work, shop = Workspace(spark), Shop(spark, data_dir)
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
     log = work.text_log()
     await_all(print_table(shop.binlog(streaming=True), log, work.quarantine(), work.progress(), shop.snapshot()))
     return log.read()
 
 
-def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the log shrunk to the last action per id, deletes included."""
     work = Workspace(spark)
-    actions = last_actions(set_aside(Shop(spark, data_dir).binlog(), work.quarantine()), CLICK_KEY)
+    actions = last_actions(set_aside(Shop(spark, sf_dir).binlog(), work.quarantine()), CLICK_KEY)
     return work.store(actions.selectExpr("record_id", "_seq AS seq", "_deleted AS deleted", "user_name", "url"))
 
 
-def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every version of every row, with the log positions between which it held."""
     work = Workspace(spark)
-    return work.store(Shop(spark, data_dir).timeline(work.quarantine()).history())
+    return work.store(Shop(spark, sf_dir).timeline(work.quarantine()).history())
 
 
-def copy_with_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_with_deleted_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a keyed copy in which deleted rows stay, flagged and with their last values."""
     work = Workspace(spark)
-    return work.store(Shop(spark, data_dir).timeline(work.quarantine()).with_deleted_rows(), CLICK_KEY)
+    return work.store(Shop(spark, sf_dir).timeline(work.quarantine()).with_deleted_rows(), CLICK_KEY)
 
 
-def restore_table(spark: SparkSession, data_dir: str, moment: datetime = RESTORE_TIME) -> DataFrame:
+def restore_table(spark: SparkSession, sf_dir: str, moment: datetime = RESTORE_TIME) -> DataFrame:
     """The table as it stood at a given time, by rolling its snapshot forward."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, sf_dir)
     table, position = shop.timeline(), position_at(shop.read("click_binlog"), moment)
     return table.snapshot if position is None else table.rows_at(position)
 
 
-def rewind_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def rewind_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table as it was where the retained log begins, by undoing changes from the snapshot."""
-    return Shop(spark, data_dir).timeline().rows_before_log()
+    return Shop(spark, sf_dir).timeline().rows_before_log()
 
 
-def normalize_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A full changelog with true old rows, for a log whose before images cannot be trusted."""
-    return Shop(spark, data_dir).timeline().true_changelog()
+    return Shop(spark, sf_dir).timeline().true_changelog()
 
 
-def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the events after the snapshot that are invalid or contradict the table before them."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, sf_dir)
     table = shop.timeline()
     invalid = after_position(rejected(shop.binlog()), table.position).selectExpr("seq", "'invalid' AS finding")
     return table.contradictions().unionByName(invalid.distinct(), allowMissingColumns=True)
 
 
-def id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow rows through changes of their id, so that old ids can be mapped to the latest."""
-    return move_chains(accepted(Shop(spark, data_dir).binlog()), "record_id")
+    return move_chains(accepted(Shop(spark, sf_dir).binlog()), "record_id")
 
 
-def live_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_change_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the hourly numbers of inserts, updates, deletes and invalid events."""
     work = Workspace(spark)
     columns = "hour_start TIMESTAMP_NTZ, inserts BIGINT, updates BIGINT, deletes BIGINT, invalid BIGINT"
     rates = work.result_table(columns, ["hour_start"])
-    await_all(keep_change_rates(Shop(spark, data_dir).binlog(streaming=True), rates, work.progress()))
+    await_all(keep_change_rates(Shop(spark, sf_dir).binlog(streaming=True), rates, work.progress()))
     return rates.read()
 
 
-def daily_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_capture_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far change capture runs behind the database, as approximate daily percentiles."""
-    return capture_lag(Shop(spark, data_dir).read("click_binlog"))
+    return capture_lag(Shop(spark, sf_dir).read("click_binlog"))

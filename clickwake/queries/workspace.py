@@ -36,9 +36,11 @@ class Workspace:
         database = {part: self.spark.conf.get(f"{DATABASE_SETTINGS}.{part}", None) for part in ("url", "user", "password")}
         return {**database, "table": f"{name}_{self._suffix}"} if database["url"] else {"path": self.path(name)}
 
-    def table(self, name: str, columns: str, key: Sequence[str] = (), starting_as: str | None = None) -> Table:
+    def table(
+        self, name: str, columns: str, key: Sequence[str] = (), starting_as: str | None = None, **options: object
+    ) -> Table:
         """A declared table that is empty, or holds the rows of the Parquet files `starting_as`."""
-        table = open_target(self.spark, name, columns, self.table_settings(name), key)
+        table = open_target(self.spark, name, columns, {**self.table_settings(name), **options}, key)
         if starting_as:
             table.load_files(starting_as)
         return table

@@ -20,3 +20,7 @@ DEFAULTS = {
 def build_session(name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start or join a session. No job depends on the defaults for its result."""
     return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

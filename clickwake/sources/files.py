@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def _as_pattern(path: str) -> str:
-    """Spark follows a folder or a pattern but not one file, which a pattern of one name covers."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}" if re.fullmatch(r"[\w-]+\.\w+", name) else path
+from clickwake.storage import Folder
 
 
 def stream_files(
@@ -21,4 +15,8 @@ def stream_files(
 
     `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of a micro-batch.
     """
-    return spark.readStream.load(_as_pattern(path), file_format, columns, **options)
+    if Folder(spark, path).is_single_file():
+        # Spark follows only folders and patterns, so the file's name is written as a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.load(path, file_format, columns, **options)

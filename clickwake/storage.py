@@ -46,6 +46,10 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    def is_single_file(self) -> bool:
+        """Whether the path names one file, as that of a small data set may."""
+        return self._files.isFile(self._path)
+
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -1,7 +1,8 @@
 """Jobs that keep counts in a keyed table while a stream runs.
 
 Where only the new count matters, it lives in Spark's state store, behind a partial aggregation.
-Where the old one is needed too, to retract it, it is looked up in a table.
+Where the old one is needed too, to retract it, it is looked up in a table. A target belongs to
+its job's progress: a job that starts without progress needs an empty one.
 """
 
 from __future__ import annotations
@@ -16,23 +17,24 @@ from clickwake.functions.clock import hour_start
 from clickwake.operators.changelog import as_inserts
 from clickwake.operators.counts import count_urls, greatest_counts, histogram_shift, net_counts, ranking
 from clickwake.operators.events import last_actions
-from clickwake.operators.monitoring import change_rates, heavy_user_places
+from clickwake.operators.heavy_users import SUMMARY_COLUMNS, add_to_summary, heavy_user_places, summary_size
+from clickwake.operators.monitoring import change_rates
 from clickwake.operators.screening import set_aside
 from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
 from clickwake.streaming.ingest import for_each_screened
 from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import after_snapshot
-from clickwake.streaming.state import add_up, for_each_first_delivery, new_totals
+from clickwake.streaming.state import add_up, new_totals, once_each
 from clickwake.tables import Batch, ParquetTable, Sink, Table
 
 COUNT_COLUMNS = "user_name STRING, url_count BIGINT"
 NET_COUNT_COLUMNS = "user_name STRING, row_count BIGINT, url_count BIGINT"
 
 
-def _keep_aggregate(aggregate: DataFrame, target: Table, progress: Progress, mode: str = "update") -> StreamingQuery:
+def _keep_aggregate(aggregate: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
     # A replayed batch must run, to rebuild Spark's state, and writing the same totals again is harmless.
-    return progress.for_each_batch(aggregate, lambda changed, _: target.merge(changed), mode)
+    return progress.for_each_batch(aggregate, lambda changed, _: target.merge(changed), "update")
 
 
 def keep_counts(clicks: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
@@ -48,8 +50,14 @@ def keep_hourly_counts(clicks: DataFrame, target: Table, progress: Progress) ->
 
 def keep_heavy_users(clicks: DataFrame, target: Table, progress: Progress, share: float = 0.001) -> StreamingQuery:
     """Keep, by `place`, the users with more than `share` of all clicks, in state of a fixed size."""
-    places = heavy_user_places(clicks, share).selectExpr("*", "user_name IS NULL AS _deleted")
-    return _keep_aggregate(places, target, progress, "complete")
+    size = progress.remember("summary-size", lambda: summary_size(share))
+    summary = progress.state_table("summary", SUMMARY_COLUMNS, ["size"])
+
+    def add(rows: DataFrame, batch: Batch) -> None:
+        summary.merge(add_to_summary(summary.read(), rows, size), batch)
+        target.merge(heavy_user_places(summary.read(), share).selectExpr("*", "user_name IS NULL AS _deleted"), batch)
+
+    return progress.for_each_batch(clicks.select("user_name", "url"), add)
 
 
 def keep_top_users(clicks: DataFrame, target: Table, progress: Progress, size: int = 10) -> StreamingQuery:
@@ -88,7 +96,7 @@ def add_to_counts(
     """
 
     def screened(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("user_name", "url", "IF(user_name IS NULL, 'bad_key', NULL) AS reason")
+        return rows.selectExpr("user_name", "url", "IF(user_name IS NULL, 'bad_key', NULL) AS _reason")
 
     def add(named: DataFrame, batch: Batch) -> None:
         target.merge(new_totals(target, count_urls(named)), batch)
@@ -118,7 +126,7 @@ def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> St
             balances.merge(totals, batch)
 
     known = _without_url_text(changes.where(is_known_kind()).select("seq", "op", "user_name", "url"))
-    return for_each_first_delivery(known, ["seq", "op"], add, progress)
+    return progress.for_each_batch(known, once_each(add, ["seq", "op"], progress))
 
 
 def _effects(table: ParquetTable, actions: DataFrame) -> DataFrame:
@@ -163,4 +171,5 @@ def keep_change_rates(events: DataFrame, target: Table, progress: Progress) -> S
     def add(new: DataFrame, batch: Batch) -> None:
         target.merge(new_totals(target, change_rates(new)), batch)
 
-    return for_each_first_delivery(events.select("seq", "op", "committed_at", "reason"), ["seq"], add, progress)
+    counted = events.select("seq", "op", "committed_at", "_reason")
+    return progress.for_each_batch(counted, once_each(add, ["seq"], progress))

@@ -62,12 +62,13 @@ def append_once_each(
     The table itself is the memory of what has come, so nothing is stored twice over and nothing
     expires. Rows with a null in their identity cannot be matched, and are all stored.
     """
-    identified = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in identity)
+    has_identity = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in identity)
+    others = [name for name in stream.columns if name != order and name not in identity]
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        others = (name for name in rows.columns if name != order and name not in identity)
-        first = F.min(F.struct(order, *others)).alias("first")
-        firsts = rows.where(identified).groupBy(*identity).agg(first).select(*identity, "first.*")
-        target.append(unseen(firsts, target, identity).unionByName(rows.where(f"NOT ({identified})")), batch)
+        identified, unidentified = rows.where(has_identity), rows.where(f"NOT ({has_identity})")
+        firsts = identified.groupBy(*identity).agg(F.min(F.struct(order, *others)).alias("first"))
+        new = unseen(firsts.select(*identity, "first.*"), identified, target, identity)
+        target.append(new.unionByName(unidentified), batch)
 
     return progress.for_each_batch(stream, append_new)

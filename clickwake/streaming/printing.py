@@ -10,13 +10,12 @@ from clickwake.functions.lines import change_line, click_line
 from clickwake.operators.changelog import as_inserts, row_columns
 from clickwake.operators.counts import running_counts
 from clickwake.operators.events import to_changelog
-from clickwake.operators.screening import set_aside
 from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
-from clickwake.streaming.ingest import append_stream
+from clickwake.streaming.ingest import append_stream, for_each_screened
 from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import after_snapshot
-from clickwake.streaming.state import for_each_first_delivery
+from clickwake.streaming.state import once_each
 from clickwake.tables import Batch, Sink
 
 
@@ -49,11 +48,17 @@ def print_table(
     def print_snapshot(rows: DataFrame, position: int) -> None:
         printer.append(change_lines(as_inserts(rows, F.lit(position))), progress.opening_batch)
 
-    def print_events(screened: DataFrame, batch: Batch) -> None:
-        printer.append(change_lines(to_changelog(set_aside(screened, quarantine, batch))), batch)
+    def print_events(new: DataFrame, batch: Batch) -> None:
+        printer.append(change_lines(to_changelog(new)), batch)
+
+    # Different events may share a position, as the rows of a logged snapshot do.
+    print_new = once_each(print_events, ["seq", "content"], progress)
+
+    def print_valid(valid: DataFrame, batch: Batch) -> None:
+        print_new(valid.selectExpr("seq", "op", "before", "after", "xxhash64(op, before, after) AS content"), batch)
 
     later = after_snapshot(events, snapshot, print_snapshot, progress)
-    return for_each_first_delivery(later, ["seq"], print_events, progress)
+    return for_each_screened(later, print_valid, quarantine, progress)
 
 
 def print_running_counts(clicks: DataFrame, printer: Sink, progress: Progress) -> StreamingQuery:

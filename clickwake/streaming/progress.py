@@ -39,6 +39,7 @@ class Progress:
         self.spark = spark
         self.path = path.rstrip("/")
         self.every = every
+        self._state: dict[str, ParquetTable] = {}
 
     def of(self, job: str) -> Progress:
         """Separate progress for one of several jobs that run side by side."""
@@ -65,7 +66,9 @@ class Progress:
 
     def state_table(self, name: str, columns: str | StructType, key: Sequence[str] = ()) -> ParquetTable:
         """A table for state that the job must join with, which Spark's state store cannot offer."""
-        return ParquetTable(self.spark, name, columns, f"{self.path}/state/{name}", key)
+        if name not in self._state:
+            self._state[name] = ParquetTable(self.spark, name, columns, f"{self.path}/state/{name}", key)
+        return self._state[name]
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.plans.reuse import cached
 from clickwake.streaming.progress import BatchHandler, Progress
@@ -24,25 +23,23 @@ def new_totals(totals: Relation, increments: DataFrame) -> DataFrame:
     return add_up(totals.lookup(increments.select(*totals.key)), increments, totals.key)
 
 
-def unseen(rows: DataFrame, seen: Relation, identity: Sequence[str]) -> DataFrame:
-    """The rows whose non-null `identity` is not yet in the table `seen`."""
-    return rows.join(seen.lookup(rows.select(*identity)), list(identity), "left_anti")
+def unseen(candidates: DataFrame, batch: DataFrame, seen: Relation, identity: Sequence[str]) -> DataFrame:
+    """Those `candidates`, taken from `batch`, whose `identity` is not yet in the table `seen`."""
+    return candidates.join(seen.lookup(batch.select(*identity).distinct()), list(identity), "left_anti")
 
 
-def for_each_first_delivery(
-    stream: DataFrame, identity: Sequence[str], handle: BatchHandler, progress: Progress
-) -> StreamingQuery:
-    """Hand each row to `handle` once, however often and however late copies of it arrive.
+def once_each(handle: BatchHandler, identity: Sequence[str], progress: Progress) -> BatchHandler:
+    """Wrap a handler so that it gets each row once, however often and late copies of it arrive.
 
     Spark's `dropDuplicates` would shuffle every copy and keep a state store entry per row for
     good. Here copies collapse before the shuffle, and the identities go to a compact Parquet
     table of which a batch reads only its own range.
     """
-    delivered = progress.state_table("delivered", stream.select(*identity).schema)
 
     def handle_new(rows: DataFrame, batch: Batch) -> None:
-        with cached(unseen(rows.distinct(), delivered, identity)) as new:
+        delivered = progress.state_table("delivered", rows.select(*identity).schema)
+        with cached(unseen(rows.distinct(), rows, delivered, identity)) as new:
             handle(new, batch)
             delivered.append(new, batch)
 
-    return progress.for_each_batch(stream, handle_new)
+    return handle_new

@@ -1,12 +1,14 @@
 """A folder of files to which batches are added atomically and exactly once.
 
 Each write goes to a new folder under `parts/`. It becomes visible when the next numbered file
-under `commits/` lists it, so a job that stops in mid-write leaves nothing that a reader sees.
-Nothing is overwritten or deleted, and readers keep the version that they started with.
+under `commits/` lists it, so a job that stops in mid-write leaves nothing that a reader sees, and
+of two jobs that write at once the second fails. Nothing is overwritten or deleted, so readers
+keep the version that they started with.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -26,9 +28,15 @@ FULL_PART_BYTES = 16 << 30
 
 
 class Part(NamedTuple):
+    """Files below the journal's own `parts/`, or adopted ones at a full URI."""
+
     location: str
     size: int
 
+    @property
+    def is_own(self) -> bool:
+        return self.location.startswith("parts/")
+
 
 class _Commit(NamedTuple):
     number: int
@@ -37,7 +45,7 @@ class _Commit(NamedTuple):
 
 
 class Journal:
-    """Append-only rows in files; on its own it serves as a quarantine table.
+    """Append-only rows in files; without a schema it serves as a quarantine table.
 
     `combine` reads consecutive parts as the rows of the one part that replaces them. Give it
     when later parts supersede rows of earlier ones; by default parts are just put together.
@@ -56,7 +64,7 @@ class Journal:
         self.path = path.rstrip("/")
         self._schema = schema
         self._format = file_format
-        self._options = dict(options or {})
+        self._options = {"mergeSchema": schema is None, **(options or {})}
         self._combine = combine
         self._commits = Folder(spark, f"{self.path}/commits")
         self._seen: _Commit | None = None
@@ -71,79 +79,85 @@ class Journal:
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of the given parts, or of all visible ones."""
-        paths = [self._path_of(part) for part in (self.parts() if parts is None else parts)]
-        if paths:
-            return self.spark.read.load(paths, self._format, self._schema, **self._options)
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema or ())
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        parts = self.parts() if parts is None else parts
+        if not parts:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema or ())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        # Adopted files may be partitioned in their own way, so they get a scan of their own.
+        scans = [self._scan([part.location]).select(self._schema.names) for part in parts if not part.is_own]
+        if own := [f"{self.path}/{part.location}" for part in parts if part.is_own]:
+            scans.append(self._scan(own))
+        return functools.reduce(DataFrame.union, scans)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows as one new part, unless this batch was added before."""
-        if batch is not None and self.has(batch):
-            return
-        self._commit(self._write_part(rows), batch=batch)
-        self.compact(self._due_for_compaction())
+        base = self._latest()
+        if batch is None or not self.has(batch):
+            self._commit(base, [*base.parts, self._write_part(base, rows)], batch)
+            self.compact(self._first_due_for_compaction())
 
     def adopt(self, path: str) -> None:
-        """Add existing files as a part without copying them. They must stay as they are."""
-        files = Folder(self.spark, path)
-        self._commit(Part(files.uri(), files.size()))
+        """Add existing files, which have the journal's schema, without copying them."""
+        base, files = self._latest(), Folder(self.spark, path)
+        self._commit(base, [*base.parts, Part(files.uri(), files.size())])
 
-    def compact(self, parts: Sequence[Part]) -> None:
-        """Replace the newest parts by a single one with the same meaning."""
-        if len(parts) > 1:
-            self._commit(self._write_part((self._combine or self.read)(parts)), replaced=parts)
+    def compact(self, first: int = 0) -> None:
+        """Replace the parts from place `first` on by a single one with the same meaning."""
+        base = self._latest()
+        if replaced := base.parts[first:]:
+            self._commit(base, [*base.parts[:first], self._write_part(base, (self._combine or self.read)(replaced))])
 
-    def unused_paths(self) -> list[str]:
-        """Folders left by compactions and failed writes.
+    def unused_paths(self, kept_versions: int = 100) -> list[str]:
+        """The folders that compactions and failed writes left before the latest `kept_versions`.
 
-        They can be removed while no job writes the journal or still reads an older version.
+        Neither a running writer nor a reader of those versions needs them, so they may be removed.
         """
-        used = {part.location for part in self.parts()}
-        found = (f"parts/{name}" for name in Folder(self.spark, f"{self.path}/parts").names())
-        return [f"{self.path}/{location}" for location in found if location not in used]
+        oldest = self._load(max(self._latest().number - kept_versions + 1, 0))
+        used = {part.location for part in oldest.parts}
+        names = (name for name in Folder(self.spark, f"{self.path}/parts").names() if name < _label(oldest.number + 1))
+        return [f"{self.path}/parts/{name}" for name in names if f"parts/{name}" not in used]
 
-    def _due_for_compaction(self) -> list[Part]:
-        """The newest parts, from the oldest one that is no larger than all those after it.
+    def _first_due_for_compaction(self) -> int:
+        """The place of the oldest open part that is no larger than all those after it together.
 
         Sizes then fall off geometrically: parts stay few, and a row is rewritten only a
         logarithmic number of times, however long a stream runs.
         """
-        parts = self.parts()
-        if self._combine is None:
-            full = [place for place, part in enumerate(parts, 1) if part.size >= FULL_PART_BYTES]
-            parts = parts[max(full, default=0) :]
-        if len(parts) > MAX_OPEN_PARTS:
-            for place, part in enumerate(parts):
-                if part.size <= sum(later.size for later in parts[place + 1 :]):
-                    return parts[place:]
-        return []
-
-    def _path_of(self, part: Part) -> str:
-        return f"{self.path}/{part.location}" if part.location.startswith("parts/") else part.location
-
-    def _write_part(self, rows: DataFrame) -> Part:
-        location = f"parts/{uuid4().hex}"
+        sizes = [part.size for part in self.parts()]
+        full = (place for place, size in enumerate(sizes) if size >= FULL_PART_BYTES and not self._combine)
+        open_places = range(max(full, default=-1) + 1, len(sizes))
+        if len(open_places) > MAX_OPEN_PARTS:
+            for place in open_places[:-1]:
+                if sizes[place] <= sum(sizes[place + 1 :]):
+                    return place
+        return len(sizes)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, self._format, self._schema, **self._options)
+
+    def _write_part(self, base: _Commit, rows: DataFrame) -> Part:
+        location = f"parts/{_label(base.number + 1)}-{uuid4().hex}"
         rows.write.save(f"{self.path}/{location}", self._format, **self._options)
         return Part(location, Folder(self.spark, f"{self.path}/{location}").size())
 
     def _latest(self) -> _Commit:
-        if self._seen is None or self._commits.has(_commit_name(self._seen.number + 1)):
+        if self._seen is None or self._commits.has(f"{_label(self._seen.number + 1)}.json"):
             name = self._commits.last_name("*.json")
-            saved = _Commit(**json.loads(self._commits.read(name))) if name else _Commit(0, [], {})
-            self._seen = saved._replace(parts=[Part(*part) for part in saved.parts])
+            self._seen = self._load(int(name.removesuffix(".json")) if name else 0)
         return self._seen
 
-    def _commit(self, part: Part, batch: Batch | None = None, replaced: Sequence[Part] = ()) -> None:
-        latest = self._latest()
-        kept = len(latest.parts) - len(replaced)
-        if latest.parts[kept:] != list(replaced):
-            raise RuntimeError(f"{self.path} was written by another job during compaction")
-        batches = latest.batches | ({batch.writer: batch.number} if batch else {})
-        commit = _Commit(latest.number + 1, [*latest.parts[:kept], part], batches)
-        self._commits.create(_commit_name(commit.number), json.dumps(commit._asdict()))
+    def _load(self, number: int) -> _Commit:
+        if number == 0:
+            return _Commit(0, [], {})
+        saved = json.loads(self._commits.read(f"{_label(number)}.json"))
+        return _Commit(number, [Part(*part) for part in saved["parts"]], saved["batches"])
+
+    def _commit(self, base: _Commit, parts: list[Part], batch: Batch | None = None) -> None:
+        commit = _Commit(base.number + 1, parts, base.batches | ({batch.writer: batch.number} if batch else {}))
+        self._commits.create(f"{_label(commit.number)}.json", json.dumps(commit._asdict()))
         self._seen = commit
 
 
-def _commit_name(number: int) -> str:
-    return f"{number:012d}.json"
+def _label(number: int) -> str:
+    """A commit's number in a form that sorts as text."""
+    return f"{number:012d}"

@@ -56,7 +56,7 @@ class ParquetTable(Table):
             path,
             stored,
             options={"maxRecordsPerFile": flush_rows} if flush_rows else None,
-            combine=self._resolved if self.key else None,
+            combine=self._compacted if self.key else None,
         )
 
     def read(self) -> DataFrame:
@@ -82,11 +82,16 @@ class ParquetTable(Table):
 
     def compact(self) -> None:
         """Rewrite the table as a single part, after which reading it needs no shuffle."""
-        self.journal.compact(self.journal.parts())
+        self.journal.compact()
 
     def _write(self, rows: DataFrame, batch: Batch | None) -> None:
         self.journal.append(rows, batch)
 
+    def _compacted(self, parts: Sequence[Part]) -> DataFrame:
+        """A delete stays while it hides an older part's row, or its position guards against late changes."""
+        actions = self._resolved(parts)
+        return actions.where("_deleted IS NOT TRUE OR _seq IS NOT NULL") if parts == self.journal.parts() else actions
+
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where("_deleted IS NOT TRUE").drop(*ACTION_COLUMNS, "_reset") if self.key else stored
 

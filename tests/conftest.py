@@ -7,7 +7,6 @@ from uuid import uuid4
 import pytest
 from hypothesis import HealthCheck, settings
 
-from clickwake.plans import ordered
 from clickwake.session import build_session
 from clickwake.tables import Database, JdbcTable, ParquetTable
 from tests import awkward_shop
@@ -59,12 +58,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-@pytest.fixture(autouse=True)
-def slice_small_inputs(monkeypatch):
-    """Look at every row when choosing slices, so that even tiny inputs have their hot keys cut."""
-    monkeypatch.setattr(ordered, "PROBED_SHARE", 1.0)
-
-
 @pytest.fixture
 def database() -> Database:
     """A new database inside this process, in the engine that ships with Spark."""

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from clickwake.operators.decoding import decode_events, decode_records
+from clickwake.operators.decoding import binlog_position, decode_events, decode_records
 from clickwake.operators.screening import accepted
 from tests.support import frame, plan_of
 
@@ -34,13 +34,13 @@ def lines_of(spark, payloads):
 
 def test_fitting_lines_are_decoded_without_conversion(spark):
     decoded = decode_records(lines_of(spark, FITTING), RECORD).orderBy("line_no").collect()
-    assert [(row.reason, tuple(row.record)) for row in decoded] == [(None, record) for record in FITTING.values()]
+    assert [(row["_reason"], tuple(row.record)) for row in decoded] == [(None, record) for record in FITTING.values()]
 
 
 @pytest.mark.parametrize("payloads, reason", [(NOT_JSON_OBJECTS, "bad_json"), (WRONG_TYPES, "bad_value")])
 def test_other_lines_keep_their_text_and_get_a_reason(spark, payloads, reason):
     decoded = decode_records(lines_of(spark, payloads), RECORD).collect()
-    assert {row.payload: row.reason for row in decoded} == dict.fromkeys(payloads, reason)
+    assert {row.payload: row["_reason"] for row in decoded} == dict.fromkeys(payloads, reason)
 
 
 def test_each_bad_event_gets_the_first_reason_that_applies(spark):
@@ -60,7 +60,17 @@ def test_each_bad_event_gets_the_first_reason_that_applies(spark):
     other_tables = [{"source": {"db": "shop", "table": "Click"}, "op": "x"}, {"source": {"db": "", "table": "click"}}]
     payloads = [json.dumps(sound | change) for change in [change for change, _ in cases] + other_tables]
     decoded = decode_events(lines_of(spark, payloads), "id BIGINT, user STRING", ["id"], "click", "shop")
-    assert [row.reason for row in decoded.orderBy("line_no").collect()] == [reason for _, reason in cases]
+    assert [row["_reason"] for row in decoded.orderBy("line_no").collect()] == [reason for _, reason in cases]
+
+
+def test_places_in_a_binary_log_become_rising_positions(spark):
+    places = [("log.1.000009", 4, 0), ("log.1.000009", 4, 1), ("log.1.000009", 2**31, 0), ("log.1.000010", 4, 0)]
+    places += [("no number", 4, 0), ("log.000011", None, 0)]
+    sources = ({"db": "shop", "table": "click", "file": file, "pos": pos, "row": row} for file, pos, row in places)
+    lines = lines_of(spark, [json.dumps({"op": "c", "source": source, "after": {"id": 1}}) for source in sources])
+    events = decode_events(lines, "id BIGINT", ["id"], "click", position=binlog_position).orderBy("line_no").collect()
+    assert events[0].seq < events[1].seq < events[2].seq < events[3].seq
+    assert [event["_reason"] for event in events] == [None] * 4 + ["bad_seq"] * 2
 
 
 def test_each_line_is_parsed_only_once(spark):

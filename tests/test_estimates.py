@@ -10,6 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from clickwake.operators.heavy_users import SUMMARY_COLUMNS
 from clickwake.operators.monitoring import users_per_url
 from clickwake.operators.prediction import predict_last_clicks
 from clickwake.operators.segments import segment_users
@@ -57,10 +58,10 @@ def test_heavy_users_keep_their_bounds_over_restarts_with_far_more_users_than_co
     for users in (early, draw.sample(crowd, len(crowd)), crowd[::-1]):
         land(tmp_path, [(user, "./start") for user in users], CLICKS)
         true_counts.update(users)
-        query = keep_heavy_users(stream_files(spark, str(tmp_path), CLICKS), target, work.progress(), share=0.01)
-        await_all(query)
+        await_all(keep_heavy_users(stream_files(spark, str(tmp_path), CLICKS), target, work.progress(), share=0.01))
         assert_heavy_users(target.read().drop("place"), true_counts, 0.01)
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        [state] = work.progress().state_table("summary", SUMMARY_COLUMNS, ["size"]).read().collect()
+        assert len(state.counters) <= 200
 
 
 def test_users_per_url_are_close_to_the_true_numbers(spark, data_dir):

@@ -30,7 +30,7 @@ class Outage(Exception):
 
 
 class FileByFileShop(Shop):
-    def feed(self, table):
+    def feed(self, table, in_order=False):
         return {**super().feed(table), "options": {"maxFilesPerTrigger": 1}}
 
 
@@ -177,10 +177,10 @@ def outages(monkeypatch):
     """Fail each table's first write once it is visible, and its second both before and after that."""
     commit, attempts, raised = Journal._commit, Counter(), []
 
-    def unreliable_commit(self, part, batch=None, replaced=()):
+    def unreliable_commit(self, *change):
         attempts[self.path] += 1
         if attempts[self.path] != 2:
-            commit(self, part, batch, replaced)
+            commit(self, *change)
         if attempts[self.path] <= 3:
             raised.append(self.path)
             raise Outage

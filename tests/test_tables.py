@@ -68,7 +68,7 @@ def test_compaction_changes_neither_rows_nor_later_merges(spark, tmp_path_factor
     table = ParquetTable(spark, "t", COLUMNS, str(tmp_path_factory.mktemp("table")), ["id"])
     for batch in history[:-1]:
         table.merge(frame(spark, batch, ACTIONS))
-    table.journal.compact(table.journal.parts()[oldest:])
+    table.journal.compact(oldest)
     table.merge(frame(spark, history[-1], ACTIONS))
     assert bag(table.read()) == replayed(history)
 
@@ -136,7 +136,40 @@ def test_parts_stay_few_and_readers_keep_their_version(spark, tmp_path):
     assert bag(Journal(spark, str(tmp_path)).read()) == bag(spark.range(20))
     assert early.count() == 1
     in_use = {tmp_path / part.location for part in log.parts()}
-    assert set(map(Path, log.unused_paths())) == set((tmp_path / "parts").iterdir()) - in_use != set()
+    assert set(map(Path, log.unused_paths(kept_versions=1))) == set((tmp_path / "parts").iterdir()) - in_use != set()
+    assert log.unused_paths(kept_versions=100) == []
+
+
+def test_second_of_two_writers_at_once_fails(spark, tmp_path, monkeypatch):
+    slow, quick = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    write_part = slow._write_part
+
+    def be_overtaken(base, rows):
+        part = write_part(base, rows)
+        assert quick.unused_paths(kept_versions=1) == []
+        quick.append(rows, Batch("job", 0))
+        return part
+
+    monkeypatch.setattr(slow, "_write_part", be_overtaken)
+    with pytest.raises(FileExistsError):
+        slow.append(spark.range(3), Batch("job", 0))
+    assert slow.read().count() == 3
+
+
+def test_quarantine_keeps_the_columns_of_every_write(spark, tmp_path):
+    quarantine = Journal(spark, str(tmp_path))
+    quarantine.append(frame(spark, [(1,)], "id BIGINT"))
+    quarantine.append(frame(spark, [("a",)], "name STRING"))
+    quarantine.compact()
+    assert set(bag(quarantine.read().select("id", "name"))) == {(1, None), (None, "a")}
+
+
+def test_partitioned_files_can_be_loaded_and_appended_to(spark, tmp_path):
+    frame(spark, [(1, "a", 7)], f"{COLUMNS}, day INT").write.partitionBy("day", "name").parquet(str(tmp_path / "files"))
+    table = ParquetTable(spark, "t", "name STRING, id BIGINT", str(tmp_path / "table"))
+    table.load_files(str(tmp_path / "files"))
+    table.append(frame(spark, [(2, "b")], COLUMNS))
+    assert set(bag(table.read())) == {("a", 1), ("b", 2)}
 
 
 def test_full_parts_of_appended_rows_are_not_rewritten(spark, tmp_path, monkeypatch):
