@@ -1,13 +1,14 @@
-"""Run a job from a TOML settings file: `python -m clickwake JOB SETTINGS`."""
+"""Run a job from a settings file, or a query on a folder of tables."""
 
 from __future__ import annotations
 
 import argparse
+import pkgutil
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickwake.jobs.click_app import ClickApp
 from clickwake.jobs.maintenance import run_copy, run_repair
@@ -37,16 +38,41 @@ def repair(spark: SparkSession, settings: Settings) -> None:
     run_repair(spark, settings).groupBy("op").count().show()
 
 
+def _run_job(chosen: argparse.Namespace) -> None:
+    settings = tomllib.loads(chosen.settings.read_text(encoding="utf-8"))
+    chosen.job(build_session(f"clickwake {chosen.job.__name__}", settings.get("spark")), settings)
+
+
+def _run_query(chosen: argparse.Namespace) -> None:
+    result = chosen.name(build_session(f"clickwake {chosen.name.__name__}"), chosen.tables)
+    if chosen.output:
+        result.write.parquet(chosen.output)
+    else:
+        result.show()
+
+
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        module, function = name.split(".")
+        return pkgutil.resolve_name(f"clickwake.queries.{module}:{function}")
+    except (ValueError, ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}; see docs/queries.md") from None
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="clickwake", description=__doc__)
-    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in (clicks, replicate, copy, repair):
-        command = jobs.add_parser(job.__name__, help=job.__doc__)
-        command.add_argument("settings", type=Path, help="a TOML file; see the examples folder")
-        command.set_defaults(job=job)
+        command = commands.add_parser(job.__name__, help=job.__doc__)
+        command.add_argument("settings", type=Path, help="a TOML file; see docs/settings.md")
+        command.set_defaults(run=_run_job, job=job)
+    command = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    command.add_argument("name", type=_query_named, help="such as table_log.row_history")
+    command.add_argument("tables", help="the folder that holds the shop's tables")
+    command.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
+    command.set_defaults(run=_run_query)
     chosen = parser.parse_args(arguments)
-    settings = tomllib.loads(chosen.settings.read_text(encoding="utf-8"))
-    chosen.job(build_session(f"clickwake {chosen.job.__name__}", settings.get("spark")), settings)
+    chosen.run(chosen)
 
 
 if __name__ == "__main__":

@@ -1,14 +1,6 @@
 """The click program: store a click stream, and count it per user.
 
-Settings:
-    clicks      the feed of clicks `(id, username, url)`; see `open_feed`
-    table       the keyless click table; see `open_table`
-    counts      optional: the table, keyed by user, that holds the counts
-    print       optional: where every change of a count is printed; see `open_printer`. Its
-                `order` names the column that orders the clicks, by default `id`.
-    write_back  optional: a user whose stored rows are queried and written back at the first start
-    quarantine  where clicks go that do not fit a table, in a folder per sink; see `open_quarantine`
-    progress    `path` and `every`; see `Progress`
+Its settings are described in docs/settings.md.
 """
 
 from __future__ import annotations

@@ -1,15 +1,6 @@
 """The replication program: a table's snapshot and then its log, into a keyed copy or a printer.
 
-Settings:
-    columns, key  the replicated table's columns and primary key
-    log           the feed of events; see `open_feed` and `log_events`
-    source        the table to snapshot, unless the log begins with the snapshot. With
-                  `position_column` it is an export that carries its log position; without, it is
-                  read live, and the log is followed from where it ended before that read.
-    target        the copy; see `open_table`. `where` keeps only the matching rows in it.
-    print         in place of `target`: see `open_printer`
-    quarantine    where unusable events go; see `open_quarantine`
-    progress      `path` and `every`; see `Progress`
+Its settings are described in docs/settings.md.
 """
 
 from __future__ import annotations

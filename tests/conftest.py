@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 from hypothesis import HealthCheck, settings
 
+from clickwake.queries.workspace import DATABASE_SETTINGS
 from clickwake.session import build_session
 from clickwake.tables import Database, JdbcTable, ParquetTable
 from tests import awkward_shop
@@ -64,6 +65,13 @@ def database() -> Database:
     return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
 
 
+@pytest.fixture
+def session_with_database(spark, database):
+    spark.conf.set(f"{DATABASE_SETTINGS}.url", database.url)
+    yield spark
+    spark.conf.unset(f"{DATABASE_SETTINGS}.url")
+
+
 @pytest.fixture(params=["parquet", "database"])
 def new_table(request, spark, tmp_path, database):
     """Makes empty tables, in each kind of store in turn."""

@@ -18,13 +18,14 @@ from clickwake.jobs.click_app import CLICK_COLUMNS, ClickApp
 from clickwake.jobs.replication import start_replication
 from clickwake.jobs.settings import open_target
 from clickwake.operators.binding import BindingError
+from clickwake.queries.click_counts import STORED_COUNTS_SQL
 from clickwake.sources.files import stream_files
 from clickwake.streaming.handoff import append_and_follow
 from clickwake.streaming.ingest import append_stream
 from clickwake.streaming.progress import Progress, await_all
 from clickwake.streaming.routing import follow_route, route_tables, routed_lines
 from clickwake.tables import JdbcTable, Journal, TextLog
-from tests.support import bag, frame, land
+from tests.support import assert_equals_sql, bag, frame, land
 
 ROOT = Path(__file__).parent.parent
 CLICKS = "id BIGINT, username STRING, url STRING"
@@ -188,6 +189,22 @@ def test_copy_keeps_extra_rows_and_repair_removes_them(spark, tmp_path):
     assert set(bag(copy.read())) == {(1, "a", None), (2, None, "")}
 
 
+def test_query_is_run_by_name(spark, awkward_dir, tmp_path):
+    main(["query", "click_counts.stored_counts", awkward_dir, "--output", str(tmp_path / "counts")])
+    assert_equals_sql(spark.read.parquet(str(tmp_path / "counts")), awkward_dir, STORED_COUNTS_SQL)
+    with pytest.raises(SystemExit):
+        main(["query", "click_counts.nothing", awkward_dir])
+
+
+def test_example_in_the_readme_works(spark, tmp_path):
+    event = {"op": "c", "seq": 1, "source": {"db": "shop", "table": "orders"}, "after": {"order_id": 7, "status": "new"}}
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "0.json").write_text(json.dumps(event))
+    names = {"spark": spark, "root": tmp_path}
+    exec((ROOT / "README.md").read_text().split("```python")[1].split("```")[0], names)
+    assert bag(names["copy"].read()) == Counter([(7, "new")])
+
+
 def test_follower_of_a_table_catches_up_after_a_pause(spark, tmp_path):
     progress, received = Progress(spark, str(tmp_path / "progress")), Journal(spark, str(tmp_path / "received"))
     for click_id, following in ((1, True), (2, False), (3, True)):

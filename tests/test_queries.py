@@ -17,7 +17,6 @@ from clickwake.queries import (
     stored_clicks,
     table_log,
 )
-from clickwake.queries.workspace import DATABASE_SETTINGS
 from tests.support import assert_equals_sql, plan_of
 
 EXPECTED = {
@@ -117,13 +116,6 @@ def test_query_equals_its_sql(spark, data_dir, query):
     assert spark.streams.active == []
 
 
-@pytest.fixture
-def session_with_database(spark, database):
-    spark.conf.set(f"{DATABASE_SETTINGS}.url", database.url)
-    yield spark
-    spark.conf.unset(f"{DATABASE_SETTINGS}.url")
-
-
 @pytest.mark.parametrize("query", ON_A_DATABASE)
 def test_query_gives_the_same_on_a_database(session_with_database, awkward_dir, query):
     result = query(session_with_database, awkward_dir)
