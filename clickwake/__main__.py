@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 import pkgutil
+import signal
+import threading
 import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -18,14 +20,29 @@ from clickwake.session import build_session
 from clickwake.streaming.progress import await_all
 
 
+def _run_until_interrupted(*queries: StreamingQuery) -> None:
+    """Wait for streams, and let Ctrl-C stop them in good order."""
+
+    def stop() -> None:
+        for query in queries:
+            query.stop()
+
+    # The handler runs in the middle of a call to the JVM, so it must leave further calls to a thread.
+    earlier = signal.signal(signal.SIGINT, lambda *_: threading.Thread(target=stop).start())
+    try:
+        await_all(*queries)
+    finally:
+        signal.signal(signal.SIGINT, earlier)
+
+
 def clicks(spark: SparkSession, settings: Settings) -> None:
     """store a click stream and count it per user"""
-    await_all(*ClickApp(spark, settings).start())
+    _run_until_interrupted(*ClickApp(spark, settings).start())
 
 
 def replicate(spark: SparkSession, settings: Settings) -> None:
     """follow a table's snapshot and log into a keyed copy, or print them"""
-    await_all(start_replication(spark, settings))
+    _run_until_interrupted(start_replication(spark, settings))
 
 
 def copy(spark: SparkSession, settings: Settings) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def quoted(name: str) -> str:
@@ -10,6 +10,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def null_of(field: StructField) -> str:
+    """A null with a declared column's name and type."""
+    return f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+
 def as_schema(columns: str | StructType) -> StructType:
     """A schema given either as an object or as text such as `id BIGINT NOT NULL, url STRING`."""
     return columns if isinstance(columns, StructType) else StructType.fromDDL(columns)

@@ -26,7 +26,7 @@ STREAM_VIEW = "click_stream"
 
 
 class ClickApp:
-    """Declares its tables and checks every binding when it is made; writes nothing until started.
+    """Declares its tables and checks every binding when it is made; writes no row until started.
 
     Each sink is a query of its own on the one named stream, with its own progress, so any of them
     can be stopped and started again while the others go on.
@@ -39,7 +39,7 @@ class ClickApp:
         open_feed(spark, settings["clicks"]).createOrReplaceTempView(STREAM_VIEW)
         order = quoted(settings.get("print", {}).get("order", "id"))
         self._rows = sql(spark, f"SELECT id, username, url FROM {STREAM_VIEW}")
-        self._clicks = sql(spark, f"SELECT CAST({order} AS BIGINT) AS seq, username AS user_name, url FROM {STREAM_VIEW}")
+        self._clicks = sql(spark, f"SELECT {order} AS seq, username AS user_name, url FROM {STREAM_VIEW}")
 
         self.table = open_table(spark, "click", settings.get("columns", CLICK_COLUMNS), settings["table"])
         bind_by_position(self._rows, self.table)

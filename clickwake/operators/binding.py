@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, NullType, ShortType, StructField
 
-from clickwake.functions.names import quoted
+from clickwake.functions.names import null_of, quoted
 from clickwake.operators.screening import Refuse, set_aside
 from clickwake.tables import Batch, Relation, Sink, Table
 
@@ -21,7 +21,7 @@ class BindingError(ValueError):
 def _out_of_range(given: DataType, field: StructField) -> str | None:
     """The condition under which a value of the given type does not fit, if there is one."""
     declared = field.dataType
-    if given == declared or isinstance(given, NullType):
+    if given == declared:
         return None
     if given not in _INTEGER_BITS or declared not in _INTEGER_BITS:
         raise BindingError(f"column {field.name} is {declared.simpleString()}, but is given {given.simpleString()}")
@@ -44,23 +44,16 @@ def bind_by_position(rows: DataFrame, table: Relation, columns: Sequence[str] |
     if len(rows.columns) != len(filled):
         raise BindingError(f"table {table.name} takes {len(filled)} columns, but is given {len(rows.columns)}")
 
-    bound = rows.toDF(*filled).selectExpr(
-        *(quoted(name) if name in filled else f"NULL AS {quoted(name)}" for name in table.columns)
-    )
+    named = rows.toDF(*filled)
+    typed = {field.name for field in named.schema if not isinstance(field.dataType, NullType)}
+    bound = named.selectExpr(*(quoted(field.name) if field.name in typed else null_of(field) for field in table.schema))
     checks = []
     for given, field in zip(bound.schema, table.schema):
         if condition := _out_of_range(given.dataType, field):
             checks.append(f"WHEN {condition} THEN 'out_of_range'")
         if field.name in table.key or not field.nullable:
             checks.append(f"WHEN {quoted(field.name)} IS NULL THEN 'null_value'")
-    typed = (
-        f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        if isinstance(given.dataType, NullType)
-        else quoted(field.name)
-        for given, field in zip(bound.schema, table.schema)
-    )
-    reason = [f"CASE {' '.join(checks)} END AS _reason"] if checks else []
-    return bound.selectExpr(*typed, *reason)
+    return bound.selectExpr("*", f"CASE {' '.join(checks)} END AS _reason") if checks else bound
 
 
 def insert(

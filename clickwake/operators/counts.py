@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.changes import ADDITIONS, KINDS, is_known_kind, sign, transition
+from clickwake.functions.changes import ADDITIONS, RETRACTIONS, is_known_kind, sign, transition
 from clickwake.plans.ordered import KeyedOrder
 
 
@@ -63,8 +63,11 @@ def count_steps(changes: DataFrame) -> DataFrame:
 
     # A position has at most one change of each kind, so asking which kinds occur also drops repeats.
     def net(condition: str) -> Column:
-        terms = (f"{'+' if kind in ADDITIONS else '-'} max(IF(op = '{kind}' AND {condition}, 1L, 0L))" for kind in KINDS)
-        return F.expr(" ".join(terms))
+        added, retracted = (
+            " + ".join(f"max(IF(op = '{kind}' AND {condition}, 1L, 0L))" for kind in kinds)
+            for kinds in (ADDITIONS, RETRACTIONS)
+        )
+        return F.expr(f"{added} - ({retracted})")
 
     steps = known.groupBy("user_name", "seq").agg(net("true").alias("rows"), net("url IS NOT NULL").alias("urls"))
     return _count_transitions(steps, KeyedOrder.balanced_for(known, ["user_name"], "seq"))
@@ -77,8 +80,8 @@ def greatest_counts(counts: DataFrame, size: int) -> DataFrame:
 
 def ranking(counts: DataFrame, size: int) -> DataFrame:
     """The `size` greatest counts, each with its `place` from 1."""
-    entry = "struct(-url_count, user_name IS NULL, user_name, url_count)"
-    listed = greatest_counts(counts, size).selectExpr(f"posexplode(sort_array(collect_list({entry}))) AS (index, entry)")
+    entries = "sort_array(collect_list(struct(-url_count, user_name IS NULL, user_name, url_count)))"
+    listed = greatest_counts(counts, size).selectExpr(f"posexplode({entries}) AS (index, entry)")
     return listed.selectExpr("index + 1 AS place", "entry.user_name", "entry.url_count")
 
 

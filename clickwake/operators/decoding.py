@@ -107,5 +107,6 @@ def decode_events(
 
 
 def keyed_by_database(events: DataFrame) -> DataFrame:
-    """Put `src_db` into both images, so that it can lead the key of a copy of several shards."""
-    return events.withColumns({image: F.col(image).withField("src_db", F.col("src_db")) for image in ("before", "after")})
+    """Put `src_db` into both images, so that it can join the key of a copy of several shards."""
+    images = {image: events[image].withField("src_db", events["src_db"]) for image in ("before", "after")}
+    return events.withColumns(images)

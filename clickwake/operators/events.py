@@ -31,6 +31,12 @@ def nest_images(log: DataFrame, before: Mapping[str, str], after: Mapping[str, s
     return log.selectExpr("*", *images).drop(*before.values(), *after.values())
 
 
+def insert_events(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Events that insert the given columns of each row, at the position in column `order`."""
+    inserts = rows.select(F.lit("c").alias("op"), rows[order].alias("seq"), F.struct(*columns).alias("after"))
+    return inserts.withColumn("before", F.lit(None).cast(inserts.schema["after"].dataType))
+
+
 def in_needed_image(condition: Callable[[str], str]) -> str:
     """SQL for whether the `condition` about a named image holds for one that the op needs."""
     return " OR ".join(f"{needed} AND ({condition(image)})" for image, needed in NEEDS_IMAGE.items())
@@ -94,8 +100,8 @@ def last_actions(events: DataFrame, key: Sequence[str], tie: str | None = None)
     Applied to any keyed table, the actions have the same effect as all the events in order.
     Column `tie` orders events that share a `seq`. Repeats and row order change nothing.
     """
-    changes = key_changes(events, key, *filter(None, [tie]))
-    position = f"seq AS _seq, {quoted(tie) if tie else '0L'} AS _tie"
+    changes = key_changes(events.withColumn("_tie", events[tie] if tie else F.lit(0)), key, "_tie")
     values = (f"after.{quoted(name)}" for name in events.schema["after"].dataType.names if name not in key)
-    action = f"struct({', '.join([position, 'after IS NULL AS _deleted', *values])})"
+    # Structs compare field by field, so the greatest action is the one at the latest position.
+    action = f"struct({', '.join(['seq AS _seq', '_tie', 'after IS NULL AS _deleted', *values])})"
     return changes.groupBy(*key).agg(F.expr(f"max({action}) AS action")).select(*key, "action.*")

@@ -50,5 +50,5 @@ def users_per_url(clicks: DataFrame, log2_entries: int = 13) -> DataFrame:
     """
     # The sketch would skip the empty name, so it is given hashes.
     user = F.expr("IF(user_name IS NULL, NULL, xxhash64(user_name))")
-    users = F.theta_sketch_estimate(F.theta_sketch_agg(user, log2_entries))
-    return clicks.where("url IS NOT NULL").groupBy("url").agg(F.count("*").alias("click_count"), users.alias("approx_users"))
+    users = F.theta_sketch_estimate(F.theta_sketch_agg(user, log2_entries)).alias("approx_users")
+    return clicks.where("url IS NOT NULL").groupBy("url").agg(F.count("*").alias("click_count"), users)

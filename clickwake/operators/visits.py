@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.clock import epoch_micros
 
-VISIT_COLUMNS = "user_name STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, click_count BIGINT, url_count BIGINT"
+# Spark skips Parquet data by dates but not by timestamps without a zone, hence `last_day`.
+VISIT_COLUMNS = (
+    "user_name STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, click_count BIGINT, url_count BIGINT, "
+    "last_day DATE"
+)
 VISIT_KEY = ["user_name", "first_at"]
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -42,7 +46,7 @@ def visit_actions(stored: DataFrame, spans: DataFrame, pause: timedelta = LONGES
     first piece. A late click can join two visits or move a visit's start; their old keys are then
     deleted. Visits that get no new span are left alone.
     """
-    pieces = stored.selectExpr("*", "false AS is_new").unionByName(spans.selectExpr("*", "true AS is_new"))
+    pieces = stored.selectExpr(*spans.columns, "false AS is_new").union(spans.selectExpr("*", "true AS is_new"))
     in_time = Window.partitionBy("user_name").orderBy("first_at", "is_new")
     reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(pause)
     numbered = pieces.withColumn("opens", F.coalesce(F.col("first_at") > reach, F.lit(True))).withColumn(
@@ -58,4 +62,4 @@ def visit_actions(stored: DataFrame, spans: DataFrame, pause: timedelta = LONGES
         "NOT opens AS _deleted",
         f"max(is_new) {whole} AND (opens OR NOT is_new) AS is_action",
     )
-    return visits.where("is_action").drop("is_action")
+    return visits.where("is_action").selectExpr("* EXCEPT (is_action)", "CAST(last_at AS DATE) AS last_day")

@@ -1,36 +1,43 @@
-"""Find the rows of a large table that a small batch concerns."""
+"""Find the rows of a large table that a batch concerns, reading and shuffling as little as can be."""
 
 from __future__ import annotations
 
-import functools
-import operator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clickwake.functions.names import quoted
 
-
-def _within_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    names = [quoted(field.name) for field in keys.schema if isinstance(field.dataType, IntegralType)]
-    if not names:
-        return rows
-    ranges = keys.selectExpr(*(f"struct(min({name}), max({name}), any({name} IS NULL))" for name in names)).first()
-    for name, (low, high, has_null) in zip(names, ranges):
+MAX_BROADCAST_BYTES = 64 << 20
+# What a hash table needs for each key, besides the values themselves.
+BYTES_PER_KEY = 48
+# Joining a table of this size costs less than a look at the keys beforehand.
+SMALL_TABLE_BYTES = 32 << 20
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Limit the scan to the ranges of the integer keys, and broadcast the keys if they are few."""
+    integers = [quoted(field.name) for field in keys.schema if isinstance(field.dataType, IntegralType)]
+    lengths = (f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in keys.columns)
+    size, *ranges = keys.selectExpr(
+        f"coalesce(sum({BYTES_PER_KEY}L + {' + '.join(lengths)}), 0)",
+        *(f"struct(min({name}), max({name}), any({name} IS NULL))" for name in integers),
+    ).first()
+    for name, (low, high, has_null) in zip(integers, ranges):
         in_range = "false" if low is None else f"{name} BETWEEN {low}L AND {high}L"
         rows = rows.where(f"{in_range} OR {name} IS NULL" if has_null else in_range)
-    return rows
+    return rows, F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
 
 
-def matching(rows: DataFrame, keys: DataFrame, condition: Column | None = None) -> DataFrame:
-    """The rows that meet `condition` and equal a row of `keys` in its columns; null matches null.
+def matching(rows: DataFrame, keys: DataFrame, stored_bytes: int | None = None) -> DataFrame:
+    """The rows that equal a row of `keys` in all of its columns; null matches null.
 
-    The range of each integer column of `keys` is pushed down to the scan. Log positions and
-    counters mostly rise, so a micro-batch reads only the recent end of a table of any age.
+    Log positions and counters mostly rise, so a micro-batch's range of them covers only the recent
+    end of a table of any age. Keys that are measured to be small are broadcast, and the table is
+    not shuffled; others are joined as usual. `stored_bytes` is the table's size, if it is known.
     """
-    if condition is not None:
-        rows = rows.where(condition)
+    if stored_bytes is None or stored_bytes > SMALL_TABLE_BYTES:
+        rows, keys = _narrowed(rows, keys)
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
-    same = (F.expr(f"{quoted(name)} <=> {quoted(f'_wanted_{name}')}") for name in keys.columns)
-    return _within_ranges(rows, keys).join(wanted, functools.reduce(operator.and_, same), "left_semi")
+    same = " AND ".join(f"{quoted(name)} <=> {quoted(f'_wanted_{name}')}" for name in keys.columns)
+    return rows.join(wanted, F.expr(same), "left_semi")

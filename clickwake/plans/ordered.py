@@ -26,6 +26,8 @@ MAX_SLICES = 10_000
 # So many rows are drawn for each slice to choose the cuts. It affects balance, never the result.
 PROBES_PER_SLICE = 100
 PROBE_TASKS = 4
+# One task sorts a micro-batch of this size faster than it could be probed.
+FEW_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,11 @@ class KeyedOrder:
         `rows` only has to resemble the rows to be windowed, so pass them as they are before any
         shuffle.
         """
+        row_count = rows.count()
+        if row_count <= FEW_ROWS:
+            return cls(key, order)
         slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        probed_share = min(PROBES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+        probed_share = min(PROBES_PER_SLICE * slices / row_count, 1.0)
         probe = rows.select(*key, order).sample(probed_share, seed=0).repartition(PROBE_TASKS)
         shares = ", ".join(f"{number / slices}D" for number in range(1, slices))
         total, frequent, cuts = probe.selectExpr(

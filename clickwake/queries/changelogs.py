@@ -70,7 +70,8 @@ def _sound_changes(work: Workspace, shop: Shop, key: Sequence[str] = ()) -> Data
 
 def project_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Select the id and URL from a changelog stream, keeping each change's kind and position."""
-    return Workspace(spark).consume(changelog.project(Shop(spark, sf_dir).stream("click_changelog"), "record_id", "url"))
+    changes = Shop(spark, sf_dir).stream("click_changelog")
+    return Workspace(spark).consume(changelog.project(changes, "record_id", "url"))
 
 
 def encode_as_messages(spark: SparkSession, sf_dir: str) -> DataFrame:

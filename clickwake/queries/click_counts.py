@@ -110,7 +110,7 @@ def live_count_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def live_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each user's visits, which end with a pause of more than half an hour."""
-    return _kept_by(keep_visits, Shop(spark, sf_dir), VISIT_COLUMNS, VISIT_KEY)
+    return _kept_by(keep_visits, Shop(spark, sf_dir), VISIT_COLUMNS, VISIT_KEY).drop("last_day")
 
 
 def stored_then_live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickwake.jobs.click_app import CLICK_COLUMNS, STREAM_VIEW, ClickApp
 from clickwake.operators.decoding import decode_records
@@ -177,7 +176,7 @@ def ingest_and_replicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append clicks to a keyless table, and replicate its inserts into a copy keyed by id."""
     work = Workspace(spark)
     copy = work.table("click_copy", CLICK_COLUMNS, CLICK_KEY)
-    clicks = Shop(spark, sf_dir).clicks(streaming=True).select("seq", F.col("id").alias("record_id"), "user_name", "url")
+    clicks = Shop(spark, sf_dir).clicks(streaming=True).selectExpr("seq", "id AS record_id", "user_name", "url")
     storing, inserts = append_and_follow(clicks, work.path(CLICK_TABLE), work.progress().of("store"))
     await_all(storing)
     await_all(replicate_inserts(inserts, "seq", copy, work.quarantine(), work.progress().of("replicate")))

@@ -45,7 +45,8 @@ SELECT if(record_id IN (SELECT record_id FROM source), '-U', '-D'), * FROM (FROM
 """
 DISAGREEMENTS_SQL = f"""{BINLOG_VIEWS_SQL}
 SELECT record_id,
-       CASE WHEN c.record_id IS NULL THEN 'missing' WHEN s.record_id IS NULL THEN 'extra' ELSE 'different' END AS problem,
+       CASE WHEN c.record_id IS NULL THEN 'missing' WHEN s.record_id IS NULL THEN 'extra'
+            ELSE 'different' END AS problem,
        record_id IN (SELECT record_id FROM steps) AS in_log
 FROM source_rows s FULL JOIN click_replica c USING (record_id)
 WHERE problem <> 'different' OR s.user_name IS DISTINCT FROM c.user_name OR s.url IS DISTINCT FROM c.url

@@ -62,7 +62,8 @@ QUALIFY row_number() OVER (PARTITION BY src_db, record_id ORDER BY seq DESC, lin
 """
 REPLICATED_ROWS_SQL = f"SELECT record_id, user_name, url FROM ({MERGED_SHARDS_SQL}) WHERE src_db = '{DATABASE}'"
 ROUTED_LINES_SQL = f"""{_CHECKED_LINES_SQL}
-SELECT line_no, if(l.src_table IS NULL, NULL, l.src_db) AS src_db, if(l.src_db IS NULL, NULL, l.src_table) AS src_table, payload
+SELECT line_no, if(l.src_table IS NULL, NULL, l.src_db) AS src_db,
+       if(l.src_db IS NULL, NULL, l.src_table) AS src_table, payload
 FROM lines l
 """
 

@@ -16,7 +16,9 @@ from clickwake.tables import Sink
 
 SCHEMAS = {
     # The click stream as received, and a second feed landed as JSON lines.
-    "click_events": "arrival_no BIGINT, username STRING, url STRING, id BIGINT, run_id BIGINT, emitted_at TIMESTAMP_NTZ",
+    "click_events": (
+        "arrival_no BIGINT, username STRING, url STRING, id BIGINT, run_id BIGINT, emitted_at TIMESTAMP_NTZ"
+    ),
     "click_lines": "line_no BIGINT, payload STRING",
     # A stored click table without a key, and the changelog of another.
     "click_records": CLICK_COLUMNS,

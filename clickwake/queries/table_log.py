@@ -21,13 +21,17 @@ from clickwake.streaming.progress import await_all
 
 RESTORE_TIME = datetime(2025, 3, 25)
 
-SNAPSHOT_INSERTS_SQL = "SELECT '+I' AS op, max(snapshot_seq) OVER () AS seq, record_id, user_name, url FROM click_snapshot"
+SNAPSHOT_INSERTS_SQL = """
+SELECT '+I' AS op, max(snapshot_seq) OVER () AS seq, record_id, user_name, url FROM click_snapshot
+"""
 WHOLE_CHANGELOG_SQL = f"""{BINLOG_VIEWS_SQL}
-SELECT CASE WHEN op = 'u' THEN if(writes, '+U', '-U') ELSE if(writes, '+I', '-D') END AS op, seq, record_id, user_name, url
+SELECT CASE WHEN op = 'u' THEN if(writes, '+U', '-U') ELSE if(writes, '+I', '-D') END AS op,
+       seq, record_id, user_name, url
 FROM source_steps
 """
 PRINTED_TABLE_SQL = f"""
-SELECT seq, op || '[' || record_id || ', ' || coalesce(user_name, 'null') || ', ' || coalesce(url, 'null') || ']' AS line
+SELECT seq, op || '[' || record_id || ', ' || coalesce(user_name, 'null')
+            || ', ' || coalesce(url, 'null') || ']' AS line
 FROM ({WHOLE_CHANGELOG_SQL})
 """
 COMPACTED_LOG_SQL = f"""{BINLOG_VIEWS_SQL}
@@ -35,7 +39,8 @@ SELECT record_id, seq, NOT writes AS deleted, if(writes, user_name, NULL) AS use
 FROM steps QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, writes DESC) = 1
 """
 HISTORY_SQL = f"""{BINLOG_VIEWS_SQL}
-SELECT record_id, seq AS from_seq, lead(seq) OVER (PARTITION BY record_id ORDER BY seq, writes) AS to_seq, user_name, url
+SELECT record_id, seq AS from_seq, lead(seq) OVER (PARTITION BY record_id ORDER BY seq, writes) AS to_seq,
+       user_name, url
 FROM source_steps QUALIFY writes
 """
 FLAGGED_ROWS_SQL = f"""{BINLOG_VIEWS_SQL},
@@ -84,7 +89,8 @@ UNION ALL
 SELECT seq, 'invalid', NULL FROM logged WHERE NOT is_valid AND seq > (SELECT seq FROM handoff)
 """
 MOVE_CHAINS_SQL = """
-WITH RECURSIVE moves AS (SELECT DISTINCT seq, before_id, after_id FROM click_binlog WHERE op = 'u' AND before_id <> after_id),
+WITH RECURSIVE
+moves AS (SELECT DISTINCT seq, before_id, after_id FROM click_binlog WHERE op = 'u' AND before_id <> after_id),
 concerns AS (
     SELECT seq, before_id AS id FROM moves UNION SELECT seq, after_id FROM moves
     UNION SELECT seq, before_id FROM click_binlog WHERE op = 'd'

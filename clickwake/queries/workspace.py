@@ -33,8 +33,11 @@ class Workspace:
         return f"{self._root}/{name}"
 
     def table_settings(self, name: str) -> Settings:
-        database = {part: self.spark.conf.get(f"{DATABASE_SETTINGS}.{part}", None) for part in ("url", "user", "password")}
-        return {**database, "table": f"{name}_{self._suffix}"} if database["url"] else {"path": self.path(name)}
+        url = self.spark.conf.get(f"{DATABASE_SETTINGS}.url", None)
+        if not url:
+            return {"path": self.path(name)}
+        login = {part: self.spark.conf.get(f"{DATABASE_SETTINGS}.{part}", None) for part in ("user", "password")}
+        return {"url": url, "table": f"{name}_{self._suffix}", **login}
 
     def table(
         self, name: str, columns: str, key: Sequence[str] = (), starting_as: str | None = None, **options: object

@@ -7,12 +7,14 @@ its job's progress: a job that starts without progress needs an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickwake.functions.changes import is_known_kind, transition
+from clickwake.functions.changes import is_known_kind
 from clickwake.functions.clock import hour_start
 from clickwake.operators.changelog import as_inserts
 from clickwake.operators.counts import count_urls, greatest_counts, histogram_shift, net_counts, ranking
@@ -22,30 +24,25 @@ from clickwake.operators.monitoring import change_rates
 from clickwake.operators.screening import set_aside
 from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
-from clickwake.streaming.ingest import for_each_screened
+from clickwake.streaming.ingest import for_each_screened, upsert_aggregate
 from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import after_snapshot
 from clickwake.streaming.state import add_up, new_totals, once_each
-from clickwake.tables import Batch, ParquetTable, Sink, Table
+from clickwake.tables import Batch, Sink, Table
 
 COUNT_COLUMNS = "user_name STRING, url_count BIGINT"
 NET_COUNT_COLUMNS = "user_name STRING, row_count BIGINT, url_count BIGINT"
 
 
-def _keep_aggregate(aggregate: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
-    # A replayed batch must run, to rebuild Spark's state, and writing the same totals again is harmless.
-    return progress.for_each_batch(aggregate, lambda changed, _: target.merge(changed), "update")
-
-
 def keep_counts(clicks: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
     """Keep each user's `url_count`, with no window and no expiry."""
-    return _keep_aggregate(count_urls(clicks), target, progress)
+    return upsert_aggregate(count_urls(clicks), target, progress)
 
 
 def keep_hourly_counts(clicks: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
     """Keep `url_count` by `hour_start` and user. A click corrects its hour however late it comes."""
     hour = hour_start("emitted_at").alias("hour_start")
-    return _keep_aggregate(count_urls(clicks.where("emitted_at IS NOT NULL"), hour), target, progress)
+    return upsert_aggregate(count_urls(clicks.where("emitted_at IS NOT NULL"), hour), target, progress)
 
 
 def keep_heavy_users(clicks: DataFrame, target: Table, progress: Progress, share: float = 0.001) -> StreamingQuery:
@@ -79,7 +76,8 @@ def keep_count_histogram(clicks: DataFrame, target: Table, progress: Progress) -
 
     def shift(rows: DataFrame, batch: Batch) -> None:
         increments = count_urls(rows)
-        with cached(counts.lookup(increments.select("user_name"))) as old, cached(add_up(old, increments, counts.key)) as new:
+        old = counts.lookup(increments.select("user_name"))
+        with cached(old), cached(add_up(old, increments, counts.key)) as new:
             histogram = new_totals(target, histogram_shift(old, new))
             target.merge(histogram.selectExpr("*", "user_count = 0 AS _deleted"), batch)
             counts.merge(new, batch)
@@ -129,20 +127,13 @@ def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> St
     return progress.for_each_batch(known, once_each(add, ["seq", "op"], progress))
 
 
-def _effects(table: ParquetTable, actions: DataFrame) -> DataFrame:
-    """The changes that merging `actions` will make to the rows that `table` really holds."""
-
-    def versions(rows: DataFrame, name: str) -> DataFrame:
-        row = F.when(F.expr("_deleted IS NOT TRUE"), F.struct(*table.columns))
-        return rows.select(*table.key, row.alias(name), F.struct("_seq", "_tie").alias(f"{name}_at"))
-
-    held = table.last_actions(actions.select(*table.key))
-    pairs = versions(actions, "new").join(versions(held, "old"), table.key, "left")
-    return pairs.where("old_at IS NULL OR new_at >= old_at").select(transition("old", "new")).select("op", "image.*")
-
-
 def keep_table_counts(
-    events: DataFrame, key: list[str], target: Table, quarantine: Sink, progress: Progress, snapshot: Snapshot | None = None
+    events: DataFrame,
+    key: Sequence[str],
+    target: Table,
+    quarantine: Sink,
+    progress: Progress,
+    snapshot: Snapshot | None = None,
 ) -> StreamingQuery:
     """Keep `row_count` and `url_count` per user of a table, from its snapshot and screened events.
 
@@ -158,7 +149,7 @@ def keep_table_counts(
 
     def apply(valid: DataFrame, batch: Batch) -> None:
         with cached(_without_url_text(last_actions(valid, key))) as actions:
-            with cached(net_counts(_effects(copy, actions))) as increments:
+            with cached(net_counts(copy.changes_from(actions))) as increments:
                 target.merge(new_totals(target, increments).selectExpr("*", "row_count = 0 AS _deleted"), batch)
             copy.merge(actions, batch)
 

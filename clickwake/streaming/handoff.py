@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.operators.changelog import as_inserts, inserted_rows, is_changelog
+from clickwake.plans.reuse import cached
 from clickwake.sources.files import stream_files
 from clickwake.streaming.progress import Progress
+from clickwake.tables import Batch, Sink
 
 
 def _as_stream(rows: DataFrame, path: str) -> DataFrame:
@@ -31,6 +35,23 @@ def to_changelog_stream(result: DataFrame, path: str) -> DataFrame:
     return _as_stream(result if is_changelog(result) else as_inserts(result), path)
 
 
+def append_changes(aggregate: DataFrame, key: Sequence[str], target: Sink, progress: Progress) -> StreamingQuery:
+    """Append the changelog of any stream that is aggregated by `key`; `seq` is the micro-batch.
+
+    Spark gives only the new rows of such a stream, so the job keeps the old ones to retract them.
+    """
+    published = progress.state_table("published", aggregate.schema, key)
+
+    def publish(updates: DataFrame, batch: Batch) -> None:
+        with cached(updates):
+            changes = published.changes_from(updates)
+            target.append(changes.selectExpr("op", f"{batch.number}L AS seq", "* EXCEPT (op)"), batch)
+            # Even a replayed batch is merged, since it must run for Spark to rebuild its state.
+            published.merge(updates)
+
+    return progress.for_each_batch(aggregate, publish, "update")
+
+
 def append_and_follow(stream: DataFrame, path: str, progress: Progress) -> tuple[StreamingQuery, DataFrame]:
     """Append a stream to the Parquet table at `path`, and give the stream of that table's inserts.
 

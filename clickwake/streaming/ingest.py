@@ -40,7 +40,9 @@ def for_each_screened(
     return progress.for_each_batch(stream, part)
 
 
-def insert_stream(stream: DataFrame, target: Table, progress: Progress, quarantine: Sink | None = None) -> StreamingQuery:
+def insert_stream(
+    stream: DataFrame, target: Table, progress: Progress, quarantine: Sink | None = None
+) -> StreamingQuery:
     """Append a stream to a keyless table, binding columns by position.
 
     The binding is checked before the job starts. Without a quarantine, a row that does not fit
@@ -49,6 +51,12 @@ def insert_stream(stream: DataFrame, target: Table, progress: Progress, quaranti
     return for_each_screened(bind_by_position(stream, target), target.append, quarantine or Refuse(), progress)
 
 
+def upsert_aggregate(aggregate: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
+    """Keep any aggregated stream in a table whose key is its grouping."""
+    # A replayed batch must run, to rebuild Spark's state, and writing its totals again is harmless.
+    return progress.for_each_batch(aggregate, lambda changed, _: target.merge(changed), "update")
+
+
 def append_messages(changes: DataFrame, target: Sink, quarantine: Sink, progress: Progress) -> StreamingQuery:
     """Append a screened changelog stream as add and retract messages."""
     return for_each_screened(changes, lambda rows, batch: target.append(as_messages(rows), batch), quarantine, progress)

@@ -80,9 +80,9 @@ def print_running_counts(clicks: DataFrame, printer: Sink, progress: Progress) -
         held = counts.lookup(added.select("user_name")).withColumnRenamed("user_name", "held_name")
         with cached(added.join(held, F.expr("user_name <=> held_name"), "left")) as users:
             for late in users.where("first_new <= last_seq").take(1):
-                raise OutOfOrder(f"click {late.first_new} came after click {late.last_seq} of the same user was printed")
+                raise OutOfOrder(f"click {late.first_new} came after its user's click {late.last_seq} was printed")
             printer.append(change_lines(running_counts(rows, users.where("last_seq IS NOT NULL"))), batch)
-            totals = users.selectExpr("user_name", "coalesce(url_count, 0) + added AS url_count", "last_new AS last_seq")
-            counts.merge(totals, batch)
+            total = "coalesce(url_count, 0) + added AS url_count"
+            counts.merge(users.selectExpr("user_name", total, "last_new AS last_seq"), batch)
 
     return progress.for_each_batch(clicks.select("seq", "user_name", "url"), print_steps)

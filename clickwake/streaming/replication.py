@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.names import quoted
-from clickwake.operators.events import after_position, last_actions, screen_events
+from clickwake.operators.events import after_position, insert_events, last_actions, screen_events
 from clickwake.sources.snapshot import Snapshot
 from clickwake.streaming.ingest import for_each_screened
 from clickwake.streaming.progress import Progress
@@ -65,8 +65,9 @@ def replicate(
     return for_each_screened(after_snapshot(events, snapshot, load, progress), apply, quarantine, progress, cache)
 
 
-def replicate_inserts(inserts: DataFrame, order: str, target: Table, quarantine: Sink, progress: Progress) -> StreamingQuery:
+def replicate_inserts(
+    inserts: DataFrame, order: str, target: Table, quarantine: Sink, progress: Progress
+) -> StreamingQuery:
     """Keep the latest row of each key from the inserts of a keyless table, by column `order`."""
-    row = f"struct({', '.join(map(quoted, target.columns))})"
-    events = inserts.selectExpr("'c' AS op", f"{quoted(order)} AS seq", f"IF(false, {row}, NULL) AS before", f"{row} AS after")
-    return replicate(screen_events(events, target.key), target, quarantine, progress)
+    events = screen_events(insert_events(inserts, order, target.columns), target.key)
+    return replicate(events, target, quarantine, progress)

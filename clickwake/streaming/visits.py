@@ -13,17 +13,19 @@ from clickwake.streaming.progress import Progress
 from clickwake.tables import Batch, Table
 
 
-def keep_visits(clicks: DataFrame, target: Table, progress: Progress, pause: timedelta = LONGEST_PAUSE) -> StreamingQuery:
+def keep_visits(
+    clicks: DataFrame, target: Table, progress: Progress, pause: timedelta = LONGEST_PAUSE
+) -> StreamingQuery:
     """Keep every visit, open ones too, in a table keyed by `user_name` and `first_at`.
 
     Spark's session windows either drop clicks behind a watermark or emit all visits again in
-    each batch. Here the table is the state, and a batch reads only the visits that end after its
-    oldest click, or shortly before.
+    each batch. Here the table is the state, and a batch reads only the visits of the days that
+    its clicks can reach.
     """
 
     def extend(rows: DataFrame, batch: Batch) -> None:
-        earliest = rows.select(F.min("emitted_at") - F.lit(pause)).scalar()
-        stored = target.lookup(rows.select("user_name").distinct(), recent=F.col("last_at") >= earliest)
+        first_day = rows.select((F.min("emitted_at") - F.lit(pause)).cast("date")).scalar()
+        stored = target.lookup(rows.select("user_name").distinct(), recent=F.col("last_day") >= first_day)
         target.merge(visit_actions(stored, click_spans(rows, pause), pause), batch)
 
     return progress.for_each_batch(clicks.select("user_name", "url", "emitted_at"), extend)

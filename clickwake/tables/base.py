@@ -58,7 +58,7 @@ class Relation(ABC):
         `recent` is a further condition, which is pushed down to the scan. Once it holds for a
         row, it must hold for every later action on that row's key.
         """
-        return matching(self.read(), keys, recent)
+        return matching(self.read() if recent is None else self.read().where(recent), keys)
 
     def _require_columns(self, present: Sequence[str]) -> None:
         known = {name.lower() for name in present}
@@ -72,8 +72,9 @@ class Relation(ABC):
 
         def conformed(field: StructField) -> str:
             name = quoted(field.name)
-            value = name if given[field.name.lower()] == field.dataType else f"CAST({name} AS {field.dataType.simpleString()})"
-            return f"{value} AS {name}"
+            if given[field.name.lower()] == field.dataType:
+                return f"{name} AS {name}"
+            return f"CAST({name} AS {field.dataType.simpleString()}) AS {name}"
 
         return rows.selectExpr(*map(conformed, self.schema), *extra)
 
@@ -115,11 +116,7 @@ class Table(Relation):
         if not self.key:
             raise ValueError(f"table {self.name} has no key to merge by")
         if batch is None or not self.has(batch):
-            extra = (
-                f"CAST({name if name in actions.columns else default} AS {data_type}) AS {name}"
-                for name, (data_type, default) in ACTION_COLUMNS.items()
-            )
-            self._write(self._conformed(actions, *extra), batch)
+            self._write(self._completed(actions), batch)
 
     def put(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows into a keyed table, or append them to a keyless one."""
@@ -128,3 +125,11 @@ class Table(Relation):
     def load_files(self, path: str) -> None:
         """Take in the rows of existing Parquet files."""
         self.put(self.spark.read.parquet(path))
+
+    def _completed(self, actions: DataFrame) -> DataFrame:
+        """Actions in the declared types, with defaults for the optional columns."""
+        optional = (
+            f"CAST({name if name in actions.columns else default} AS {data_type}) AS {name}"
+            for name, (data_type, default) in ACTION_COLUMNS.items()
+        )
+        return self._conformed(actions, *optional)

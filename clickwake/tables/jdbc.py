@@ -91,11 +91,14 @@ class JdbcTable(Table):
             with connection.transaction():
                 if self.key:
                     self._clear_the_way(connection, stage, stored)
-                staged = ", ".join(map(connection.quoted, self.columns))
-                connection.execute(f"INSERT INTO {self.table} ({', '.join(stored.values())}) SELECT {staged} FROM {stage}")
+                into, staged = ", ".join(stored.values()), ", ".join(map(connection.quoted, self.columns))
+                connection.execute(f"INSERT INTO {self.table} ({into}) SELECT {staged} FROM {stage}")
                 if batch:
-                    connection.execute(f"DELETE FROM {self._batches} WHERE {connection.quoted('writer')} = ?", batch.writer)
-                    connection.execute(f"INSERT INTO {self._batches} VALUES (?, ?)", *batch)
+                    self._record(connection, batch)
+
+    def _record(self, connection: Connection, batch: Batch) -> None:
+        connection.execute(f"DELETE FROM {self._batches} WHERE {connection.quoted('writer')} = ?", batch.writer)
+        connection.execute(f"INSERT INTO {self._batches} VALUES (?, ?)", *batch)
 
     def _clear_the_way(self, connection: Connection, stage: str, stored: dict[str, str]) -> None:
         """Do all of a merge but its inserts, and leave in the stage just the rows to insert."""

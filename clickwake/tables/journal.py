@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickwake.functions.names import quoted
+from clickwake.functions.names import null_of
 from clickwake.storage import Folder
 from clickwake.tables.base import Batch
 
@@ -81,8 +81,7 @@ class Journal:
         """The rows of the given parts, or of all visible ones."""
         parts = self.parts() if parts is None else parts
         if not parts:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema or ())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*map(null_of, self._schema or ())).limit(0)
         # Adopted files may be partitioned in their own way, so they get a scan of their own.
         scans = [self._scan([part.location]).select(self._schema.names) for part in parts if not part.is_own]
         if own := [f"{self.path}/{part.location}" for part in parts if part.is_own]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickwake.functions.changes import transition
 from clickwake.plans.matching import matching
 from clickwake.tables.base import ACTION_COLUMNS, Batch, Relation, Table
 from clickwake.tables.journal import Journal, Part
@@ -63,11 +64,21 @@ class ParquetTable(Table):
         return self._live(self._resolved(self.journal.parts()))
 
     def lookup(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
-        return self._live(self.last_actions(keys, recent))
+        return self._live(self._stored_for(keys, recent))
 
-    def last_actions(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
-        """Like `lookup`, but with deleted keys too, and with each key's latest position."""
-        return self._resolved(self.journal.parts(), lambda stored: matching(stored, keys, recent))
+    def changes_from(self, actions: DataFrame) -> DataFrame:
+        """What merging `actions` would do to the rows that the table holds, as `op` and the row."""
+
+        def versions(stored: DataFrame, name: str) -> DataFrame:
+            row = F.when(F.expr("_deleted IS NOT TRUE"), F.struct(*self.columns))
+            version = F.struct(row.alias("row"), "_seq", "_tie")
+            return stored.select(F.struct(*self.key).alias("_key"), version.alias(name))
+
+        new = versions(self._completed(actions), "new")
+        old = versions(self._stored_for(actions.select(*self.key)), "old")
+        applies = "new._seq IS NULL OR old._seq IS NULL OR (new._seq, new._tie) >= (old._seq, old._tie)"
+        changes = new.join(old, "_key", "left").where(applies).select(transition("old.row", "new.row"))
+        return changes.select("op", "image.*")
 
     def has(self, batch: Batch) -> bool:
         return self.journal.has(batch)
@@ -95,7 +106,14 @@ class ParquetTable(Table):
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where("_deleted IS NOT TRUE").drop(*ACTION_COLUMNS, "_reset") if self.key else stored
 
-    def _resolved(self, parts: Sequence[Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _stored_for(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
+        parts = self.journal.parts()
+        size = sum(part.size for part in parts)
+        return self._resolved(parts, lambda rows: matching(rows if recent is None else rows.where(recent), keys, size))
+
+    def _resolved(
+        self, parts: Sequence[Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """What the parts store, narrowed down before each key's winning action is picked."""
         if not parts:
             return self.journal.read(parts)
@@ -103,7 +121,8 @@ class ParquetTable(Table):
             return narrow(self.journal.read(parts))
         numbered = (self.journal.read([part]).selectExpr("*", f"{place} AS _part") for place, part in enumerate(parts))
         actions = narrow(functools.reduce(DataFrame.union, numbered))
-        # A key has at most one action in each part, so this window has no hot partition.
+        # The latest position wins among the actions since the last one that had none. A key has at
+        # most one action in each part, so this window has no hot partition.
         latest_first = Window.partitionBy(*self.key).orderBy(F.desc("_seq"), F.desc("_tie"), F.desc("_part"))
         whole_key = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (

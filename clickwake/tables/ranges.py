@@ -36,7 +36,7 @@ def _closer_look(connection: Connection, table: str, column: str, cell: _Cell) -
 
 def balanced_ranges(connection: Connection, table: str, column: str, readers: int) -> list[str]:
     """Up to `readers` conditions on an integer column; every row meets exactly one of them."""
-    [whole] = map(_Cell._make, connection.integers(f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {table}"))
+    whole = _Cell(*connection.integers(f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {table}")[0])
     share = whole.rows / readers
     cells, pending = [], [whole] if whole.rows else []
     while pending:

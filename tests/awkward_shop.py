@@ -60,7 +60,10 @@ class _Draw(random.Random):
         return json.dumps(document, ensure_ascii=self.random() < 0.5) + self.choice(["", "", "", "", " \n", " x"])
 
     def change_line(self) -> str | None:
-        source = {"db": self.choice(["test"] * 4 + ["Test", ""]), "table": self.choice(["click"] * 5 + ["Click", "../7"])}
+        source = {
+            "db": self.choice(["test"] * 4 + ["Test", ""]),
+            "table": self.choice(["click"] * 5 + ["Click", "../7"]),
+        }
         before, after = (dict(zip(["record_id", "user_name", "url"], self.row())) for _ in range(2))
         event = {"op": self.choice("ccruudx"), "seq": self.randrange(40)}
         return self.line(event | {"source": source, "before": before, "after": after})
@@ -73,8 +76,9 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         for _ in range(600)
     ]
     clicks.append(("never a url", None, 5, 1, NIGHT))
+    ops = [*"ccruuuuud", "U", ""]
     events = [
-        (seq, draw.choice([*"ccruuuuud", "U", ""]), *draw.row(), *draw.row(), draw.moment(), draw.or_null(draw.moment()))
+        (seq, draw.choice(ops), *draw.row(), *draw.row(), draw.moment(), draw.or_null(draw.moment()))
         for seq in range(SNAPSHOT_POSITION - 12, SNAPSHOT_POSITION + 200)
     ]
     kinds = ["+I", "+I", "+U", "-U", "-D", "+i"]

@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 from hypothesis import HealthCheck, settings
 
+from clickwake.plans import matching, ordered
 from clickwake.queries.workspace import DATABASE_SETTINGS
 from clickwake.session import build_session
 from clickwake.tables import Database, JdbcTable, ParquetTable
@@ -54,8 +55,17 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward_shop.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_shop.tables(), []))
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Take no shortcut for small inputs, so that they run the plans meant for large ones."""
+    monkeypatch.setattr(ordered, "FEW_ROWS", 0)
+    monkeypatch.setattr(matching, "SMALL_TABLE_BYTES", 0)
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

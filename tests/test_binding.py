@@ -27,7 +27,7 @@ CHANGES = "op STRING, seq BIGINT, name STRING"
 def test_unknown_column_called_user_is_not_the_login_name(spark, tmp_path, streaming):
     land(tmp_path, [], CLICKS)
     rows = stream_files(spark, str(tmp_path), CLICKS) if streaming else frame(spark, [], CLICKS)
-    for text in ("SELECT user, url FROM {t}", "SELECT `user` AS name FROM {t}", "SELECT url FROM {t} WHERE user = 'Bob'"):
+    for text in ("SELECT user, url FROM {t}", "SELECT `user` AS u FROM {t}", "SELECT url FROM {t} WHERE user = 'Bob'"):
         with pytest.raises(UnknownColumn):
             sql(spark, text, t=rows)
     for column in ("user", F.upper("user")):

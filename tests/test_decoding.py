@@ -24,8 +24,9 @@ FITTING = {
 }
 NOT_JSON_OBJECTS = [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", '{"id":1', '{"id":1,}', "{'id':1}", '{"id":01}']
 NOT_JSON_OBJECTS += ["{} x", "{}{}", "{},{}", "{}]", "{},0]", '{"x":NaN}', '{"user":"a\tb"}', r'{"user":"a\x,"id":1}']
-WRONG_TYPES = ['{"user":7}', '{"user":true}', '{"user":["a"]}', '{"user":{}}', '{"id":"7"}', '{"id":true}', '{"known":1}']
-WRONG_TYPES += ['{"id":1.0}', '{"id":1e2}', '{"id":2147483648}', '{"id":36893488147419103232}', '{"score":"1"}']
+WRONG_TYPES = ['{"user":7}', '{"user":true}', '{"user":["a"]}', '{"user":{}}', '{"id":"7"}', '{"id":true}']
+WRONG_TYPES += ['{"id":1.0}', '{"id":1e2}', '{"id":2147483648}', '{"id":36893488147419103232}']
+WRONG_TYPES += ['{"score":"1"}', '{"known":1}']
 
 
 def lines_of(spark, payloads):

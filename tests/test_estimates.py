@@ -23,7 +23,9 @@ from clickwake.streaming.progress import await_all
 from tests.support import bag, frame, land, run_sql
 
 CLICKS = "user_name STRING, url STRING"
-NAMED_CLICKS_SQL = "SELECT username, url FROM click_events WHERE username IS NOT NULL AND url IS NOT NULL ORDER BY arrival_no"
+NAMED_CLICKS_SQL = """
+SELECT username, url FROM click_events WHERE username IS NOT NULL AND url IS NOT NULL ORDER BY arrival_no
+"""
 
 
 def pages_by_user(data_dir) -> dict[str, list[str]]:
@@ -80,7 +82,8 @@ def test_users_of_busy_urls_do_not_depend_on_repeats_or_partitions(spark):
 
 
 def test_lag_percentiles_are_real_lags_of_about_the_right_rank(spark, data_dir):
-    exact = """SELECT CAST(committed_at AS DATE) AS day, list_sort(list(epoch_us(captured_at) - epoch_us(committed_at))) AS lags
+    exact = """SELECT CAST(committed_at AS DATE) AS day,
+                      list_sort(list(epoch_us(captured_at) - epoch_us(committed_at))) AS lags
                FROM (SELECT DISTINCT * FROM click_binlog WHERE captured_at IS NOT NULL) GROUP BY day"""
     lags_by_day = {row["day"]: row["lags"] for row in run_sql(data_dir, exact).to_pylist()}
     days = table_log.daily_capture_lag(spark, data_dir).collect()
@@ -140,6 +143,7 @@ def test_segments_do_not_depend_on_partitioning(spark, awkward_dir):
 
 @pytest.mark.parametrize("distinct_profiles", [0, 1, 3, 4, 5])
 def test_every_segment_is_used_that_can_be(spark, distinct_profiles):
-    clicks = [(f"{page}-{user}", f"./{page}") for page in range(distinct_profiles) for user in range(1 if page else 200)]
+    pages = range(distinct_profiles)
+    clicks = [(f"{page}-{user}", f"./{page}") for page in pages for user in range(1 if page else 200)]
     segments = bag(segment_users(frame(spark, clicks, CLICKS)).select("segment"))
     assert len(segments) == min(distinct_profiles, 4)

@@ -60,13 +60,13 @@ def log_changes(settings, *events: tuple) -> None:
 
 
 def test_demo_prints_each_change_of_a_count_in_order(tmp_path):
-    demo = (ROOT / "examples" / "clicks_demo.toml").read_text()
-    (tmp_path / "once.toml").write_text(demo.replace('every = "1 second"', "").replace("per_batch = 1", "per_batch = 9"))
+    demo = (ROOT / "examples" / "clicks_demo.toml").read_text().replace('every = "3 seconds"', "")
+    (tmp_path / "once.toml").write_text(demo.replace("per_batch = 3", "per_batch = 9"))
     command = [sys.executable, "-m", "clickwake", "clicks", "once.toml"]
     environment = os.environ | {"PYTHONPATH": str(ROOT)}
-    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300, check=True)
+    output = subprocess.check_output(command, cwd=tmp_path, env=environment, stderr=subprocess.STDOUT, timeout=300)
     counts = Counter()
-    for line in (run.stdout + run.stderr).splitlines():
+    for line in output.decode().splitlines():
         if line[:3] in ("+I[", "-U[", "+U["):
             user, count = line[3:-1].split(", ")
             counts[user] += line[0] == "+"
@@ -121,7 +121,8 @@ def test_click_that_is_too_late_to_print_stops_the_job(spark, example, tmp_path)
 
 def test_changes_made_during_the_snapshot_reach_the_copy(spark, example, monkeypatch):
     settings = example("replicate.toml")
-    source, copy = (open_target(spark, name, CLICK_COLUMNS, settings[name], ["record_id"]) for name in ("source", "target"))
+    source = open_target(spark, "source", CLICK_COLUMNS, settings["source"], ["record_id"])
+    copy = open_target(spark, "copy", CLICK_COLUMNS, settings["target"], ["record_id"])
     source.merge(frame(spark, [(1, "a", None), (2, "b", None)], CLICK_COLUMNS))
     log_changes(settings, ("c", 10, None, (2, "b", None)))
     read, scans = JdbcTable.read, []
@@ -146,8 +147,10 @@ def test_changes_made_during_the_snapshot_reach_the_copy(spark, example, monkeyp
 
 def test_replicating_again_without_saved_progress_changes_nothing(spark, example, tmp_path):
     land(tmp_path / "export", [(1, "a", None, 10), (2, "b", None, 10)], f"{CLICK_COLUMNS}, taken_at BIGINT")
-    settings = example("replicate.toml") | {"source": {"files": str(tmp_path / "export"), "position_column": "taken_at"}}
-    log_changes(settings, ("d", 9, (2, "x", None), None), ("d", 11, (1, "a", None), None), ("c", 12, None, (3, "c", None)))
+    settings = example("replicate.toml")
+    settings["source"] = {"files": str(tmp_path / "export"), "position_column": "taken_at"}
+    log_changes(settings, ("d", 9, (2, "x", None), None))
+    log_changes(settings, ("d", 11, (1, "a", None), None), ("c", 12, None, (3, "c", None)))
     copy = open_target(spark, "copy", CLICK_COLUMNS, settings["target"], ["record_id"])
     copy.merge(frame(spark, [(2, "stale", None), (7, "only here", None)], CLICK_COLUMNS))
     for attempt in ("first", "second"):
@@ -169,7 +172,8 @@ def test_replication_can_print_instead(spark, example, tmp_path):
     del settings["source"]
     log_changes(settings, ("r", 1, None, (1, "a", None)), ("d", 2, (1, "a", None), None))
     await_all(start_replication(spark, settings))
-    assert bag(TextLog(spark, settings["print"]["path"]).read()) == Counter([(1, "+I[1, a, null]"), (2, "-D[1, a, null]")])
+    printed = TextLog(spark, settings["print"]["path"]).read()
+    assert bag(printed) == Counter([(1, "+I[1, a, null]"), (2, "-D[1, a, null]")])
 
 
 def test_copy_keeps_extra_rows_and_repair_removes_them(spark, tmp_path):
@@ -197,7 +201,8 @@ def test_query_is_run_by_name(spark, awkward_dir, tmp_path):
 
 
 def test_example_in_the_readme_works(spark, tmp_path):
-    event = {"op": "c", "seq": 1, "source": {"db": "shop", "table": "orders"}, "after": {"order_id": 7, "status": "new"}}
+    source = {"db": "shop", "table": "orders"}
+    event = {"op": "c", "seq": 1, "source": source, "after": {"order_id": 7, "status": "new"}}
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "0.json").write_text(json.dumps(event))
     names = {"spark": spark, "root": tmp_path}
@@ -220,7 +225,8 @@ def test_follower_of_a_table_catches_up_after_a_pause(spark, tmp_path):
 def test_routing_resumes_and_gives_each_table_a_folder_of_its_own(spark, tmp_path):
     columns, routed = "line_no BIGINT, payload STRING", str(tmp_path / "routed")
     progress, received = Progress(spark, str(tmp_path / "progress")), Journal(spark, str(tmp_path / "received"))
-    tables = [("a", "click"), ("a", "Click"), ("a.b", "c"), ("a", "b.c"), ("", ""), ("../..", "007"), ("é" * 400, "_x")]
+    tables = [("a", "click"), ("a", "Click"), ("a.b", "c"), ("a", "b.c")]
+    tables += [("", ""), ("../..", "007"), ("é" * 400, "_x")]
     lines = list(enumerate([None, *(json.dumps({"source": {"db": db, "table": table}}) for db, table in tables)]))
     for part in (lines[:3], lines[3:]):
         land(tmp_path / "landing", part, columns)

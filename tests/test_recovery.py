@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickwake.jobs.click_app import CLICK_COLUMNS
 from clickwake.operators.changelog import screen_changes
+from clickwake.operators.counts import count_urls
 from clickwake.operators.decoding import decode_events
 from clickwake.operators.visits import VISIT_COLUMNS, VISIT_KEY
 from clickwake.queries import changelogs, click_counts, click_stream, replicas, shared_log, table_log
@@ -17,6 +18,7 @@ from clickwake.queries.shop import BINLOG_VIEWS_SQL, CLICK_KEY, Shop
 from clickwake.queries.workspace import Workspace
 from clickwake.streaming import counting, ingest, printing
 from clickwake.streaming.counting import COUNT_COLUMNS, NET_COUNT_COLUMNS
+from clickwake.streaming.handoff import append_changes
 from clickwake.streaming.progress import await_all
 from clickwake.streaming.replication import replicate, replicate_inserts
 from clickwake.streaming.visits import keep_visits
@@ -57,6 +59,19 @@ def counts(shop, work):
     return on_clicks(counting.keep_counts, shop, work, COUNT_COLUMNS, ["user_name"])
 
 
+@expecting(click_counts.STREAMED_COUNTS_SQL)
+def changelog_of_counts(shop, work):
+    changes = work.result_table(f"op STRING, seq BIGINT, {COUNT_COLUMNS}")
+    query = append_changes(count_urls(shop.clicks(streaming=True)), ["user_name"], changes, work.progress())
+
+    def replayed():
+        added, retracted = (changes.read().where(f"op LIKE '{sign}_'").drop("op", "seq") for sign in "+-")
+        assert retracted.exceptAll(added).isEmpty()
+        return added.exceptAll(retracted)
+
+    return query, replayed
+
+
 @expecting(click_counts.HOURLY_COUNTS_SQL)
 def hourly_counts(shop, work):
     columns = f"hour_start TIMESTAMP_NTZ, {COUNT_COLUMNS}"
@@ -73,7 +88,7 @@ def histogram(shop, work):
     return on_clicks(counting.keep_count_histogram, shop, work, "url_count BIGINT, user_count BIGINT", ["url_count"])
 
 
-@expecting(click_counts.VISITS_SQL)
+@expecting(f"SELECT *, CAST(last_at AS DATE) AS last_day FROM ({click_counts.VISITS_SQL})")
 def visits(shop, work):
     return on_clicks(keep_visits, shop, work, VISIT_COLUMNS, VISIT_KEY)
 
@@ -191,7 +206,7 @@ def outages(monkeypatch):
 
 
 @pytest.mark.parametrize("start", JOBS)
-def test_job_resumes_without_losing_or_doubling_anything(spark, awkward_dir, outages, start):
+def test_job_resumes_without_losing_or_doubling_anything(spark, awkward_dir, as_if_large, outages, start):
     shop, work = FileByFileShop(spark, awkward_dir), Workspace(spark)
     while True:
         earlier_outages = len(outages)

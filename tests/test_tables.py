@@ -15,9 +15,8 @@ from tests.support import bag, frame, land, plan_of
 COLUMNS = "id BIGINT, name STRING"
 ACTIONS = f"{COLUMNS}, _deleted BOOLEAN, _seq BIGINT, _tie BIGINT"
 
-actions = st.tuples(
-    st.integers(0, 2), st.sampled_from([None, "a", "b"]), st.booleans(), st.none() | st.integers(0, 3), st.integers(0, 1)
-)
+names, seqs = st.sampled_from([None, "a", "b"]), st.none() | st.integers(0, 3)
+actions = st.tuples(st.integers(0, 2), names, st.booleans(), seqs, st.integers(0, 1))
 histories = st.lists(st.lists(actions, min_size=1, unique_by=lambda action: action[0]), min_size=3, max_size=5)
 STALE_AFTER_OVERWRITE = [[(0, "a", False, 3, 0)], [(0, "b", False, None, 0)], [(0, None, False, 1, 0)]]
 OVERWRITE_AFTER_STALE = [[(0, "a", False, 3, 0)], [(0, None, False, 1, 0)], [(0, "b", False, None, 0)]]
@@ -73,6 +72,21 @@ def test_compaction_changes_neither_rows_nor_later_merges(spark, tmp_path_factor
     assert bag(table.read()) == replayed(history)
 
 
+@settings(max_examples=6)
+@given(history=histories)
+@example(history=STALE_AFTER_OVERWRITE)
+@example(history=OVERWRITE_AFTER_STALE)
+@example(history=LATE_WRITE_AFTER_DELETE)
+def test_changes_from_actions_are_what_merging_them_does(spark, tmp_path_factory, history):
+    table = ParquetTable(spark, "t", COLUMNS, str(tmp_path_factory.mktemp("table")), ["id"])
+    for batch in history[:-1]:
+        table.merge(frame(spark, batch, ACTIONS))
+    changes = bag(table.changes_from(frame(spark, history[-1], ACTIONS)))
+    before, after = replayed(history[:-1]), replayed(history)
+    assert Counter(change[1:] for change in changes.elements() if change[0][0] == "+") == after - before
+    assert Counter(change[1:] for change in changes.elements() if change[0][0] == "-") == before - after
+
+
 def test_text_keys_are_compared_exactly(spark, new_table):
     table = new_table(COLUMNS, ["name"])
     table.merge(frame(spark, [(1, "Bob"), (2, "bob"), (3, "Bob "), (4, "")], COLUMNS))
