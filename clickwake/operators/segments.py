@@ -7,6 +7,8 @@ the same segments on any cluster. Each pass is one aggregation with a row per se
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,33 +24,23 @@ START_BINS = 200
 
 
 def page_profiles(clicks: DataFrame, pages: int) -> DataFrame:
-    """Each user's `url_count` and its shares on the busiest pages, from `share_0` for the top one."""
+    """Each user's `url_count`, and `profile`: its shares on the busiest pages, the top one first."""
     visits = clicks.dropna(subset=["user_name", "url"]).select("user_name", page_of("url").alias("page"))
     top = [row.page for row in visits.groupBy("page").count().orderBy(F.desc("count"), "page").take(pages)]
     placed = visits.withColumn("place", F.array_position(F.lit(top).cast("array<string>"), F.col("page")))
-    shares = (F.expr(f"count_if(place = {axis + 1}) / count(*) AS share_{axis}") for axis in range(pages))
-    return placed.groupBy("user_name").agg(F.expr("count(*) AS url_count"), *shares)
-
-
-def _with_nearest(profiles: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    """Add the number of the nearest centre as `name`, and its squared distance as `<name>_distance`."""
-    distances = {
-        f"_to_{segment}": " + ".join(
-            f"(share_{axis} - {share!r}D) * (share_{axis} - {share!r}D)" for axis, share in enumerate(centre)
-        )
-        for segment, centre in enumerate(centres.tolist())
-    }
-    listed = f"array({', '.join(distances)})"
-    return (
-        profiles.selectExpr("*", *(f"{distance} AS {column}" for column, distance in distances.items()))
-        .selectExpr("*", f"array_min({listed}) AS {name}_distance")
-        .selectExpr("*", f"CAST(array_position({listed}, {name}_distance) - 1 AS INT) AS {name}")
-        .drop(*distances)
-    )
+    shares = ", ".join(f"count_if(place = {axis + 1}) / count(*)" for axis in range(pages))
+    return placed.groupBy("user_name").agg(F.expr("count(*) AS url_count"), F.expr(f"array({shares}) AS profile"))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """A struct of the squared `distance` to the nearest centre, and that centre's `segment`."""
+    distance = "aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
+    listed = f"from_json('{json.dumps(centres.tolist())}', 'ARRAY<ARRAY<DOUBLE>>')"
+    return F.expr(f"array_min(transform({listed}, (centre, segment) -> struct({distance} AS distance, segment)))")
 
 
 def _sums(pages: int) -> list[Column]:
-    shares = ", ".join(f"sum(floor(share_{axis} * {SHARE_UNITS} + 0.5D))" for axis in range(pages))
+    shares = ", ".join(f"sum(floor(profile[{axis}] * {SHARE_UNITS} + 0.5D))" for axis in range(pages))
     return [F.expr("count(*) AS users"), F.expr(f"array({shares}) AS shares")]
 
 
@@ -58,7 +50,7 @@ def _mean(group: Row) -> np.ndarray:
 
 def _first_centres(profiles: DataFrame, pages: int, segments: int) -> np.ndarray:
     """The mean profiles of equally large groups of users, in order of the top page's share."""
-    bins = sorted(profiles.groupBy(F.expr(f"floor(share_0 * {START_BINS}) AS bin")).agg(*_sums(pages)).collect())
+    bins = sorted(profiles.groupBy(F.expr(f"floor(profile[0] * {START_BINS}) AS bin")).agg(*_sums(pages)).collect())
     if not bins:
         return np.zeros((segments, pages))
     ends = np.cumsum([0, *(group.users for group in bins)])
@@ -72,12 +64,9 @@ def _fit(profiles: DataFrame, centres: np.ndarray, tolerance: float, max_passes:
     segments, pages = centres.shape
     sums, previous = _sums(pages), None
     for _ in range(max_passes):
-        assigned = _with_nearest(profiles, centres, "segment")
-        if previous is None:
-            compared = assigned.selectExpr("*", "-1 AS old_segment")
-        else:
-            compared = _with_nearest(assigned, previous, "old_segment")
-        groups = compared.groupBy("segment").agg(*sums, F.expr("count_if(segment <> old_segment) AS moved")).collect()
+        assigned = profiles.withColumn("nearest", _nearest(centres))
+        moved = F.lit(True) if previous is None else _nearest(previous)["segment"] != F.col("nearest.segment")
+        groups = assigned.groupBy("nearest.segment").agg(*sums, F.count_if(moved).alias("moved")).collect()
         if sum(group.moved for group in groups) <= tolerance * sum(group.users for group in groups):
             return centres if previous is None else previous
 
@@ -85,8 +74,7 @@ def _fit(profiles: DataFrame, centres: np.ndarray, tolerance: float, max_passes:
         for group in groups:
             centres[group.segment] = _mean(group)
         if unused := set(range(segments)) - {group.segment for group in groups}:
-            shares = (f"share_{axis}" for axis in range(pages))
-            distance, *farthest = assigned.agg(F.max(F.struct("segment_distance", *shares))).first()[0]
+            distance, farthest = assigned.agg(F.max(F.struct("nearest.distance", "profile"))).first()[0]
             if distance > SAME_PROFILE:
                 previous, centres[min(unused)] = None, farthest
     raise RuntimeError(f"the segments did not settle in {max_passes} passes")
@@ -98,4 +86,4 @@ def segment_users(
     """Each named user with their `url_count` and a `segment` from 0."""
     profiles = materialized(page_profiles(clicks, pages), "profiles")
     centres = _fit(profiles, _first_centres(profiles, pages, segments), tolerance, max_passes)
-    return _with_nearest(profiles, centres, "segment").select("user_name", "url_count", "segment")
+    return profiles.select("user_name", "url_count", _nearest(centres)["segment"].alias("segment"))

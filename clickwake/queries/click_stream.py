@@ -25,6 +25,7 @@ from clickwake.streaming.replication import replicate_inserts
 RECORD_COLUMNS = "user STRING, url STRING, id INT"
 REPLAYED_COLUMNS = "arrival_no BIGINT, username STRING, url STRING, id BIGINT"
 REPLAY_BATCHES = 3
+MIN_BYTES_PER_READER = 1 << 20
 SEED = 42
 
 STREAMED_CLICKS_SQL = "SELECT username, url, id FROM click_events"
@@ -83,24 +84,20 @@ def stand_in_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_with_cancel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Serve the clicks from a user-written source, cancel it part-way, and let a restart finish."""
     work, files = Workspace(spark), Folder(spark, Shop(spark, sf_dir).path("click_events"))
-    clicks = replay_parquet(
-        spark,
-        files.uri(),
-        REPLAYED_COLUMNS,
-        cursor=Folder(spark, work.path("cursor")).uri(),
-        bytes_per_batch=math.ceil(files.size() / REPLAY_BATCHES),
-        readers=spark.sparkContext.defaultParallelism,
-    )
+    portion = math.ceil(files.size() / REPLAY_BATCHES)
+    readers = min(portion // MIN_BYTES_PER_READER + 1, spark.sparkContext.defaultParallelism)
+    cursor = Folder(spark, work.path("cursor")).uri()
+    clicks = replay_parquet(spark, files.uri(), REPLAYED_COLUMNS, cursor, portion, readers)
     sink = clicks.writeStream.format("parquet").option("path", work.path("received"))
-    progress = work.progress(every="0 seconds")
 
-    cancelled = progress.start(sink)
+    # At this pace the first run serves one portion at once, and is cancelled long before its end.
+    cancelled = work.progress(every="1 hour").start(sink)
     try:
         while cancelled.lastProgress is None:
             cancelled.awaitTermination(0.02)
     finally:
         cancelled.stop()
-    resumed = progress.start(sink)
+    resumed = work.progress(every="0 seconds").start(sink)
     try:
         resumed.processAllAvailable()
     finally:

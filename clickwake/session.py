@@ -12,8 +12,10 @@ DEFAULTS = {
     # Streaming jobs rebuild their plans for every micro-batch, and recording the Python call
     # site of each column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets a small cached micro-batch shrink to a few partitions, and so to a few output files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keep generated code compiled across micro-batches, and let all streams share it instead of
+    # giving each a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

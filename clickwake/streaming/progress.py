@@ -19,8 +19,10 @@ from clickwake.tables import Batch, ParquetTable
 BatchHandler = Callable[[DataFrame, Batch], None]
 Value = TypeVar("Value")
 
-# Counts never expire, so their state must be able to outgrow an executor's heap.
-STATE_ON_DISK = {
+STREAM_DEFAULTS = {
+    # Lets a small cached micro-batch shrink to a few partitions, and so to a few output files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Counts never expire, so their state must be able to outgrow an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -72,7 +74,7 @@ class Progress:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _defaults(self.spark, STATE_ON_DISK):
+        with _defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.path}/stream").trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:

@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.maxMetadataStringLength": 2000,
             "spark.sql.warehouse.dir": str(home / "warehouse"),
