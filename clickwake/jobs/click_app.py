@@ -72,6 +72,8 @@ class ClickApp:
 
     def report(self) -> DataFrame:
         """Both tables side by side: each user's stored rows and URLs, and their streamed count."""
+        if self.counts is None:
+            raise ValueError("the report needs the settings section `counts`")
         stored = self.table.read().selectExpr("user_name", "true AS stored", "url")
         return (
             stored.unionByName(self.counts.read(), allowMissingColumns=True)

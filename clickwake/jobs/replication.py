@@ -44,12 +44,15 @@ def log_events(spark: SparkSession, settings: Settings, streaming: bool = True)
 def _snapshot(spark: SparkSession, settings: Settings) -> Snapshot | None:
     if "source" not in settings:
         return None
-    source = dict(settings["source"])
-    if stamp := source.pop("position_column", None):
-        export = open_source(spark, "source", f"{settings['columns']}, {quoted(stamp)} BIGINT", source, settings["key"])
-        return Snapshot.stamped(export.read, stamp)
-    live = open_source(spark, "source", settings["columns"], source, settings["key"])
-    return Snapshot(lambda: last_position(accepted(log_events(spark, settings, streaming=False))), live.read)
+    stamp = settings["source"].get("position_column")
+    columns = f"{settings['columns']}, {quoted(stamp)} BIGINT" if stamp else settings["columns"]
+
+    def read() -> DataFrame:
+        return open_source(spark, "source", columns, settings["source"], settings["key"]).read()
+
+    if stamp:
+        return Snapshot.stamped(read, stamp)
+    return Snapshot(lambda: last_position(accepted(log_events(spark, settings, streaming=False))), read)
 
 
 def start_replication(spark: SparkSession, settings: Settings) -> StreamingQuery:

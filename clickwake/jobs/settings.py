@@ -51,10 +51,15 @@ def open_target(spark: SparkSession, name: str, columns: str, settings: Settings
 
 
 def open_source(spark: SparkSession, name: str, columns: str, settings: Settings, key: Sequence[str] = ()) -> Relation:
-    """A table to read from, which may also be the plain Parquet `files` at a path."""
+    """An existing table to read from, which may also be the plain Parquet `files` at a path."""
     if "files" in settings:
         return ParquetFiles(spark, name, columns, settings["files"], key)
-    return open_table(spark, name, columns, settings, key)
+    place = {setting: value for setting, value in settings.items() if setting != "position_column"}
+    table = open_table(spark, name, columns, place, key)
+    # Taking a mistyped path for an empty table would make a repair delete the whole copy.
+    if isinstance(table, ParquetTable) and not table.journal.parts():
+        raise LookupError(f"there is no table at {table.journal.path}; plain Parquet is read with `files`")
+    return table
 
 
 def open_feed(spark: SparkSession, settings: Settings, streaming: bool = True) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.changes import ADDITIONS, RETRACTIONS, is_known_kind, sign, transition
+from clickwake.functions.changes import is_known_kind, sign, transition
+from clickwake.functions.hashing import fingerprint
 from clickwake.plans.ordered import KeyedOrder
 
 
@@ -18,21 +19,35 @@ def count_urls(clicks: DataFrame, *also_by: Column | str) -> DataFrame:
     return clicks.groupBy(*also_by, "user_name").agg(F.count("url").alias("url_count"))
 
 
-def net_counts(changes: DataFrame) -> DataFrame:
+def without_url_text(rows: DataFrame) -> DataFrame:
+    """A count only asks whether there is a URL, so its text need not be shuffled or stored."""
+    return rows.withColumn("url", F.expr("nvl2(url, '', NULL)"))
+
+
+def countable_changes(changes: DataFrame) -> DataFrame:
+    """Changes of a known kind, cut down to what counts need. Copies have equal `seq` and `content`."""
+    content = fingerprint(changes.columns).alias("content")
+    return without_url_text(changes.where(is_known_kind()).select("seq", content, "op", "user_name", "url"))
+
+
+def net_counts(changes: DataFrame, *also_by: str) -> DataFrame:
     """Each user's additions less retractions in a changelog, as `row_count` and `url_count`."""
-    signed = changes.select("user_name", "url", sign().alias("sign"))
-    return signed.groupBy("user_name").agg(
+    signed = changes.select(*also_by, "user_name", "url", sign().alias("sign"))
+    return signed.groupBy(*also_by, "user_name").agg(
         F.expr("sum(sign) AS row_count"), F.expr("sum(IF(url IS NULL, 0, sign)) AS url_count")
     )
 
 
 def _count_transitions(steps: DataFrame, order: KeyedOrder) -> DataFrame:
-    """The changelog of the counts, from what each `seq` adds to a user's `rows` and `urls`."""
-    totals = order.running_sums(steps, rows_now="rows", urls_now="urls")
+    """The changelog of the counts, from what each step adds to `row_count` and `url_count`.
+
+    A step without a place in the order is an opening balance, and makes no change of its own.
+    """
+    totals = order.running_sums(steps, rows_now="row_count", urls_now="url_count").dropna(subset=[order.order])
     counts = totals.selectExpr(
         "seq",
         "user_name",
-        "IF(rows_now - rows > 0, urls_now - urls, NULL) AS old",
+        "IF(rows_now - row_count > 0, urls_now - url_count, NULL) AS old",
         "IF(rows_now > 0, urls_now, NULL) AS new",
     )
     changes = counts.select("seq", "user_name", transition("old", "new"))
@@ -40,17 +55,18 @@ def _count_transitions(steps: DataFrame, order: KeyedOrder) -> DataFrame:
 
 
 def running_counts(clicks: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Every step of each user's count as a changelog, taking clicks in the order of their `seq`.
+    """Every step of each user's count as a changelog, taking clicks by `seq`, with nulls last.
 
     A user's first click inserts a count, and each later click with a URL updates it. `earlier`
     holds the counts of clicks that came before these.
     """
-    steps = clicks.selectExpr("user_name", "seq", "1L AS rows", "IF(url IS NULL, 0L, 1L) AS urls")
-    order = KeyedOrder.balanced_for(steps, ["user_name"], "seq")
-    if earlier is None:
-        return _count_transitions(steps, order)
-    opening = earlier.selectExpr("user_name", "NULL AS seq", "1L AS rows", "url_count AS urls")
-    return _count_transitions(steps.union(opening), order).where("seq IS NOT NULL")
+    place = f"coalesce(seq, {2**63 - 1}L) AS place"
+    steps = clicks.selectExpr("user_name", "seq", place, "1L AS row_count", "IF(url IS NULL, 0L, 1L) AS url_count")
+    order = KeyedOrder.balanced_for(steps, ["user_name"], "place")
+    if earlier is not None:
+        opening = earlier.selectExpr("user_name", "1L AS row_count", "url_count")
+        steps = steps.unionByName(opening, allowMissingColumns=True)
+    return _count_transitions(steps, order)
 
 
 def count_steps(changes: DataFrame) -> DataFrame:
@@ -59,18 +75,8 @@ def count_steps(changes: DataFrame) -> DataFrame:
     Changes with one `seq` take effect together, and repeats count once. A user whose last row
     goes is deleted.
     """
-    known = changes.where(is_known_kind())
-
-    # A position has at most one change of each kind, so asking which kinds occur also drops repeats.
-    def net(condition: str) -> Column:
-        added, retracted = (
-            " + ".join(f"max(IF(op = '{kind}' AND {condition}, 1L, 0L))" for kind in kinds)
-            for kinds in (ADDITIONS, RETRACTIONS)
-        )
-        return F.expr(f"{added} - ({retracted})")
-
-    steps = known.groupBy("user_name", "seq").agg(net("true").alias("rows"), net("url IS NOT NULL").alias("urls"))
-    return _count_transitions(steps, KeyedOrder.balanced_for(known, ["user_name"], "seq"))
+    known = countable_changes(changes)
+    return _count_transitions(net_counts(known.distinct(), "seq"), KeyedOrder.balanced_for(known, ["user_name"], "seq"))
 
 
 def greatest_counts(counts: DataFrame, size: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.changes import transition
+from clickwake.functions.hashing import fingerprint
 from clickwake.functions.names import quoted
 from clickwake.operators.events import key_changes
 from clickwake.operators.timeline import Timeline
@@ -50,13 +51,11 @@ def compare_ranges(copy: DataFrame, source: DataFrame, key: str, width: int) ->
     Each row is reduced to a 128-bit fingerprint where it lies, and equal rows cancel out, so
     only one small record per range and task is shuffled.
     """
-    # The hash function skips nulls, so each value is preceded by whether it is one.
-    values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, copy.columns))
     range_no = f"{quoted(key)} DIV {width:d} - IF({quoted(key)} % {width:d} < 0, 1, 0) AS range_no"
 
     def fingerprints(rows: DataFrame, in_source: bool) -> DataFrame:
-        hashes = (f"xxhash64({seed}, {values}) AS hash_{seed}" for seed in (1, 2))
-        return rows.selectExpr(range_no, f"{in_source} AS in_source", *hashes)
+        hashes = (fingerprint(copy.columns, seed).alias(f"hash_{seed}") for seed in (1, 2))
+        return rows.select(F.expr(range_no), F.lit(in_source).alias("in_source"), *hashes)
 
     return (
         fingerprints(source, True)

@@ -7,8 +7,6 @@ the same segments on any cluster. Each pass is one aggregation with a row per se
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,10 +31,12 @@ def page_profiles(clicks: DataFrame, pages: int) -> DataFrame:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    """A struct of the squared `distance` to the nearest centre, and that centre's `segment`."""
-    distance = "aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
-    listed = f"from_json('{json.dumps(centres.tolist())}', 'ARRAY<ARRAY<DOUBLE>>')"
-    return F.expr(f"array_min(transform({listed}, (centre, segment) -> struct({distance} AS distance, segment)))")
+    """The nearest centre's `segment`, and its `score`: its squared distance less the profile's own square."""
+    options = []
+    for segment, centre in enumerate(centres):
+        products = " + ".join(f"profile[{axis}] * {share}D" for axis, share in enumerate(centre))
+        options.append(f"struct({centre @ centre}D - 2 * ({products}) AS score, {segment} AS segment)")
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
 def _sums(pages: int) -> list[Column]:
@@ -74,7 +74,8 @@ def _fit(profiles: DataFrame, centres: np.ndarray, tolerance: float, max_passes:
         for group in groups:
             centres[group.segment] = _mean(group)
         if unused := set(range(segments)) - {group.segment for group in groups}:
-            distance, farthest = assigned.agg(F.max(F.struct("nearest.distance", "profile"))).first()[0]
+            squared = "aggregate(profile, nearest.score, (total, share) -> total + share * share)"
+            distance, farthest = assigned.selectExpr(f"max(struct({squared}, profile))").first()[0]
             if distance > SAME_PROFILE:
                 previous, centres[min(unused)] = None, farthest
     raise RuntimeError(f"the segments did not settle in {max_passes} passes")

@@ -16,6 +16,8 @@ DEFAULTS = {
     # giving each a class loader of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streams turn this on for their own batches; here it also covers cached lookups in tables.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -144,6 +144,9 @@ def replay_parquet(
 
     Each micro-batch is shared among `readers` tasks. The source keeps its place in the shared
     folder `cursor`, so a query can be cancelled with `stop()` and started again at any time.
+
+    Spark cannot ask a Python source for its end, so a job without a trigger interval gets only one
+    portion per run. To replay everything, give it one and wait with `processAllAvailable()`.
     """
     register_source(spark, ParquetReplay)
     return spark.readStream.load(

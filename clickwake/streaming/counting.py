@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickwake.functions.changes import is_known_kind
 from clickwake.functions.clock import hour_start
 from clickwake.operators.changelog import as_inserts
-from clickwake.operators.counts import count_urls, greatest_counts, histogram_shift, net_counts, ranking
+from clickwake.operators.counts import (
+    count_urls,
+    countable_changes,
+    greatest_counts,
+    histogram_shift,
+    net_counts,
+    ranking,
+    without_url_text,
+)
 from clickwake.operators.events import last_actions
 from clickwake.operators.heavy_users import SUMMARY_COLUMNS, add_to_summary, heavy_user_places, summary_size
 from clickwake.operators.monitoring import change_rates
@@ -105,11 +112,6 @@ def add_to_counts(
     return for_each_screened(screened(clicks), add, quarantine, progress)
 
 
-def _without_url_text(rows: DataFrame) -> DataFrame:
-    """A count only asks whether there is a URL, so its text need not be shuffled or stored."""
-    return rows.withColumn("url", F.expr("nvl2(url, '', NULL)"))
-
-
 def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
     """Keep `row_count` and `url_count` per user over a changelog that may repeat changes.
 
@@ -123,8 +125,7 @@ def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> St
             target.merge(totals.selectExpr("*", "row_count <= 0 AS _deleted"), batch)
             balances.merge(totals, batch)
 
-    known = _without_url_text(changes.where(is_known_kind()).select("seq", "op", "user_name", "url"))
-    return progress.for_each_batch(known, once_each(add, ["seq", "op"], progress))
+    return progress.for_each_batch(countable_changes(changes), once_each(add, ["seq", "content"], progress))
 
 
 def keep_table_counts(
@@ -144,11 +145,11 @@ def keep_table_counts(
     copy = progress.state_table("rows", StructType([row_type[name] for name in [*key, "user_name", "url"]]), key)
 
     def load(rows: DataFrame, position: int) -> None:
-        copy.merge(_without_url_text(rows), progress.opening_batch)
+        copy.merge(without_url_text(rows), progress.opening_batch)
         target.merge(net_counts(as_inserts(copy.read(), F.lit(position))), progress.opening_batch)
 
     def apply(valid: DataFrame, batch: Batch) -> None:
-        with cached(_without_url_text(last_actions(valid, key))) as actions:
+        with cached(without_url_text(last_actions(valid, key))) as actions:
             with cached(net_counts(copy.changes_from(actions))) as increments:
                 target.merge(new_totals(target, increments).selectExpr("*", "row_count = 0 AS _deleted"), batch)
             copy.merge(actions, batch)
@@ -157,7 +158,10 @@ def keep_table_counts(
 
 
 def keep_change_rates(events: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
-    """Keep the hourly numbers of inserts, updates, deletes and invalid events of a screened log."""
+    """Keep the hourly numbers of inserts, updates, deletes and invalid events of a screened log.
+
+    The log must give each event a position of its own, since repeats are known by that alone.
+    """
 
     def add(new: DataFrame, batch: Batch) -> None:
         target.merge(new_totals(target, change_rates(new)), batch)

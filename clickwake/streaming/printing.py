@@ -8,21 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.lines import change_line, click_line
 from clickwake.operators.changelog import as_inserts, row_columns
-from clickwake.operators.counts import running_counts
+from clickwake.operators.counts import count_urls, running_counts
 from clickwake.operators.events import to_changelog
 from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
+from clickwake.streaming.counting import COUNT_COLUMNS
 from clickwake.streaming.ingest import append_stream, for_each_screened
 from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import after_snapshot
-from clickwake.streaming.state import once_each
+from clickwake.streaming.state import add_up, once_each
 from clickwake.tables import Batch, Sink
 
 
-class OutOfOrder(ValueError):
-    """A micro-batch holds a row that belongs before one of an earlier batch."""
-
-
 def change_lines(changes: DataFrame) -> DataFrame:
     """A changelog as `seq` and `line`."""
     values = (changes[name] for name in row_columns(changes))
@@ -48,17 +45,14 @@ def print_table(
     def print_snapshot(rows: DataFrame, position: int) -> None:
         printer.append(change_lines(as_inserts(rows, F.lit(position))), progress.opening_batch)
 
-    def print_events(new: DataFrame, batch: Batch) -> None:
-        printer.append(change_lines(to_changelog(new)), batch)
-
     # Different events may share a position, as the rows of a logged snapshot do.
-    print_new = once_each(print_events, ["seq", "content"], progress)
+    print_new = once_each(printer.append, ["seq", "content"], progress)
 
-    def print_valid(valid: DataFrame, batch: Batch) -> None:
-        print_new(valid.selectExpr("seq", "op", "before", "after", "xxhash64(op, before, after) AS content"), batch)
+    def print_events(valid: DataFrame, batch: Batch) -> None:
+        print_new(change_lines(to_changelog(valid)).withColumn("content", F.xxhash64("line")), batch)
 
     later = after_snapshot(events, snapshot, print_snapshot, progress)
-    return for_each_screened(later, print_valid, quarantine, progress)
+    return for_each_screened(later, print_events, quarantine, progress)
 
 
 def print_running_counts(clicks: DataFrame, printer: Sink, progress: Progress) -> StreamingQuery:
@@ -66,23 +60,17 @@ def print_running_counts(clicks: DataFrame, printer: Sink, progress: Progress) -
 
     Spark's update mode gives only one row per user and batch, and a stateful function would get
     all of a hot user's clicks in one task. So each batch runs the sliced running count, starting
-    from the stored counts. Printed lines cannot be taken back: within a batch any order will do,
-    but a user's click that belongs in an earlier batch stops the job.
+    from the stored counts. Within a batch, clicks count in the order of their `seq`. Printed lines
+    cannot be taken back, so a click that misses its batch is counted in the one that it arrives in.
     """
-    counts = progress.state_table("counts", "user_name STRING, url_count BIGINT, last_seq BIGINT", ["user_name"])
+    counts = progress.state_table("counts", COUNT_COLUMNS, ["user_name"])
 
     def print_steps(rows: DataFrame, batch: Batch) -> None:
         if counts.has(batch):
             return
-        added = rows.groupBy("user_name").agg(
-            F.expr("count(url) AS added"), F.expr("min(seq) AS first_new"), F.expr("max(seq) AS last_new")
-        )
-        held = counts.lookup(added.select("user_name")).withColumnRenamed("user_name", "held_name")
-        with cached(added.join(held, F.expr("user_name <=> held_name"), "left")) as users:
-            for late in users.where("first_new <= last_seq").take(1):
-                raise OutOfOrder(f"click {late.first_new} came after its user's click {late.last_seq} was printed")
-            printer.append(change_lines(running_counts(rows, users.where("last_seq IS NOT NULL"))), batch)
-            total = "coalesce(url_count, 0) + added AS url_count"
-            counts.merge(users.selectExpr("user_name", total, "last_new AS last_seq"), batch)
+        added = count_urls(rows)
+        with cached(counts.lookup(added.select("user_name"))) as earlier:
+            printer.append(change_lines(running_counts(rows, earlier)), batch)
+            counts.merge(add_up(earlier, added, counts.key), batch)
 
     return progress.for_each_batch(clicks.select("seq", "user_name", "url"), print_steps)

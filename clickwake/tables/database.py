@@ -8,7 +8,18 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType, DoubleType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    TimestampNTZType,
+)
 
 # The widest text that every supported database can index.
 KEY_TEXT_TYPE = "VARCHAR(768)"
@@ -55,7 +66,9 @@ class Database:
                 return "DOUBLE PRECISION"
             case TimestampNTZType():
                 return "DATETIME(6)" if self.product == "mysql" else "TIMESTAMP"
-        return data_type.simpleString().upper()
+            case BooleanType() | ShortType() | IntegerType() | LongType() | DecimalType() | DateType():
+                return data_type.simpleString().upper()
+        raise TypeError(f"databases differ on the type {data_type.simpleString()}, so create the table beforehand")
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[Connection]:

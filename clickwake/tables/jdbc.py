@@ -90,7 +90,8 @@ class JdbcTable(Table):
                 _index(connection, stage, self.key)
             with connection.transaction():
                 if self.key:
-                    self._clear_the_way(connection, stage, stored)
+                    self._advance_positions(connection, stage)
+                    self._change_existing_rows(connection, stage, stored)
                 into, staged = ", ".join(stored.values()), ", ".join(map(connection.quoted, self.columns))
                 connection.execute(f"INSERT INTO {self.table} ({into}) SELECT {staged} FROM {stage}")
                 if batch:
@@ -100,26 +101,37 @@ class JdbcTable(Table):
         connection.execute(f"DELETE FROM {self._batches} WHERE {connection.quoted('writer')} = ?", batch.writer)
         connection.execute(f"INSERT INTO {self._batches} VALUES (?, ?)", *batch)
 
-    def _clear_the_way(self, connection: Connection, stage: str, stored: dict[str, str]) -> None:
-        """Do all of a merge but its inserts, and leave in the stage just the rows to insert."""
-        own = {name: connection.quoted(name) for name in self.key}
-        deleted, seq, tie = map(connection.quoted, ["_deleted", "_seq", "_tie"])
-
-        def delete(table: str, names: dict[str, str], other: str, condition: str = "1 = 1") -> None:
-            same = [f"o.{own[name]} = {table}.{names[name]}" for name in self.key]
-            # Most databases ignore trailing blanks when they compare text.
-            same += [f"LENGTH(o.{own[name]}) = LENGTH({table}.{names[name]})" for name in self._text_key]
-            connection.execute(
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {other} o WHERE {' AND '.join(same)} AND {condition})"
-            )
-
-        later = f"(o.{seq} > {stage}.{seq} OR o.{seq} = {stage}.{seq} AND o.{tie} > {stage}.{tie})"
-        delete(stage, own, self._positions, later)
-        delete(self._positions, own, stage)
-        position = ", ".join([*own.values(), seq, tie])
-        connection.execute(f"INSERT INTO {self._positions} SELECT {position} FROM {stage} WHERE {seq} IS NOT NULL")
-        delete(self.table, stored, stage)
-        connection.execute(f"DELETE FROM {stage} WHERE {deleted} = ?", True)
+    def _same_key(self, left: str, right: str, names: dict[str, dict[str, str]]) -> str:
+        """The condition that rows of two tables have one key; `names` holds each table's identifiers."""
+        pairs = {name: (f"{left}.{names[left][name]}", f"{right}.{names[right][name]}") for name in self.key}
+        same = [f"{one} = {other}" for one, other in pairs.values()]
+        # Most databases ignore trailing blanks when they compare text.
+        same += [f"LENGTH({one}) = LENGTH({other})" for one, other in map(pairs.get, self._text_key)]
+        return " AND ".join(same)
+
+    def _advance_positions(self, connection: Connection, stage: str) -> None:
+        """Remove the staged actions that come too late, and note the positions of the others."""
+        own = {name: connection.quoted(name) for name in [*self.key, "_seq", "_tie"]}
+        known, seq, tie = self._positions, own["_seq"], own["_tie"]
+        same = self._same_key(stage, known, {stage: own, known: own})
+        later = f"{known}.{seq} > {stage}.{seq} OR {known}.{seq} = {stage}.{seq} AND {known}.{tie} > {stage}.{tie}"
+        connection.execute(f"DELETE FROM {stage} WHERE EXISTS (SELECT 1 FROM {known} WHERE {same} AND ({later}))")
+        connection.execute(f"DELETE FROM {known} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same})")
+        connection.execute(f"INSERT INTO {known} SELECT {', '.join(own.values())} FROM {stage} WHERE {seq} IS NOT NULL")
+
+    def _change_existing_rows(self, connection: Connection, stage: str, stored: dict[str, str]) -> None:
+        """Delete and update, and leave in the stage just the rows to insert.
+
+        Rows are updated in place, so their undeclared columns and what refers to them stay intact.
+        """
+        own = {name: connection.quoted(name) for name in self.columns}
+        table, deleted = self.table, connection.quoted("_deleted")
+        same = self._same_key(stage, table, {stage: own, table: stored})
+        action = f"FROM {stage} WHERE {same}"
+        connection.execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {action} AND {deleted})")
+        if values := [f"{stored[name]} = (SELECT {own[name]} {action})" for name in own if name not in self.key]:
+            connection.execute(f"UPDATE {table} SET {', '.join(values)} WHERE EXISTS (SELECT 1 {action})")
+        connection.execute(f"DELETE FROM {stage} WHERE {deleted} OR EXISTS (SELECT 1 FROM {table} WHERE {same})")
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

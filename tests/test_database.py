@@ -47,11 +47,15 @@ def test_existing_table_is_used_as_it_is(spark, database):
         database,
         "CREATE TABLE people (note VARCHAR(9), name VARCHAR(9), id INT PRIMARY KEY)",
         "INSERT INTO people VALUES ('x', 'old', 1), ('x', 'kept', 2)",
+        "CREATE TABLE pets (owner INT REFERENCES people)",
+        "INSERT INTO pets VALUES (1)",
     )
     table = JdbcTable(spark, "people", COLUMNS, database, key=["id"])
     table.merge(frame(spark, [(1, None), (3, "new")], COLUMNS))
     assert table.read().dtypes == [("id", "bigint"), ("name", "string")]
     assert set(bag(table.read())) == {(1, None), (2, "kept"), (3, "new")}
+    notes = JdbcTable(spark, "people", "id INT, note STRING", database).read()
+    assert set(bag(notes)) == {(1, "x"), (2, "x"), (3, None)}
 
 
 def test_merge_that_the_database_refuses_is_rolled_back(spark, database):

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickwake.__main__ import main
 from clickwake.jobs.click_app import CLICK_COLUMNS, ClickApp
+from clickwake.jobs.maintenance import run_repair
 from clickwake.jobs.replication import start_replication
 from clickwake.jobs.settings import open_target
 from clickwake.operators.binding import BindingError
@@ -109,14 +110,14 @@ def test_click_program_checks_its_bindings_before_it_writes(spark, example, tmp_
     await_all(*ClickApp(spark, settings | {"columns": CLICK_COLUMNS}).start())
 
 
-def test_click_that_is_too_late_to_print_stops_the_job(spark, example, tmp_path):
+def test_late_and_unnumbered_clicks_are_printed_as_they_arrive(spark, example, tmp_path):
     settings = example("clicks_to_database.toml") | {"print": {"path": str(tmp_path / "printed")}}
-    land(Path(settings["clicks"]["path"]), [(5, "Bob", "./start")], CLICKS)
-    await_all(ClickApp(spark, settings).start_printing())
-    land(Path(settings["clicks"]["path"]), [(4, "Bob", "./start")], CLICKS)
-    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+    for click_ids in ([5], [None, 4]):
+        land(Path(settings["clicks"]["path"]), [(click_id, "Bob", "./start") for click_id in click_ids], CLICKS)
         await_all(ClickApp(spark, settings).start_printing())
-    assert bag(TextLog(spark, settings["print"]["path"]).read()) == Counter([(5, "+I[Bob, 1]")])
+    assert bag(TextLog(spark, settings["print"]["path"]).read()) == Counter(
+        [(5, "+I[Bob, 1]"), (4, "-U[Bob, 1]"), (4, "+U[Bob, 2]"), (None, "-U[Bob, 2]"), (None, "+U[Bob, 3]")]
+    )
 
 
 def test_changes_made_during_the_snapshot_reach_the_copy(spark, example, monkeypatch):
@@ -193,6 +194,20 @@ def test_copy_keeps_extra_rows_and_repair_removes_them(spark, tmp_path):
     assert set(bag(copy.read())) == {(1, "a", None), (2, None, "")}
 
 
+def test_repair_refuses_a_source_that_is_not_there(spark, tmp_path):
+    places = {name: {"path": str(tmp_path / name)} for name in ("source", "target")}
+    source, copy = (open_target(spark, name, CLICK_COLUMNS, place, ["record_id"]) for name, place in places.items())
+    places["source"]["position_column"] = "only_for_replication"
+    settings = {"columns": CLICK_COLUMNS, "key": ["record_id"], **places}
+    copy.merge(frame(spark, [(1, "a", None)], CLICK_COLUMNS))
+    with pytest.raises(LookupError):
+        run_repair(spark, settings)
+    assert copy.read().count() == 1
+
+    source.merge(frame(spark, [], CLICK_COLUMNS))
+    assert bag(run_repair(spark, settings)) == Counter([("-D", 1, "a", None)])
+
+
 def test_query_is_run_by_name(spark, awkward_dir, tmp_path):
     main(["query", "click_counts.stored_counts", awkward_dir, "--output", str(tmp_path / "counts")])
     assert_equals_sql(spark.read.parquet(str(tmp_path / "counts")), awkward_dir, STORED_COUNTS_SQL)
