@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.names import quoted
 
-MICROS_PER_SECOND = 1_000_000
-
 
 def hour_start(moment: str) -> Column:
     """The start of the clock hour in which a timestamp column falls."""

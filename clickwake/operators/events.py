@@ -25,8 +25,8 @@ NEEDS_IMAGE = {"before": "op IN ('u', 'd')", "after": "op IN ('c', 'r', 'u')"}
 def nest_images(log: DataFrame, before: Mapping[str, str], after: Mapping[str, str]) -> DataFrame:
     """Events from a flat log. The mappings name the log's column for each column of an image."""
     images = (
-        f"struct({', '.join(f'{quoted(source)} AS {quoted(name)}' for name, source in columns.items())}) AS {image}"
-        for image, columns in (("before", before), ("after", after))
+        f"struct({', '.join(f'{quoted(logged[name])} AS {quoted(name)}' for name in after)}) AS {image}"
+        for image, logged in (("before", before), ("after", after))
     )
     return log.selectExpr("*", *images).drop(*before.values(), *after.values())
 

@@ -24,7 +24,7 @@ def position_at(events: DataFrame, moment: datetime, committed: str = "committed
 class Timeline:
     """The rows of a table at log position `position`, and valid events from either side of it.
 
-    Events may come in any order and more than once.
+    The events' images have the snapshot's columns. Events may come in any order and more than once.
     """
 
     snapshot: DataFrame
@@ -34,8 +34,9 @@ class Timeline:
 
     def rows_at(self, position: int | None = None) -> DataFrame:
         """Roll the snapshot forward to a position, by default to the end of the log."""
-        events = self.events if position is None else self.events.where(F.col("seq") <= position)
-        return _present(self._changes(events).groupBy(*self.key).agg(F.max_by("after", "seq").alias("row")))
+        later = self._later_changes()
+        changes = self._from_snapshot_on(later if position is None else later.where(F.col("seq") <= position))
+        return _present(changes.groupBy(*self.key).agg(F.max_by("after", "seq").alias("row")))
 
     def rows_before_log(self) -> DataFrame:
         """Undo the events up to the snapshot: the table as it was where the log begins.
@@ -52,7 +53,8 @@ class Timeline:
     def with_deleted_rows(self) -> DataFrame:
         """Every key that ever had a row, with its last values, `deleted` and its `last_seq`."""
         written = "IF(after IS NULL, NULL, seq)"
-        last = self._changes(self.events).groupBy(*self.key).agg(
+        changes = self._from_snapshot_on(self._later_changes())
+        last = changes.groupBy(*self.key).agg(
             F.expr(f"max_by(after, {written}) AS row"),
             F.expr(f"max(seq) > max({written}) AS deleted"),
             F.expr("max(seq) AS last_seq"),
@@ -61,14 +63,13 @@ class Timeline:
 
     def history(self) -> DataFrame:
         """Every version of every row, valid from `from_seq` until `to_seq`, or for good if null."""
-        changes = self._changes(self.events).drop("before")
-        versions = self._order(changes).neighbours(changes.distinct()).where("after IS NOT NULL")
+        versions = self._in_order(self._later_changes().drop("before")).where("after IS NOT NULL")
         values = (f"after.{quoted(name)}" for name in self.snapshot.columns if name not in self.key)
         return versions.selectExpr(*self._key, "seq AS from_seq", "following.seq AS to_seq", *values)
 
     def true_changelog(self) -> DataFrame:
         """The changes after the snapshot, with old rows taken from the table, not from the log."""
-        changes = self._with_held_row(self._changes(self.events).drop("before"))
+        changes = self._with_held_row(self._later_changes().drop("before"))
         return changes.select("seq", transition("held", "after")).select("op", "seq", "image.*")
 
     def contradictions(self) -> DataFrame:
@@ -81,7 +82,7 @@ class Timeline:
             CASE WHEN before IS NULL THEN 'id_taken'
                  WHEN held IS NULL THEN 'missing_row'
                  ELSE 'stale_before' END AS finding"""
-        changes = self._with_held_row(self._changes(self.events))
+        changes = self._with_held_row(self._later_changes())
         return changes.where("NOT before <=> held").selectExpr("seq", finding, *self._key)
 
     @property
@@ -89,20 +90,23 @@ class Timeline:
         return [quoted(name) for name in self.key]
 
     def _snapshot_changes(self) -> DataFrame:
+        """The snapshot's rows as writes at its position."""
         return self.snapshot.selectExpr(*self._key, f"{self.position:d}L AS seq", "struct(*) AS after")
 
-    def _changes(self, events: DataFrame) -> DataFrame:
-        """The snapshot's rows as writes at its position, and the key changes that follow."""
-        later = key_changes(after_position(events, self.position), self.key)
+    def _later_changes(self) -> DataFrame:
+        return key_changes(after_position(self.events, self.position), self.key)
+
+    def _from_snapshot_on(self, later: DataFrame) -> DataFrame:
         return later.unionByName(self._snapshot_changes(), allowMissingColumns=True)
 
-    def _order(self, changes: DataFrame) -> KeyedOrder:
-        return KeyedOrder.balanced_for(changes, self.key, "seq")
+    def _in_order(self, later: DataFrame, *columns: str) -> DataFrame:
+        """The snapshot's rows and each later change once, with their neighbours on the same key."""
+        order = KeyedOrder.balanced_for(later, self.key, "seq")
+        return order.neighbours(self._from_snapshot_on(later.distinct()), *columns)
 
-    def _with_held_row(self, changes: DataFrame) -> DataFrame:
-        """The logged key changes, once each, with `held`: the key's row just before."""
-        linked = self._order(changes).neighbours(changes.distinct(), "after")
-        return after_position(linked, self.position).withColumn("held", F.col("previous.after"))
+    def _with_held_row(self, later: DataFrame) -> DataFrame:
+        """Each later change once, with `held`: its key's row just before."""
+        return after_position(self._in_order(later, "after"), self.position).withColumn("held", F.col("previous.after"))
 
 
 def _present(rows: DataFrame, *more: str) -> DataFrame:

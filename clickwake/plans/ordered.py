@@ -22,7 +22,7 @@ from clickwake.session import shuffle_partitions
 
 # Several slices for each shuffle partition even out the luck of the hash.
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 10_000
+MIN_SLICES, MAX_SLICES = 128, 10_000
 # So many rows are drawn for each slice to choose the cuts. It affects balance, never the result.
 PROBES_PER_SLICE = 100
 PROBE_TASKS = 4
@@ -49,7 +49,7 @@ class KeyedOrder:
         row_count = rows.count()
         if row_count <= FEW_ROWS:
             return cls(key, order)
-        slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        slices = min(max(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MIN_SLICES), MAX_SLICES)
         probed_share = min(PROBES_PER_SLICE * slices / row_count, 1.0)
         probe = rows.select(*key, order).sample(probed_share, seed=0).repartition(PROBE_TASKS)
         shares = ", ".join(f"{number / slices}D" for number in range(1, slices))

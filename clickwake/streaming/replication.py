@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwake.functions.names import quoted
 from clickwake.operators.events import after_position, insert_events, last_actions, screen_events
 from clickwake.sources.snapshot import Snapshot
 from clickwake.streaming.ingest import for_each_screened
