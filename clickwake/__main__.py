@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import pkgutil
 import signal
 import threading
@@ -11,11 +12,12 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.jobs.click_app import ClickApp
 from clickwake.jobs.maintenance import run_copy, run_repair
 from clickwake.jobs.replication import start_replication
-from clickwake.jobs.settings import Settings
+from clickwake.jobs.settings import Settings, SettingsError
 from clickwake.session import build_session
 from clickwake.streaming.progress import await_all
 
@@ -89,7 +91,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
     command.set_defaults(run=_run_query)
     chosen = parser.parse_args(arguments)
-    chosen.run(chosen)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("clickwake").setLevel(logging.INFO)
+    try:
+        chosen.run(chosen)
+    except SettingsError as error:
+        parser.error(str(error))
 
 
 if __name__ == "__main__":

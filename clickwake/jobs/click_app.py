@@ -11,7 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.names import quoted
 from clickwake.jobs.maintenance import write_back
-from clickwake.jobs.settings import Settings, open_feed, open_printer, open_quarantine, open_table
+from clickwake.jobs.settings import (
+    FEED_SETTINGS,
+    Settings,
+    check_names,
+    open_feed,
+    open_printer,
+    open_quarantine,
+    open_table,
+)
 from clickwake.operators.binding import bind_by_position
 from clickwake.operators.counts import count_urls
 from clickwake.operators.relational import sql
@@ -33,6 +41,9 @@ class ClickApp:
     """
 
     def __init__(self, spark: SparkSession, settings: Settings):
+        optional = {"columns", "counts", "print", "write_back", "quarantine", "spark"}
+        check_names(settings, {"clicks", "table", "progress"}, optional)
+        check_names(settings["clicks"], set(), FEED_SETTINGS)
         self._spark = spark
         self._settings = settings
         self._progress = Progress(spark, **settings["progress"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwake.jobs.settings import Settings, open_quarantine, open_source, open_target
+from clickwake.jobs.settings import COPY_SETTINGS, Settings, check_names, open_quarantine, open_source, open_target
 from clickwake.operators.binding import insert
 from clickwake.operators.events import last_actions
 from clickwake.operators.reconcile import differences
@@ -47,6 +47,7 @@ def repair(copy: Table, source: Relation) -> DataFrame:
 
 
 def _source_and_copy(spark: SparkSession, settings: Settings) -> tuple[Relation, Table]:
+    check_names(settings, {"columns", "key", "source", "target"}, COPY_SETTINGS)
     columns, key = settings["columns"], settings["key"]
     source = open_source(spark, "source", columns, settings["source"], key)
     return source, open_target(spark, "target", columns, settings["target"], key)

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.names import quoted
-from clickwake.jobs.settings import Settings, open_feed, open_printer, open_quarantine, open_source, open_target
+from clickwake.jobs.settings import (
+    COPY_SETTINGS,
+    FEED_SETTINGS,
+    Settings,
+    check_names,
+    open_feed,
+    open_printer,
+    open_quarantine,
+    open_source,
+    open_target,
+)
 from clickwake.operators.decoding import binlog_position, decode_events, numbered_position
 from clickwake.operators.events import nest_images, screen_events
 from clickwake.operators.screening import accepted
@@ -34,6 +44,8 @@ def log_events(spark: SparkSession, settings: Settings, streaming: bool = True)
     `position` names one of `POSITIONS`.
     """
     log = settings["log"]
+    required = {"before", "after"} if _is_flat(log) else {"database", "table"}
+    check_names(log, required, {*FEED_SETTINGS, "tie", "position"})
     rows = open_feed(spark, log, streaming)
     if _is_flat(log):
         return screen_events(nest_images(rows, log["before"], log["after"]), settings["key"])
@@ -57,10 +69,12 @@ def _snapshot(spark: SparkSession, settings: Settings) -> Snapshot | None:
 
 def start_replication(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Take the snapshot unless saved progress says it was taken, and start following the log."""
+    sink = "print" if "print" in settings else "target"
+    check_names(settings, {"columns", "key", "log", sink, "progress"}, COPY_SETTINGS)
     events, snapshot = log_events(spark, settings), _snapshot(spark, settings)
     quarantine = open_quarantine(spark, settings.get("quarantine"))
     progress = Progress(spark, **settings["progress"])
-    if "print" in settings:
+    if sink == "print":
         return print_table(events, open_printer(spark, settings["print"]), quarantine, progress, snapshot)
     target = open_target(spark, "target", settings["columns"], settings["target"], settings["key"])
     where = F.expr(settings["where"]) if "where" in settings else None

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,22 @@ from clickwake.tables import (
 
 Settings = Mapping[str, Any]
 
+FEED_SETTINGS = {"format", "path", "columns", "options", "select"}
+# The jobs that make a keyed copy share one settings file.
+COPY_SETTINGS = {"columns", "key", "source", "target", "log", "where", "print", "quarantine", "progress", "spark"}
+
+
+class SettingsError(ValueError):
+    """A job's settings lack a name that it needs, or have one that it does not know."""
+
+
+def check_names(settings: Settings, required: Set[str], optional: Set[str]) -> None:
+    """Refuse missing and unknown settings, since a mistyped optional one would silently do nothing."""
+    if unknown := settings.keys() - required - optional:
+        raise SettingsError(f"unknown settings {sorted(unknown)}; known here are {sorted(required | optional)}")
+    if missing := required - settings.keys():
+        raise SettingsError(f"missing settings {sorted(missing)}")
+
 
 def open_table(spark: SparkSession, name: str, columns: str, settings: Settings, key: Sequence[str] = ()) -> Table:
     """A Parquet table at `path`, or the database table `table` at the JDBC `url`.

@@ -7,6 +7,7 @@ The result is the same however the log is ordered, repeated or cut into batches.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from clickwake.streaming.ingest import for_each_screened
 from clickwake.streaming.progress import Progress
 from clickwake.tables import Batch, Sink, Table
 
+log = logging.getLogger(__name__)
+
 
 def after_snapshot(
     events: DataFrame, snapshot: Snapshot | None, load: Callable[[DataFrame, int], None], progress: Progress
@@ -32,6 +35,7 @@ def after_snapshot(
         return events
     position = progress.remember("snapshot-position", snapshot.position)
     progress.remember("snapshot-loaded", lambda: load(snapshot.rows(), position))
+    log.info("the snapshot is loaded; following the log after position %d", position)
     return after_position(events, position)
 
 

@@ -9,6 +9,7 @@ needs no columns but the declared ones.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -22,6 +23,8 @@ from clickwake.tables.base import Batch, Table
 from clickwake.tables.database import KEY_TEXT_TYPE, Connection, Database
 from clickwake.tables.ranges import balanced_ranges
 
+log = logging.getLogger(__name__)
+
 FETCH_ROWS = 10_000
 STAGING_ATTEMPTS = 3
 
@@ -154,6 +157,7 @@ class JdbcTable(Table):
                 if self._holds_rows_once(stage):
                     yield stage
                     return
+                log.warning("a retried task doubled rows for table %s; staging them again", self.name)
             finally:
                 with self.database.connect(self.spark) as connection:
                     if connection.columns_of(stage) is not None:

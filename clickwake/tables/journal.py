@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,6 +22,8 @@ from clickwake.functions.names import null_of
 from clickwake.storage import Folder
 from clickwake.tables.base import Batch
 
+log = logging.getLogger(__name__)
+
 # Compaction starts once there are more open parts than this.
 MAX_OPEN_PARTS = 8
 # Appended parts of this size are worth their line in a commit, and are never rewritten.
@@ -100,11 +103,13 @@ class Journal:
         base, files = self._latest(), Folder(self.spark, path)
         self._commit(base, [*base.parts, Part(files.uri(), files.size())])
 
-    def compact(self, first: int = 0) -> None:
-        """Replace the parts from place `first` on by a single one with the same meaning."""
+    def compact(self, first: int = 0, keep: str = "true") -> None:
+        """Replace the parts from place `first` on by one, with their rows that meet the condition `keep`."""
         base = self._latest()
         if replaced := base.parts[first:]:
-            self._commit(base, [*base.parts[:first], self._write_part(base, (self._combine or self.read)(replaced))])
+            log.info("compacting %d parts of %s", len(replaced), self.path)
+            rows = (self._combine or self.read)(replaced).where(keep)
+            self._commit(base, [*base.parts[:first], self._write_part(base, rows)])
 
     def unused_paths(self, kept_versions: int = 100) -> list[str]:
         """The folders that compactions and failed writes left before the latest `kept_versions`.

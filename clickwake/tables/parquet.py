@@ -91,9 +91,14 @@ class ParquetTable(Table):
         else:
             self.put(found)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single part, after which reading it needs no shuffle."""
-        self.journal.compact()
+    def compact(self, settled: int | None = None) -> None:
+        """Rewrite the table as a single part, after which reading it needs no shuffle.
+
+        A deleted key is remembered, so that a late change cannot bring it back. Give `settled`
+        if no change up to that position can arrive any more, and the deletes up to it are forgotten.
+        """
+        keep = "true" if settled is None else f"_deleted IS NOT TRUE OR _seq > {settled:d}L"
+        self.journal.compact(keep=keep)
 
     def _write(self, rows: DataFrame, batch: Batch | None) -> None:
         self.journal.append(rows, batch)

@@ -17,7 +17,7 @@ from clickwake.__main__ import main
 from clickwake.jobs.click_app import CLICK_COLUMNS, ClickApp
 from clickwake.jobs.maintenance import run_repair
 from clickwake.jobs.replication import start_replication
-from clickwake.jobs.settings import open_target
+from clickwake.jobs.settings import SettingsError, open_target
 from clickwake.operators.binding import BindingError
 from clickwake.queries.click_counts import STORED_COUNTS_SQL
 from clickwake.sources.files import stream_files
@@ -168,6 +168,16 @@ def test_bad_event_stops_a_replication_that_has_no_quarantine(spark, example):
     assert open_target(spark, "copy", CLICK_COLUMNS, settings["target"], ["record_id"]).read().isEmpty()
 
 
+def test_mistyped_and_missing_settings_are_refused(spark, example):
+    settings = example("replicate.toml")
+    with pytest.raises(SettingsError, match="sources"):
+        start_replication(spark, settings | {"sources": settings["source"]})
+    with pytest.raises(SettingsError, match="positions"):
+        start_replication(spark, settings | {"log": settings["log"] | {"positions": "binlog"}})
+    with pytest.raises(SettingsError, match="missing.*progress"):
+        ClickApp(spark, {"clicks": {}, "table": {}})
+
+
 def test_replication_can_print_instead(spark, example, tmp_path):
     settings = example("replicate.toml") | {"print": {"path": str(tmp_path / "printed")}}
     del settings["source"]

@@ -87,6 +87,15 @@ def test_changes_from_actions_are_what_merging_them_does(spark, tmp_path_factory
     assert Counter(change[1:] for change in changes.elements() if change[0][0] == "-") == before - after
 
 
+def test_only_settled_deletes_are_forgotten(spark, tmp_path):
+    table = ParquetTable(spark, "t", COLUMNS, str(tmp_path), ["id"])
+    table.merge(frame(spark, [(1, "a", False, 1, 0), (2, None, True, 5, 0), (3, None, True, 9, 0)], ACTIONS))
+    table.compact(settled=5)
+    assert set(bag(table.journal.read().select("id"))) == {(1,), (3,)}
+    table.merge(frame(spark, [(3, "late", False, 7, 0)], ACTIONS))
+    assert bag(table.read()) == Counter([(1, "a")])
+
+
 def test_text_keys_are_compared_exactly(spark, new_table):
     table = new_table(COLUMNS, ["name"])
     table.merge(frame(spark, [(1, "Bob"), (2, "bob"), (3, "Bob "), (4, "")], COLUMNS))
