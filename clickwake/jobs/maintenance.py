@@ -8,10 +8,10 @@ from clickwake.jobs.settings import COPY_SETTINGS, Settings, check_names, open_q
 from clickwake.operators.binding import insert
 from clickwake.operators.events import last_actions
 from clickwake.operators.reconcile import differences
-from clickwake.operators.relational import select, where_equal
+from clickwake.operators.relational import select, where, where_equal
 from clickwake.operators.screening import set_aside
 from clickwake.plans.reuse import materialized
-from clickwake.tables import Batch, Relation, Sink, Table
+from clickwake.tables import Batch, Sink, Table
 
 
 class StillDifferent(RuntimeError):
@@ -37,26 +37,26 @@ def catch_up(copy: Table, events: DataFrame, quarantine: Sink) -> None:
     copy.merge(last_actions(set_aside(events, quarantine), copy.key))
 
 
-def repair(copy: Table, source: Relation) -> DataFrame:
+def repair(copy: Table, source: DataFrame) -> DataFrame:
     """Make a copy equal to its source with the fewest changes, confirm it, and give the changes."""
-    changes = materialized(differences(copy.read(), source.read(), copy.key), "repair")
+    changes = materialized(differences(copy.read(), source, copy.key), "repair")
     copy.merge(changes.where("op <> '-U'").selectExpr("*", "op = '-D' AS _deleted"))
-    if not differences(copy.read(), source.read(), copy.key).isEmpty():
-        raise StillDifferent(f"table {copy.name} still differs from {source.name}")
+    if not differences(copy.read(), source, copy.key).isEmpty():
+        raise StillDifferent(f"table {copy.name} still differs from its source")
     return changes
 
 
-def _source_and_copy(spark: SparkSession, settings: Settings) -> tuple[Relation, Table]:
+def _source_and_copy(spark: SparkSession, settings: Settings) -> tuple[DataFrame, Table]:
     check_names(settings, {"columns", "key", "source", "target"}, COPY_SETTINGS)
     columns, key = settings["columns"], settings["key"]
-    source = open_source(spark, "source", columns, settings["source"], key)
-    return source, open_target(spark, "target", columns, settings["target"], key)
+    source = open_source(spark, "source", columns, settings["source"], key).read()
+    return where(source, settings.get("where", "true")), open_target(spark, "target", columns, settings["target"], key)
 
 
 def run_copy(spark: SparkSession, settings: Settings) -> None:
     """Read `source` once and upsert it into `target` by `key`. Rows only in the target stay."""
     source, copy = _source_and_copy(spark, settings)
-    insert(copy, source.read(), quarantine=open_quarantine(spark, settings.get("quarantine")))
+    insert(copy, source, quarantine=open_quarantine(spark, settings.get("quarantine")))
 
 
 def run_repair(spark: SparkSession, settings: Settings) -> DataFrame:

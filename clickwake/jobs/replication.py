@@ -69,8 +69,8 @@ def _snapshot(spark: SparkSession, settings: Settings) -> Snapshot | None:
 
 def start_replication(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Take the snapshot unless saved progress says it was taken, and start following the log."""
-    sink = "print" if "print" in settings else "target"
-    check_names(settings, {"columns", "key", "log", sink, "progress"}, COPY_SETTINGS)
+    sink, unused = ("print", {"target", "where"}) if "print" in settings else ("target", set())
+    check_names(settings, {"columns", "key", "log", sink, "progress"}, COPY_SETTINGS - unused)
     events, snapshot = log_events(spark, settings), _snapshot(spark, settings)
     quarantine = open_quarantine(spark, settings.get("quarantine"))
     progress = Progress(spark, **settings["progress"])

@@ -69,6 +69,7 @@ def open_target(spark: SparkSession, name: str, columns: str, settings: Settings
 def open_source(spark: SparkSession, name: str, columns: str, settings: Settings, key: Sequence[str] = ()) -> Relation:
     """An existing table to read from, which may also be the plain Parquet `files` at a path."""
     if "files" in settings:
+        check_names(settings, {"files"}, {"position_column"})
         return ParquetFiles(spark, name, columns, settings["files"], key)
     place = {setting: value for setting, value in settings.items() if setting != "position_column"}
     table = open_table(spark, name, columns, place, key)
@@ -104,4 +105,5 @@ def open_quarantine(spark: SparkSession, settings: Settings | None) -> Sink:
 
 def open_printer(spark: SparkSession, settings: Settings) -> Sink:
     """The text log at `path`, or else the console."""
+    check_names(settings, set(), {"path", "order"})
     return TextLog(spark, settings["path"]) if "path" in settings else Console()

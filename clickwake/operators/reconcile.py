@@ -16,8 +16,9 @@ from clickwake.operators.timeline import Timeline
 
 def differences(copy: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fewest changes, as `op` and the row, that make `copy` equal to `source`."""
-    row = F.struct(*copy.columns)
-    pairs = copy.select(*key, row.alias("old")).join(source.select(*key, row.alias("new")), list(key), "full")
+    # As a struct, a key with nulls matches itself.
+    whole_key, row = F.struct(*key).alias("key"), F.struct(*copy.columns)
+    pairs = copy.select(whole_key, row.alias("old")).join(source.select(whole_key, row.alias("new")), "key", "full")
     return pairs.select(transition("old", "new")).select("op", "image.*")
 
 
@@ -27,8 +28,7 @@ def disagreements(copy: DataFrame, source: Timeline) -> DataFrame:
     `problem` is `missing`, `extra` or `different`. `in_log` tells whether any retained event
     touches the key: then replaying the log would heal it, and otherwise the copy has drifted.
     """
-    key = [quoted(name) for name in source.key]
-    row = f"struct({', '.join(map(quoted, source.snapshot.columns))})"
+    key, row = [quoted(name) for name in source.key], source.row
     # All three inputs meet in one aggregation. Events up to the snapshot only count as logged.
     logged = key_changes(source.events, source.key).selectExpr(
         *key, f"IF(seq > {source.position:d}L, seq, NULL) AS seq", "after", "true AS logged"

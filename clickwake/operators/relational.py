@@ -32,6 +32,11 @@ def select(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return _without_login_name(rows.select(*columns))
 
 
+def where(rows: DataFrame, condition: str | Column) -> DataFrame:
+    """`rows.where`, but failing on every unknown column."""
+    return _without_login_name(rows.where(condition))
+
+
 def where_equal(rows: DataFrame, column: str, value: object) -> DataFrame:
     """The rows whose column is exactly `value`; null never matches.
 

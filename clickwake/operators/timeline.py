@@ -32,8 +32,16 @@ class Timeline:
     events: DataFrame
     key: Sequence[str]
 
+    @property
+    def row(self) -> str:
+        """SQL for a row of the table as a struct that compares with the events' images."""
+        return f"struct({', '.join(map(quoted, self.events.schema['after'].dataType.names))})"
+
     def rows_at(self, position: int | None = None) -> DataFrame:
-        """Roll the snapshot forward to a position, by default to the end of the log."""
+        """Roll the snapshot forward to a position, by default to the end of the log.
+
+        It is never rolled back: for a position before its own, the snapshot stands.
+        """
         later = self._later_changes()
         changes = self._from_snapshot_on(later if position is None else later.where(F.col("seq") <= position))
         return _present(changes.groupBy(*self.key).agg(F.max_by("after", "seq").alias("row")))
@@ -91,7 +99,7 @@ class Timeline:
 
     def _snapshot_changes(self) -> DataFrame:
         """The snapshot's rows as writes at its position."""
-        return self.snapshot.selectExpr(*self._key, f"{self.position:d}L AS seq", "struct(*) AS after")
+        return self.snapshot.selectExpr(*self._key, f"{self.position:d}L AS seq", f"{self.row} AS after")
 
     def _later_changes(self) -> DataFrame:
         return key_changes(after_position(self.events, self.position), self.key)

@@ -157,7 +157,7 @@ def copy_with_deleted_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def restore_table(spark: SparkSession, sf_dir: str, moment: datetime = RESTORE_TIME) -> DataFrame:
-    """The table as it stood at a given time, by rolling its snapshot forward."""
+    """The table at a given time, by rolling its snapshot forward; an earlier time gives the snapshot."""
     shop = Shop(spark, sf_dir)
     table, position = shop.timeline(), position_at(shop.read("click_binlog"), moment)
     return table.snapshot if position is None else table.rows_at(position)

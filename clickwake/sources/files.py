@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from clickwake.storage import Folder
 
+# By default Spark ignores a late file that was modified a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def stream_files(
     spark: SparkSession, path: str, columns: str | StructType, file_format: str = "parquet", **options: object
@@ -19,4 +22,4 @@ def stream_files(
         # Spark follows only folders and patterns, so the file's name is written as a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.load(path, file_format, columns, **options)
+    return spark.readStream.load(path, file_format, columns, **{**ANY_FILE_AGE, **options})

@@ -97,11 +97,12 @@ def add_to_counts(
 ) -> StreamingQuery:
     """Add a stream's clicks to the counts in a table keyed by user, after adding `stored` clicks once.
 
-    A primary key cannot be null, so clicks without a name go to `quarantine`.
+    Clicks whose name cannot be a primary key, being null or too long, go to `quarantine`.
     """
+    unfit = f"user_name IS NULL OR length(user_name) > {target.max_key_length or 'NULL'}"
 
     def screened(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("user_name", "url", "IF(user_name IS NULL, 'bad_key', NULL) AS _reason")
+        return rows.selectExpr("user_name", "url", f"IF({unfit}, 'bad_key', NULL) AS _reason")
 
     def add(named: DataFrame, batch: Batch) -> None:
         target.merge(new_totals(target, count_urls(named)), batch)

@@ -20,10 +20,10 @@ from clickwake.streaming.state import add_up, once_each
 from clickwake.tables import Batch, Sink
 
 
-def change_lines(changes: DataFrame) -> DataFrame:
-    """A changelog as `seq` and `line`."""
+def change_lines(changes: DataFrame, *more: Column) -> DataFrame:
+    """A changelog as `seq`, `line` and any `more` columns."""
     values = (changes[name] for name in row_columns(changes))
-    return changes.select("seq", change_line(changes["op"], *values).alias("line"))
+    return changes.select("seq", change_line(changes["op"], *values).alias("line"), *more)
 
 
 def print_changes(changes: DataFrame, printer: Sink, progress: Progress) -> StreamingQuery:
@@ -64,13 +64,15 @@ def print_running_counts(clicks: DataFrame, printer: Sink, progress: Progress) -
     cannot be taken back, so a click that misses its batch is counted in the one that it arrives in.
     """
     counts = progress.state_table("counts", COUNT_COLUMNS, ["user_name"])
+    # Orders the lines of clicks that share a `seq`: each count is printed before it is retracted.
+    step = F.expr("2 * url_count + IF(op = '-U', 1, 0) AS step")
 
     def print_steps(rows: DataFrame, batch: Batch) -> None:
         if counts.has(batch):
             return
         added = count_urls(rows)
         with cached(counts.lookup(added.select("user_name"))) as earlier:
-            printer.append(change_lines(running_counts(rows, earlier)), batch)
+            printer.append(change_lines(running_counts(rows, earlier), step), batch)
             counts.merge(add_up(earlier, added, counts.key), batch)
 
     return progress.for_each_batch(clicks.select("seq", "user_name", "url"), print_steps)

@@ -33,6 +33,7 @@ STREAM_DEFAULTS = {
 class Progress:
     """One job's folder on shared storage. A job started on the same folder goes on where it stopped.
 
+    The folder is Spark's checkpoint too, so the job's identity and its batch numbers go together.
     With `every`, such as "10 seconds", the job runs until it is stopped. Without it, the job works
     off all input that is there and ends.
     """
@@ -69,13 +70,13 @@ class Progress:
     def state_table(self, name: str, columns: str | StructType, key: Sequence[str] = ()) -> ParquetTable:
         """A table for state that the job must join with, which Spark's state store cannot offer."""
         if name not in self._state:
-            self._state[name] = ParquetTable(self.spark, name, columns, f"{self.path}/state/{name}", key)
+            self._state[name] = ParquetTable(self.spark, name, columns, f"{self.path}/tables/{name}", key)
         return self._state[name]
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _defaults(self.spark, STREAM_DEFAULTS):
-            return writer.option("checkpointLocation", f"{self.path}/stream").trigger(**trigger).start()
+            return writer.option("checkpointLocation", self.path).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         writer = self.writer

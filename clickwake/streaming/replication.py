@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.operators.events import after_position, insert_events, last_actions, screen_events
+from clickwake.operators.relational import select
 from clickwake.sources.snapshot import Snapshot
 from clickwake.streaming.ingest import for_each_screened
 from clickwake.streaming.progress import Progress
@@ -57,6 +58,8 @@ def replicate(
     `cache` suits events that are costly to decode.
     """
     wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    # Fail now on an unknown column, before it can turn every change into a delete.
+    select(events.select("after.*"), wanted)
 
     def load(rows: DataFrame, position: int) -> None:
         target.merge(rows.where(wanted), progress.opening_batch)

@@ -86,6 +86,7 @@ class Table(Relation):
     """
 
     allows_null_keys = False
+    max_key_length: int | None = None
 
     @abstractmethod
     def has(self, batch: Batch) -> bool:
@@ -111,7 +112,7 @@ class Table(Relation):
         An action is a row of the table with up to three more columns. `_deleted` makes it a
         delete. `_seq`, with `_tie` to order equal values, is its position at the source: the
         action is ignored if its key has already seen a later one, so late changes do no harm.
-        An action without a position always applies, and its key starts afresh.
+        An action without a position always applies, and leaves its key's position as it is.
         """
         if not self.key:
             raise ValueError(f"table {self.name} has no key to merge by")

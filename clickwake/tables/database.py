@@ -22,7 +22,8 @@ from pyspark.sql.types import (
 )
 
 # The widest text that every supported database can index.
-KEY_TEXT_TYPE = "VARCHAR(768)"
+MAX_KEY_LENGTH = 768
+KEY_TEXT_TYPE = f"VARCHAR({MAX_KEY_LENGTH})"
 # Column types for text of any length, by the database's name in its JDBC URL; TEXT elsewhere.
 LONG_TEXT_TYPES = {"derby": "VARCHAR(32672)", "mysql": "LONGTEXT"}
 # Table options that make text comparison case-sensitive where it is not by default.

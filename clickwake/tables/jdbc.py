@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from clickwake.functions.names import as_schema, quoted
 from clickwake.tables.base import Batch, Table
-from clickwake.tables.database import KEY_TEXT_TYPE, Connection, Database
+from clickwake.tables.database import KEY_TEXT_TYPE, MAX_KEY_LENGTH, Connection, Database
 from clickwake.tables.ranges import balanced_ranges
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,8 @@ class JdbcTable(Table):
     that a writer sends at a time.
     """
 
+    max_key_length = MAX_KEY_LENGTH
+
     def __init__(
         self,
         spark: SparkSession,
@@ -57,8 +59,11 @@ class JdbcTable(Table):
         self._text_key = [name for name in self.key if isinstance(self.schema[name].dataType, StringType)]
 
     def read(self) -> DataFrame:
-        """Read in parallel by ranges of the first integer column, preferring one of the key."""
-        integers = [name for name in self.key + self.columns if isinstance(self.schema[name].dataType, IntegralType)]
+        """Read in parallel by ranges of the key's first integer column, or of any in a keyless table.
+
+        Ranges are read at different moments, so a row could move between those of another column.
+        """
+        integers = [name for name in self.key or self.columns if isinstance(self.schema[name].dataType, IntegralType)]
         with self.database.connect(self.spark) as connection:
             stored = self._stored_names(connection)
             ranges = None
@@ -119,8 +124,9 @@ class JdbcTable(Table):
         same = self._same_key(stage, known, {stage: own, known: own})
         later = f"{known}.{seq} > {stage}.{seq} OR {known}.{seq} = {stage}.{seq} AND {known}.{tie} > {stage}.{tie}"
         connection.execute(f"DELETE FROM {stage} WHERE EXISTS (SELECT 1 FROM {known} WHERE {same} AND ({later}))")
-        connection.execute(f"DELETE FROM {known} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same})")
-        connection.execute(f"INSERT INTO {known} SELECT {', '.join(own.values())} FROM {stage} WHERE {seq} IS NOT NULL")
+        placed = f"FROM {stage} WHERE {stage}.{seq} IS NOT NULL"
+        connection.execute(f"DELETE FROM {known} WHERE EXISTS (SELECT 1 {placed} AND {same})")
+        connection.execute(f"INSERT INTO {known} SELECT {', '.join(own.values())} {placed}")
 
     def _change_existing_rows(self, connection: Connection, stage: str, stored: dict[str, str]) -> None:
         """Delete and update, and leave in the stage just the rows to insert.

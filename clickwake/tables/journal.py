@@ -1,9 +1,11 @@
 """A folder of files to which batches are added atomically and exactly once.
 
 Each write goes to a new folder under `parts/`. It becomes visible when the next numbered file
-under `commits/` lists it, so a job that stops in mid-write leaves nothing that a reader sees, and
-of two jobs that write at once the second fails. Nothing is overwritten or deleted, so readers
-keep the version that they started with.
+under `commits/` lists it, so a job that stops in mid-write leaves nothing that a reader sees.
+Nothing is overwritten or deleted, so readers keep the version that they started with.
+
+Only one job may write at a time. One that is overtaken during its write fails, but only a file
+system whose rename refuses to replace a file, as HDFS does, can part two commits at one instant.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ class _Commit(NamedTuple):
     number: int
     parts: list[Part]
     batches: dict[str, int]
+    layout: list[str]
 
 
 class Journal:
@@ -52,6 +55,7 @@ class Journal:
 
     `combine` reads consecutive parts as the rows of the one part that replaces them. Give it
     when later parts supersede rows of earlier ones; by default parts are just put together.
+    `layout` lists a table's columns and key. A reader may declare fewer of them, a writer not.
     """
 
     def __init__(
@@ -62,6 +66,7 @@ class Journal:
         file_format: str = "parquet",
         options: Mapping[str, object] | None = None,
         combine: Callable[[Sequence[Part]], DataFrame] | None = None,
+        layout: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -69,6 +74,7 @@ class Journal:
         self._format = file_format
         self._options = {"mergeSchema": schema is None, **(options or {})}
         self._combine = combine
+        self._layout = list(layout)
         self._commits = Folder(spark, f"{self.path}/commits")
         self._seen: _Commit | None = None
 
@@ -152,12 +158,17 @@ class Journal:
 
     def _load(self, number: int) -> _Commit:
         if number == 0:
-            return _Commit(0, [], {})
+            return _Commit(0, [], {}, self._layout)
         saved = json.loads(self._commits.read(f"{_label(number)}.json"))
-        return _Commit(number, [Part(*part) for part in saved["parts"]], saved["batches"])
+        if unknown := set(self._layout) - set(saved["layout"]):
+            raise ValueError(f"{self.path} is declared with {sorted(unknown)}, but holds {saved['layout']}")
+        return _Commit(number, [Part(*part) for part in saved["parts"]], saved["batches"], saved["layout"])
 
     def _commit(self, base: _Commit, parts: list[Part], batch: Batch | None = None) -> None:
-        commit = _Commit(base.number + 1, parts, base.batches | ({batch.writer: batch.number} if batch else {}))
+        if omitted := set(base.layout) - set(self._layout):
+            raise ValueError(f"{self.path} also holds {sorted(omitted)}, which this write would lose")
+        batches = base.batches | ({batch.writer: batch.number} if batch else {})
+        commit = base._replace(number=base.number + 1, parts=parts, batches=batches)
         self._commits.create(f"{_label(commit.number)}.json", json.dumps(commit._asdict()))
         self._seen = commit
 

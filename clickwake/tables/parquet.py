@@ -14,6 +14,8 @@ from clickwake.plans.matching import matching
 from clickwake.tables.base import ACTION_COLUMNS, Batch, Relation, Table
 from clickwake.tables.journal import Journal, Part
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class ParquetFiles(Relation):
     """Existing Parquet files, which are only read."""
@@ -49,15 +51,15 @@ class ParquetTable(Table):
         if self.key:
             for column, (data_type, _) in ACTION_COLUMNS.items():
                 stored.add(column, data_type)
-            # Set by compaction on an action that follows one without a position, and so
-            # likewise overrides all that came before.
-            stored.add("_reset", "boolean")
+            # Which of the two actions that a compaction may keep for a key is in force.
+            stored.add("_wins", "boolean")
         self.journal = Journal(
             spark,
             path,
             stored,
             options={"maxRecordsPerFile": flush_rows} if flush_rows else None,
             combine=self._compacted if self.key else None,
+            layout=[*(field.simpleString() for field in self.schema), f"key {self.key}"],
         )
 
     def read(self) -> DataFrame:
@@ -103,37 +105,43 @@ class ParquetTable(Table):
     def _write(self, rows: DataFrame, batch: Batch | None) -> None:
         self.journal.append(rows, batch)
 
-    def _compacted(self, parts: Sequence[Part]) -> DataFrame:
-        """A delete stays while it hides an older part's row, or its position guards against late changes."""
-        actions = self._resolved(parts)
-        return actions.where("_deleted IS NOT TRUE OR _seq IS NOT NULL") if parts == self.journal.parts() else actions
-
     def _live(self, stored: DataFrame) -> DataFrame:
-        return stored.where("_deleted IS NOT TRUE").drop(*ACTION_COLUMNS, "_reset") if self.key else stored
+        return (stored.where("_deleted IS NOT TRUE") if self.key else stored).select(self.columns)
 
     def _stored_for(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
         parts = self.journal.parts()
         size = sum(part.size for part in parts)
         return self._resolved(parts, lambda rows: matching(rows if recent is None else rows.where(recent), keys, size))
 
-    def _resolved(
-        self, parts: Sequence[Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """What the parts store, narrowed down before each key's winning action is picked."""
+    def _resolved(self, parts: Sequence[Part], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """What all parts store: the rows, or each key's winning action and latest position."""
         if not parts:
             return self.journal.read(parts)
         if len(parts) == 1 or not self.key:
             return narrow(self.journal.read(parts))
-        numbered = (self.journal.read([part]).selectExpr("*", f"{place} AS _part") for place, part in enumerate(parts))
-        actions = narrow(functools.reduce(DataFrame.union, numbered))
-        # The latest position wins among the actions since the last one that had none. A key has at
-        # most one action in each part, so this window has no hot partition.
-        latest_first = Window.partitionBy(*self.key).orderBy(F.desc("_seq"), F.desc("_tie"), F.desc("_part"))
-        whole_key = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        winners = self._contenders(parts, narrow).where("_wins")
+        return winners.select(*self.columns, "_deleted", "_furthest._seq", "_furthest._tie")
+
+    def _contenders(self, parts: Sequence[Part], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """Each key's action at the furthest position and its last action without one; the later `_wins`."""
+        numbered = (
+            self.journal.read([part]).selectExpr("*", f"{2 * place} + IF(_wins, 1, 0) AS _turn")
+            for place, part in enumerate(parts)
+        )
+        # A key has at most two actions in each part, so this window has no hot partition.
+        same_key = Window.partitionBy(*self.key)
+        furthest = F.expr("max(IF(_seq IS NULL, NULL, struct(_seq, _tie, _turn)))").over(same_key)
+        unplaced = F.expr("max(IF(_seq IS NULL, _turn, NULL))").over(same_key)
         return (
-            actions.withColumn("_since", F.expr("max(IF(_seq IS NULL OR _reset, _part, -1))").over(whole_key))
-            .where("_part >= _since")
-            .withColumns({"_place": F.row_number().over(latest_first), "_reset": F.expr("_since >= 0")})
-            .where("_place = 1")
-            .drop("_part", "_since", "_place")
+            narrow(functools.reduce(DataFrame.union, numbered))
+            .withColumns({"_furthest": furthest, "_unplaced": unplaced})
+            .where("_turn IN (_furthest._turn, _unplaced)")
+            .withColumn("_wins", F.expr("_turn = greatest(_furthest._turn, _unplaced)"))
         )
+
+    def _compacted(self, parts: Sequence[Part]) -> DataFrame:
+        if parts == self.journal.parts():
+            # With nothing left to hide, a delete matters only for its position.
+            return self._resolved(parts).where("_deleted IS NOT TRUE OR _seq IS NOT NULL")
+        # An older part may hold a position that is further still, so both contenders must stay.
+        return self._contenders(parts).select(*self.columns, *ACTION_COLUMNS, "_wins")

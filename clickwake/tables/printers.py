@@ -38,8 +38,8 @@ class TextLog:
 class Console:
     """The console of whichever process holds the rows: the terminal, or the executors' logs.
 
-    Each task prints a stretch of positions in order, retractions first. A batch that is
-    replayed after a failure is printed again.
+    Each task prints a stretch of positions in order: by a column `step` within one position if
+    there is one, and retractions first. A batch that is replayed after a failure is printed again.
     """
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -48,5 +48,6 @@ class Console:
                 print("\n".join(chunk["line"].to_pylist()), flush=True)
                 yield chunk.slice(0, 0)
 
-        ordered = rows.orderBy("seq", F.desc("line")).select("line")
+        step = ["step"] if "step" in rows.columns else []
+        ordered = rows.orderBy(F.asc_nulls_last("seq"), *step, F.desc("line")).select("line")
         ordered.mapInArrow(print_lines, ordered.schema).write.format("noop").mode("append").save()

@@ -41,6 +41,12 @@ def test_readers_share_clumped_ids_evenly_and_miss_none(spark, database, readers
     assert max(shares.values()) <= 1.5 * len(rows) / readers
 
 
+def test_keyed_table_is_never_split_by_a_column_that_can_change(spark, database):
+    table = JdbcTable(spark, "stock", COLUMNS, database, key=["name"])
+    table.merge(frame(spark, enumerate("abcdefgh"), COLUMNS))
+    assert len(bag(table.read().select(F.spark_partition_id()))) == 1
+
+
 def test_existing_table_is_used_as_it_is(spark, database):
     execute(
         spark,

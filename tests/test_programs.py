@@ -19,6 +19,7 @@ from clickwake.jobs.maintenance import run_repair
 from clickwake.jobs.replication import start_replication
 from clickwake.jobs.settings import SettingsError, open_target
 from clickwake.operators.binding import BindingError
+from clickwake.operators.relational import UnknownColumn
 from clickwake.queries.click_counts import STORED_COUNTS_SQL
 from clickwake.sources.files import stream_files
 from clickwake.streaming.handoff import append_and_follow
@@ -62,7 +63,9 @@ def log_changes(settings, *events: tuple) -> None:
 
 def test_demo_prints_each_change_of_a_count_in_order(tmp_path):
     demo = (ROOT / "examples" / "clicks_demo.toml").read_text().replace('every = "3 seconds"', "")
-    (tmp_path / "once.toml").write_text(demo.replace("per_batch = 3", "per_batch = 9"))
+    repeated_and_null_ids = '[clicks]\nselect = ["username", "url", "nullif(id % 3, 0) AS id"]'
+    demo = demo.replace("[clicks]", repeated_and_null_ids).replace("per_batch = 3", "per_batch = 60")
+    (tmp_path / "once.toml").write_text(demo)
     command = [sys.executable, "-m", "clickwake", "clicks", "once.toml"]
     environment = os.environ | {"PYTHONPATH": str(ROOT)}
     output = subprocess.check_output(command, cwd=tmp_path, env=environment, stderr=subprocess.STDOUT, timeout=300)
@@ -72,7 +75,7 @@ def test_demo_prints_each_change_of_a_count_in_order(tmp_path):
             user, count = line[3:-1].split(", ")
             counts[user] += line[0] == "+"
             assert int(count) == counts[user]
-    assert counts.total() == 9
+    assert counts.total() == 60
 
 
 def test_click_sinks_resume_on_their_own_and_the_write_back_runs_once(spark, example):
@@ -92,13 +95,13 @@ def test_click_sinks_resume_on_their_own_and_the_write_back_runs_once(spark, exa
     assert bag(quarantined) == Counter([(2**31, "Mary", None, "out_of_range")])
 
 
-def test_counts_in_a_database_set_nameless_clicks_aside(spark, example):
+def test_counts_in_a_database_set_null_and_overlong_names_aside(spark, example):
     settings = example("clicks_to_database.toml")
-    land(Path(settings["clicks"]["path"]), [(1, "Bob", "./start"), (2, None, "./start")], CLICKS)
+    land(Path(settings["clicks"]["path"]), [(1, "Bob", "./start"), (2, None, "./start"), (3, "x" * 999, "")], CLICKS)
     app = ClickApp(spark, settings | {"counts": settings["table"] | {"table": "user_counts"}})
     await_all(*app.start())
-    assert set(bag(app.report())) == {("Bob", 1, 1, 1), (None, 1, 1, None)}
-    assert Journal(spark, f"{settings['quarantine']['path']}/counts").read().count() == 1
+    assert set(bag(app.report())) == {("Bob", 1, 1, 1), (None, 1, 1, None), ("x" * 999, 1, 1, None)}
+    assert Journal(spark, f"{settings['quarantine']['path']}/counts").read().count() == 2
 
 
 def test_click_program_checks_its_bindings_before_it_writes(spark, example, tmp_path):
@@ -174,13 +177,20 @@ def test_mistyped_and_missing_settings_are_refused(spark, example):
         start_replication(spark, settings | {"sources": settings["source"]})
     with pytest.raises(SettingsError, match="positions"):
         start_replication(spark, settings | {"log": settings["log"] | {"positions": "binlog"}})
+    log_changes(settings)
+    with pytest.raises(SettingsError, match="position_col"):
+        start_replication(spark, settings | {"source": {"files": "export", "position_col": "taken_at"}})
+    with pytest.raises(UnknownColumn):
+        start_replication(spark, settings | {"where": "user = 'Bob'"})
     with pytest.raises(SettingsError, match="missing.*progress"):
         ClickApp(spark, {"clicks": {}, "table": {}})
 
 
 def test_replication_can_print_instead(spark, example, tmp_path):
     settings = example("replicate.toml") | {"print": {"path": str(tmp_path / "printed")}}
-    del settings["source"]
+    with pytest.raises(SettingsError, match="target"):
+        start_replication(spark, settings)
+    del settings["source"], settings["target"]
     log_changes(settings, ("r", 1, None, (1, "a", None)), ("d", 2, (1, "a", None), None))
     await_all(start_replication(spark, settings))
     printed = TextLog(spark, settings["print"]["path"]).read()
@@ -188,13 +198,14 @@ def test_replication_can_print_instead(spark, example, tmp_path):
 
 
 def test_copy_keeps_extra_rows_and_repair_removes_them(spark, tmp_path):
-    land(tmp_path / "source", [(1, "a", None), (2, None, "")], CLICK_COLUMNS)
+    land(tmp_path / "source", [(1, "a", None), (2, None, ""), (9, "unwanted", None)], CLICK_COLUMNS)
     copy = open_target(spark, "copy", CLICK_COLUMNS, {"path": str(tmp_path / "copy")}, ["record_id"])
     copy.merge(frame(spark, [(2, "stale", None), (3, "extra", None)], CLICK_COLUMNS))
     settings = tmp_path / "settings.toml"
     settings.write_text(f"""
         columns = "{CLICK_COLUMNS}"
         key = ["record_id"]
+        where = "record_id < 9"
         source.files = "{tmp_path}/source"
         target.path = "{tmp_path}/copy"
     """)

@@ -52,6 +52,15 @@ def test_a_single_file_can_be_streamed(spark, tmp_path):
     assert bag(Workspace(spark).consume(stream)) == Counter([(1, "wanted")])
 
 
+def test_late_file_is_read_however_old_it_is(spark, tmp_path):
+    work = Workspace(spark)
+    land(tmp_path, [(1, "new")], COLUMNS)
+    (tmp_path / "part-000.parquet").touch()
+    work.consume(stream_files(spark, str(tmp_path), COLUMNS))
+    land(tmp_path, [(2, "years old")], COLUMNS)
+    assert work.consume(stream_files(spark, str(tmp_path), COLUMNS)).count() == 2
+
+
 def test_generated_clicks_are_uniform_and_follow_from_the_seed(spark):
     clicks = bag(generate_clicks(spark, 10_000, seed=7))
     assert sorted(click_id for _, _, click_id in clicks) == list(range(1, 10_001))

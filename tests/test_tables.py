@@ -29,7 +29,7 @@ def replayed(history) -> Counter:
         position = None if seq is None else (seq, tie)
         if position and positions.get(key) and position < positions[key]:
             continue
-        positions[key] = position
+        positions[key] = position or positions.get(key)
         rows[key] = None if deleted else (key, name)
     return Counter(filter(None, rows.values()))
 
@@ -136,6 +136,19 @@ def test_missing_declared_column_is_an_error(spark, tmp_path):
         ParquetFiles(spark, "t", "id BIGINT, user STRING", str(tmp_path)).read()
 
 
+def test_parquet_table_must_be_declared_as_it_is_stored(spark, tmp_path):
+    def declared(columns, key=("id",)):
+        return ParquetTable(spark, "t", columns, str(tmp_path), key)
+
+    declared(COLUMNS).merge(frame(spark, [(1, "a")], COLUMNS))
+    for wrong in (declared("id BIGINT, user STRING"), declared("id INT"), declared(COLUMNS, key=())):
+        with pytest.raises(ValueError, match="is declared with"):
+            wrong.read()
+    assert bag(declared("id BIGINT").read()) == Counter([(1,)])
+    with pytest.raises(ValueError, match="would lose"):
+        declared("id BIGINT").compact()
+
+
 @pytest.mark.parametrize("stored_columns", [COLUMNS, "id INT, name STRING"])
 def test_loaded_files_stay_as_they_are(spark, tmp_path, stored_columns):
     land(tmp_path / "files", [(1, "a"), (2, "b")], stored_columns)
