@@ -69,11 +69,11 @@ class Folder:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, name: str, text: str) -> None:
-        """Make a new file appear with its whole text at once; an existing one is an error."""
+    def create(self, name: str, content: str | bytes) -> None:
+        """Make a new file appear with its whole content at once; an existing one is an error."""
         draft = self._child(f"_draft-{uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri()}/{name} was written by another job")
 
