@@ -7,6 +7,7 @@ import tempfile
 from contextlib import closing
 from uuid import uuid4
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Spark writes it, for tasks that open files themselves."""
+    if uri.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder on any file system that Spark can reach."""
 
