@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from clickwake.functions.names import quoted
 
@@ -13,31 +13,52 @@ MAX_BROADCAST_BYTES = 64 << 20
 BYTES_PER_KEY = 48
 # Joining a table of this size costs less than a look at the keys beforehand.
 SMALL_TABLE_BYTES = 32 << 20
+# Keys that are too many to broadcast are announced in a bitmap of at most so many 64-bit words.
+BITMAP_WORDS = 1 << 22
+
+
+def with_likely_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add `_likely`, true for all rows that equal a row of `keys` in its columns, and by chance for a few more.
+
+    The keys' hashes are set in a bitmap whose size is bounded, so it is broadcast and no row moves.
+    """
+    slot = F.xxhash64(*(F.col(quoted(name)).cast(dict(rows.dtypes)[name]) for name in keys.columns))
+    place = {"_word": F.pmod(F.shiftright(slot, 6), F.lit(BITMAP_WORDS)), "_bit": slot.bitwiseAND(63).cast("int")}
+    bitmap = keys.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    placed = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
+    return placed.withColumn("_likely", F.expr("getbit(_bits, _bit) <=> 1")).drop("_bits", *place)
+
+
+def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of `keys`, in which null matches null."""
+    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    same = " AND ".join(f"{quoted(name)} <=> {quoted(f'_wanted_{name}')}" for name in keys.columns)
+    return rows.join(wanted, F.expr(same), how)
 
 
 def _narrowed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Limit the scan to the ranges of the integer keys, and broadcast the keys if they are few."""
-    integers = [quoted(field.name) for field in keys.schema if isinstance(field.dataType, IntegralType)]
+    """Limit the scan to the keys' ranges. Then broadcast the keys if they are few, and else sift the rows."""
+    ranged = [quoted(field.name) for field in keys.schema if isinstance(field.dataType, IntegralType | StringType)]
     lengths = (f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in keys.columns)
     size, *ranges = keys.selectExpr(
         f"coalesce(sum({BYTES_PER_KEY}L + {' + '.join(lengths)}), 0)",
-        *(f"struct(min({name}), max({name}), any({name} IS NULL))" for name in integers),
+        *(f"struct(min({name}), max({name}), any({name} IS NULL))" for name in ranged),
     ).first()
-    for name, (low, high, has_null) in zip(integers, ranges):
-        in_range = "false" if low is None else f"{name} BETWEEN {low}L AND {high}L"
-        rows = rows.where(f"{in_range} OR {name} IS NULL" if has_null else in_range)
-    return rows, F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+    for name, (low, high, has_null) in zip(ranged, ranges):
+        in_range = F.lit(False) if low is None else F.col(name).between(low, high)
+        rows = rows.where(in_range | F.isnull(name) if has_null else in_range)
+    if size <= MAX_BROADCAST_BYTES:
+        return rows, F.broadcast(keys)
+    return with_likely_match(rows, keys).where("_likely").drop("_likely"), keys
 
 
 def matching(rows: DataFrame, keys: DataFrame, stored_bytes: int | None = None) -> DataFrame:
     """The rows that equal a row of `keys` in all of its columns; null matches null.
 
     Log positions and counters mostly rise, so a micro-batch's range of them covers only the recent
-    end of a table of any age. Keys that are measured to be small are broadcast, and the table is
-    not shuffled; others are joined as usual. `stored_bytes` is the table's size, if it is known.
+    end of a table of any age. However many the keys are, little more than the matching rows is
+    shuffled. `stored_bytes` is the table's size, if it is known.
     """
     if stored_bytes is None or stored_bytes > SMALL_TABLE_BYTES:
         rows, keys = _narrowed(rows, keys)
-    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
-    same = " AND ".join(f"{quoted(name)} <=> {quoted(f'_wanted_{name}')}" for name in keys.columns)
-    return rows.join(wanted, F.expr(same), "left_semi")
+    return join_on_keys(rows, keys, "left_semi")

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickwake.functions.names import quoted
+from clickwake.plans.reuse import materialized
 from clickwake.session import shuffle_partitions
 
 # Several slices for each shuffle partition even out the luck of the hash.
@@ -123,6 +124,15 @@ class KeyedOrder:
         return Window.partitionBy(*self.key, "_slice").orderBy(self.order)
 
 
+def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add each row's `rank` from 0 in a total order. Only one row per range of that order meets in a task."""
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialized(rows.orderBy(*order).withColumns(places), "ranks")
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("held"), F.min("_place").alias("first"))
+    shifts = ranges.selectExpr("_range", "sum(held) OVER (ORDER BY _range) - held - first AS _shift")
+    return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_place + _shift AS rank"))
+
+
 def _hash_of(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, key))})"
 
