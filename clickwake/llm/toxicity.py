@@ -5,7 +5,8 @@ terms in the labelled sentences are swapped for others, and each change of a sen
 penalised (Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019).
 
 The model is a sparse logistic regression on words and their stems. No weight is negative, so no
-amount of harmless text can hide an insult.
+amount of harmless text can hide an insult. The weaker the evidence of a feature's counts, the
+harder its weight is held to zero, so the rare words of a long text do not add up to an alarm.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ IDENTITY_GROUPS = (
 )
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
-STEM_LENGTHS = (4, 5, 6)
+# A feature of every text, under a name that no word has.
+BIAS = "*"
+STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TRAINING_ROWS = 12_000
 MAX_FEATURES = 20_000
-SPARSITY, RIDGE = 0.05, 0.002
-MAX_PASSES, NEWCOMERS_PER_PASS, TOLERANCE = 200, 10, 1e-3
+# The log-likelihood ratio that some of very many harmless features reach by chance.
+CHANCE_EVIDENCE = 9.0
+SPARSITY, RIDGE = 0.01, 2.0
+MAX_PASSES, NEWCOMERS_PER_PASS, TOLERANCE = 120, 20, 3e-3
 
 
 def features(text: str) -> set[str]:
@@ -97,7 +102,6 @@ class _Columns:
         self.keys, self._rows = np.unique(table["row"].to_numpy(), return_inverse=True)
         self._features, self._values = table["feature"].to_numpy(), table["value"].to_numpy()
         self._starts = np.searchsorted(self._features, np.arange(width + 1))
-        self.sizes = np.diff(self._starts)
 
     def __getitem__(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self._starts[feature], self._starts[feature + 1])
@@ -107,22 +111,22 @@ class _Columns:
         return np.bincount(self._features, per_row[self._rows] * self._values, len(self._starts) - 1)
 
 
-def _descend(texts: _Columns, swaps: _Columns, width: int, fairness: float) -> np.ndarray:
+def _descend(texts: _Columns, swaps: _Columns, ridges: np.ndarray, fairness: float) -> np.ndarray:
     """Minimise log loss, plus `fairness` times half the squared logit changes, by Newton steps on single weights.
 
     Feature 0 is the bias. A text's values are its label as 1 or -1. Each pass revisits the weights
     in use and admits the few that promise most.
     """
-    weights, margins, changes = np.zeros(width), np.zeros(len(texts.keys)), np.zeros(len(swaps.keys))
+    weights, margins, changes = np.zeros(len(ridges)), np.zeros(len(texts.keys)), np.zeros(len(swaps.keys))
     for _ in range(MAX_PASSES):
         promise = texts.dot(sigmoid(-margins)) - fairness * swaps.dot(changes) - SPARSITY
-        promise = np.where(weights == 0, promise / np.sqrt(texts.sizes), 0)
+        promise = np.where(weights == 0, promise / np.sqrt(ridges), 0)
         largest_move = 0.0
         for feature in [0, *np.argsort(-promise, kind="stable")[:NEWCOMERS_PER_PASS], *np.flatnonzero(weights)]:
             (rows, signs), (pairs, directions) = texts[feature], swaps[feature]
             errors = sigmoid(-margins[rows])
-            slope = fairness * directions @ changes[pairs] - signs @ errors + RIDGE * weights[feature]
-            curvature = fairness * directions @ directions + errors @ (1 - errors) + RIDGE
+            slope = fairness * directions @ changes[pairs] - signs @ errors + ridges[feature] * weights[feature]
+            curvature = fairness * directions @ directions + errors @ (1 - errors) + ridges[feature]
             step = np.clip(-(slope + SPARSITY * (feature > 0)) / curvature, -1, 1)
             step = max(step, -weights[feature]) if feature else step
             weights[feature] += step
@@ -134,13 +138,16 @@ def _descend(texts: _Columns, swaps: _Columns, width: int, fairness: float) -> n
     return weights
 
 
-def _telling_features(examples: DataFrame, toxic_share: float) -> list[str]:
-    """The `MAX_FEATURES` that are most surely more frequent in toxic texts than in all."""
+def _telling_features(examples: DataFrame, toxic_share: float) -> dict[str, float]:
+    """At most `MAX_FEATURES` that lean towards toxic texts, each with the penalty on its squared weight."""
     counts = examples.select(F.explode("features").alias("name"), "label").groupBy("name")
-    counts = counts.agg(F.sum("label").alias("toxic"), (F.count("*") * toxic_share).alias("expected"))
-    surprise = (F.col("toxic") - F.col("expected")) / F.sqrt("expected")
-    telling = counts.where("toxic >= 2 AND toxic > expected").orderBy(surprise.desc(), "name").limit(MAX_FEATURES)
-    return [row.name for row in telling.collect()]
+    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
+    toxic, clean, share = F.col("toxic"), F.expr("all - toxic"), F.expr("toxic / all")
+    evidence = toxic * F.log(share / toxic_share) + F.zeroifnull(clean * F.log((1 - share) / (1 - toxic_share)))
+    log_odds_ratio = F.log((toxic + 1) / (clean + 1) * (1 - toxic_share) / toxic_share)
+    ridge = RIDGE * (1 + F.exp(CHANCE_EVIDENCE - evidence)) / log_odds_ratio**4
+    telling = counts.where((toxic >= 2) & (log_odds_ratio > 0.5)).select("name", ridge.alias("ridge"))
+    return dict(telling.orderBy("ridge", "name").limit(MAX_FEATURES).collect())
 
 
 def fit_toxicity(
@@ -166,17 +173,18 @@ def fit_toxicity(
     )
     sample = labelled_sample(docs, labels, label_column, max_rows, id_column, text_column)
     examples = materialized(sample.select("draw", "label", F.inline(F.array(describe("text")))), "examples")
-    toxic_share = examples.agg(F.avg("label")).first()[0]
-    if toxic_share is None:
+    count, toxic = examples.agg(F.count("*"), F.sum("label")).first()
+    if not count:
         return ToxicityModel({}, 0.0)
-    names = ["", *_telling_features(examples, toxic_share)]
+    ridges = {BIAS: 1e-3, **_telling_features(examples, (toxic + 1) / (count + 2))}
+    names = list(ridges)
     numbered = F.broadcast(spark.createDataFrame(pa.table({"name": names, "feature": np.arange(len(names), dtype=np.int32)})))
-    texts = examples.selectExpr("draw AS row", "explode(array_append(features, '')) AS name", "CAST(2 * label - 1 AS TINYINT) AS value")
+    texts = examples.selectExpr("draw AS row", f"explode(array_append(features, '{BIAS}')) AS name", "CAST(2 * label - 1 AS TINYINT) AS value")
     swaps = examples.select(F.inline("changes")).groupBy("lost", "gained").count().orderBy(F.desc("count"), "lost", "gained")
     swaps = swaps.limit(max_rows).selectExpr("xxhash64(lost, size(lost), gained) AS row", "*", "explode(concat(lost, gained)) AS name")
     swaps = swaps.withColumn("value", F.expr("sqrt(count) * IF(array_contains(lost, name), -1, 1)"))
     matrices = (_Columns(entries.join(numbered, "name").select("row", "feature", "value"), len(names)) for entries in (texts, swaps))
-    bias, *weights = _descend(*matrices, len(names), fairness).tolist()
+    bias, *weights = _descend(*matrices, np.array([*ridges.values()]), fairness).tolist()
     return ToxicityModel({name: weight for name, weight in zip(names[1:], weights) if weight}, bias)
 
 
