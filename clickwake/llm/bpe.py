@@ -225,12 +225,14 @@ def _converted(
     """The columns `keep` and one converted column. Results outgrow their input, so they leave in small batches."""
     ship_package(rows.sparkSession)
     chosen = rows.select(*(column(kept) for kept in keep if kept.lower() != name), source.alias(name))
+    schema = StructType([*chosen.schema.fields[:-1], StructField(name, kind)])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield batch.set_column(batch.num_columns - 1, name, convert(batch[name]))
+            yield pa.record_batch([*batch.columns[:-1], convert(batch.columns[-1])], schema.names)
 
-    return chosen.mapInArrow(apply, StructType([*chosen.schema.fields[:-1], StructField(name, kind)]))
+    # Spark cannot pass a column whose name holds a dot.
+    return chosen.toDF(*map(str, range(len(schema)))).mapInArrow(apply, schema)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:

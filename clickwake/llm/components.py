@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.llm.groups import look_up
+from clickwake.plans.groups import look_up
 from clickwake.llm.workers import ship_package
 from clickwake.plans.reuse import materialized
 

@@ -2,7 +2,8 @@
 
 A first scan reduces each text to its length and a hash of its start. Documents are grouped by
 length, and those with company by prefix hash as well. Only the survivors' texts are then hashed
-in full. No text is shuffled.
+in full. Surviving groups are announced in bitmaps of bounded size, so neither texts nor hot groups
+are shuffled. A row that passes a bitmap by chance is hashed needlessly, and then found to be alone.
 """
 
 from __future__ import annotations
@@ -12,13 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.llm.groups import with_group
 from clickwake.llm.rows import column, keep_marked, row_key, text_of, with_keeper
+from clickwake.plans.matching import with_likely_match
 from clickwake.plans.reuse import materialized
 
 PREFIX_BYTES = 256
-# Survivors are announced to the second scan in a bitmap of at most so many 64-bit words.
-BITMAP_WORDS = 1 << 20
 
 
 def normalized(text: Column) -> Column:
@@ -27,30 +26,21 @@ def normalized(text: Column) -> Column:
 
 
 def _survivors(texts: DataFrame) -> DataFrame:
-    """The rows that share both length and prefix hash with another."""
-    outlines = texts.withColumn("text", normalized(F.col("text"))).select(
-        "row_key",
-        F.octet_length("text").alias("length"),
-        F.xxhash64(F.substring(F.col("text").cast("binary"), 1, PREFIX_BYTES)).alias("prefix"),
+    """The `row_key` of the rows that share both length and prefix hash with another."""
+    outlines = texts.withColumn("text", normalized(F.col("text")).cast("binary")).select(
+        "row_key", F.length("text").alias("length"), F.xxhash64(F.substring("text", 1, PREFIX_BYTES)).alias("prefix")
     )
     survivors = materialized(outlines, "outlines")
     for key in (["length"], ["length", "prefix"]):
-        survivors = with_group(survivors, key, "row_key").where("group_size > 1").drop("group_size")
-    return survivors
+        shared = survivors.groupBy(key).count().where("count > 1").select(key)
+        survivors = with_likely_match(survivors, shared).where("_likely").drop("_likely")
+    return survivors.select("row_key")
 
 
 def _with_full_hash(texts: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Replace `text` by its `digest` for survivors, and by null for the rest.
-
-    The bitmap has a fixed greatest size, so it is safe to broadcast. A row that shares a bit with
-    a survivor is hashed needlessly, and then found to be alone.
-    """
-    slot = F.xxhash64("row_key")
-    place = {"word": F.pmod(F.shiftright(slot, 6), F.lit(BITMAP_WORDS)), "bit": F.pmod(slot, F.lit(64)).cast("int")}
-    bitmap = survivors.withColumns(place).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
-    digest = F.when(F.getbit("bits", "bit") == 1, F.unhex(F.sha2(normalized(F.col("text")), 256)))
-    placed = texts.withColumns(place).join(F.broadcast(bitmap), "word", "left")
-    return placed.withColumn("digest", digest).drop("text", "bits", *place)
+    """Replace `text` by its `digest` for survivors, and by null for the rest."""
+    digest = F.when(F.col("_likely"), F.unhex(F.sha2(normalized(F.col("text")), 256)))
+    return with_likely_match(texts, survivors).withColumn("digest", digest).drop("text", "_likely")
 
 
 def _verdicts(docs: DataFrame, id_column: str, text_column: str, carry: Sequence[str] = ()) -> DataFrame:

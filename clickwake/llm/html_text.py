@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwake.llm.groups import look_up
+from clickwake.plans.groups import look_up
 from clickwake.llm.page_layout import Page
 from clickwake.llm.rows import column, text_of
 from clickwake.llm.workers import per_row

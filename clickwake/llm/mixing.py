@@ -13,11 +13,12 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.llm.groups import look_up
+from clickwake.plans.groups import look_up
 from clickwake.llm.rows import column, join_by_key, row_key, text_of, unused_name
+from clickwake.plans.ordered import ranked
 from clickwake.plans.reuse import materialized
 
 FAN_IN = 128
@@ -47,22 +48,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def _ranked(sources: DataFrame) -> DataFrame:
-    """Number sources in order from 0. Ranges are numbered apart; only one row per range meets in a task."""
-    placed = sources.orderBy("source").withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    placed = materialized(placed, "sources")
-    parts = placed.groupBy("part").agg(F.count("*").alias("held"), F.min("place").alias("first"))
-    shift = F.sum("held").over(Window.orderBy("part")) - F.col("held") - F.col("first")
-    shifts = F.broadcast(parts.select("part", shift.alias("shift")))
-    return placed.join(shifts, "part").select(*sources.columns, F.expr("place + shift AS rank"))
-
-
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         choices = (F.when(F.col("source.name").eqNullSafe(name), float(weight)) for name, weight in weights.items())
         return sources.withColumn("weight", F.coalesce(*choices, F.lit(0.0)))
     dealt = F.get(F.lit([float(weight) for weight in weights]), (F.col("rank") % len(weights)).cast("int"))
-    return _ranked(sources).withColumn("weight", dealt).drop("rank")
+    return ranked(sources, "source").withColumn("weight", dealt).drop("rank")
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.hashing import fingerprint
 from clickwake.functions.names import quoted
-from clickwake.llm.groups import fits_broadcast, with_group
+from clickwake.plans.groups import fits_broadcast, with_group
 from clickwake.plans.reuse import materialized
 
 

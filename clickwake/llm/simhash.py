@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.llm.components import connected_components
-from clickwake.llm.groups import look_up, with_group
+from clickwake.plans.groups import look_up, with_group
 from clickwake.llm.rows import column, keep_marked, row_key, text_of, with_keeper
 from clickwake.llm.workers import per_row
 from clickwake.plans.reuse import materialized

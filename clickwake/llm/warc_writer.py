@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.llm.groups import with_group
+from clickwake.plans.groups import with_group
 from clickwake.llm.rows import column, join_by_key, row_key, text_of
 from clickwake.llm.workers import per_partition
 from clickwake.plans.reuse import evaluated_once, materialized
