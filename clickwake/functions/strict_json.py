@@ -2,13 +2,16 @@
 
 `from_json` turns `4711` into a string and reads on after some syntax errors, so it cannot tell a
 sound record from a damaged one. Parsing into a VARIANT keeps each value's JSON type, which is then
-checked against the declared column type. Nothing is ever converted. An object that repeats a
-field name has no single meaning, and counts as damaged.
+checked against the declared column type. Nothing is ever converted. A declared field that is
+repeated has no single value, and counts as wrongly typed; other fields may repeat.
+
+Spark's parser takes no document that is nested over 1,000 deep, or has a name of over 50,000 or a
+string of over 20 million characters. Such a line counts as damaged, even if that part is ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +20,10 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, S
 from clickwake.functions.names import quoted
 
 PARSED = "_json"
+# A string, with the colon that makes it a name if there is one; or whatever lies between strings.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"]++|".*'
+
+type Fields = Mapping[str, Fields | None]
 
 
 @dataclass(frozen=True)
@@ -65,14 +72,47 @@ class JsonValue:
         return f"try_variant_get({PARSED}, '{self.path}', '{data_type}')"
 
 
-def parse(lines: DataFrame, text: str) -> tuple[DataFrame, JsonValue]:
+def _with_numbered_names(text: str) -> str:
+    """JSON text in which no name repeats, and no number is too long for the parser. No damage is mended."""
+    return f"""array_join(transform(regexp_extract_all({text}, r'{_PIECE}', 0), (piece, number) -> CASE
+        WHEN NOT startswith(piece, '"') THEN regexp_replace(piece, '([0-9]{{320}})[0-9]+', '$1')
+        WHEN endswith(piece, ':') THEN concat('"', number, ':', substr(piece, 2))
+        ELSE piece END), '')"""
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _declared_part(value: str, fields: Fields | None) -> str:
+    """From a value with numbered names, the declared fields under their own. A repeated one becomes an array."""
+    if not fields:
+        return value
+    only = "CASE size(found) WHEN 0 THEN NULL WHEN 1 THEN {} ELSE to_variant_object(found) END"
+    named = "map_values(map_filter(members, (name, _) -> substr(name, instr(name, ':') + 1) = '{}'))"
+    members = (
+        f"'{name}', {_let('found', named.format(name), only.format(_declared_part('found[0]', inner)))}"
+        for name, inner in fields.items()
+    )
+    rebuilt = f"IF(members IS NULL, {value}, to_variant_object(named_struct({', '.join(members)})))"
+    return _let("members", f"try_variant_get({value}, '$', 'MAP<STRING, VARIANT>')", rebuilt)
+
+
+def parse(lines: DataFrame, text: str, fields: Fields) -> tuple[DataFrame, JsonValue]:
     """The lines with column `text` parsed, and the document's root: absent unless it is one value.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array whose second element is the text's own hash: only a single complete
     value leaves that hash in second place.
+
+    The parser also refuses any repeated name. The few lines that it refuses are tried again with
+    their names numbered, and cut down to `fields`: the declared names, each with those below it.
     """
     seal = f"xxhash64({quoted(text)})"
-    sealed = lines.selectExpr("*", f"try_parse_json(concat('[', {quoted(text)}, ',', {seal}, ']')) AS _sealed")
+    wrapped = f"concat('[', {quoted(text)}, ',', {seal}, ']')"
+    first, second = (f"try_variant_get(numbered, '$[{place}]', 'VARIANT')" for place in (0, 1))
+    cut_down = f"to_variant_object(array({_declared_part(first, fields)}, {second}))"
+    second_try = _let("numbered", f"try_parse_json({_with_numbered_names(wrapped)})", cut_down)
+    sealed = lines.selectExpr("*", f"coalesce(try_parse_json({wrapped}), {second_try}) AS _sealed")
     whole = f"IF(try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}, _sealed, NULL) AS {PARSED}"
     return sealed.selectExpr("* EXCEPT (_sealed)", whole), JsonValue("$[0]")

@@ -5,7 +5,7 @@ The input's other columns come along, and a rejected line keeps its text for the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from clickwake.operators.events import KNOWN_OP, in_needed_image, lacks_key
 from clickwake.plans.reuse import evaluated_once
 
 _NO_SOURCE = "src_db IS NULL OR src_table IS NULL"
+_SOURCE_FIELDS = dict.fromkeys(["db", "table"])
 
 
 def _screened(typed: DataFrame, reason: str) -> DataFrame:
@@ -30,7 +31,7 @@ def decode_records(lines: DataFrame, columns: str | StructType) -> DataFrame:
     Absent fields are null and undeclared ones are ignored. Names match exactly.
     """
     schema = as_schema(columns)
-    parsed, json = parse(lines, "payload")
+    parsed, json = parse(lines, "payload", dict.fromkeys(schema.names))
     typed = parsed.selectExpr("*", f"{json.decoded_row(schema)} AS record")
     reason = f"""
         CASE WHEN NOT {json.is_object()} THEN 'bad_json'
@@ -45,25 +46,20 @@ def _source_names(json: JsonValue) -> list[str]:
 
 def with_source_table(lines: DataFrame) -> DataFrame:
     """Add `src_db` and `src_table`, the table that a line is about; both null if it names none."""
-    parsed, json = parse(lines, "payload")
+    parsed, json = parse(lines, "payload", {"source": _SOURCE_FIELDS})
     named = parsed.selectExpr(f"* EXCEPT ({PARSED})", *_source_names(json))
     return named.withColumns({name: F.expr(f"IF({_NO_SOURCE}, NULL, {name})") for name in ("src_db", "src_table")})
 
 
-def numbered_position(json: JsonValue) -> str:
-    """An event's position where the log states it in the field `seq`."""
-    return json["seq"].decoded(LongType())
-
-
-def binlog_position(json: JsonValue) -> str:
-    """An event's position from its place in a binary log: `file`, `pos` and `row` under `source`.
-
-    Files are numbered, as in `binlog.000012`, and offsets have 32 bits. Rows that were logged
-    together share an offset, but take a byte each at least, so adding `row` keeps them in order.
-    """
-    file = json["source"]["file"].decoded(StringType())
+def _binlog_position(json: JsonValue) -> list[str]:
+    """`seq`, the number of the log file, and `_within`, the place in it. `seq` is null unless all parts are sound."""
+    file, op = (value.decoded(StringType()) for value in (json["source"]["file"], json["op"]))
     offset, row = (json["source"][name].decoded(LongType()) for name in ("pos", "row"))
-    return f"try_add({2**32}L * TRY_CAST(substring_index({file}, '.', -1) AS INT), try_add({offset}, {row}))"
+    number = rf"TRY_CAST(regexp_extract({file}, r'\.([0-9]{{1,18}})\z') AS BIGINT)"
+    return [
+        f"IF({offset} IS NULL OR {row} IS NULL, NULL, {number}) AS seq",
+        f"array({offset}, {row}, IF({op} = 'r', 0, 1)) AS _within",
+    ]
 
 
 def decode_events(
@@ -72,7 +68,7 @@ def decode_events(
     key: Sequence[str],
     table: str,
     database: str | None = None,
-    position: Callable[[JsonValue], str] = numbered_position,
+    binlog: bool = False,
 ) -> DataFrame:
     """The screened events of one table in a log that many tables share.
 
@@ -80,9 +76,14 @@ def decode_events(
     "after": {...}}`. Lines of other tables are passed over; without `database`, the tables of that
     name in all databases are read, told apart by `src_db`. A line that names no table might have
     been one of ours, so it is kept with a `_reason` like every other unusable line.
+
+    With `binlog`, a line has no `seq` but `file`, `pos` and `row` under `source`. The file's number
+    then serves as `seq`, and the column `_within` orders its events, snapshot rows first on a tie.
     """
     schema = as_schema(columns)
-    parsed, json = parse(lines, "payload")
+    image = dict.fromkeys(schema.names)
+    source = _SOURCE_FIELDS | dict.fromkeys(["file", "pos", "row"] if binlog else [])
+    parsed, json = parse(lines, "payload", {"op": None, "seq": None, "source": source, "before": image, "after": image})
     wanted = F.col("src_table") == table
     if database is not None:
         wanted &= F.col("src_db") == database
@@ -90,7 +91,7 @@ def decode_events(
     typed = ours.selectExpr(
         "*",
         f"{json['op'].decoded(StringType())} AS op",
-        f"{position(json)} AS seq",
+        *(_binlog_position(json) if binlog else [f"{json['seq'].decoded(LongType())} AS seq"]),
         f"{json['before'].decoded_row(schema)} AS before",
         f"{json['after'].decoded_row(schema)} AS after",
     )

@@ -1,7 +1,8 @@
 """Events of a database log.
 
 An event has a position `seq`, an `op` (`c` insert, `r` row found by a snapshot, `u` update, `d`
-delete) and the row's images `before` and `after` as structs.
+delete) and the row's images `before` and `after` as structs. Where one number cannot hold a
+position, the array `_within` holds the rest of it.
 
 Most jobs look at events key by key, as *key changes*: the key's columns, `seq`, and the images
 that belong to that key. An update that alters the key makes two of them, a removal from the old
@@ -98,9 +99,12 @@ def last_actions(events: DataFrame, key: Sequence[str], tie: str | None = None)
     """Compact events to one action per key, ready for `Table.merge`.
 
     Applied to any keyed table, the actions have the same effect as all the events in order.
-    Column `tie` orders events that share a `seq`. Repeats and row order change nothing.
+    Column `tie` orders events that share a position. Repeats and row order change nothing.
     """
-    changes = key_changes(events.withColumn("_tie", events[tie] if tie else F.lit(0)), key, "_tie")
+    order = events[tie] if tie else F.lit(0)
+    if "_within" in events.columns:
+        order = F.array_append("_within", order.cast("long"))
+    changes = key_changes(events.withColumn("_tie", order), key, "_tie")
     values = (f"after.{quoted(name)}" for name in events.schema["after"].dataType.names if name not in key)
     # Structs compare field by field, so the greatest action is the one at the latest position.
     action = f"struct({', '.join(['seq AS _seq', '_tie', 'after IS NULL AS _deleted', *values])})"

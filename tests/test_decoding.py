@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from itertools import pairwise
 
 import pytest
 
-from clickwake.operators.decoding import binlog_position, decode_events, decode_records
+from clickwake.operators.decoding import decode_events, decode_records
 from clickwake.operators.screening import accepted
 from tests.support import frame, plan_of
 
@@ -21,12 +22,16 @@ FITTING = {
     '{"user":"4711","score":2,"known":false}': ("4711", None, 2.0, False),
     '{"score":1.5e2,"other":[{"id":"x"}]}': (None, None, 150.0, None),
     '{"User":7,"ID":"x","user":null}': NOTHING,
+    '{"user":"a","id":1,"x":1,"x":2}': ("a", 1, None, None),
+    r'{"x":{"id":1,"id":2},"\u0075ser":"\":","score":1.0,"known":null}': ('":', None, 1.0, None),
+    f'{{"x":-{"7" * 1500}.{"1" * 1500},"user":"{"7" * 400}"}}': ("7" * 400, None, None, None),
 }
 NOT_JSON_OBJECTS = [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", '{"id":1', '{"id":1,}', "{'id':1}", '{"id":01}']
 NOT_JSON_OBJECTS += ["{} x", "{}{}", "{},{}", "{}]", "{},0]", '{"x":NaN}', '{"user":"a\tb"}', r'{"user":"a\x,"id":1}']
+NOT_JSON_OBJECTS += ['{"x":1,"x":2} x', '{"x":1,"x":02}', '[{"x":1,"x":2}]', '{"x":1,"x":"cut off']
 WRONG_TYPES = ['{"user":7}', '{"user":true}', '{"user":["a"]}', '{"user":{}}', '{"id":"7"}', '{"id":true}']
 WRONG_TYPES += ['{"id":1.0}', '{"id":1e2}', '{"id":2147483648}', '{"id":36893488147419103232}']
-WRONG_TYPES += ['{"score":"1"}', '{"known":1}']
+WRONG_TYPES += ['{"score":"1"}', '{"known":1}', '{"id":1.0,"x":1,"x":2}', '{"id":1,"id":1}', '{"id":null,"id":null}']
 
 
 def lines_of(spark, payloads):
@@ -65,16 +70,20 @@ def test_each_bad_event_gets_the_first_reason_that_applies(spark):
 
 
 def test_places_in_a_binary_log_become_rising_positions(spark):
-    places = [("log.1.000009", 4, 0), ("log.1.000009", 4, 1), ("log.1.000009", 2**31, 0), ("log.1.000010", 4, 0)]
-    places += [("no number", 4, 0), ("log.000011", None, 0)]
-    sources = ({"db": "shop", "table": "click", "file": file, "pos": pos, "row": row} for file, pos, row in places)
-    lines = lines_of(spark, [json.dumps({"op": "c", "source": source, "after": {"id": 1}}) for source in sources])
-    events = decode_events(lines, "id BIGINT", ["id"], "click", position=binlog_position).orderBy("line_no").collect()
-    assert events[0].seq < events[1].seq < events[2].seq < events[3].seq
-    assert [event["_reason"] for event in events] == [None] * 4 + ["bad_seq"] * 2
-
-
-def test_each_line_is_parsed_only_once(spark):
+    places = [("log.1.000009", 4, 0, "r"), ("log.9", 4, 0, "c"), ("log.9", 4, 99, "r"), ("log.9", 5, 0, "c")]
+    places += [("log.9", 2**40, 0, "c"), ("log.10", 4, 0, "c"), ("no number", 4, 0, "c"), ("log.11", None, 0, "c")]
+    logged = (
+        {"op": op, "source": {"db": "shop", "table": "click", "file": file, "pos": pos, "row": row}, "after": {"id": 1}}
+        for file, pos, row, op in places
+    )
+    decoded = decode_events(lines_of(spark, map(json.dumps, logged)), "id BIGINT", ["id"], "click", binlog=True)
+    events = decoded.orderBy("line_no").collect()
+    assert all((one.seq, one["_within"]) < (other.seq, other["_within"]) for one, other in pairwise(events[:6]))
+    assert [event["_reason"] for event in events] == [None] * 6 + ["bad_seq"] * 2
+
+
+def test_each_line_is_parsed_once_and_again_only_if_that_fails(spark):
     lines = spark.range(1).selectExpr("string(id) AS payload")
     for decoded in (decode_records(lines, RECORD), decode_events(lines, RECORD, ["id"], "click")):
-        assert plan_of(accepted(decoded)).count("parseJson") == 1
+        before_first, _, _ = plan_of(accepted(decoded)).split("parseJson")
+        assert "coalesce(" in before_first.splitlines()[-1]
