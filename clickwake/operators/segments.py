@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwake.functions.urls import page_of
+from clickwake.plans.ordered import ranked
 from clickwake.plans.reuse import materialized
 
 # Shares are summed in these units, which leaves room for tens of billions of users.
 SHARE_UNITS = 10**8
 # Squared distances below this are rounding, not a difference between profiles.
 SAME_PROFILE = 1e-14
-START_BINS = 200
 
 
 def page_profiles(clicks: DataFrame, pages: int) -> DataFrame:
@@ -49,14 +49,14 @@ def _mean(group: Row) -> np.ndarray:
 
 
 def _first_centres(profiles: DataFrame, pages: int, segments: int) -> np.ndarray:
-    """The mean profiles of equally large groups of users, in order of the top page's share."""
-    bins = sorted(profiles.groupBy(F.expr(f"floor(profile[0] * {START_BINS}) AS bin")).agg(*_sums(pages)).collect())
-    if not bins:
-        return np.zeros((segments, pages))
-    ends = np.cumsum([0, *(group.users for group in bins)])
-    # The part of each segment that each bin makes up; a bin on a border is shared.
-    weights = np.diff(np.clip(ends * segments / ends[-1] - np.arange(segments)[:, None], 0, 1))
-    return weights @ np.array([_mean(group) for group in bins])
+    """The mean profiles of equally large groups of users, in order of the top page's share and then name.
+
+    No later pass makes the segments looser, so they end at least as tight as these groups.
+    """
+    size, larger_groups = divmod(profiles.count(), segments)
+    group = f"greatest(rank DIV {size + 1}, (rank - {larger_groups}) DIV {max(size, 1)}) AS start"
+    groups = ranked(profiles, F.col("profile")[0], "user_name").groupBy(F.expr(group)).agg(*_sums(pages))
+    return np.resize([_mean(group) for group in sorted(groups.collect())], (segments, pages))
 
 
 def _fit(profiles: DataFrame, centres: np.ndarray, tolerance: float, max_passes: int) -> np.ndarray:

@@ -136,6 +136,16 @@ def test_segments_are_settled_and_tighter_than_quartiles(spark, data_dir):
     assert spread(profiles, segments) <= spread(profiles, 4 * ranks // len(users))
 
 
+def test_segments_are_as_tight_as_quartiles_when_all_top_shares_tie(spark):
+    clicks = []
+    for group in range(4):
+        usual, odd = ["top"] * 6 + ["mid"] * 5 + [f"p{group}"], ["top"] * 6 + [f"x{group}"] * 6
+        clicks += [(f"{group}-{user:03d}", page) for user in range(500) for page in usual]
+        clicks += [(f"{group}-zz", page) for page in odd]
+    segments = segment_users(frame(spark, clicks, CLICKS)).selectExpr("left(user_name, 1)", "segment")
+    assert bag(segments) == {(str(group), group): 501 for group in range(4)}
+
+
 def test_segments_do_not_depend_on_partitioning(spark, awkward_dir):
     clicks = Shop(spark, awkward_dir).clicks()
     assert bag(segment_users(clicks.coalesce(1))) == bag(segment_users(clicks.repartition(5)))
