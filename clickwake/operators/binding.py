@@ -9,7 +9,7 @@ from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, NullTyp
 
 from clickwake.functions.names import null_of, quoted
 from clickwake.operators.screening import Refuse, set_aside
-from clickwake.tables import Batch, Relation, Sink, Table
+from clickwake.tables import Batch, Relation, Sink, Table, declared_table
 
 _INTEGER_BITS = {ByteType(): 8, ShortType(): 16, IntegerType(): 32, LongType(): 64}
 
@@ -57,14 +57,17 @@ def bind_by_position(rows: DataFrame, table: Relation, columns: Sequence[str] |
 
 
 def insert(
-    table: Table,
+    table: Table | str,
     rows: DataFrame,
     columns: Sequence[str] | None = None,
     quarantine: Sink | None = None,
     batch: Batch | None = None,
 ) -> None:
-    """Insert rows by position; in a keyed table they overwrite the rows with their keys.
+    """Insert rows by position into a table, or the one declared under a name.
 
-    Rows that do not fit go to `quarantine`. Without one, they fail the insert before it writes.
+    In a keyed table they overwrite the rows with their keys, and of several with one key the
+    greatest counts. Rows that do not fit go to `quarantine`. Without one, they fail the insert
+    before it writes.
     """
+    table = declared_table(rows.sparkSession, table)
     table.put(set_aside(bind_by_position(rows, table, columns), quarantine or Refuse(), batch), batch)

@@ -6,8 +6,11 @@ plain projections, so they work on streams too; `set_aside` then parts the two k
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from clickwake.functions.names import quoted
 from clickwake.tables import Batch, Sink
 
 
@@ -23,6 +26,12 @@ class Refuse:
             raise RejectedRows(f"refusing a row for {row['_reason']}: {row}")
 
 
+def screen_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give a `_reason` to the rows with a null in their key."""
+    lacking = " OR ".join(f"{quoted(name)} IS NULL" for name in key)
+    return rows.selectExpr("*", f"IF({lacking}, 'bad_key', NULL) AS _reason")
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("_reason IS NULL").drop("_reason")
 
@@ -38,5 +47,6 @@ def set_aside(screened: DataFrame, quarantine: Sink, batch: Batch | None = None)
     """
     if "_reason" not in screened.columns:
         return screened
-    quarantine.append(rejected(screened), batch)
+    if not rejected(screened).isEmpty():
+        quarantine.append(rejected(screened), batch)
     return accepted(screened)

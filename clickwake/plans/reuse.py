@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from clickwake.storage import scratch_folder
+from clickwake.storage import passing_folder
 
 
 @contextmanager
@@ -21,8 +21,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage by writing rows to shared storage, where they outlive any executor."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    """Cut lineage by writing rows to shared storage, where they outlive any executor but not the application."""
+    path = f"{passing_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.clickwake.batchBytes"
+BATCH_BYTES_PER_CORE = 256 << 20
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,3 +30,9 @@ def build_session(name: str, settings: Mapping[str, object] | None = None) -> Sp
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch takes at most."""
+    chosen = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return int(chosen) if chosen else BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

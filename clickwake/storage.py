@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import tempfile
 from contextlib import closing
 from uuid import uuid4
@@ -36,6 +37,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty scratch folder that is removed when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    folder.make()
+    folder._files.deleteOnExit(folder._path)
+    return folder.uri()
+
+
 def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Spark writes it, for tasks that open files themselves."""
     if uri.startswith("file:"):
@@ -65,10 +74,22 @@ class Folder:
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._matches("*")]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def make(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_into(self, other: Folder, pattern: str) -> None:
+        """Move the files that match a glob pattern, one at a time."""
+        for path in (entry.getPath() for entry in self._matches(pattern)):
+            if not self._files.rename(path, other._child(path.getName())):
+                raise OSError(f"could not move {path} into {other.uri()}")
+
+    def date_by_number(self, pattern: str) -> None:
+        """Date the matching files a second apart, in the order of the first number in their names."""
+        for path in (entry.getPath() for entry in self._matches(pattern)):
+            milliseconds = 1000 * (int(re.search("[0-9]+", path.getName())[0]) + 1)
+            self._files.setTimes(path, milliseconds, -1)
+            if self._files.getFileStatus(path).getModificationTime() != milliseconds:
+                raise OSError(f"the file system of {self.uri()} cannot set file times")
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))

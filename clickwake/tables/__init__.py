@@ -1,9 +1,10 @@
 """Where results are kept: declared tables in Parquet or in a database, journals and printers."""
 
-from clickwake.tables.base import Batch, Relation, Sink, Table
+from clickwake.tables.base import Batch, Relation, Sink, Table, declared_table
 from clickwake.tables.database import Database
 from clickwake.tables.jdbc import JdbcTable
 from clickwake.tables.journal import Journal
+from clickwake.tables.outbox import Outbox
 from clickwake.tables.parquet import ParquetFiles, ParquetTable
 from clickwake.tables.printers import Console, TextLog
 
@@ -13,10 +14,12 @@ __all__ = [
     "Database",
     "JdbcTable",
     "Journal",
+    "Outbox",
     "ParquetFiles",
     "ParquetTable",
     "Relation",
     "Sink",
     "Table",
     "TextLog",
+    "declared_table",
 ]

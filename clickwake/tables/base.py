@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from clickwake.functions.names import as_schema, quoted
+from clickwake.plans.groups import one_per_key
 from clickwake.plans.matching import matching
 
 # The optional columns of an action (see `Table.merge`), each with its type and default.
-ACTION_COLUMNS = {"_deleted": ("boolean", "false"), "_seq": ("long", "NULL"), "_tie": ("long", "0")}
+ACTION_COLUMNS = {"_deleted": ("boolean", "false"), "_seq": ("long", "NULL"), "_tie": ("string", "''")}
+_DECLARED: dict[tuple[SparkSession, str], Relation] = {}
 
 
 class Batch(NamedTuple):
@@ -49,8 +52,9 @@ class Relation(ABC):
         """All rows, in the declared columns and types."""
 
     def declare(self) -> None:
-        """Let SQL and `spark.table` find the table by name. Call again to see later writes."""
+        """Let SQL, `spark.table` and inserts find the table by name. The name shows this object's later writes."""
         self.read().createOrReplaceTempView(self.name)
+        _DECLARED[self.spark, self.name.lower()] = self
 
     def lookup(self, keys: DataFrame, recent: Column | None = None) -> DataFrame:
         """The rows that match a row of `keys`, whose columns are part of the key if there is one.
@@ -85,9 +89,6 @@ class Table(Relation):
     Every write takes effect wholly or not at all, and is skipped if its `batch` already has.
     """
 
-    allows_null_keys = False
-    max_key_length: int | None = None
-
     @abstractmethod
     def has(self, batch: Batch) -> bool:
         """Whether this batch has been written."""
@@ -105,32 +106,61 @@ class Table(Relation):
             raise ValueError(f"table {self.name} has a key, so rows are merged into it, not appended")
         if batch is None or not self.has(batch):
             self._write(self._conformed(rows), batch)
+        self._refresh_name()
 
     def merge(self, actions: DataFrame, batch: Batch | None = None) -> None:
         """Insert, overwrite or delete rows by key. `actions` holds at most one row per key.
 
         An action is a row of the table with up to three more columns. `_deleted` makes it a
-        delete. `_seq`, with `_tie` to order equal values, is its position at the source: the
-        action is ignored if its key has already seen a later one, so late changes do no harm.
-        An action without a position always applies, and leaves its key's position as it is.
+        delete. `_seq` is its position at the source, and `_tie`, an integer or an array of them,
+        orders equal ones: the action is ignored if its key has already seen a later one, so late
+        changes do no harm. An action without a position always applies, and leaves its key's
+        position as it is.
         """
         if not self.key:
             raise ValueError(f"table {self.name} has no key to merge by")
         if batch is None or not self.has(batch):
             self._write(self._completed(actions), batch)
+        self._refresh_name()
 
     def put(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge rows into a keyed table, or append them to a keyless one."""
-        (self.merge if self.key else self.append)(rows, batch)
+        """Append rows to a keyless table, or upsert `one_per_key` of them into a keyed one."""
+        if self.key:
+            self.merge(one_per_key(self._conformed(rows), self.key), batch)
+        else:
+            self.append(rows, batch)
 
     def load_files(self, path: str) -> None:
         """Take in the rows of existing Parquet files."""
         self.put(self.spark.read.parquet(path))
 
+    def _refresh_name(self) -> None:
+        """Point the table's name, if it is declared, at the rows as they are now."""
+        if _DECLARED.get((self.spark, self.name.lower())) is self:
+            self.declare()
+
     def _completed(self, actions: DataFrame) -> DataFrame:
         """Actions in the declared types, with defaults for the optional columns."""
+        if "_tie" in actions.columns:
+            actions = actions.withColumn("_tie", _as_sortable_text(actions.schema["_tie"]))
         optional = (
             f"CAST({name if name in actions.columns else default} AS {data_type}) AS {name}"
             for name, (data_type, default) in ACTION_COLUMNS.items()
         )
         return self._conformed(actions, *optional)
+
+
+def _as_sortable_text(field: StructField) -> Column:
+    """An integer, or an array of them, as hex digits that every store compares as it would the numbers."""
+    digits = f"lpad(hex({{}} ^ {-(2**63)}L), 16, '0')"
+    if isinstance(field.dataType, ArrayType):
+        return F.expr(f"array_join(transform({field.name}, number -> {digits.format('number')}), '')")
+    return F.expr(digits.format(field.name))
+
+
+def declared_table(spark: SparkSession, table: Table | str) -> Table:
+    """The writable table that this session has declared under a name. A table stands for itself."""
+    found = _DECLARED.get((spark, table.lower())) if isinstance(table, str) else table
+    if not isinstance(found, Table):
+        raise LookupError(f"no writable table is declared as {table}")
+    return found

@@ -21,9 +21,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# The widest text that every supported database can index.
-MAX_KEY_LENGTH = 768
-KEY_TEXT_TYPE = f"VARCHAR({MAX_KEY_LENGTH})"
+# Text that is indexed and compared. Only a key of a table made by others is limited by its width.
+KEY_TEXT_TYPE = "VARCHAR(768)"
 # Column types for text of any length, by the database's name in its JDBC URL; TEXT elsewhere.
 LONG_TEXT_TYPES = {"derby": "VARCHAR(32672)", "mysql": "LONGTEXT"}
 # Table options that make text comparison case-sensitive where it is not by default.
@@ -59,10 +58,10 @@ class Database:
         merged = {**more, **self.options, "user": self.user, "password": self.password}
         return {name: str(value) for name, value in merged.items() if value is not None}
 
-    def column_type(self, data_type: DataType, in_key: bool) -> str:
+    def column_type(self, data_type: DataType, compared: bool) -> str:
         match data_type:
             case StringType():
-                return KEY_TEXT_TYPE if in_key else LONG_TEXT_TYPES.get(self.product, "TEXT")
+                return KEY_TEXT_TYPE if compared else LONG_TEXT_TYPES.get(self.product, "TEXT")
             case DoubleType():
                 return "DOUBLE PRECISION"
             case TimestampNTZType():
@@ -71,6 +70,31 @@ class Database:
                 return data_type.simpleString().upper()
         raise TypeError(f"databases differ on the type {data_type.simpleString()}, so create the table beforehand")
 
+    def unstaged(self, column: str, data_type: DataType) -> str:
+        """A staged column as a value. Derby stages text as a large object, which its MERGE cannot carry."""
+        is_large = self.product == "derby" and isinstance(data_type, StringType)
+        return f"CAST({column} AS {LONG_TEXT_TYPES['derby']})" if is_large else column
+
+    def delete_joined(self, table: str, source: str, on: str, condition: str = "1 = 1") -> str:
+        """A statement that goes through `source` and deletes the matching rows of `table` that meet a condition."""
+        if self.product == "mysql":
+            return f"DELETE {table} FROM {source} JOIN {table} ON {on} WHERE {condition}"
+        return f"MERGE INTO {table} USING {source} ON {on} WHEN MATCHED AND {condition} THEN DELETE"
+
+    def update_joined(self, table: str, source: str, on: str, values: Mapping[str, str]) -> str:
+        """A statement that goes through `source` and sets columns in the matching rows of `table`."""
+        if self.product == "mysql":
+            changes = ", ".join(f"{table}.{column} = {value}" for column, value in values.items())
+            return f"UPDATE {source} JOIN {table} ON {on} SET {changes}"
+        changes = ", ".join(f"{column} = {value}" for column, value in values.items())
+        return f"MERGE INTO {table} USING {source} ON {on} WHEN MATCHED THEN UPDATE SET {changes}"
+
+    def row_after(self, skipped: int) -> str:
+        """The clause that picks one row of an ordered query."""
+        if self.product == "mysql":
+            return f"LIMIT 1 OFFSET {skipped}"
+        return f"OFFSET {skipped} ROWS FETCH NEXT 1 ROWS ONLY"
+
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[Connection]:
         """A connection opened as Spark opens its own, so both find the same JDBC classes."""
@@ -95,16 +119,15 @@ class Connection:
         with self._prepared(sql, values) as statement:
             statement.execute()
 
-    def integers(self, sql: str, *values: object) -> list[tuple[int | None, ...]]:
-        """The result of a query whose columns are all whole numbers."""
+    def texts(self, sql: str, *values: object) -> list[tuple[str | None, ...]]:
         with self._prepared(sql, values) as statement:
             result = statement.executeQuery()
             places = range(1, result.getMetaData().getColumnCount() + 1)
-            rows = []
-            while result.next():
-                texts = [result.getString(place) for place in places]
-                rows.append(tuple(None if text is None else int(text) for text in texts))
-            return rows
+            return [tuple(result.getString(place) for place in places) for _ in iter(result.next, False)]
+
+    def integers(self, sql: str, *values: object) -> list[tuple[int | None, ...]]:
+        """The result of a query whose columns are all whole numbers."""
+        return [tuple(None if text is None else int(text) for text in row) for row in self.texts(sql, *values)]
 
     def columns_of(self, table: str) -> list[str] | None:
         """A table's column names as the database spells them, or None if it has no such table."""

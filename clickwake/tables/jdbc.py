@@ -3,8 +3,11 @@
 Spark's JDBC writer commits each partition on its own and cannot update or delete. So executors
 write a batch to a staging table in parallel, and one transaction inside the database then moves
 it into place. Two side tables take part in that transaction: `<table>_batches` holds each
-writer's last batch, and `<table>_positions` each key's latest source position. The table itself
-needs no columns but the declared ones.
+writer's last batch, and `<table>_positions` each key's latest source position. An existing
+table needs no columns but the declared ones.
+
+Databases cannot index long text, and blur case and trailing blanks. So a table that is created
+here with text in its key gets one more column, the key's digest, and that is its primary key.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from clickwake.functions.names import as_schema, quoted
 from clickwake.tables.base import Batch, Table
-from clickwake.tables.database import KEY_TEXT_TYPE, MAX_KEY_LENGTH, Connection, Database
-from clickwake.tables.ranges import balanced_ranges
+from clickwake.tables.database import KEY_TEXT_TYPE, Connection, Database
+from clickwake.tables.ranges import balanced_ranges, digest_ranges, text_ranges
 
 log = logging.getLogger(__name__)
 
 FETCH_ROWS = 10_000
 STAGING_ATTEMPTS = 3
+KEY_DIGEST = "_key"
 
 
 class JdbcTable(Table):
@@ -36,8 +40,6 @@ class JdbcTable(Table):
     that a writer sends at a time.
     """
 
-    max_key_length = MAX_KEY_LENGTH
-
     def __init__(
         self,
         spark: SparkSession,
@@ -56,27 +58,21 @@ class JdbcTable(Table):
         self.connections = connections
         self._batches = f"{self.table}_batches"
         self._positions = f"{self.table}_positions"
-        self._text_key = [name for name in self.key if isinstance(self.schema[name].dataType, StringType)]
 
     def read(self) -> DataFrame:
-        """Read in parallel by ranges of the key's first integer column, or of any in a keyless table.
+        """Read in parallel by ranges of the key, or of any one column in a keyless table.
 
         Ranges are read at different moments, so a row could move between those of another column.
         """
-        integers = [name for name in self.key or self.columns if isinstance(self.schema[name].dataType, IntegralType)]
         with self.database.connect(self.spark) as connection:
-            stored = self._stored_names(connection)
-            ranges = None
-            if integers and self.connections > 1:
-                ranges = balanced_ranges(connection, self.table, stored[integers[0]], self.connections)
+            ranges = self._ranges(connection, self._stored_names(connection))
         properties = self.database.properties(fetchsize=FETCH_ROWS, preferTimestampNTZ="true")
         rows = self.spark.read.jdbc(self.database.url, self.table, predicates=ranges, properties=properties)
         return self._conformed(rows)
 
     def create(self) -> None:
         with self.database.connect(self.spark) as connection:
-            self._ensure(connection, self.table, self.schema, self.key)
-            self._stored_names(connection)
+            self._prepare(connection)
 
     def has(self, batch: Batch) -> bool:
         with self.database.connect(self.spark) as connection:
@@ -86,21 +82,48 @@ class JdbcTable(Table):
             found = f"SELECT {number} FROM {self._batches} WHERE {writer} = ? AND {number} >= ?"
             return bool(connection.integers(found, *batch))
 
-    def _write(self, rows: DataFrame, batch: Batch | None) -> None:
-        with self._staged(rows) as stage, self.database.connect(self.spark) as connection:
+    def _refresh_name(self) -> None:
+        """A name reads the database afresh in each query."""
+
+    def _of_type(self, names: Sequence[str], kind: type) -> list[str]:
+        return [name for name in names if isinstance(self.schema[name].dataType, kind)]
+
+    def _ranges(self, connection: Connection, stored: dict[str, str]) -> list[str] | None:
+        if self.connections == 1:
+            return None
+        if KEY_DIGEST in stored:
+            return digest_ranges(stored[KEY_DIGEST], self.connections)
+        if integers := self._of_type(self.key or self.columns, IntegralType):
+            return balanced_ranges(connection, self.table, stored[integers[0]], self.connections)
+        if texts := self._of_type(self.key, StringType):
+            return text_ranges(self.database, connection, self.table, stored[texts[0]], self.connections)
+        return None
+
+    def _prepare(self, connection: Connection) -> dict[str, str]:
+        if self._of_type(self.key, StringType):
+            self._ensure(connection, self.table, StructType(list(self.schema)).add(KEY_DIGEST, "string"), [KEY_DIGEST])
+        else:
             self._ensure(connection, self.table, self.schema, self.key)
-            stored = self._stored_names(connection)
+        return self._stored_names(connection)
+
+    def _write(self, rows: DataFrame, batch: Batch | None) -> None:
+        with self.database.connect(self.spark) as connection:
+            stored = self._prepare(connection)
+        if KEY_DIGEST in stored:
+            as_text = F.array(*(F.col(quoted(name)).cast("string") for name in self.key))
+            rows = rows.withColumn(KEY_DIGEST, F.sha2(F.to_json(as_text), 256))
+        key = StructType([rows.schema[name] for name in ([KEY_DIGEST] if KEY_DIGEST in stored else self.key)])
+        with self._staged(rows, key) as stage, self.database.connect(self.spark) as connection:
             if batch:
                 self._ensure(connection, self._batches, as_schema("writer STRING, number BIGINT"), ["writer"])
             if self.key:
-                positions = StructType([rows.schema[name] for name in [*self.key, "_seq", "_tie"]])
-                self._ensure(connection, self._positions, positions, self.key)
-                _index(connection, stage, self.key)
+                positions = StructType([*key, rows.schema["_seq"], rows.schema["_tie"]])
+                self._ensure(connection, self._positions, positions, key.names)
             with connection.transaction():
                 if self.key:
-                    self._advance_positions(connection, stage)
-                    self._change_existing_rows(connection, stage, stored)
-                into, staged = ", ".join(stored.values()), ", ".join(map(connection.quoted, self.columns))
+                    self._advance_positions(connection, stage, key)
+                    self._change_existing_rows(connection, stage, key, stored)
+                into, staged = ", ".join(stored.values()), ", ".join(map(connection.quoted, stored))
                 connection.execute(f"INSERT INTO {self.table} ({into}) SELECT {staged} FROM {stage}")
                 if batch:
                     self._record(connection, batch)
@@ -109,52 +132,46 @@ class JdbcTable(Table):
         connection.execute(f"DELETE FROM {self._batches} WHERE {connection.quoted('writer')} = ?", batch.writer)
         connection.execute(f"INSERT INTO {self._batches} VALUES (?, ?)", *batch)
 
-    def _same_key(self, left: str, right: str, names: dict[str, dict[str, str]]) -> str:
-        """The condition that rows of two tables have one key; `names` holds each table's identifiers."""
-        pairs = {name: (f"{left}.{names[left][name]}", f"{right}.{names[right][name]}") for name in self.key}
-        same = [f"{one} = {other}" for one, other in pairs.values()]
-        # Most databases ignore trailing blanks when they compare text.
-        same += [f"LENGTH({one}) = LENGTH({other})" for one, other in map(pairs.get, self._text_key)]
-        return " AND ".join(same)
-
-    def _advance_positions(self, connection: Connection, stage: str) -> None:
+    def _advance_positions(self, connection: Connection, stage: str, key: StructType) -> None:
         """Remove the staged actions that come too late, and note the positions of the others."""
-        own = {name: connection.quoted(name) for name in [*self.key, "_seq", "_tie"]}
+        own = {name: connection.quoted(name) for name in [*key.names, "_seq", "_tie"]}
         known, seq, tie = self._positions, own["_seq"], own["_tie"]
-        same = self._same_key(stage, known, {stage: own, known: own})
+        same, placed = _same_key(key, {stage: own, known: own}), f"{stage}.{seq} IS NOT NULL"
         later = f"{known}.{seq} > {stage}.{seq} OR {known}.{seq} = {stage}.{seq} AND {known}.{tie} > {stage}.{tie}"
         connection.execute(f"DELETE FROM {stage} WHERE EXISTS (SELECT 1 FROM {known} WHERE {same} AND ({later}))")
-        placed = f"FROM {stage} WHERE {stage}.{seq} IS NOT NULL"
-        connection.execute(f"DELETE FROM {known} WHERE EXISTS (SELECT 1 {placed} AND {same})")
-        connection.execute(f"INSERT INTO {known} SELECT {', '.join(own.values())} {placed}")
+        connection.execute(self.database.delete_joined(known, stage, same, placed))
+        connection.execute(f"INSERT INTO {known} SELECT {', '.join(own.values())} FROM {stage} WHERE {placed}")
 
-    def _change_existing_rows(self, connection: Connection, stage: str, stored: dict[str, str]) -> None:
-        """Delete and update, and leave in the stage just the rows to insert.
+    def _change_existing_rows(
+        self, connection: Connection, stage: str, key: StructType, stored: dict[str, str]
+    ) -> None:
+        """Delete and update, and leave in the stage just the rows to insert. The stage drives every statement.
 
         Rows are updated in place, so their undeclared columns and what refers to them stay intact.
         """
-        own = {name: connection.quoted(name) for name in self.columns}
-        table, deleted = self.table, connection.quoted("_deleted")
-        same = self._same_key(stage, table, {stage: own, table: stored})
-        action = f"FROM {stage} WHERE {same}"
-        connection.execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {action} AND {deleted})")
-        if values := [f"{stored[name]} = (SELECT {own[name]} {action})" for name in own if name not in self.key]:
-            connection.execute(f"UPDATE {table} SET {', '.join(values)} WHERE EXISTS (SELECT 1 {action})")
+        own = {name: connection.quoted(name) for name in stored}
+        table, deleted = self.table, f"{stage}.{connection.quoted('_deleted')}"
+        same = _same_key(key, {stage: own, table: stored})
+        connection.execute(self.database.delete_joined(table, stage, same, deleted))
+        changing = (field for field in self.schema if field.name not in self.key)
+        if values := {stored[f.name]: self.database.unstaged(f"{stage}.{own[f.name]}", f.dataType) for f in changing}:
+            connection.execute(self.database.update_joined(table, stage, same, values))
         connection.execute(f"DELETE FROM {stage} WHERE {deleted} OR EXISTS (SELECT 1 FROM {table} WHERE {same})")
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, key: StructType) -> Iterator[str]:
         """A new table that holds each row exactly once, and is dropped after the block.
 
         A task whose executor is lost just after it commits runs again and doubles its rows.
         Row numbers show that, and the batch is then staged afresh.
         """
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        compared = [name for name, kind in rows.dtypes if kind == "string" and name in [*key.names, "_tie"]]
         properties = self.database.properties(
             batchsize=self.flush_rows,
             numPartitions=self.connections,
             createTableOptions=self.database.table_options,
-            createTableColumnTypes=", ".join(f"{quoted(name)} {KEY_TEXT_TYPE}" for name in self._text_key) or None,
+            createTableColumnTypes=", ".join(f"{quoted(name)} {KEY_TEXT_TYPE}" for name in compared) or None,
         )
         for _ in range(STAGING_ATTEMPTS):
             stage = f"{self.table}_stage_{uuid4().hex[:12]}"
@@ -177,27 +194,40 @@ class JdbcTable(Table):
         return written == distinct
 
     def _stored_names(self, connection: Connection) -> dict[str, str]:
-        """Each declared column as an identifier in the database's own spelling."""
+        """Each declared column, and the key's digest if it is stored, as an identifier in the database's spelling."""
         found = connection.columns_of(self.table)
         if found is None:
             raise LookupError(f"the database has no table {self.table}")
         self._require_columns(found)
         spelling = {name.lower(): name for name in found}
-        return {name: connection.quoted(spelling[name.lower()]) for name in self.columns}
+        names = [*self.columns, KEY_DIGEST] if self.key and KEY_DIGEST in spelling else self.columns
+        return {name: connection.quoted(spelling[name.lower()]) for name in names}
 
     def _ensure(self, connection: Connection, table: str, schema: StructType, key: Sequence[str]) -> None:
         if connection.columns_of(table) is not None:
             return
-        columns = ", ".join(
-            f"{connection.quoted(f.name)} {self.database.column_type(f.dataType, f.name in key)}"
+        columns = [
+            f"{connection.quoted(f.name)} {self.database.column_type(f.dataType, f.name in [*key, '_tie'])}"
             + (" NOT NULL" if f.name in key else "")
             for f in schema
-        )
-        connection.execute(f"CREATE TABLE {table} ({columns}) {self.database.table_options}")
-        if key:
-            _index(connection, table, key)
-
-
-def _index(connection: Connection, table: str, key: Sequence[str]) -> None:
-    """Index a key. A unique index would take 'Bob' and 'Bob ' for the same one."""
-    connection.execute(f"CREATE INDEX key_{uuid4().hex[:20]} ON {table} ({', '.join(map(connection.quoted, key))})")
+        ]
+        listed = ", ".join(map(connection.quoted, key))
+        # A primary key on free text would take 'Bob' and 'Bob ' for the same one.
+        free_text = self._of_type([name for name in key if name in self.key], StringType)
+        if key and not free_text:
+            columns.append(f"PRIMARY KEY ({listed})")
+        connection.execute(f"CREATE TABLE {table} ({', '.join(columns)}) {self.database.table_options}")
+        if free_text:
+            connection.execute(f"CREATE INDEX key_{uuid4().hex[:20]} ON {table} ({listed})")
+
+
+def _same_key(key: StructType, names: dict[str, dict[str, str]]) -> str:
+    """The condition that rows of two tables have one key; `names` holds each table's identifiers."""
+    same = []
+    for field in key:
+        one, other = (f"{table}.{own[field.name]}" for table, own in names.items())
+        same.append(f"{one} = {other}")
+        if isinstance(field.dataType, StringType):
+            # Most databases ignore trailing blanks when they compare text.
+            same.append(f"LENGTH({one}) = LENGTH({other})")
+    return " AND ".join(same)

@@ -18,9 +18,9 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from clickwake.functions.names import null_of
 from clickwake.storage import Folder
 from clickwake.tables.base import Batch
 
@@ -76,7 +76,7 @@ class Journal:
         self._combine = combine
         self._layout = list(layout)
         self._commits = Folder(spark, f"{self.path}/commits")
-        self._seen: _Commit | None = None
+        self._seen = self._load(0)
 
     def parts(self) -> list[Part]:
         """The visible parts, oldest first."""
@@ -90,7 +90,8 @@ class Journal:
         """The rows of the given parts, or of all visible ones."""
         parts = self.parts() if parts is None else parts
         if not parts:
-            return self.spark.range(0).selectExpr(*map(null_of, self._schema or ())).limit(0)
+            columns = [F.inline(F.array().cast(ArrayType(self._schema)))] if self._schema else []
+            return self.spark.range(0).select(columns).limit(0)
         # Adopted files may be partitioned in their own way, so they get a scan of their own.
         scans = [self._scan([part.location]).select(self._schema.names) for part in parts if not part.is_own]
         if own := [f"{self.path}/{part.location}" for part in parts if part.is_own]:
@@ -151,9 +152,13 @@ class Journal:
         return Part(location, Folder(self.spark, f"{self.path}/{location}").size())
 
     def _latest(self) -> _Commit:
-        if self._seen is None or self._commits.has(f"{_label(self._seen.number + 1)}.json"):
-            name = self._commits.last_name("*.json")
-            self._seen = self._load(int(name.removesuffix(".json")) if name else 0)
+        """Commits are numbered without gaps, so growing and shrinking strides find the last without a listing."""
+        number, stride = self._seen.number, 1
+        while stride:
+            found = self._commits.has(f"{_label(number + stride)}.json")
+            number, stride = (number + stride, 2 * stride) if found else (number, stride // 2)
+        if number != self._seen.number:
+            self._seen = self._load(number)
         return self._seen
 
     def _load(self, number: int) -> _Commit:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickwake.functions.changes import transition
-from clickwake.plans.matching import matching
+from clickwake.plans.matching import join_on_keys, matching
 from clickwake.tables.base import ACTION_COLUMNS, Batch, Relation, Table
 from clickwake.tables.journal import Journal, Part
 
@@ -32,11 +32,10 @@ class ParquetTable(Table):
     """A table that lives in a journal of Parquet files.
 
     A merge stores only its own actions, so it costs as much as the batch, not the table. Reading
-    picks each key's winning action. `flush_rows` limits the rows in one file.
+    picks the winning action of each key that was merged since the last full compaction, and passes
+    all other rows straight through. `flush_rows` limits the rows in one file.
     """
 
-    allows_null_keys = True
-
     def __init__(
         self,
         spark: SparkSession,
@@ -86,10 +85,12 @@ class ParquetTable(Table):
         return self.journal.has(batch)
 
     def load_files(self, path: str) -> None:
-        """Take in existing Parquet files where they lie; they are neither copied nor changed."""
+        """Take in existing Parquet files where they lie, unless their types differ or they repeat a key."""
         found = self.spark.read.parquet(path)
-        if {(f.name, f.dataType) for f in self.schema} <= {(f.name, f.dataType) for f in found.schema}:
+        same_types = {(f.name, f.dataType) for f in self.schema} <= {(f.name, f.dataType) for f in found.schema}
+        if same_types and (not self.key or found.select(self.key).distinct().count() == found.count()):
             self.journal.adopt(path)
+            self._refresh_name()
         else:
             self.put(found)
 
@@ -113,28 +114,37 @@ class ParquetTable(Table):
         size = sum(part.size for part in parts)
         return self._resolved(parts, lambda rows: matching(rows if recent is None else rows.where(recent), keys, size))
 
-    def _resolved(self, parts: Sequence[Part], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def _resolved(self, parts: Sequence[Part], narrow: Narrowing | None = None) -> DataFrame:
         """What all parts store: the rows, or each key's winning action and latest position."""
-        if not parts:
-            return self.journal.read(parts)
-        if len(parts) == 1 or not self.key:
-            return narrow(self.journal.read(parts))
-        winners = self._contenders(parts, narrow).where("_wins")
+        if len(parts) <= 1 or not self.key:
+            return narrow(self.journal.read(parts)) if narrow and parts else self.journal.read(parts)
+        base, *newer = self._numbered(parts)
+        merged = functools.reduce(DataFrame.union, newer)
+        if narrow:
+            return self._winners(narrow(base.union(merged)))
+        touched = merged.select(*self.key)
+        # A row of the base can only stand up to a newer action if it has a position.
+        winners = self._winners(join_on_keys(base.where("_seq IS NOT NULL"), touched, "left_semi").union(merged))
+        return join_on_keys(base, touched, "left_anti").select(winners.columns).union(winners)
+
+    def _numbered(self, parts: Sequence[Part]) -> list[DataFrame]:
+        return [
+            self.journal.read([part]).selectExpr("*", f"{2 * place} + IF(_wins, 1, 0) AS _turn")
+            for place, part in enumerate(parts)
+        ]
+
+    def _winners(self, actions: DataFrame) -> DataFrame:
+        winners = self._contenders(actions).where("_wins")
         return winners.select(*self.columns, "_deleted", "_furthest._seq", "_furthest._tie")
 
-    def _contenders(self, parts: Sequence[Part], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def _contenders(self, actions: DataFrame) -> DataFrame:
         """Each key's action at the furthest position and its last action without one; the later `_wins`."""
-        numbered = (
-            self.journal.read([part]).selectExpr("*", f"{2 * place} + IF(_wins, 1, 0) AS _turn")
-            for place, part in enumerate(parts)
-        )
         # A key has at most two actions in each part, so this window has no hot partition.
         same_key = Window.partitionBy(*self.key)
         furthest = F.expr("max(IF(_seq IS NULL, NULL, struct(_seq, _tie, _turn)))").over(same_key)
         unplaced = F.expr("max(IF(_seq IS NULL, _turn, NULL))").over(same_key)
         return (
-            narrow(functools.reduce(DataFrame.union, numbered))
-            .withColumns({"_furthest": furthest, "_unplaced": unplaced})
+            actions.withColumns({"_furthest": furthest, "_unplaced": unplaced})
             .where("_turn IN (_furthest._turn, _unplaced)")
             .withColumn("_wins", F.expr("_turn = greatest(_furthest._turn, _unplaced)"))
         )
@@ -144,4 +154,5 @@ class ParquetTable(Table):
             # With nothing left to hide, a delete matters only for its position.
             return self._resolved(parts).where("_deleted IS NOT TRUE OR _seq IS NOT NULL")
         # An older part may hold a position that is further still, so both contenders must stay.
-        return self._contenders(parts).select(*self.columns, *ACTION_COLUMNS, "_wins")
+        actions = functools.reduce(DataFrame.union, self._numbered(parts))
+        return self._contenders(actions).select(*self.columns, *ACTION_COLUMNS, "_wins")

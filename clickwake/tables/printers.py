@@ -1,45 +1,62 @@
-"""Sinks for printed lines. They take two columns: `seq`, a line's position, and `line`."""
+"""Sinks for printed lines. They take two columns: `seq`, a line's position, and `line`.
+
+Lines come out by position, within one position by a column `_step` if there is one, and
+retractions first.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.names import as_schema
 from clickwake.tables.base import Batch
-from clickwake.tables.journal import Journal
+from clickwake.tables.journal import Journal, Part
 
 # The ASCII record and unit separators, which terminals do not show.
 RECORD_END = "\x1e"
 NOT_THE_END = "\x1f"
 
 
+def _in_print_order(rows: DataFrame) -> DataFrame:
+    step = ["_step"] if "_step" in rows.columns else []
+    return rows.orderBy(F.asc_nulls_last("seq"), *step, F.desc("line"))
+
+
 class TextLog:
     """Text files with one record per printed line: its position, a tab, and the line as it is.
 
     A line may itself hold line breaks, so a record ends in a record separator and a line break.
     The files stay readable by eye and splittable by Spark, and `read` gives back every line.
+    Read in the order of their paths, they hold the lines in the order printed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.journal = Journal(spark, path, as_schema("value STRING"), "text", {"lineSep": RECORD_END + "\n"})
+        options = {"lineSep": RECORD_END + "\n"}
+        self.journal = Journal(spark, path, as_schema("value STRING"), "text", options, combine=self._as_written)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         line = F.replace("line", F.lit(RECORD_END), F.lit(RECORD_END + NOT_THE_END))
         record = F.concat(F.expr("coalesce(CAST(seq AS STRING), '')"), F.lit("\t"), line)
-        self.journal.append(rows.select(record.alias("value")), batch)
+        self.journal.append(_in_print_order(rows).select(record.alias("value")), batch)
 
     def read(self) -> DataFrame:
         fields = self.journal.read().selectExpr("value", r"instr(value, '\t') AS tab")
         line = F.replace(F.expr("substring(value, tab + 1)"), F.lit(RECORD_END + NOT_THE_END), F.lit(RECORD_END))
         return fields.select(F.expr("TRY_CAST(left(value, tab - 1) AS BIGINT) AS seq"), line.alias("line"))
 
+    def _as_written(self, parts: Sequence[Part]) -> DataFrame:
+        place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
+        return self.journal.read(parts).selectExpr("value", place).orderBy("place").select("value")
+
 
 class Console:
     """The console of whichever process holds the rows: the terminal, or the executors' logs.
 
-    Each task prints a stretch of positions in order: by a column `step` within one position if
-    there is one, and retractions first. A batch that is replayed after a failure is printed again.
+    Each task prints a stretch of positions in order. A batch that is replayed after a failure is
+    printed again.
     """
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -48,6 +65,5 @@ class Console:
                 print("\n".join(chunk["line"].to_pylist()), flush=True)
                 yield chunk.slice(0, 0)
 
-        step = ["step"] if "step" in rows.columns else []
-        ordered = rows.orderBy(F.asc_nulls_last("seq"), *step, F.desc("line")).select("line")
+        ordered = _in_print_order(rows).select("line")
         ordered.mapInArrow(print_lines, ordered.schema).write.format("noop").mode("append").save()

@@ -7,10 +7,11 @@ that are still too full are looked at more closely.
 
 from __future__ import annotations
 
-from itertools import pairwise
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from clickwake.tables.database import Connection
+from clickwake.tables.database import Connection, Database
 
 CELLS_PER_LOOK = 64
 
@@ -51,7 +52,26 @@ def balanced_ranges(connection: Connection, table: str, column: str, readers: in
         if passed >= share * (len(cuts) + 1):
             cuts.append(cell.low)
         passed += cell.rows
-    if not cuts:
-        return ["1 = 1"]
-    middle = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *middle, f"{column} >= {cuts[-1]}"]
+    return _between(column, cuts)
+
+
+def digest_ranges(column: str, readers: int) -> list[str]:
+    """Conditions on a column of hex digests, which spread evenly by themselves."""
+    return _between(column, [f"'{0x10000 * reader // readers:04x}'" for reader in range(1, readers)])
+
+
+def text_ranges(database: Database, connection: Connection, table: str, column: str, readers: int) -> list[str]:
+    """Conditions on an indexed text column. A cut is the start of a value, as far as that is safe to quote."""
+    [(rows,)] = connection.integers(f"SELECT COUNT({column}) FROM {table}")
+    ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+    picks = (database.row_after(rows * reader // readers) for reader in range(1, readers))
+    found = (connection.texts(f"{ordered} {pick}") for pick in picks)
+    starts = dict.fromkeys(re.match(r"[\w ./:=?@-]*", value)[0] for result in found for (value,) in result)
+    return _between(column, [f"'{start}'" for start in starts])
+
+
+def _between(column: str, cuts: Sequence[object]) -> list[str]:
+    """Each row goes with the first cut that it lies below, so none is lost or doubled under any collation."""
+    passed = [f"{column} >= {cut}" for cut in cuts]
+    ranges = [" AND ".join([*passed[:place], f"{column} < {cut}"]) for place, cut in enumerate(cuts)]
+    return [*ranges, f"{' AND '.join(passed) or '1 = 1'} OR {column} IS NULL"]

@@ -41,10 +41,20 @@ def test_readers_share_clumped_ids_evenly_and_miss_none(spark, database, readers
     assert max(shares.values()) <= 1.5 * len(rows) / readers
 
 
-def test_keyed_table_is_never_split_by_a_column_that_can_change(spark, database):
-    table = JdbcTable(spark, "stock", COLUMNS, database, key=["name"])
-    table.merge(frame(spark, enumerate("abcdefgh"), COLUMNS))
-    assert len(bag(table.read().select(F.spark_partition_id()))) == 1
+@pytest.mark.parametrize("made_by_others", [False, True])
+def test_text_keyed_table_is_shared_among_readers_by_its_key_alone(spark, database, made_by_others):
+    if made_by_others:
+        execute(spark, database, "CREATE TABLE stock (id BIGINT, name VARCHAR(20))")
+    table = JdbcTable(spark, "stock", COLUMNS, database, key=["name"], connections=4)
+    names = ["", "o'Neil", "Bob", "Bob ", *(f"item {number}'" for number in range(200))]
+    readers = []
+    for first_id in (0, 1000):
+        table.merge(frame(spark, enumerate(names, first_id), COLUMNS))
+        assert bag(table.read()) == Counter(enumerate(names, first_id))
+        readers.append(bag(table.read().select("name", F.spark_partition_id())))
+        names.reverse()
+    assert readers[0] == readers[1]
+    assert max(Counter(reader for _, reader in readers[0]).values()) <= 1.5 * len(names) / 4
 
 
 def test_existing_table_is_used_as_it_is(spark, database):

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from clickwake.plans import matching
 from clickwake.tables import Batch, Console, Journal, ParquetFiles, ParquetTable, TextLog, journal
 from tests.support import bag, frame, land, plan_of
 
@@ -87,6 +88,42 @@ def test_changes_from_actions_are_what_merging_them_does(spark, tmp_path_factory
     assert Counter(change[1:] for change in changes.elements() if change[0][0] == "-") == before - after
 
 
+def test_reading_after_a_small_merge_neither_shuffles_nor_sorts_the_base(spark, tmp_path):
+    table = ParquetTable(spark, "t", COLUMNS, str(tmp_path), ["id"])
+    table.merge(spark.range(1000).selectExpr("id", "string(id % 500) AS name"))
+    table.merge(frame(spark, [(7, "changed", False, 1, 0)], ACTIONS))
+    chosen = table.read().where("name = '7'")
+    above_base, base_scan = plan_of(chosen).split("FileScan")[:2]
+    assert "LeftAnti" in above_base
+    assert [step for step in ("Exchange", "Sort", "Window") if step in above_base] == []
+    assert table.journal.parts()[0].location in base_scan and "EqualTo(name,7)" in base_scan
+    assert bag(chosen) == Counter([(507, "7")])
+
+
+def test_lookup_of_many_keys_sifts_the_table_before_any_shuffle(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_BYTES", 0)
+    table = ParquetTable(spark, "t", COLUMNS, str(tmp_path), ["name"])
+    table.merge(spark.range(1000).selectExpr("id", "nullif(string(id), '0') AS name"))
+    found = table.lookup(frame(spark, [("5",), ("51",), ("5x",), (None,)], "name STRING"))
+    assert bag(found) == Counter([(5, "5"), (51, "51"), (0, None)])
+    sieve, scan = plan_of(found).split("getbit")[1].split("FileScan")[:2]
+    assert "Exchange" not in sieve and "GreaterThanOrEqual(name,5)" in scan
+
+
+def test_loaded_files_that_repeat_a_key_are_reduced(spark, new_table, tmp_path):
+    land(tmp_path / "files", [(1, "a"), (1, "b"), (1, None)], COLUMNS)
+    table = new_table(COLUMNS, ["id"])
+    table.load_files(str(tmp_path / "files"))
+    assert bag(table.read()) == Counter([(1, "b")])
+
+
+def test_ties_compare_as_numbers(spark, new_table):
+    table = new_table(COLUMNS, ["id"])
+    for tie in ("-1, 99", "10, 0", "9, 5", "10, -1"):
+        table.merge(spark.range(1).selectExpr("id", f"'{tie}' AS name", "1 AS _seq", f"array({tie}) AS _tie"))
+    assert bag(table.read()) == Counter([(0, "10, 0")])
+
+
 def test_only_settled_deletes_are_forgotten(spark, tmp_path):
     table = ParquetTable(spark, "t", COLUMNS, str(tmp_path), ["id"])
     table.merge(frame(spark, [(1, "a", False, 1, 0), (2, None, True, 5, 0), (3, None, True, 9, 0)], ACTIONS))
@@ -225,6 +262,27 @@ def test_text_log_gives_back_every_line(spark, tmp_path):
     assert any("1\t+I[7, Bob]" in file.read_text(encoding="utf-8") for file in tmp_path.glob("parts/*/*.txt"))
 
 
-def test_console_takes_any_lines(spark):
-    Console().append(frame(spark, [(2, "+U[Bob, 2]"), (2, "-U[Bob, 1]"), (1, "+I[é, 1]")], "seq BIGINT, line STRING"))
-    Console().append(frame(spark, [], "seq BIGINT, line STRING"))
+def test_text_log_reads_in_order_also_after_compaction(spark, tmp_path, without_coalescing):
+    lines = [(seq, f"{op}[{seq}]") for seq in range(120) for op in ("-U", "+U")]
+    log = TextLog(spark, str(tmp_path))
+
+    def raw_text() -> str:
+        folders = (tmp_path / part.location for part in log.journal.parts())
+        return "".join(file.read_text() for folder in folders for file in sorted(folder.glob("*.txt")))
+
+    for batch in (lines[:40], lines[40:]):
+        log.append(frame(spark, reversed(batch), "seq BIGINT, line STRING").repartition(5))
+    assert raw_text() == (expected := "".join(f"{seq}\t{line}\x1e\n" for seq, line in lines))
+    log.journal.compact()
+    assert raw_text() == expected
+
+
+def test_console_prints_by_position_with_retractions_first(spark, monkeypatch, capsys):
+    def run_here(rows, function, schema):
+        list(function(rows.toArrow().to_batches()))
+        return rows.limit(0)
+
+    lines = frame(spark, [(2, "+U[Bob, 2]"), (2, "-U[Bob, 1]"), (1, "+I[é, 1]")], "seq BIGINT, line STRING")
+    monkeypatch.setattr(type(lines), "mapInArrow", run_here)
+    Console().append(lines)
+    assert capsys.readouterr().out == "+I[é, 1]\n-U[Bob, 1]\n+U[Bob, 2]\n"
