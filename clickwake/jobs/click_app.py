@@ -23,7 +23,7 @@ from clickwake.jobs.settings import (
 from clickwake.operators.binding import bind_by_position
 from clickwake.operators.counts import count_urls
 from clickwake.operators.relational import sql
-from clickwake.streaming.counting import COUNT_COLUMNS, add_to_counts, keep_counts
+from clickwake.streaming.counting import COUNT_COLUMNS, keep_counts
 from clickwake.streaming.ingest import insert_stream
 from clickwake.streaming.printing import print_running_counts
 from clickwake.streaming.progress import Progress
@@ -72,14 +72,13 @@ class ClickApp:
         return insert_stream(self._rows, self.table, self._progress.of("table"), self._quarantine("table"))
 
     def start_counting(self) -> StreamingQuery:
-        progress = self._progress.of("counts")
-        if self.counts.allows_null_keys:
-            return keep_counts(self._clicks, self.counts, progress)
-        return add_to_counts(self._clicks, self.counts, self._quarantine("counts"), progress)
+        return keep_counts(self._clicks, self.counts, self._progress.of("counts"))
 
     def start_printing(self) -> StreamingQuery:
         printer = open_printer(self._spark, self._settings["print"])
-        return print_running_counts(self._clicks, printer, self._progress.of("print"))
+        # The default order is the producer's id, which starts again with each of its runs.
+        allow_late = "order" not in self._settings["print"]
+        return print_running_counts(self._clicks, printer, self._progress.of("print"), allow_late)
 
     def report(self) -> DataFrame:
         """Both tables side by side: each user's stored rows and URLs, and their streamed count."""

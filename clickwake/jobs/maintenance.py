@@ -9,7 +9,8 @@ from clickwake.operators.binding import insert
 from clickwake.operators.events import last_actions
 from clickwake.operators.reconcile import differences
 from clickwake.operators.relational import select, where, where_equal
-from clickwake.operators.screening import set_aside
+from clickwake.operators.screening import screen_keys, set_aside
+from clickwake.plans.groups import one_per_key
 from clickwake.plans.reuse import materialized
 from clickwake.tables import Batch, Sink, Table
 
@@ -29,7 +30,7 @@ def write_back(table: Table, column: str, value: object, batch: Batch | None = N
     The new rows become visible together at the end, so the query never meets its own output.
     """
     table.declare()
-    insert(table, equal_values(table.spark, table.name, column, value), [column], batch=batch)
+    insert(table.name, equal_values(table.spark, table.name, column, value), [column], batch=batch)
 
 
 def catch_up(copy: Table, events: DataFrame, quarantine: Sink) -> None:
@@ -54,12 +55,13 @@ def _source_and_copy(spark: SparkSession, settings: Settings) -> tuple[DataFrame
 
 
 def run_copy(spark: SparkSession, settings: Settings) -> None:
-    """Read `source` once and upsert it into `target` by `key`. Rows only in the target stay."""
+    """Read `source` once and upsert it into `target` as `insert` does. Rows only in the target stay."""
     source, copy = _source_and_copy(spark, settings)
     insert(copy, source, quarantine=open_quarantine(spark, settings.get("quarantine")))
 
 
 def run_repair(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Make `target` equal to `source`, and give the changes that it took."""
+    """Make `target` hold just what `run_copy` takes from `source`, and give the changes that it took."""
     source, copy = _source_and_copy(spark, settings)
-    return repair(copy, source)
+    keyed = set_aside(screen_keys(source, copy.key), open_quarantine(spark, settings.get("quarantine")))
+    return repair(copy, one_per_key(keyed, copy.key))

@@ -14,6 +14,7 @@ from clickwake.jobs.settings import (
     COPY_SETTINGS,
     FEED_SETTINGS,
     Settings,
+    SettingsError,
     check_names,
     open_feed,
     open_printer,
@@ -21,15 +22,15 @@ from clickwake.jobs.settings import (
     open_source,
     open_target,
 )
-from clickwake.operators.decoding import binlog_position, decode_events, numbered_position
+from clickwake.operators.decoding import decode_events
 from clickwake.operators.events import nest_images, screen_events
 from clickwake.operators.screening import accepted
 from clickwake.sources.snapshot import Snapshot, last_position
 from clickwake.streaming.printing import print_table
 from clickwake.streaming.progress import Progress
-from clickwake.streaming.replication import replicate
+from clickwake.streaming.replication import replicate, replicate_keyless
 
-POSITIONS = {"seq": numbered_position, "binlog": binlog_position}
+POSITIONS = ("seq", "binlog")
 
 
 def _is_flat(log: Settings) -> bool:
@@ -49,8 +50,10 @@ def log_events(spark: SparkSession, settings: Settings, streaming: bool = True)
     rows = open_feed(spark, log, streaming)
     if _is_flat(log):
         return screen_events(nest_images(rows, log["before"], log["after"]), settings["key"])
-    position = POSITIONS[log.get("position", "seq")]
-    return decode_events(rows, settings["columns"], settings["key"], log["table"], log["database"], position)
+    if (position := log.get("position", "seq")) not in POSITIONS:
+        raise SettingsError(f"unknown position {position!r}; known are {POSITIONS}")
+    columns, key = settings["columns"], settings["key"]
+    return decode_events(rows, columns, key, log["table"], log["database"], binlog=position == "binlog")
 
 
 def _snapshot(spark: SparkSession, settings: Settings) -> Snapshot | None:
@@ -67,8 +70,26 @@ def _snapshot(spark: SparkSession, settings: Settings) -> Snapshot | None:
     return Snapshot(lambda: last_position(accepted(log_events(spark, settings, streaming=False))), read)
 
 
+def _start_keyless(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    check_names(settings, {"columns", "key", "changelog", "target", "progress"}, {"source", "quarantine", "spark"})
+    check_names(settings["changelog"], set(), FEED_SETTINGS)
+    source = open_source(spark, "source", settings["columns"], settings["source"]) if "source" in settings else None
+    return replicate_keyless(
+        open_feed(spark, settings["changelog"]),
+        open_target(spark, "target", settings["columns"], settings["target"], settings["key"]),
+        open_quarantine(spark, settings.get("quarantine")),
+        Progress(spark, **settings["progress"]),
+        source and source.read,
+    )
+
+
 def start_replication(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Take the snapshot unless saved progress says it was taken, and start following the log."""
+    """Take the snapshot unless saved progress says it was taken, and start following the log.
+
+    A source without a key has a `changelog` in place of the `log`.
+    """
+    if "changelog" in settings:
+        return _start_keyless(spark, settings)
     sink, unused = ("print", {"target", "where"}) if "print" in settings else ("target", set())
     check_names(settings, {"columns", "key", "log", sink, "progress"}, COPY_SETTINGS - unused)
     events, snapshot = log_events(spark, settings), _snapshot(spark, settings)

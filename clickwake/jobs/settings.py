@@ -30,7 +30,7 @@ Settings = Mapping[str, Any]
 
 FEED_SETTINGS = {"format", "path", "columns", "options", "select"}
 # The jobs that make a keyed copy share one settings file.
-COPY_SETTINGS = {"columns", "key", "source", "target", "log", "where", "print", "quarantine", "progress", "spark"}
+COPY_SETTINGS = set("columns key source target log changelog where print quarantine progress spark".split())
 
 
 class SettingsError(ValueError):

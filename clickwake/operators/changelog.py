@@ -62,24 +62,45 @@ def materialize(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return last.where("row IS NOT NULL").select("row.*")
 
 
-def _balances(changes: DataFrame, *more: Column) -> DataFrame:
-    """Each distinct row with `_balance`, its additions less its retractions; repeats count once."""
-    return changes.distinct().groupBy(*row_columns(changes)).agg(F.sum(sign()).alias("_balance"), *more)
+def _balance() -> Column:
+    return F.sum(sign()).alias("_balance")
 
 
-def materialize_newest_live(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A keyed table from a source that repeats keys: each key's newest row that is still there.
+def tally(changes: DataFrame) -> DataFrame:
+    """Each distinct row with `_balance`, its additions less its retractions, and when it was last added.
 
-    Deleting the newer of two rows with one key brings the older one back.
+    `_added` is the position of any addition, and `_updated` that of a `+U`. Two plain maxima keep
+    this a hash aggregation, where the maximum of a struct would sort.
     """
-    # Two plain maxima keep this a hash aggregation, where the maximum of a struct would sort.
     added = F.expr(f"max(IF(op IN {ADDITIONS}, seq, NULL)) AS _added")
     updated = F.expr("max(IF(op = '+U', seq, NULL)) AS _updated")
-    live = _balances(changes, added, updated).where("_balance > 0")
-    newest = F.max_by(F.struct(*row_columns(changes)), F.expr("struct(_added, _added <=> _updated)"))
-    return live.groupBy(*key).agg(newest.alias("row")).select("row.*")
+    return changes.groupBy(*row_columns(changes)).agg(_balance(), added, updated)
+
+
+def _tallied_columns(tallies: DataFrame) -> list[str]:
+    return [name for name in tallies.columns if name not in ("_balance", "_added", "_updated")]
+
+
+def combine_tallies(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    totals = F.expr("sum(_balance) AS _balance"), F.expr("max(_added) AS _added"), F.expr("max(_updated) AS _updated")
+    return earlier.unionByName(later).groupBy(*_tallied_columns(later)).agg(*totals)
+
+
+def newest_live(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row that was added last and is still there. `+U` beats `+I`, and then the greater row wins."""
+    row = F.struct(*_tallied_columns(tallies)).alias("row")
+    newest = F.max(F.struct("_added", F.expr("_added <=> _updated"), row))
+    return tallies.where("_balance > 0").groupBy(*key).agg(newest.alias("newest")).select("newest.row.*")
+
+
+def materialize_newest_live(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A keyed table from a source that repeats keys: each key's newest row that is still there.
+
+    Deleting the newer of two rows with one key brings the older one back. Repeated changes count once.
+    """
+    return newest_live(tally(changes.distinct()), key)
 
 
 def rebuild_keyless(changes: DataFrame) -> DataFrame:
-    """A table without a key: each row as often as it was added and not retracted."""
-    return repeat_rows(_balances(changes), "_balance")
+    """A table without a key: each row as often as it was added and not retracted. Repeated changes count once."""
+    return repeat_rows(changes.distinct().groupBy(*row_columns(changes)).agg(_balance()), "_balance")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.changes import is_known_kind, sign, transition
+from clickwake.functions.changes import is_addition, is_known_kind, sign, transition
 from clickwake.functions.hashing import fingerprint
 from clickwake.plans.ordered import KeyedOrder
 
@@ -79,6 +79,16 @@ def count_steps(changes: DataFrame) -> DataFrame:
     return _count_transitions(net_counts(known.distinct(), "seq"), KeyedOrder.balanced_for(known, ["user_name"], "seq"))
 
 
+def replay_counts(changes: DataFrame) -> DataFrame:
+    """From the changelog of a running count, in any order: each user's last `url_count`, and how it came about."""
+    return changes.groupBy("user_name").agg(
+        F.max_by("url_count", F.when(is_addition(), F.col("seq"))).alias("url_count"),
+        F.expr("count_if(op = '-U') AS retractions"),
+        F.expr("min(IF(op = '+I', seq, NULL)) AS first_seq"),
+        F.expr("max(seq) AS last_seq"),
+    )
+
+
 def greatest_counts(counts: DataFrame, size: int) -> DataFrame:
     """The `size` greatest counts. Ties go by name, with null last."""
     return counts.orderBy(F.desc("url_count"), F.asc_nulls_last("user_name")).limit(size)

@@ -112,7 +112,7 @@ def live_net_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the counts per user over a changelog stream, where changes also take counts down."""
     work = Workspace(spark)
     counts = work.result_table(NET_COUNT_COLUMNS, ["user_name"])
-    await_all(keep_net_counts(Shop(spark, sf_dir).stream("click_changelog"), counts, work.progress()))
+    await_all(*keep_net_counts(Shop(spark, sf_dir).stream("click_changelog"), counts, work.progress()))
     return counts.read()
 
 

@@ -7,16 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwake.operators.counts import count_urls, running_counts
+from clickwake.operators.counts import count_urls, replay_counts, running_counts
 from clickwake.operators.visits import VISIT_COLUMNS, VISIT_KEY
 from clickwake.queries.shop import Shop
 from clickwake.queries.workspace import Workspace
 from clickwake.streaming import counting
 from clickwake.streaming.counting import COUNT_COLUMNS
+from clickwake.streaming.handoff import append_changes
+from clickwake.streaming.ingest import upsert_aggregate
 from clickwake.streaming.printing import print_running_counts
 from clickwake.streaming.progress import Progress, await_all
 from clickwake.streaming.visits import keep_visits
-from clickwake.tables import Table
+from clickwake.tables import Outbox, Table
+
+COUNT_CHANGE_COLUMNS = f"op STRING, seq BIGINT, {COUNT_COLUMNS}"
 
 STORED_COUNTS_SQL = "SELECT user_name, count(url) AS url_count FROM click_records GROUP BY user_name"
 STREAMED_COUNTS_SQL = "SELECT username AS user_name, count(url) AS url_count FROM click_events GROUP BY username"
@@ -38,6 +42,11 @@ COUNT_LINES_SQL = f"""
 SELECT seq AS arrival_no, op || '[' || coalesce(user_name, 'null') || ', ' || url_count || ']' AS line
 FROM ({COUNT_CHANGES_SQL})
 """
+REPLAYED_COUNTS_SQL = f"""
+SELECT user_name, max(url_count) AS url_count, count(*) FILTER (op = '-U') AS retractions,
+       min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({COUNT_CHANGES_SQL}) GROUP BY user_name
+"""
 TOP_USERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY url_count DESC, user_name NULLS LAST) AS INTEGER) AS place, user_name, url_count
 FROM ({STREAMED_COUNTS_SQL}) QUALIFY place <= 10
@@ -118,7 +127,7 @@ def stored_then_live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     work, shop = Workspace(spark), Shop(spark, sf_dir)
     counts = work.table("user_counts", COUNT_COLUMNS, ["user_name"])
     stored, clicks = shop.read("click_records"), shop.clicks(streaming=True)
-    await_all(counting.add_to_counts(clicks, counts, work.quarantine(), work.progress(), stored))
+    await_all(*counting.add_to_counts(clicks, counts, work.quarantine(), work.progress(), stored))
     return counts.read()
 
 
@@ -126,6 +135,27 @@ def print_live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print every change of a user's count to a text log, with the retraction of its old value."""
     work = Workspace(spark)
     log = work.text_log()
-    clicks = Shop(spark, sf_dir).clicks(streaming=True, in_order=True)
+    clicks = Shop(spark, sf_dir).clicks_in_order(work.progress())
     await_all(print_running_counts(clicks, log, work.progress()))
     return log.read().withColumnRenamed("seq", "arrival_no")
+
+
+def follow_count_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream every step of the running count to a consumer, which keeps its own table from those alone."""
+    work = Workspace(spark)
+    producing, consuming = work.progress().of("count"), work.progress().of("consumer")
+    changes = Outbox(spark, work.path("changes"), COUNT_CHANGE_COLUMNS)
+    replayed = replay_counts(changes.follow())
+    table = work.result_table(replayed.schema, ["user_name"])
+    count = counting.for_each_count_change(Shop(spark, sf_dir).clicks_in_order(producing), changes.append, producing)
+    await_all(*producing.chain(count, lambda: upsert_aggregate(replayed, table, consuming)))
+    return table.read()
+
+
+def count_changes_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log the running count as a compact changelog, with at most one update per user and micro-batch."""
+    work = Workspace(spark)
+    changes = work.result_table(COUNT_CHANGE_COLUMNS)
+    counts = count_urls(Shop(spark, sf_dir).clicks(streaming=True))
+    await_all(append_changes(counts, ["user_name"], changes, work.progress()))
+    return changes.read()

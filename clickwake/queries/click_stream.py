@@ -2,47 +2,36 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwake.jobs.click_app import CLICK_COLUMNS, STREAM_VIEW, ClickApp
 from clickwake.operators.decoding import decode_records
 from clickwake.operators.relational import sql
-from clickwake.operators.screening import accepted
-from clickwake.queries.shop import CHOSEN_USER, CLICK_KEY, Shop
+from clickwake.operators.screening import accepted, rejected
+from clickwake.queries.shop import CHOSEN_USER, CLICK_KEY, Shop, no_repeats_sql
 from clickwake.queries.stored_clicks import CLICK_TABLE, WRITTEN_BACK_SQL, click_table
 from clickwake.queries.workspace import Workspace
-from clickwake.sources.generator import URLS, USERS, draw_clicks
+from clickwake.session import batch_bytes
 from clickwake.sources.replay import replay_parquet
 from clickwake.storage import Folder
 from clickwake.streaming.handoff import append_and_follow
-from clickwake.streaming.ingest import append_once_each, for_each_screened, insert_stream
+from clickwake.streaming.ingest import append_once_each, append_stream, insert_stream
 from clickwake.streaming.printing import print_clicks
 from clickwake.streaming.progress import await_all
 from clickwake.streaming.replication import replicate_inserts
 
 RECORD_COLUMNS = "user STRING, url STRING, id INT"
 REPLAYED_COLUMNS = "arrival_no BIGINT, username STRING, url STRING, id BIGINT"
-REPLAY_BATCHES = 3
-MIN_BYTES_PER_READER = 1 << 20
-SEED = 42
 
 STREAMED_CLICKS_SQL = "SELECT username, url, id FROM click_events"
 STREAMED_USERS_AND_URLS_SQL = "SELECT username, url FROM click_events"
 REPLAYED_CLICKS_SQL = "SELECT arrival_no, username, url, id FROM click_events"
 APPENDED_CLICKS_SQL = "SELECT id AS record_id, username AS user_name, url FROM click_events"
-STAND_IN_CLICKS_SQL = f"""
-SELECT {list(USERS)}[1 + CAST('0x' || left(md5('{SEED}:user:' || arrival_no), 8) AS BIGINT) % {len(USERS)}] AS username,
-       {list(URLS)}[1 + CAST('0x' || left(md5('{SEED}:url:' || arrival_no), 8) AS BIGINT) % {len(URLS)}] AS url,
-       arrival_no AS id
-FROM click_events
-"""
-FITTING_RECORDS_SQL = r"""
+FITTING_RECORDS_SQL = f"""
 WITH objects AS (SELECT line_no, CASE WHEN json_valid(payload) THEN payload END AS doc FROM click_lines)
 SELECT line_no, doc ->> '$.user' AS username, doc ->> '$.url' AS url, TRY_CAST(doc ->> '$.id' AS INTEGER) AS id
 FROM objects
-WHERE json_type(doc) = 'OBJECT'
+WHERE json_type(doc) = 'OBJECT' AND {no_repeats_sql("doc", "user", "url", "id")}
   AND coalesce(json_type(doc, '$.user'), 'NULL') IN ('NULL', 'VARCHAR')
   AND coalesce(json_type(doc, '$.url'), 'NULL') IN ('NULL', 'VARCHAR')
   AND (coalesce(json_type(doc, '$.id'), 'NULL') = 'NULL'
@@ -76,28 +65,21 @@ FROM stored LEFT JOIN counted ON user_name IS NOT DISTINCT FROM username
 """
 
 
-def stand_in_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Draw a made-up click for each real arrival: a load test of true size without personal data."""
-    return draw_clicks(Shop(spark, sf_dir).read("click_events").selectExpr("arrival_no AS id"), SEED)
-
-
 def replay_with_cancel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Serve the clicks from a user-written source, cancel it part-way, and let a restart finish."""
-    work, files = Workspace(spark), Folder(spark, Shop(spark, sf_dir).path("click_events"))
-    portion = math.ceil(files.size() / REPLAY_BATCHES)
-    readers = min(portion // MIN_BYTES_PER_READER + 1, spark.sparkContext.defaultParallelism)
-    cursor = Folder(spark, work.path("cursor")).uri()
-    clicks = replay_parquet(spark, files.uri(), REPLAYED_COLUMNS, cursor, portion, readers)
+    work, files = Workspace(spark), Shop(spark, sf_dir).path("click_events")
+    readers, progress = spark.sparkContext.defaultParallelism, work.progress(every="0 seconds")
+    clicks = replay_parquet(spark, files, REPLAYED_COLUMNS, work.path("cursor"), batch_bytes(spark), readers)
     sink = clicks.writeStream.format("parquet").option("path", work.path("received"))
 
-    # At this pace the first run serves one portion at once, and is cancelled long before its end.
-    cancelled = work.progress(every="1 hour").start(sink)
+    # Spark logs a micro-batch's offsets as it begins, so the cancel falls in the middle of the first.
+    cancelled, begun = progress.start(sink), Folder(spark, f"{progress.path}/offsets")
     try:
-        while cancelled.lastProgress is None:
-            cancelled.awaitTermination(0.02)
+        while not begun.has("0") and not cancelled.awaitTermination(0.02):
+            pass
     finally:
         cancelled.stop()
-    resumed = work.progress(every="0 seconds").start(sink)
+    resumed = progress.start(sink)
     try:
         resumed.processAllAvailable()
     finally:
@@ -112,8 +94,12 @@ def type_raw_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
         "line_no", "record.user AS username", "record.url", "record.id", "payload", "_reason"
     )
     accepted(records).drop("payload").createOrReplaceTempView("typed_clicks")
-    result = work.result_table(spark.table("typed_clicks").schema)
-    await_all(for_each_screened(records, result.append, work.quarantine(), work.progress(), cache=True))
+    typed = spark.table("typed_clicks")
+    result = work.result_table(typed.schema)
+    await_all(
+        append_stream(typed, result, work.progress().of("typed")),
+        append_stream(rejected(records), work.quarantine(), work.progress().of("rejected")),
+    )
     return result.read()
 
 
@@ -163,8 +149,8 @@ def ingest_each_click_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a stream that is delivered at least once, keeping each click's first delivery."""
     work = Workspace(spark)
     table = work.table(CLICK_TABLE, f"arrival_no BIGINT, run_id BIGINT, {CLICK_COLUMNS}")
-    received = Shop(spark, sf_dir).stream("click_events", in_order=True)
-    clicks = received.withColumnsRenamed({"id": "record_id", "username": "user_name"}).select(table.columns)
+    received = Shop(spark, sf_dir).clicks_in_order(work.progress())
+    clicks = received.withColumnsRenamed({"seq": "arrival_no", "id": "record_id"}).select(table.columns)
     await_all(append_once_each(clicks, table, ["run_id", "record_id"], "arrival_no", work.progress()))
     return table.read()
 
@@ -189,7 +175,7 @@ def print_click_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _run_click_app(work: Workspace, shop: Shop, **more: object) -> DataFrame:
-    sinks = {"table": work.table_settings(CLICK_TABLE), "counts": {"path": work.path("counts")}}
+    sinks = {"table": work.table_settings(CLICK_TABLE), "counts": work.table_settings("user_counts")}
     app = ClickApp(work.spark, {"clicks": shop.feed("click_events"), **sinks, **work.job_settings(), **more})
     await_all(*app.start())
     return app.report()

@@ -62,6 +62,17 @@ SELECT record_id // {RANGE_WIDTH} - if(record_id % {RANGE_WIDTH} < 0, 1, 0) AS r
        bool_and(in_source = in_copy) AS in_sync
 FROM sides GROUP BY range_no
 """
+KEYLESS_COPY_SQL = """
+WITH changes AS (
+    SELECT NULL AS seq, '+I' AS op, record_id, user_name, url FROM click_records
+    UNION ALL
+    SELECT DISTINCT seq, op, record_id, user_name, url FROM click_changelog WHERE op IN ('+I', '+U', '-U', '-D')),
+live_additions AS (
+    SELECT * FROM changes WHERE record_id IS NOT NULL
+    QUALIFY sum(if(op[1] = '+', 1, -1)) OVER (PARTITION BY record_id, user_name, url) > 0 AND op[1] = '+')
+SELECT record_id, user_name, url FROM live_additions
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, op DESC, user_name DESC, url DESC) = 1
+"""
 
 
 def _stale_copy(work: Workspace, shop: Shop) -> Table:
@@ -95,6 +106,16 @@ def replicate_onto_stale_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return copy.read()
 
 
+def replicate_keyless_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replicate a table whose ids repeat or are null into a copy that holds each id's newest live row."""
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
+    copy = work.table(COPY, CLICK_COLUMNS, CLICK_KEY)
+    source = {"source": {"files": shop.path("click_records")}, "changelog": shop.feed("click_changelog")}
+    settings = {"columns": CLICK_COLUMNS, "key": CLICK_KEY, "target": work.table_settings(COPY), **work.job_settings()}
+    await_all(start_replication(spark, settings | source))
+    return copy.read()
+
+
 def replicate_one_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replicate the id and URL of one user's rows, while updates move rows in and out."""
     work, shop = Workspace(spark), Shop(spark, sf_dir)

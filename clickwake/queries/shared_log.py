@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwake.jobs.click_app import CLICK_COLUMNS
 from clickwake.jobs.replication import start_replication
+from clickwake.jobs.settings import Settings
 from clickwake.operators.decoding import decode_events, keyed_by_database
 from clickwake.operators.events import last_actions, to_changelog
 from clickwake.operators.screening import Refuse, rejected, set_aside
 from clickwake.plans.reuse import materialized
-from clickwake.queries.shop import CLICK_KEY, Shop
+from clickwake.queries.shop import CLICK_KEY, Shop, no_repeats_sql
 from clickwake.queries.workspace import Workspace
+from clickwake.streaming.joining import LoggedTable, keep_with_owner_counts
 from clickwake.streaming.progress import await_all
 from clickwake.streaming.routing import route_tables, routed_lines
 
 DATABASE, TABLE = "test", "click"
+CLICKS = LoggedTable(DATABASE, TABLE, CLICK_COLUMNS, CLICK_KEY)
+WISHES = LoggedTable(DATABASE, "wish_list", "wish_id BIGINT, owner STRING, amount BIGINT", ["wish_id"])
 
 _CHECKED_LINES_SQL = """
 WITH documents AS (SELECT line_no, payload, CASE WHEN json_valid(payload) THEN payload END AS doc FROM cdc_lines),
@@ -68,6 +72,61 @@ FROM lines l
 """
 
 
+def _typed_sql(json: str, kind: str) -> str:
+    accepted = "('VARCHAR')" if kind == "STRING" else "('BIGINT', 'UBIGINT')"
+    return f"if(json_type({json}) IN {accepted}, TRY_CAST(({json}) ->> '$' AS {kind}), NULL)"
+
+
+def _usable_steps_sql(lines: str, table: LoggedTable, position: str, is_sound: str) -> str:
+    """Views of a table's `final_rows` and `unusable` lines. `position` is a list of integers in terms of `doc`."""
+    kinds, [key] = dict(map(str.split, table.columns.split(","))), table.key
+    values = (f"""{_typed_sql(f"image -> '{name}'", kind)} AS {name}""" for name, kind in kinds.items())
+    fitting = (f"({name} IS NOT NULL OR coalesce(json_type(image -> '{name}'), 'NULL') = 'NULL')" for name in kinds)
+    return f"""
+    WITH named AS (
+        SELECT *, {_typed_sql("doc -> '$.source.db'", "STRING")} AS db,
+               {_typed_sql("doc -> '$.source.table'", "STRING")} AS table_name,
+               if(db || table_name IS NOT NULL AND {no_repeats_sql("doc", "source")}
+                  AND {no_repeats_sql("doc -> 'source'", "db", "table")},
+                  db = '{table.database}' AND table_name = '{table.name}', NULL) AS is_ours
+        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM {lines})),
+    events AS (
+        SELECT line_no, doc, doc ->> 'op' AS op, {position} AS place FROM named
+        WHERE is_ours AND {no_repeats_sql("doc", "op")} AND {is_sound} AND list_count(place) = len(place)),
+    images AS (
+        SELECT *, false AS writes, doc -> 'before' AS image, {no_repeats_sql("doc", "before")} AS is_single
+        FROM events WHERE op IN ('u', 'd')
+        UNION ALL
+        SELECT *, true, doc -> 'after', {no_repeats_sql("doc", "after")} FROM events WHERE op IN ('c', 'r', 'u')),
+    steps AS (
+        SELECT line_no, place, writes, {", ".join(values)} FROM images
+        QUALIFY bool_and({key} IS NOT NULL AND is_single AND {no_repeats_sql("image", *kinds)}
+                         AND {" AND ".join(fitting)}) OVER (PARTITION BY line_no)),
+    final_rows AS (
+        SELECT {", ".join(kinds)} FROM steps
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY place DESC, line_no DESC, writes DESC) = 1 AND writes),
+    unusable AS (SELECT line_no, payload FROM named ANTI JOIN steps USING (line_no) WHERE is_ours IS NOT FALSE)
+    """
+
+
+_BINLOG_PLACE_SQL = rf"""[
+    TRY_CAST(regexp_extract({_typed_sql("doc -> '$.source.file'", "STRING")}, '\.([0-9]{{1,18}})$', 1) AS BIGINT),
+    {_typed_sql("doc -> '$.source.pos'", "BIGINT")}, {_typed_sql("doc -> '$.source.row'", "BIGINT")},
+    if((doc ->> 'op') = 'r', 0, 1)]"""
+_BY_BINLOG = _BINLOG_PLACE_SQL, no_repeats_sql("doc -> 'source'", "file", "pos", "row")
+_BY_SEQ = f"""[{_typed_sql("doc -> 'seq'", "BIGINT")}]""", no_repeats_sql("doc", "seq")
+_BINLOG_SQL = _usable_steps_sql("binlog_lines", CLICKS, *_BY_BINLOG)
+_CLICKS_SQL, _WISHES_SQL = (_usable_steps_sql("cdc_lines", table, *_BY_SEQ) for table in (CLICKS, WISHES))
+BINLOG_ROWS_SQL = f"{_BINLOG_SQL} SELECT * FROM final_rows"
+UNUSABLE_BINLOG_LINES_SQL = f"{_BINLOG_SQL} SELECT * FROM unusable"
+UNUSABLE_CLICKS_AND_WISHES_SQL = f"({_CLICKS_SQL} SELECT * FROM unusable) UNION ({_WISHES_SQL} SELECT * FROM unusable)"
+WISHES_WITH_COUNTS_SQL = f"""
+SELECT wish_id, owner, amount, count(url) AS url_count
+FROM ({_WISHES_SQL} SELECT * FROM final_rows) LEFT JOIN ({_CLICKS_SQL} SELECT * FROM final_rows) ON owner = user_name
+GROUP BY ALL
+"""
+
+
 def _events(shop: Shop, database: str | None) -> DataFrame:
     return decode_events(shop.read("cdc_lines"), CLICK_COLUMNS, CLICK_KEY, TABLE, database)
 
@@ -88,16 +147,34 @@ def decode_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return to_changelog(set_aside(events, Workspace(spark).quarantine()), "line_no")
 
 
-def replicate_from_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replicate the click table from the raw log, which begins with its snapshot."""
+def _replicated(spark: SparkSession, lines: Settings) -> DataFrame:
     work = Workspace(spark)
     copy = work.table("click_copy", CLICK_COLUMNS, CLICK_KEY)
-    log = {**Shop(spark, sf_dir).feed("cdc_lines"), "database": DATABASE, "table": TABLE, "tie": "line_no"}
+    log = {**lines, "database": DATABASE, "table": TABLE, "tie": "line_no"}
     settings = {"columns": CLICK_COLUMNS, "key": CLICK_KEY, "log": log, "target": work.table_settings(copy.name)}
     await_all(start_replication(spark, settings | work.job_settings()))
     return copy.read()
 
 
+def replicate_from_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replicate the click table from the raw log, which begins with its snapshot."""
+    return _replicated(spark, Shop(spark, sf_dir).feed("cdc_lines"))
+
+
+def replicate_from_binlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replicate the click table from a log reader's lines, ordered by log file, offset and row."""
+    return _replicated(spark, {**Shop(spark, sf_dir).feed("binlog_lines"), "position": "binlog"})
+
+
+def join_wishes_to_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep each wish with its owner's current number of clicked URLs, while both tables change."""
+    work, lines = Workspace(spark), Shop(spark, sf_dir).stream("cdc_lines")
+    view = work.table("wish_view", f"{WISHES.columns}, url_count BIGINT", WISHES.key)
+    job = keep_with_owner_counts(lines, CLICKS, WISHES, "owner", view, work.quarantine(), work.progress(), "line_no")
+    await_all(job)
+    return view.read()
+
+
 def merge_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replicate the click tables of all databases into one copy, keyed by database and id."""
     work = Workspace(spark)

@@ -11,7 +11,10 @@ from clickwake.jobs.settings import Settings, open_feed
 from clickwake.operators.events import nest_images, screen_events
 from clickwake.operators.screening import accepted, set_aside
 from clickwake.operators.timeline import Timeline
+from clickwake.session import batch_bytes
 from clickwake.sources.snapshot import Snapshot
+from clickwake.streaming.ordering import stream_in_order
+from clickwake.streaming.progress import Progress
 from clickwake.tables import Sink
 
 SCHEMAS = {
@@ -32,15 +35,17 @@ SCHEMAS = {
     "click_replica": CLICK_COLUMNS,
     # A server's log of many tables, landed as JSON lines.
     "cdc_lines": "line_no BIGINT, payload STRING",
+    # Another server's binary log, as a log reader lands it.
+    "binlog_lines": "line_no BIGINT, payload STRING",
 }
 CLICK_KEY = ["record_id"]
+CLICK_NAMES = {"arrival_no": "seq", "username": "user_name"}
 BINLOG_IMAGES = {
     "before": {"record_id": "before_id", "user_name": "before_user", "url": "before_url"},
     "after": {"record_id": "after_id", "user_name": "after_user", "url": "after_url"},
 }
 # The user whose rows the filtering queries pick.
 CHOSEN_USER = "Bob"
-BATCH_BYTES_PER_CORE = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -53,25 +58,26 @@ class Shop:
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
-    def feed(self, table: str, in_order: bool = False) -> Settings:
-        """A table as a stream, worked off in micro-batches of a size that suits the cluster.
-
-        Its files lie in no order, so a job that needs rows `in_order` gets all waiting files at once.
-        """
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        options = {} if in_order else {"maxBytesPerTrigger": batch_bytes}
+    def feed(self, table: str) -> Settings:
+        """A table as a stream, worked off in micro-batches of a size that suits the cluster."""
+        options = {"maxBytesPerTrigger": batch_bytes(self.spark)}
         return {"path": self.path(table), "columns": SCHEMAS[table], "options": options}
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, in_order: bool = False) -> DataFrame:
-        return open_feed(self.spark, self.feed(table, in_order))
+    def stream(self, table: str) -> DataFrame:
+        return open_feed(self.spark, self.feed(table))
 
-    def clicks(self, streaming: bool = False, in_order: bool = False) -> DataFrame:
+    def clicks(self, streaming: bool = False) -> DataFrame:
         """The click stream under the names that the operators use."""
-        received = self.stream("click_events", in_order) if streaming else self.read("click_events")
-        return received.withColumnsRenamed({"arrival_no": "seq", "username": "user_name"})
+        received = self.stream("click_events") if streaming else self.read("click_events")
+        return received.withColumnsRenamed(CLICK_NAMES)
+
+    def clicks_in_order(self, progress: Progress) -> DataFrame:
+        """The same stream for a job that needs it in the order of arrival, in which its files need not lie."""
+        received = stream_in_order(self.path("click_events"), SCHEMAS["click_events"], "arrival_no", progress)
+        return received.withColumnsRenamed(CLICK_NAMES)
 
     def binlog(self, streaming: bool = False) -> DataFrame:
         """The keyed table's log as screened events."""
@@ -88,6 +94,12 @@ class Shop:
         return Timeline(snapshot.rows(), snapshot.position(), events, CLICK_KEY)
 
 
+def no_repeats_sql(json: str, *names: str) -> str:
+    """DuckDB's SQL for whether a JSON object holds each of the names once at most."""
+    found = f"list_filter(json_keys({json}), lambda name: name IN {list(names)})"
+    return f"len({found}) = list_unique({found})"
+
+
 # Common table expressions for the keyed table's log. `steps` has one row per removal or write,
 # which take effect in the order of `seq` and then `writes`.
 BINLOG_VIEWS_SQL = """

@@ -11,6 +11,8 @@ from clickwake.operators.relational import select, sql, where_equal
 from clickwake.queries.shop import CHOSEN_USER, CLICK_KEY, Shop
 from clickwake.queries.workspace import Workspace
 from clickwake.streaming.handoff import to_append_stream, to_changelog_stream
+from clickwake.streaming.ingest import insert_stream
+from clickwake.streaming.progress import await_all
 from clickwake.tables import Table
 
 CLICK_TABLE = "click"
@@ -26,6 +28,14 @@ FITTING_CLICKS_SQL = """
 SELECT CAST(id AS INTEGER) AS record_id, username AS user_name, url
 FROM click_events WHERE id IS NULL OR id BETWEEN -2147483648 AND 2147483647
 """
+STAGED_COUNTS_SQL = f"""
+WITH streamed AS ({STORED_AND_STREAMED_SQL}),
+stages AS (
+    SELECT 0 AS stage, user_name, url FROM click_records
+    UNION ALL SELECT unnest([1, 2]), user_name, url FROM streamed
+    UNION ALL SELECT 2, user_name, NULL FROM streamed WHERE user_name = '{CHOSEN_USER}')
+SELECT stage, user_name, count(*) AS row_count, count(url) AS url_count FROM stages GROUP BY ALL
+"""
 
 
 def click_table(work: Workspace, shop: Shop, flush_rows: int | None = None) -> Table:
@@ -86,6 +96,24 @@ def write_back_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def insert_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Insert a stream and then a query's result by the table's name alone, and count by that name after each."""
+    work, shop = Workspace(spark), Shop(spark, sf_dir)
+    click_table(work, shop)
+    seen = work.result_table("stage INT, user_name STRING, row_count BIGINT, url_count BIGINT")
+
+    def look(stage: int) -> None:
+        counts = "user_name, count(*) AS row_count, count(url) AS url_count"
+        seen.append(sql(spark, f"SELECT {stage} AS stage, {counts} FROM {CLICK_TABLE} GROUP BY user_name"))
+
+    look(0)
+    await_all(insert_stream(shop.stream("click_events").select("id", "username", "url"), CLICK_TABLE, work.progress()))
+    look(1)
+    insert(CLICK_TABLE, equal_values(spark, CLICK_TABLE, "user_name", CHOSEN_USER), ["user_name"])
+    look(2)
+    return seen.read()
+
+
 def stream_query_result(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a consumer receives when a query on the click table is handed on as inserts."""
     work = Workspace(spark)

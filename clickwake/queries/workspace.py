@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,10 +15,11 @@ from clickwake.streaming.progress import Progress, await_all
 from clickwake.tables import Journal, ParquetTable, Table, TextLog
 
 DATABASE_SETTINGS = "spark.clickwake.database"
+FOLDER_SETTING = "spark.clickwake.workspace"
 
 
 class Workspace:
-    """A new folder under `spark.checkpoint.dir`.
+    """A new folder under `spark.checkpoint.dir`, or the one that `spark.clickwake.workspace` names.
 
     Click tables and their copies are kept there too, unless the session names a database for them
     in `spark.clickwake.database.url`, with `.user` and `.password`.
@@ -26,8 +27,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._root = scratch_folder(spark, "query")
-        self._suffix = uuid4().hex[:12]
+        self._root = spark.conf.get(FOLDER_SETTING, None) or scratch_folder(spark, "query")
+        self._suffix = sha256(self._root.encode()).hexdigest()[:12]
 
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
@@ -65,9 +66,9 @@ class Workspace:
         return {"quarantine": {"path": self.path("quarantine")}, "progress": {"path": self.path("progress")}}
 
     def store(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Write rows as the result table and read it back."""
+        """Write rows, whose keys are distinct, as the result table and read it back."""
         result = self.result_table(rows.schema, key)
-        result.put(rows)
+        (result.merge if key else result.append)(rows)
         return result.read()
 
     def consume(self, stream: DataFrame) -> DataFrame:

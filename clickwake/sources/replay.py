@@ -1,7 +1,8 @@
 """A stream source written in Python, which replays Parquet files at a chosen pace.
 
-Spark's file source hands out whole files. This one cuts through them, so that a large archive
-can be fed to a job in even portions. It is also the pattern for plugging in any other source.
+Spark's file source hands out whole files. This one cuts them between row groups, so that a
+large archive can be fed to a job in even portions.
+It is also the pattern for plugging in any other source.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import posixpath
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import urlparse
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.fs
@@ -22,12 +23,15 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickwake import storage
+from clickwake.storage import Folder, arrow_location
+
 ROWS_PER_ARROW_BATCH = 32_768
 
 
 @dataclass
 class _Stretch(InputPartition):
-    """Bytes `start` to `end` of a file of `size` bytes, standing for the same share of its rows."""
+    """Bytes `start` to `end` of a file of `size` bytes, standing for the row groups that start in that share."""
 
     path: str
     start: int
@@ -35,16 +39,8 @@ class _Stretch(InputPartition):
     size: int
 
 
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a URI as Spark writes it."""
-    parts = urlparse(uri)
-    if parts.scheme in ("", "file"):
-        return pyarrow.fs.LocalFileSystem(), parts.path
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _data_files(uri: str) -> list[tuple[str, int]]:
-    files, root = _locate(uri)
+    files, root = arrow_location(uri)
     top = files.get_file_info(root)
     if top.is_file:
         return [(top.path, top.size)]
@@ -76,7 +72,7 @@ class _ReplayReader(DataSourceStreamReader):
 
         Spark does not tell a restarted source where it stopped, and offsets must never go back.
         """
-        files, cursor = _locate(self._cursor_uri)
+        files, cursor = arrow_location(self._cursor_uri)
         if self._offered is None:
             files.create_dir(cursor)
             marks = files.get_file_info(pyarrow.fs.FileSelector(cursor))
@@ -88,7 +84,7 @@ class _ReplayReader(DataSourceStreamReader):
         return {"bytes": self._offered}
 
     def partitions(self, start: dict, end: dict) -> list[_Stretch]:
-        step = max(math.ceil((end["bytes"] - start["bytes"]) / self._readers), 1)
+        step = math.ceil(self._bytes_per_batch / self._readers)
         stretches, passed = [], 0
         for path, size in self._files():
             first, last = max(start["bytes"] - passed, 0), min(end["bytes"] - passed, size)
@@ -97,22 +93,15 @@ class _ReplayReader(DataSourceStreamReader):
         return stretches
 
     def read(self, partition: _Stretch) -> Iterator[pa.RecordBatch]:
-        files, _ = _locate(self._uri)
+        files, _ = arrow_location(self._uri)
         with pyarrow.parquet.ParquetFile(partition.path, filesystem=files) as file:
             rows = file.metadata.num_rows
             first, last = rows * partition.start // partition.size, rows * partition.end // partition.size
-            group_end = 0
-            for group in range(file.num_row_groups):
-                at, group_end = group_end, group_end + file.metadata.row_group(group).num_rows
-                if max(at, first) >= min(group_end, last):
-                    continue
-                for chunk in file.iter_batches(ROWS_PER_ARROW_BATCH, [group], self._schema.names):
-                    wanted = chunk[max(first - at, 0) : last - at]
-                    if wanted.num_rows:
-                        yield wanted.cast(self._schema)
-                    at += chunk.num_rows
-                    if at >= last:
-                        break
+            sizes = (file.metadata.row_group(group).num_rows for group in range(file.num_row_groups))
+            starts = accumulate(sizes, initial=0)
+            if groups := [group for group, start in enumerate(starts) if first <= start < last]:
+                for chunk in file.iter_batches(ROWS_PER_ARROW_BATCH, groups, self._schema.names):
+                    yield chunk.cast(self._schema)
 
     def _files(self) -> list[tuple[str, int]]:
         if self._listed is None:
@@ -142,13 +131,16 @@ def replay_parquet(
 ) -> DataFrame:
     """Stream the declared columns of Parquet files that no longer change.
 
-    Each micro-batch is shared among `readers` tasks. The source keeps its place in the shared
-    folder `cursor`, so a query can be cancelled with `stop()` and started again at any time.
+    A full micro-batch is shared among `readers` tasks, each of which takes whole row groups. The
+    source keeps its place in the shared folder `cursor`, so a query can be cancelled with `stop()`
+    and started again at any time.
 
     Spark cannot ask a Python source for its end, so a job without a trigger interval gets only one
     portion per run. To replay everything, give it one and wait with `processAllAvailable()`.
     """
+    cloudpickle.register_pickle_by_value(storage)
     register_source(spark, ParquetReplay)
+    path, cursor = Folder(spark, path).uri(), Folder(spark, cursor).uri()
     return spark.readStream.load(
         path, ParquetReplay.name(), columns, cursor=cursor, bytes_per_batch=bytes_per_batch, readers=readers
     )

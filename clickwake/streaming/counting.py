@@ -8,6 +8,7 @@ its job's progress: a job that starts without progress needs an empty one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +24,22 @@ from clickwake.operators.counts import (
     histogram_shift,
     net_counts,
     ranking,
+    running_counts,
     without_url_text,
 )
 from clickwake.operators.events import last_actions
 from clickwake.operators.heavy_users import SUMMARY_COLUMNS, add_to_summary, heavy_user_places, summary_size
 from clickwake.operators.monitoring import change_rates
-from clickwake.operators.screening import set_aside
+from clickwake.operators.screening import accepted, rejected, screen_keys, set_aside
 from clickwake.plans.reuse import cached
+from clickwake.sources.files import stream_files
 from clickwake.sources.snapshot import Snapshot
-from clickwake.streaming.ingest import for_each_screened, upsert_aggregate
-from clickwake.streaming.progress import Progress
+from clickwake.streaming.ingest import append_stream, for_each_screened, upsert_aggregate
+from clickwake.streaming.ordering import in_order
+from clickwake.streaming.progress import BatchHandler, Progress
 from clickwake.streaming.replication import after_snapshot
 from clickwake.streaming.state import add_up, new_totals, once_each
-from clickwake.tables import Batch, Sink, Table
+from clickwake.tables import Batch, Outbox, Sink, Table
 
 COUNT_COLUMNS = "user_name STRING, url_count BIGINT"
 NET_COUNT_COLUMNS = "user_name STRING, row_count BIGINT, url_count BIGINT"
@@ -92,41 +96,69 @@ def keep_count_histogram(clicks: DataFrame, target: Table, progress: Progress) -
     return progress.for_each_batch(clicks.select("user_name", "url"), shift)
 
 
-def add_to_counts(
-    clicks: DataFrame, target: Table, quarantine: Sink, progress: Progress, stored: DataFrame | None = None
+def for_each_count_change(
+    clicks: DataFrame, handle: BatchHandler, progress: Progress, allow_late: bool = False
 ) -> StreamingQuery:
-    """Add a stream's clicks to the counts in a table keyed by user, after adding `stored` clicks once.
+    """Hand every step of each user's count to `handle`, as a changelog with retractions.
+
+    Spark's update mode gives only one row per user and batch, and a stateful function would get
+    all of a hot user's clicks in one task. So each batch runs the sliced running count, starting
+    from the stored counts. Clicks count in the order of their `seq`. Steps cannot be taken back, so
+    a click that misses its batch stops the job, or with `allow_late` counts when it arrives.
+    """
+    counts = progress.state_table("counts", COUNT_COLUMNS, ["user_name"])
+
+    def step(rows: DataFrame, batch: Batch) -> None:
+        if counts.has(batch):
+            return
+        added = count_urls(rows)
+        with cached(counts.lookup(added.select("user_name"))) as earlier:
+            handle(running_counts(rows, earlier), batch)
+            counts.merge(add_up(earlier, added, counts.key), batch)
+
+    checked = step if allow_late else in_order(step, "seq", progress)
+    return progress.for_each_batch(clicks.select("seq", "user_name", "url"), checked)
 
-    Clicks whose name cannot be a primary key, being null or too long, go to `quarantine`.
+
+def add_to_counts(
+    clicks: DataFrame, target: Table, quarantine: Sink, progress: Progress, stored: DataFrame
+) -> list[StreamingQuery]:
+    """Keep each named user's `url_count` over the `stored` clicks and a stream.
+
+    The stored counts are landed once, and enter the state store with the first micro-batch. A
+    second query sends the clicks without a name to `quarantine`.
     """
-    unfit = f"user_name IS NULL OR length(user_name) > {target.max_key_length or 'NULL'}"
+    nameless = progress.of("nameless")
 
     def screened(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("user_name", "url", f"IF({unfit}, 'bad_key', NULL) AS _reason")
+        return screen_keys(rows.select("user_name", "url"), ["user_name"])
 
-    def add(named: DataFrame, batch: Batch) -> None:
-        target.merge(new_totals(target, count_urls(named)), batch)
+    def land() -> str:
+        path = f"{progress.path}/stored/{uuid4().hex}"
+        count_urls(set_aside(screened(stored), quarantine, nameless.opening_batch)).write.parquet(path)
+        return path
 
-    opening = progress.opening_batch
-    if stored is not None:
-        add(set_aside(screened(stored), quarantine, opening), opening)
-    return for_each_screened(screened(clicks), add, quarantine, progress)
+    opening = stream_files(progress.spark, progress.remember("stored", land), COUNT_COLUMNS)
+    added = accepted(screened(clicks)).selectExpr("user_name", "nvl2(url, 1L, 0L) AS url_count")
+    return [
+        upsert_aggregate(add_up(opening, added, ["user_name"]), target, progress),
+        append_stream(rejected(screened(clicks)), quarantine, nameless),
+    ]
 
 
-def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
+def keep_net_counts(changes: DataFrame, target: Table, progress: Progress) -> list[StreamingQuery]:
     """Keep `row_count` and `url_count` per user over a changelog that may repeat changes.
 
-    Only users who have rows are in the target. The others are remembered all the same, since a
+    One query drops the repeats and lands what each batch adds; another sums that in the state
+    store. Only users who have rows are in the target. The others stay in the state, since a
     retraction can arrive before its addition.
     """
-    balances = progress.state_table("balances", NET_COUNT_COLUMNS, ["user_name"])
-
-    def add(new: DataFrame, batch: Batch) -> None:
-        with cached(new_totals(balances, net_counts(new))) as totals:
-            target.merge(totals.selectExpr("*", "row_count <= 0 AS _deleted"), batch)
-            balances.merge(totals, batch)
-
-    return progress.for_each_batch(countable_changes(changes), once_each(add, ["seq", "content"], progress))
+    landed = Outbox(progress.spark, f"{progress.path}/increments", NET_COUNT_COLUMNS)
+    land = once_each(lambda new, batch: landed.append(net_counts(new), batch), ["seq", "content"], progress)
+    sums = (F.sum(name).alias(name) for name in ("row_count", "url_count"))
+    totals = landed.follow().groupBy("user_name").agg(*sums).selectExpr("*", "row_count <= 0 AS _deleted")
+    landing = progress.for_each_batch(countable_changes(changes), land)
+    return progress.chain(landing, lambda: upsert_aggregate(totals, target, progress.of("totals")))
 
 
 def keep_table_counts(
@@ -146,7 +178,8 @@ def keep_table_counts(
     copy = progress.state_table("rows", StructType([row_type[name] for name in [*key, "user_name", "url"]]), key)
 
     def load(rows: DataFrame, position: int) -> None:
-        copy.merge(without_url_text(rows), progress.opening_batch)
+        keyed = set_aside(screen_keys(rows, key), quarantine, progress.opening_batch)
+        copy.put(without_url_text(keyed), progress.opening_batch)
         target.merge(net_counts(as_inserts(copy.read(), F.lit(position))), progress.opening_batch)
 
     def apply(valid: DataFrame, batch: Batch) -> None:

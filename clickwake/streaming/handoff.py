@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.operators.changelog import as_inserts, inserted_rows, is_changelog
@@ -30,9 +31,18 @@ def to_append_stream(result: DataFrame, path: str) -> DataFrame:
     return _as_stream(inserted_rows(result) if is_changelog(result) else result, path)
 
 
-def to_changelog_stream(result: DataFrame, path: str) -> DataFrame:
-    """A bounded result or a changelog as a stream of changes, served from the new folder `path`."""
-    return _as_stream(result if is_changelog(result) else as_inserts(result), path)
+def to_changelog_stream(result: DataFrame, path: str, order: str | None = None) -> DataFrame:
+    """A result as a stream of changes. A bounded one is served from the new folder `path`.
+
+    Rows become inserts, and their column `order` becomes `seq`; only a bounded result can do
+    without one. A changelog stays as it is. For an aggregated stream, see `append_changes`.
+    """
+    if is_changelog(result):
+        return _as_stream(result, path)
+    if result.isStreaming and order is None:
+        raise ValueError("a stream's rows cannot be numbered; name the column that holds their positions")
+    inserts = as_inserts(result.withColumnRenamed(order, "_order"), F.col("_order")) if order else as_inserts(result)
+    return _as_stream(inserts.drop("_order"), path)
 
 
 def append_changes(aggregate: DataFrame, key: Sequence[str], target: Sink, progress: Progress) -> StreamingQuery:

@@ -14,9 +14,10 @@ from clickwake.operators.binding import bind_by_position
 from clickwake.operators.changelog import as_messages
 from clickwake.operators.screening import Refuse, set_aside
 from clickwake.plans.reuse import cached
+from clickwake.streaming.ordering import in_order
 from clickwake.streaming.progress import BatchHandler, Progress
 from clickwake.streaming.state import unseen
-from clickwake.tables import Batch, Sink, Table
+from clickwake.tables import Batch, Sink, Table, declared_table
 
 
 def append_stream(stream: DataFrame, target: Sink, progress: Progress) -> StreamingQuery:
@@ -41,14 +42,15 @@ def for_each_screened(
 
 
 def insert_stream(
-    stream: DataFrame, target: Table, progress: Progress, quarantine: Sink | None = None
+    stream: DataFrame, target: Table | str, progress: Progress, quarantine: Sink | None = None
 ) -> StreamingQuery:
-    """Append a stream to a keyless table, binding columns by position.
+    """Insert each micro-batch as `insert` does, into a table or the one declared under a name.
 
     The binding is checked before the job starts. Without a quarantine, a row that does not fit
     the table stops the job.
     """
-    return for_each_screened(bind_by_position(stream, target), target.append, quarantine or Refuse(), progress)
+    target = declared_table(stream.sparkSession, target)
+    return for_each_screened(bind_by_position(stream, target), target.put, quarantine or Refuse(), progress)
 
 
 def upsert_aggregate(aggregate: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
@@ -68,7 +70,8 @@ def append_once_each(
     """Append only the first delivery of each `identity`, from a stream that comes in `order`.
 
     The table itself is the memory of what has come, so nothing is stored twice over and nothing
-    expires. Rows with a null in their identity cannot be matched, and are all stored.
+    expires. Rows with a null in their identity cannot be matched, and are all stored. A micro-batch
+    that goes back in `order` stops the job.
     """
     has_identity = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in identity)
     others = [name for name in stream.columns if name != order and name not in identity]
@@ -79,4 +82,4 @@ def append_once_each(
         new = unseen(firsts.select(*identity, "first.*"), identified, target, identity)
         target.append(new.unionByName(unidentified), batch)
 
-    return progress.for_each_batch(stream, append_new)
+    return progress.for_each_batch(stream, in_order(append_new, order, progress))

@@ -8,22 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.functions.lines import change_line, click_line
 from clickwake.operators.changelog import as_inserts, row_columns
-from clickwake.operators.counts import count_urls, running_counts
 from clickwake.operators.events import to_changelog
-from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
-from clickwake.streaming.counting import COUNT_COLUMNS
+from clickwake.streaming.counting import for_each_count_change
 from clickwake.streaming.ingest import append_stream, for_each_screened
 from clickwake.streaming.progress import Progress
 from clickwake.streaming.replication import after_snapshot
-from clickwake.streaming.state import add_up, once_each
+from clickwake.streaming.state import once_each
 from clickwake.tables import Batch, Sink
 
 
-def change_lines(changes: DataFrame, *more: Column) -> DataFrame:
-    """A changelog as `seq`, `line` and any `more` columns."""
-    values = (changes[name] for name in row_columns(changes))
-    return changes.select("seq", change_line(changes["op"], *values).alias("line"), *more)
+def change_lines(changes: DataFrame) -> DataFrame:
+    """A changelog as `seq` and `line`. A column `_step`, which orders the lines of one position, is passed on."""
+    step = ["_step"] if "_step" in changes.columns else []
+    values = (changes[name] for name in row_columns(changes) if name not in step)
+    return changes.select("seq", change_line(changes["op"], *values).alias("line"), *step)
 
 
 def print_changes(changes: DataFrame, printer: Sink, progress: Progress) -> StreamingQuery:
@@ -49,30 +48,22 @@ def print_table(
     print_new = once_each(printer.append, ["seq", "content"], progress)
 
     def print_events(valid: DataFrame, batch: Batch) -> None:
-        print_new(change_lines(to_changelog(valid)).withColumn("content", F.xxhash64("line")), batch)
+        stepped = valid.withColumn("_step", valid["_within"] if "_within" in valid.columns else F.lit(0))
+        lines = change_lines(to_changelog(stepped, "_step"))
+        print_new(lines.withColumn("content", F.xxhash64("line", "_step")), batch)
 
     later = after_snapshot(events, snapshot, print_snapshot, progress)
     return for_each_screened(later, print_events, quarantine, progress)
 
 
-def print_running_counts(clicks: DataFrame, printer: Sink, progress: Progress) -> StreamingQuery:
-    """Print every step of each user's count, with the retraction of the old value.
-
-    Spark's update mode gives only one row per user and batch, and a stateful function would get
-    all of a hot user's clicks in one task. So each batch runs the sliced running count, starting
-    from the stored counts. Within a batch, clicks count in the order of their `seq`. Printed lines
-    cannot be taken back, so a click that misses its batch is counted in the one that it arrives in.
-    """
-    counts = progress.state_table("counts", COUNT_COLUMNS, ["user_name"])
+def print_running_counts(
+    clicks: DataFrame, printer: Sink, progress: Progress, allow_late: bool = False
+) -> StreamingQuery:
+    """Print every step of each user's count, with the retraction of the old value; see `for_each_count_change`."""
     # Orders the lines of clicks that share a `seq`: each count is printed before it is retracted.
-    step = F.expr("2 * url_count + IF(op = '-U', 1, 0) AS step")
+    step = F.expr("2 * url_count + IF(op = '-U', 1, 0)")
 
-    def print_steps(rows: DataFrame, batch: Batch) -> None:
-        if counts.has(batch):
-            return
-        added = count_urls(rows)
-        with cached(counts.lookup(added.select("user_name"))) as earlier:
-            printer.append(change_lines(running_counts(rows, earlier), step), batch)
-            counts.merge(add_up(earlier, added, counts.key), batch)
+    def print_steps(changes: DataFrame, batch: Batch) -> None:
+        printer.append(change_lines(changes.withColumn("_step", step)), batch)
 
-    return progress.for_each_batch(clicks.select("seq", "user_name", "url"), print_steps)
+    return for_each_count_change(clicks, print_steps, progress, allow_late)

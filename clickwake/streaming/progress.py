@@ -57,6 +57,11 @@ class Progress:
         folder.create(file, json.dumps(value))
         return value
 
+    def recall(self, name: str) -> object:
+        """A remembered value, or None."""
+        folder, file = Folder(self.spark, self.path), f"{name}.json"
+        return json.loads(folder.read(file)) if folder.has(file) else None
+
     @functools.cached_property
     def writer(self) -> str:
         """The job's identity towards its tables. It is new whenever progress was lost."""
@@ -84,6 +89,12 @@ class Progress:
             stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, Batch(writer, number)))
         )
 
+    def chain(self, first: StreamingQuery, start_next: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+        """Start a query that follows another: at once if they run until stopped, and else when the first has ended."""
+        if not self.every:
+            await_all(first)
+        return [first, start_next()]
+
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for queries to end. If one fails or the wait is interrupted, the others are stopped."""

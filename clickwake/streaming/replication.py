@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickwake.functions.hashing import fingerprint
+from clickwake.operators.changelog import as_inserts, combine_tallies, newest_live, screen_changes, tally
 from clickwake.operators.events import after_position, insert_events, last_actions, screen_events
 from clickwake.operators.relational import select
+from clickwake.operators.screening import screen_keys, set_aside
+from clickwake.plans.groups import one_per_key
+from clickwake.plans.reuse import cached
 from clickwake.sources.snapshot import Snapshot
 from clickwake.streaming.ingest import for_each_screened
 from clickwake.streaming.progress import Progress
+from clickwake.streaming.state import once_each, replacing
 from clickwake.tables import Batch, Sink, Table
 
 log = logging.getLogger(__name__)
@@ -52,17 +58,19 @@ def replicate(
 ) -> StreamingQuery:
     """Apply a stream of screened events to `target`, by the target's key.
 
-    When no progress is saved, `snapshot` is first upserted onto whatever the target holds. The
-    target may have fewer columns than the source, and with `where` it holds only the matching
-    rows, which updates move in and out. Column `tie` orders events that share a position, and
-    `cache` suits events that are costly to decode.
+    When no progress is saved, `snapshot` is first upserted onto whatever the target holds. Its rows
+    with a null key go to `quarantine`, and of several with one key the greatest counts. The target
+    may have fewer columns than the source, and with `where` it holds only the matching rows, which
+    updates move in and out. Column `tie` orders events that share a position, and `cache` suits
+    events that are costly to decode.
     """
     wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     # Fail now on an unknown column, before it can turn every change into a delete.
     select(events.select("after.*"), wanted)
 
     def load(rows: DataFrame, position: int) -> None:
-        target.merge(rows.where(wanted), progress.opening_batch)
+        keyed = set_aside(screen_keys(rows, target.key), quarantine, progress.opening_batch)
+        target.merge(one_per_key(keyed, target.key).where(wanted), progress.opening_batch)
 
     def apply(valid: DataFrame, batch: Batch) -> None:
         actions = last_actions(valid, target.key, tie)
@@ -77,3 +85,42 @@ def replicate_inserts(
     """Keep the latest row of each key from the inserts of a keyless table, by column `order`."""
     events = screen_events(insert_events(inserts, order, target.columns), target.key)
     return replicate(events, target, quarantine, progress)
+
+
+def replicate_keyless(
+    changes: DataFrame,
+    target: Table,
+    quarantine: Sink,
+    progress: Progress,
+    snapshot: Callable[[], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Keep each key's `newest_live` row from a source that repeats keys: its snapshot, then all its changes.
+
+    The job tallies every distinct row, so deleting the newer of two rows with one key brings the
+    older back. Snapshot rows are older than any change, and repeated changes count once. Null
+    keys and unknown kinds of change go to `quarantine`.
+    """
+    changes = changes.select("op", "seq", *target.columns)
+    tallies = progress.state_table("tallies", tally(changes).schema, target.columns)
+
+    def load() -> None:
+        opening = progress.opening_batch
+        keyed = set_aside(screen_keys(snapshot().select(target.columns), target.key), quarantine, opening)
+        tallies.merge(tally(as_inserts(keyed, F.lit(None))), opening)
+        target.merge(newest_live(tallies.read(), target.key), opening)
+
+    def apply(new: DataFrame, batch: Batch) -> None:
+        with cached(tally(new.drop("_content"))) as added:
+            tallies.merge(combine_tallies(tallies.lookup(added.select(target.columns)), added), batch)
+            keys = added.select(*target.key).distinct()
+            with cached(newest_live(tallies.lookup(keys), target.key)) as live:
+                target.merge(replacing(keys, live), batch)
+
+    apply_once = once_each(apply, ["seq", "_content"], progress)
+
+    def apply_new(valid: DataFrame, batch: Batch) -> None:
+        apply_once(valid.withColumn("_content", fingerprint(valid.columns)), batch)
+
+    if snapshot:
+        progress.remember("snapshot-loaded", load)
+    return for_each_screened(screen_changes(changes, target.key), apply_new, quarantine, progress)

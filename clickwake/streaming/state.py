@@ -23,6 +23,12 @@ def new_totals(totals: Relation, increments: DataFrame) -> DataFrame:
     return add_up(totals.lookup(increments.select(*totals.key)), increments, totals.key)
 
 
+def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Actions that write `rows`, and delete those of the distinct `keys` that have no row."""
+    gone = keys.join(rows, keys.columns, "left_anti").withColumn("_deleted", F.lit(True))
+    return rows.withColumn("_deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+
+
 def unseen(candidates: DataFrame, batch: DataFrame, seen: Relation, identity: Sequence[str]) -> DataFrame:
     """Those `candidates`, taken from `batch`, whose `identity` is not yet in the table `seen`."""
     return candidates.join(seen.lookup(batch.select(*identity).distinct()), list(identity), "left_anti")

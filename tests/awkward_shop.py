@@ -24,6 +24,7 @@ IDS = [-(2**63), -(2**31) - 1, -(2**31), -101, -100, -1, 0, 2, 3, 4, 63, 64, 66,
 # The night on which clocks in the tests' time zone go forward.
 NIGHT = datetime(2025, 3, 8, 20)
 BROKEN_LINES = [None, "", "null", "7", '"text"', "[]", "[{}]", "{}", "{} {}", "{},{}", "{}]", "{'id': 1}", '{"id": 1']
+IGNORED_FIELDS = ['"ts_ms": 1, "ts_ms": 2', '"x": {"id": 1, "id": "\\":"}, "x": []', f'"x": {"9" * 1500}']
 WRONG_VALUES = [None, 7, -1, 1.0, 1.5, "7", True, [], {}, 2**31, 2**63, -(2**63) - 1]
 
 
@@ -57,16 +58,35 @@ class _Draw(random.Random):
                 part[name.title()] = part.pop(name)
             else:
                 part[name] = self.choice(WRONG_VALUES)
-        return json.dumps(document, ensure_ascii=self.random() < 0.5) + self.choice(["", "", "", "", " \n", " x"])
+        text = json.dumps(document, ensure_ascii=self.random() < 0.5)
+        if self.random() < 0.3:
+            text = text.replace('{"', f'{{{self.choice(IGNORED_FIELDS)}, "')
+        return text + self.choice(["", "", "", "", " \n", " x"])
 
-    def change_line(self) -> str | None:
+    def event(self) -> dict:
         source = {
             "db": self.choice(["test"] * 4 + ["Test", ""]),
-            "table": self.choice(["click"] * 5 + ["Click", "../7"]),
+            "table": self.choice(["click"] * 5 + ["wish_list"] * 2 + ["Click", "../7"]),
         }
-        before, after = (dict(zip(["record_id", "user_name", "url"], self.row())) for _ in range(2))
-        event = {"op": self.choice("ccruudx"), "seq": self.randrange(40)}
-        return self.line(event | {"source": source, "before": before, "after": after})
+        if source["table"] == "wish_list":
+            images = ({"wish_id": self.record_id(), "owner": self.user(), "amount": self.record_id()} for _ in range(2))
+        else:
+            images = (dict(zip(["record_id", "user_name", "url"], self.row())) for _ in range(2))
+        return {"op": self.choice("ccruudx"), "source": source, **dict(zip(["before", "after"], images))}
+
+    def change_line(self) -> str | None:
+        return self.line(self.event() | {"seq": self.randrange(40)})
+
+    def binlog_line(self) -> str | None:
+        event = self.event()
+        files = ["bin.999999", "a.7/bin.0999999", "bin.1000000", f"bin.{'9' * 18}", f"bin.{'1' * 19}", "bin.7\n", "7"]
+        place = map(self.choice, [files, [-1, 4, 2**63 - 1], [0, 9]])
+        event["source"].update(zip(["file", "pos", "row"], place))
+        line = self.line(event)
+        if line and self.random() < 0.1:
+            name = self.choice(["op", "source", "db", "pos", "before", "after", "url"])
+            return line.replace(f'"{name}":', f'"{name}": null, "{name}":', 1)
+        return line
 
 
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -94,6 +114,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "click_binlog": draw.with_repeats(events),
         "click_replica": [*snapshot[-6:], *((key, *draw.row()[1:]) for key in [*IDS[::3], 1000, 5000])],
         "cdc_lines": [(number, draw.change_line()) for number in draw.sample(range(600), 600)],
+        "binlog_lines": [(number, draw.binlog_line()) for number in draw.sample(range(-99, 1100), 1000)],
     }
 
 

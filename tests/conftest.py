@@ -6,12 +6,14 @@ from uuid import uuid4
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from clickwake.plans import matching, ordered
-from clickwake.queries.workspace import DATABASE_SETTINGS
+from clickwake.queries.workspace import DATABASE_SETTINGS, FOLDER_SETTING, Workspace
 from clickwake.session import build_session
 from clickwake.tables import Database, JdbcTable, ParquetTable
 from tests import awkward_shop
+from tests.support import plan_of
 
 settings.register_profile(
     "spark", max_examples=10, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -42,6 +44,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to test on the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -76,10 +80,43 @@ def database() -> Database:
 
 
 @pytest.fixture
-def session_with_database(spark, database):
-    spark.conf.set(f"{DATABASE_SETTINGS}.url", database.url)
-    yield spark
-    spark.conf.unset(f"{DATABASE_SETTINGS}.url")
+def configure(spark):
+    """Changes a setting of the session for the length of a test."""
+    names = set()
+
+    def change(name: str, value: object) -> None:
+        names.add(name)
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def session_with_database(spark, database, configure):
+    configure(f"{DATABASE_SETTINGS}.url", database.url)
+    return spark
+
+
+@pytest.fixture
+def workspace(spark, tmp_path, configure) -> Workspace:
+    """The one workspace of all queries that a test runs."""
+    configure(FOLDER_SETTING, tmp_path / "workspace")
+    return Workspace(spark)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that is written during a test, inside micro-batches too."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        plans.append(plan_of(rows))
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -99,8 +136,6 @@ def new_table(request, spark, tmp_path, database):
 
 
 @pytest.fixture
-def without_coalescing(spark):
+def without_coalescing(configure):
     """Keep the partitions of a small shuffle apart, as those of a large one would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -12,10 +12,15 @@ from clickwake.jobs.maintenance import write_back
 from clickwake.operators.binding import BindingError, insert
 from clickwake.operators.relational import UnknownColumn, select, sql
 from clickwake.operators.screening import RejectedRows
+from clickwake.queries.click_counts import COUNT_CHANGE_COLUMNS
+from clickwake.queries.shop import Shop
 from clickwake.queries.workspace import Workspace
 from clickwake.sources.files import stream_files
+from clickwake.streaming.counting import for_each_count_change
 from clickwake.streaming.handoff import to_append_stream, to_changelog_stream
-from clickwake.tables import Journal
+from clickwake.streaming.ingest import insert_stream
+from clickwake.streaming.progress import Progress, await_all
+from clickwake.tables import Journal, Outbox
 from tests.support import bag, frame, land
 
 TABLE = "record_id INT, user_name STRING, url STRING"
@@ -70,6 +75,49 @@ def test_insert_that_cannot_work_writes_nothing(spark, new_table):
     assert table.read().isEmpty()
 
 
+def test_name_takes_batches_and_streams_and_shows_every_write(spark, new_table, tmp_path):
+    table = new_table(CLICKS)
+    table.declare()
+    insert(table.name.upper(), frame(spark, [(1, "a", "b")], CLICKS))
+    assert spark.table(table.name).count() == 1
+    land(tmp_path / "landing", [(2, "c", "d")], CLICKS)
+    clicks = stream_files(spark, str(tmp_path / "landing"), CLICKS)
+    await_all(insert_stream(clicks, table.name, Workspace(spark).progress()))
+    assert bag(sql(spark, f"SELECT id FROM {table.name}")) == Counter([(1,), (2,)])
+
+
+def test_undeclared_name_is_refused_before_anything_is_written(spark, tmp_path):
+    land(tmp_path / "landing", [(1, "a", "b")], CLICKS)
+    with pytest.raises(LookupError, match="nowhere"):
+        insert("nowhere", frame(spark, [(1, "a", "b")], CLICKS))
+    with pytest.raises(LookupError, match="nowhere"):
+        insert_stream(stream_files(spark, f"{tmp_path}/landing", CLICKS), "nowhere", Progress(spark, f"{tmp_path}/job"))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["landing"]
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_of_inserted_rows_with_one_key_the_greatest_stays(spark, new_table, partitions):
+    table, rows = new_table(TABLE, ["record_id"]), [(1, "b", None), (1, "b", ""), (1, "a", "z"), (1, None, "z")]
+    insert(table, frame(spark, rows, CLICKS).repartition(partitions))
+    assert bag(table.read()) == Counter([(1, "b", "")])
+
+
+def test_stream_becomes_a_changelog_only_by_a_column_of_positions(spark, tmp_path):
+    land(tmp_path, [(7, "a", "b")], CLICKS)
+    clicks, unused = stream_files(spark, str(tmp_path), CLICKS), str(tmp_path / "unused")
+    with pytest.raises(ValueError, match="positions"):
+        to_changelog_stream(clicks, unused)
+    assert bag(Workspace(spark).consume(to_changelog_stream(clicks, unused, "id"))) == Counter([("+I", 7, "a", "b")])
+
+
+def test_steps_of_a_running_count_are_refused_as_an_insert_only_stream(spark, awkward_dir):
+    work = Workspace(spark)
+    steps = Outbox(spark, work.path("steps"), COUNT_CHANGE_COLUMNS)
+    await_all(for_each_count_change(Shop(spark, awkward_dir).clicks(streaming=True), steps.append, work.progress()))
+    with pytest.raises(Exception, match="cannot carry the change"):
+        Workspace(spark).consume(to_append_stream(steps.follow(), work.path("unused")))
+
+
 def test_insert_only_stream_refuses_updates(spark, tmp_path):
     inserts, update = [("+I", 1, "a"), ("+I", 2, "a")], [("-U", 3, "a"), ("+U", 3, "b")]
     received = Workspace(spark).consume(to_append_stream(frame(spark, inserts, CHANGES), str(tmp_path / "inserts")))

@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickwake.__main__ import main
 from clickwake.jobs.click_app import CLICK_COLUMNS, ClickApp
-from clickwake.jobs.maintenance import run_repair
+from clickwake.jobs.maintenance import run_copy, run_repair
 from clickwake.jobs.replication import start_replication
 from clickwake.jobs.settings import SettingsError, open_target
 from clickwake.operators.binding import BindingError
@@ -95,13 +95,30 @@ def test_click_sinks_resume_on_their_own_and_the_write_back_runs_once(spark, exa
     assert bag(quarantined) == Counter([(2**31, "Mary", None, "out_of_range")])
 
 
-def test_counts_in_a_database_set_null_and_overlong_names_aside(spark, example):
-    settings = example("clicks_to_database.toml")
-    land(Path(settings["clicks"]["path"]), [(1, "Bob", "./start"), (2, None, "./start"), (3, "x" * 999, "")], CLICKS)
-    app = ClickApp(spark, settings | {"counts": settings["table"] | {"table": "user_counts"}})
-    await_all(*app.start())
-    assert set(bag(app.report())) == {("Bob", 1, 1, 1), (None, 1, 1, None), ("x" * 999, 1, 1, None)}
-    assert Journal(spark, f"{settings['quarantine']['path']}/counts").read().count() == 2
+@pytest.mark.parametrize("store", ["parquet", "database"])
+def test_null_and_long_names_are_counted_in_every_store(spark, example, store):
+    settings, long = example("clicks_to_database.toml"), "x" * 999
+    if store == "database":
+        settings["counts"] = settings["table"] | {"table": "user_counts"}
+    for _ in range(2):
+        land(Path(settings["clicks"]["path"]), [(1, name, "") for name in ("null", None, long, long + " ")], CLICKS)
+        await_all(*(app := ClickApp(spark, settings)).start())
+    assert bag(app.counts.read()) == Counter([("null", 2), (None, 2), (long, 2), (long + " ", 2)])
+
+
+@pytest.mark.parametrize("job", [run_copy, run_repair, lambda *given: await_all(start_replication(*given))])
+@pytest.mark.parametrize("store", ["parquet", "database"])
+def test_source_that_repeats_keys_gives_one_row_per_key(spark, example, tmp_path, store, job):
+    land(tmp_path / "export", [(1, "b", None), (2, None, None), (None, "no key", None), (1, None, "z")], CLICK_COLUMNS)
+    land(tmp_path / "export", [(1, "b", ""), (1, "a", "z"), (2, None, None)], CLICK_COLUMNS)
+    settings = example("replicate.toml") | {"columns": CLICK_COLUMNS, "source": {"files": str(tmp_path / "export")}}
+    if store == "parquet":
+        settings["target"] = {"path": str(tmp_path / "copy")}
+    log_changes(settings)
+    job(spark, settings)
+    copy = open_target(spark, "copy", CLICK_COLUMNS, settings["target"], ["record_id"])
+    assert bag(copy.read()) == Counter([(1, "b", ""), (2, None, None)])
+    assert bag(Journal(spark, settings["quarantine"]["path"]).read().select("user_name")) == Counter([("no key",)])
 
 
 def test_click_program_checks_its_bindings_before_it_writes(spark, example, tmp_path):

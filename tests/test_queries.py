@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from clickwake.operators.changelog import materialize
 from clickwake.operators.screening import RejectedRows
 from clickwake.queries import (
     changelogs,
@@ -17,7 +18,10 @@ from clickwake.queries import (
     stored_clicks,
     table_log,
 )
-from tests.support import assert_equals_sql, plan_of
+from clickwake.queries.shop import BINLOG_VIEWS_SQL
+from clickwake.queries.workspace import Workspace
+from clickwake.session import BATCH_BYTES_SETTING
+from tests.support import assert_equals_sql, bag, plan_of, run_sql
 
 EXPECTED = {
     stored_clicks.scan_table: stored_clicks.STORED_CLICKS_SQL,
@@ -29,7 +33,7 @@ EXPECTED = {
     stored_clicks.insert_by_position: stored_clicks.FITTING_CLICKS_SQL,
     stored_clicks.write_back_user: stored_clicks.WRITTEN_BACK_SQL,
     stored_clicks.stream_query_result: stored_clicks.CHOSEN_NAMES_SQL,
-    click_stream.stand_in_clicks: click_stream.STAND_IN_CLICKS_SQL,
+    stored_clicks.insert_by_name: stored_clicks.STAGED_COUNTS_SQL,
     click_stream.replay_with_cancel: click_stream.REPLAYED_CLICKS_SQL,
     click_stream.type_raw_clicks: click_stream.FITTING_RECORDS_SQL,
     click_stream.query_stream_view: click_stream.STREAMED_CLICKS_SQL,
@@ -52,6 +56,7 @@ EXPECTED = {
     click_counts.live_visits: click_counts.VISITS_SQL,
     click_counts.stored_then_live_counts: click_counts.COMBINED_COUNTS_SQL,
     click_counts.print_live_counts: click_counts.COUNT_LINES_SQL,
+    click_counts.follow_count_changes: click_counts.REPLAYED_COUNTS_SQL,
     click_insights.broken_ids: click_insights.BROKEN_IDS_SQL,
     click_insights.lost_clicks: click_insights.LOST_CLICKS_SQL,
     changelogs.project_changes: changelogs.PROJECTED_CHANGES_SQL,
@@ -64,6 +69,7 @@ EXPECTED = {
     changelogs.count_changes: changelogs.COUNT_STEPS_SQL,
     replicas.replicate_table: replicas.SOURCE_ROWS_SQL,
     replicas.replicate_onto_stale_copy: replicas.RESNAPSHOTTED_COPY_SQL,
+    replicas.replicate_keyless_table: replicas.KEYLESS_COPY_SQL,
     replicas.replicate_one_user: replicas.CHOSEN_SOURCE_ROWS_SQL,
     replicas.live_source_counts: replicas.SOURCE_COUNTS_SQL,
     replicas.copy_table: replicas.OVERWRITTEN_COPY_SQL,
@@ -86,6 +92,8 @@ EXPECTED = {
     shared_log.bad_lines: shared_log.BAD_LINES_SQL,
     shared_log.decode_changes: shared_log.DECODED_CHANGES_SQL,
     shared_log.replicate_from_lines: shared_log.REPLICATED_ROWS_SQL,
+    shared_log.replicate_from_binlog: shared_log.BINLOG_ROWS_SQL,
+    shared_log.join_wishes_to_counts: shared_log.WISHES_WITH_COUNTS_SQL,
     shared_log.merge_shards: shared_log.MERGED_SHARDS_SQL,
     shared_log.route_lines: shared_log.ROUTED_LINES_SQL,
 }
@@ -103,18 +111,96 @@ ON_A_DATABASE = [
     replicas.replicate_onto_stale_copy,
     replicas.copy_table,
     replicas.catch_up_copy,
+    replicas.replicate_keyless_table,
+    shared_log.replicate_from_binlog,
+    shared_log.join_wishes_to_counts,
     shared_log.merge_shards,
 ]
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition"]
+# These gather one row per partition, or ten, in a single task.
+WITH_GLOBAL_AGGREGATE = [click_counts.live_top_users, click_counts.live_visits]
+
+BAD_EVENTS_SQL = f"""{BINLOG_VIEWS_SQL}
+SELECT seq, if(op IN ('c', 'r', 'u', 'd'), 'bad_key', 'bad_op') AS _reason FROM click_binlog
+WHERE seq IN (SELECT seq FROM logged WHERE NOT is_valid)"""
+LATER_BAD_EVENTS_SQL = f"{BAD_EVENTS_SQL} AND seq > (SELECT seq FROM handoff)"
+UNKNOWN_CHANGES_SQL = """
+SELECT seq, url, 'bad_op' AS _reason FROM click_changelog WHERE op NOT IN ('+I', '+U', '-U', '-D')"""
+UNKEYED_CHANGES_SQL = f"""{UNKNOWN_CHANGES_SQL} UNION ALL
+SELECT seq, url, 'bad_key' FROM click_changelog WHERE op IN ('+I', '+U', '-U', '-D') AND record_id IS NULL"""
+BAD_LINES_SQL = f"SELECT line_no, payload, reason AS _reason FROM ({shared_log.BAD_LINES_SQL})"
+QUARANTINED = {
+    stored_clicks.insert_by_position: """
+        SELECT id AS record_id, url, 'out_of_range' AS _reason FROM click_events
+        WHERE id NOT BETWEEN -2147483648 AND 2147483647""",
+    click_stream.type_raw_clicks: f"""
+        SELECT line_no, payload,
+               if(json_valid(payload) AND trim(payload, ' \t\r\n') ^@ '{{', 'bad_value', 'bad_json') AS _reason
+        FROM click_lines WHERE line_no NOT IN (SELECT line_no FROM ({click_stream.FITTING_RECORDS_SQL}))""",
+    click_stream.ingest_and_replicate: """
+        SELECT arrival_no AS seq, 'bad_key' AS _reason FROM click_events WHERE id IS NULL""",
+    click_counts.stored_then_live_counts: """
+        SELECT url, 'bad_key' AS _reason FROM click_records WHERE user_name IS NULL
+        UNION ALL SELECT url, 'bad_key' FROM click_events WHERE username IS NULL""",
+    changelogs.encode_as_messages: UNKNOWN_CHANGES_SQL,
+    changelogs.rebuild_table: UNKNOWN_CHANGES_SQL,
+    changelogs.last_rows: UNKEYED_CHANGES_SQL,
+    changelogs.newest_live_rows: UNKEYED_CHANGES_SQL,
+    replicas.replicate_keyless_table: f"""{UNKEYED_CHANGES_SQL}
+        UNION ALL SELECT NULL, url, 'bad_key' FROM click_records WHERE record_id IS NULL""",
+    replicas.replicate_table: LATER_BAD_EVENTS_SQL,
+    replicas.replicate_onto_stale_copy: LATER_BAD_EVENTS_SQL,
+    replicas.replicate_one_user: LATER_BAD_EVENTS_SQL,
+    replicas.live_source_counts: LATER_BAD_EVENTS_SQL,
+    replicas.catch_up_copy: BAD_EVENTS_SQL,
+    table_log.print_snapshot_and_log: LATER_BAD_EVENTS_SQL,
+    table_log.whole_changelog: BAD_EVENTS_SQL,
+    table_log.compact_log: BAD_EVENTS_SQL,
+    table_log.row_history: BAD_EVENTS_SQL,
+    table_log.copy_with_deleted_rows: BAD_EVENTS_SQL,
+    shared_log.bad_lines: BAD_LINES_SQL,
+    shared_log.decode_changes: BAD_LINES_SQL,
+    shared_log.replicate_from_lines: BAD_LINES_SQL,
+    shared_log.merge_shards: BAD_LINES_SQL.replace("AND src_db = 'test'", ""),
+    shared_log.replicate_from_binlog: shared_log.UNUSABLE_BINLOG_LINES_SQL,
+    shared_log.join_wishes_to_counts: shared_log.UNUSABLE_CLICKS_AND_WISHES_SQL,
+}
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_equals_its_sql(spark, data_dir, query):
+def test_query_equals_its_sql_and_sets_bad_rows_aside(spark, data_dir, workspace, written_plans, query):
     result = query(spark, data_dir)
-    assert [name for name in UNSCALABLE_OPERATORS if name in plan_of(result)] == []
+    plans = "\n".join([*written_plans, plan_of(result)])
+    allowed = {"SinglePartition"} if query in WITH_GLOBAL_AGGREGATE else set()
+    assert {name for name in UNSCALABLE_OPERATORS if name in plans} <= allowed
     assert_equals_sql(result, data_dir, EXPECTED[query])
     assert spark.streams.active == []
 
+    quarantine, bad_rows = workspace.quarantine(), run_sql(data_dir, QUARANTINED.get(query, "SELECT 1 LIMIT 0"))
+    if bad_rows.num_rows:
+        assert bag(quarantine.read().select(bad_rows.column_names)) == bag(bad_rows)
+    else:
+        assert not quarantine.parts() or quarantine.read().isEmpty()
+
+
+def test_inserts_by_name_reach_a_database(session_with_database, awkward_dir):
+    counts = stored_clicks.insert_by_name(session_with_database, awkward_dir)
+    assert_equals_sql(counts, awkward_dir, stored_clicks.STAGED_COUNTS_SQL)
+    assert "JDBCRelation" in plan_of(session_with_database.table(stored_clicks.CLICK_TABLE))
+
+
+def test_typed_clicks_can_be_read_by_name(spark, awkward_dir):
+    click_stream.type_raw_clicks(spark, awkward_dir)
+    received = Workspace(spark).consume(spark.sql("SELECT * FROM typed_clicks"))
+    assert_equals_sql(received, awkward_dir, click_stream.FITTING_RECORDS_SQL)
+
+
+def test_compact_changelog_replays_to_the_counts(spark, awkward_dir, configure):
+    configure(BATCH_BYTES_SETTING, 1)
+    changes = click_counts.count_changes_by_batch(spark, awkward_dir)
+    assert set(bag(changes.select("op"))) == {("+I",), ("-U",), ("+U",)}
+    assert_equals_sql(materialize(changes, ["user_name"]), awkward_dir, click_counts.STREAMED_COUNTS_SQL)
+
 
 @pytest.mark.parametrize("query", ON_A_DATABASE)
 def test_query_gives_the_same_on_a_database(session_with_database, awkward_dir, query):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,15 +18,20 @@ from clickwake.operators.visits import VISIT_COLUMNS, VISIT_KEY
 from clickwake.queries import changelogs, click_counts, click_stream, replicas, shared_log, table_log
 from clickwake.queries.shop import BINLOG_VIEWS_SQL, CLICK_KEY, Shop
 from clickwake.queries.workspace import Workspace
+from clickwake.session import BATCH_BYTES_SETTING
+from clickwake.sources.files import stream_files
+from clickwake.storage import Folder
 from clickwake.streaming import counting, ingest, printing
 from clickwake.streaming.counting import COUNT_COLUMNS, NET_COUNT_COLUMNS
 from clickwake.streaming.handoff import append_changes
 from clickwake.streaming.progress import await_all
-from clickwake.streaming.replication import replicate, replicate_inserts
+from clickwake.streaming.replication import replicate, replicate_inserts, replicate_keyless
 from clickwake.streaming.visits import keep_visits
-from clickwake.tables import Journal, journal
+from clickwake.tables import Batch, Journal, Outbox, journal
+from tests import awkward_shop
 from tests.awkward_shop import FILES_PER_TABLE
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, bag, land
+from tests.test_queries import EXPECTED
 
 
 class Outage(Exception):
@@ -32,7 +39,7 @@ class Outage(Exception):
 
 
 class FileByFileShop(Shop):
-    def feed(self, table, in_order=False):
+    def feed(self, table):
         return {**super().feed(table), "options": {"maxFilesPerTrigger": 1}}
 
 
@@ -40,7 +47,7 @@ JOBS = {}
 
 
 def expecting(sql):
-    """Register a function that starts a job, and gives its query and how to read its result."""
+    """Register a function that starts a job, and gives its query or queries and how to read its result."""
 
     def register(start):
         JOBS[start] = sql
@@ -167,6 +174,13 @@ def replica_from_lines(shop, work):
     return replicate(events, copy, work.quarantine(), work.progress(), tie="line_no", cache=True), copy.read
 
 
+@expecting(replicas.KEYLESS_COPY_SQL)
+def keyless_replica(shop, work):
+    copy, changes = work.result_table(CLICK_COLUMNS, CLICK_KEY), shop.stream("click_changelog")
+    query = replicate_keyless(changes, copy, work.quarantine(), work.progress(), lambda: shop.read("click_records"))
+    return query, copy.read
+
+
 @expecting(replicas.SOURCE_COUNTS_SQL)
 def table_counts(shop, work):
     target, events = work.result_table(NET_COUNT_COLUMNS, ["user_name"]), shop.binlog(streaming=True)
@@ -205,18 +219,74 @@ def outages(monkeypatch):
     return raised
 
 
-@pytest.mark.parametrize("start", JOBS)
-def test_job_resumes_without_losing_or_doubling_anything(spark, awkward_dir, as_if_large, outages, start):
-    shop, work = FileByFileShop(spark, awkward_dir), Workspace(spark)
+def despite(outages, run):
+    """Run again after each made-up failure, until a run succeeds."""
     while True:
         earlier_outages = len(outages)
         try:
-            query, read = start(shop, work)
-            await_all(query)
-            break
+            return run()
         except (Outage, StreamingQueryException):
             if len(outages) == earlier_outages:
                 raise
+
+
+@pytest.mark.parametrize("start", JOBS)
+def test_job_resumes_without_losing_or_doubling_anything(spark, awkward_dir, as_if_large, outages, start):
+    shop, work = FileByFileShop(spark, awkward_dir), Workspace(spark)
+
+    def run():
+        queries, read = start(shop, work)
+        await_all(*queries if isinstance(queries, list) else [queries])
+        return read()
+
+    assert_equals_sql(despite(outages, run), awkward_dir, JOBS[start])
+    assert len(outages) >= 3
+    assert Folder(spark, f"{work.progress().path}/commits").has(str(FILES_PER_TABLE - 1))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        click_counts.print_live_counts,
+        click_counts.follow_count_changes,
+        click_stream.ingest_each_click_once,
+        shared_log.replicate_from_binlog,
+        shared_log.join_wishes_to_counts,
+    ],
+)
+def test_query_resumes_in_bounded_batches_of_shuffled_files(spark, tmp_path, configure, workspace, outages, query):
+    shuffled = {name: random.Random(1).sample(rows, len(rows)) for name, rows in awkward_shop.tables().items()}
+    data_dir = awkward_shop.write(tmp_path / "tables", shuffled)
+    configure(BATCH_BYTES_SETTING, Folder(spark, f"{data_dir}/click_events.parquet").size() // 4)
+    assert_equals_sql(despite(outages, lambda: query(spark, data_dir)), data_dir, EXPECTED[query])
     assert len(outages) >= 3
-    assert query.lastProgress.batchId == FILES_PER_TABLE - 1
-    assert_equals_sql(read(), awkward_dir, JOBS[start])
+    assert list(Path(workspace.progress().path).rglob("commits/2"))
+
+
+def test_jobs_that_need_order_stop_when_positions_go_back(spark, tmp_path):
+    work, columns = Workspace(spark), "seq BIGINT, user_name STRING, url STRING"
+    stored, log = work.result_table(columns), work.text_log()
+    land(tmp_path, [(9, "Bob", "./start")], columns)
+    clicks = stream_files(spark, str(tmp_path), columns)
+    jobs = [
+        lambda: ingest.append_once_each(clicks, stored, ["url"], "seq", work.progress().of("store")),
+        lambda: printing.print_running_counts(clicks, log, work.progress().of("print")),
+    ]
+    await_all(*(start() for start in jobs))
+    land(tmp_path, [(1, "Bob", "./basket")], columns)
+    for start in jobs:
+        with pytest.raises(StreamingQueryException, match="seq 1 arrived after 9"):
+            await_all(start())
+    assert stored.read().count() == log.read().count() == 1
+
+
+def test_outbox_finishes_a_batch_that_was_cut_short(spark, tmp_path, monkeypatch):
+    outbox, rows, move = Outbox(spark, str(tmp_path), "id BIGINT"), spark.range(0, 9, 1, 3), Folder.move_into
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move_into", lambda folder, other, _: move(folder, other, "part-00000*"))
+        outbox.append(rows, Batch("job", 0))
+    follower = Workspace(spark)
+    assert follower.consume(outbox.follow()).count() == 3
+    for _ in range(2):
+        outbox.append(rows, Batch("job", 0))
+    assert bag(follower.consume(outbox.follow())) == bag(rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from types import SimpleNamespace
 
@@ -45,6 +46,30 @@ def test_replay_goes_on_from_where_it_was_cancelled(spark, tmp_path, readers):
     assert bag(target.read()) == expected
 
 
+def test_replay_survives_a_cancel_in_the_middle_of_a_batch(spark, tmp_path):
+    rows = [(number, "a") for number in range(450)]
+    land(tmp_path, rows, COLUMNS)
+    work, half_read, cancelled = Workspace(spark), threading.Event(), threading.Event()
+    target, progress = work.result_table(COLUMNS), work.progress(every="0 seconds")
+    portion = Folder(spark, str(tmp_path)).size() // 2 + 1
+    stream = replay_parquet(spark, str(tmp_path), COLUMNS, work.path("cursor"), portion, readers=2)
+
+    def read_a_little_and_linger(batch, _):
+        batch.take(1)
+        half_read.set()
+        cancelled.wait(60)
+        raise InterruptedError
+
+    query = progress.for_each_batch(stream, read_a_little_and_linger)
+    assert half_read.wait(60)
+    threading.Timer(0.2, cancelled.set).start()
+    query.stop()
+    query = append_stream(stream, target, progress)
+    query.processAllAvailable()
+    query.stop()
+    assert bag(target.read()) == Counter(rows)
+
+
 def test_a_single_file_can_be_streamed(spark, tmp_path):
     land(tmp_path, [(1, "wanted")], COLUMNS)
     land(tmp_path, [(2, "its neighbour")], COLUMNS)
