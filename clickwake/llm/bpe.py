@@ -23,11 +23,12 @@ import regex
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from clickwake.llm.rows import column, text_of
 from clickwake.llm.workers import Memo, ship_package, small_batches
 
+IDS, DECODED = "token_ids ARRAY<INT>", "decoded STRING"
 # Tokenizer files write these bytes as themselves, and the others as the code points from 256 on.
 VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 TO_BYTE = dict(enumerate(sorted(set(range(256)) - VISIBLE_BYTES), 256))
@@ -44,7 +45,8 @@ FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "c
 
 def settled_characters() -> str:
     """The characters of Unicode 3.2, on which Python and the `tokenizers` library agree whatever their versions."""
-    return "".join(symbol for symbol in map(chr, range(0x10000)) if ucd_3_2_0.category(symbol) not in ("Cn", "Cs", "Co"))
+    symbols = map(chr, range(0x10000))
+    return "".join(symbol for symbol in symbols if ucd_3_2_0.category(symbol) not in ("Cn", "Cs", "Co"))
 
 
 class WordCutter:
@@ -113,7 +115,7 @@ class Encoder:
         self._shorter = [None] * len(self._length)
         for token, symbols in spelled.items():
             prefixes = (symbols[:end] for end in range(len(symbols) - 1, 0, -1))
-            self._shorter[token] = next((self._matcher.get(prefix) for prefix in prefixes if prefix in self._matcher), None)
+            self._shorter[token] = next(map(self._matcher.get, filter(self._matcher.exists, prefixes)), None)
 
     def _as_word(self, symbols: str) -> str:
         return symbols[:-1] + chr(ord(symbols[-1]) + WORD_END) if self._suffix else symbols
@@ -220,31 +222,43 @@ class Vocabulary:
 
 
 def _converted(
-    rows: DataFrame, keep: Sequence[str], source: Column, name: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]
+    rows: DataFrame, keep: Sequence[str], source: Column, columns: str, convert: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:
-    """The columns `keep` and one converted column. Results outgrow their input, so they leave in small batches."""
+    """The columns `keep`, and those made from `source`. These outgrow their input, so they leave in small batches."""
     ship_package(rows.sparkSession)
-    chosen = rows.select(*(column(kept) for kept in keep if kept.lower() != name), source.alias(name))
-    schema = StructType([*chosen.schema.fields[:-1], StructField(name, kind)])
+    made = StructType.fromDDL(columns)
+    chosen = rows.select(*(column(name) for name in keep if name.lower() not in made.names), source)
+    schema = StructType([*chosen.schema.fields[:-1], *made])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.record_batch([*batch.columns[:-1], convert(batch.columns[-1])], schema.names)
+            yield pa.record_batch([*batch.columns[:-1], *convert(batch.columns[-1])], schema.names)
 
     # Spark cannot pass a column whose name holds a dot.
-    return chosen.toDF(*map(str, range(len(schema)))).mapInArrow(apply, schema)
+    return chosen.toDF(*map(str, range(len(chosen.columns)))).mapInArrow(apply, schema)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    text_column: str = "text",
+    round_trip: bool = False,
+) -> DataFrame:
     """One row per input row: the columns `keep`, and the `token_ids` of the whole text, however long.
 
     No special token is added, but one that is spelled out in a text gets its id. Null and empty
     texts have no tokens. Rows are encoded apart, so ids may be null or repeat, and no rows give no
-    rows. A kept column named `token_ids` is replaced.
+    rows. `round_trip` adds what `decode` would, in the same pass. Kept columns with the names of
+    the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    ids = ArrayType(IntegerType())
-    return _converted(docs, keep, text_of(text_column), "token_ids", ids, lambda texts: shared.value.encoder(texts))
+
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encoder(texts)
+        return [ids, shared.value.decoder(ids)] if round_trip else [ids]
+
+    return _converted(docs, keep, text_of(text_column), f"{IDS}, {DECODED}" if round_trip else IDS, convert)
 
 
 def decode(
@@ -258,4 +272,4 @@ def decode(
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     ids = F.coalesce(column(ids_column), F.array())
-    return _converted(rows, keep, ids, "decoded", StringType(), lambda sequences: shared.value.decoder(sequences))
+    return _converted(rows, keep, ids, DECODED, lambda sequences: [shared.value.decoder(sequences)])

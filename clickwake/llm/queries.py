@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's `token_ids`, with their number and digests of them and of the text that they decode to."""
     vocabulary = bpe.Vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary, keep=["doc_id", "token_ids"]).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -130,7 +130,8 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 
 def _predictions(scored: DataFrame, held_out: str) -> DataFrame:
-    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", f"CAST(score >= {THRESHOLD}D AS INT) AS predicted")
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", F.expr(held_out).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
