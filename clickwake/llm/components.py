@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.plans.groups import look_up
 from clickwake.llm.workers import ship_package
+from clickwake.plans.groups import look_up
 from clickwake.plans.reuse import materialized
 
 BATCHES_AT_ONCE = 100
@@ -26,20 +26,26 @@ BATCHES_AT_ONCE = 100
 def _local_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0 and a 2 x n array of links, each node's smallest connected node."""
     roots = np.arange(nodes)
-    while (ends := roots[ends])[:, (apart := ends[0] != ends[1])].size:
+    while (apart := ends[0] != ends[1]).any():
         ends = ends[:, apart]
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(higher := roots[roots], roots):
             roots = higher
+        ends = roots[ends]
     return roots
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn links, sorted by node, into stars. A bounded number is held at a time."""
+    last = np.empty((2, 0), np.int64)
     for held in itertools.batched(batches, BATCHES_AT_ONCE):
-        links = np.stack([ends.to_numpy() for ends in pa.Table.from_batches(held).columns])
+        links = np.hstack([last, [ends.to_numpy() for ends in pa.Table.from_batches(held).columns]])
         nodes, ends = np.unique(links, return_inverse=True)
         roots = nodes[_local_roots(ends.reshape(links.shape), len(nodes))]
-        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+        # The greatest node may have more links in the next batches, so its own waits for them.
+        finished, last = np.hsplit(np.stack([nodes, roots])[:, nodes != roots], [-1])
+        yield pa.record_batch(list(finished), ["node", "root"])
+    yield pa.record_batch(list(last), ["node", "root"])
 
 
 def _contracted(links: DataFrame) -> DataFrame:

@@ -7,16 +7,17 @@ host, and every page is then extracted again along its host's winning paths.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwake.plans.groups import look_up
 from clickwake.llm.page_layout import Page
 from clickwake.llm.rows import column, text_of
 from clickwake.llm.workers import per_row
+from clickwake.plans.groups import look_up
 from clickwake.plans.reuse import materialized
 
 MIN_VOTES = 2
@@ -33,7 +34,7 @@ def _ballot(markup: str) -> tuple[str, bytes] | None:
     """The best container's path and a digest of its text. A path of unnamed containers would match anything."""
     page = Page(markup)
     best = page.best()
-    if best.prose and (best.is_declared or "." in best.path):
+    if best.prose and (best.is_declared or re.search("[.#]", best.path)):
         return best.path, xxhash.xxh64_digest(page.text(best).encode())
     return None
 
@@ -48,7 +49,11 @@ def _main_text(markup: str, paths: Sequence[str] | None) -> str:
 
 
 def elect_paths(
-    pages: DataFrame, url_column: str = "url", html_column: str = "html", min_votes: int = MIN_VOTES, min_share: float = MIN_SHARE
+    pages: DataFrame,
+    url_column: str = "url",
+    html_column: str = "html",
+    min_votes: int = MIN_VOTES,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Each `host` with its winning `paths`, strongest first: those with `min_votes` and `min_share` of its votes.
 
@@ -85,7 +90,7 @@ def extract_main_text(
     """
     if host_paths is None:
         host_paths = elect_paths(pages, url_column, html_column)
-    pages = pages.select(column(id_column).alias("id"), column(url_column).alias("url"), text_of(html_column).alias("html"))
+    pages = pages.select(column(id_column), column(url_column), text_of(html_column)).toDF("id", "url", "html")
     guided = look_up(pages.withColumn("host", host_of(F.col("url"))), host_paths.select("host", "paths"), "host", "id")
     text = per_row(pages.sparkSession, _main_text, "STRING")("html", "paths")
     return guided.select(F.col("id").alias(id_column), F.col("url").alias(url_column), text.alias("text"))

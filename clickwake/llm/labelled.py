@@ -25,5 +25,6 @@ def labelled_sample(
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     known = labels.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     chosen = known.join(texts, "id", "left_semi").withColumn("draw", F.xxhash64("id")).orderBy("draw").limit(max_rows)
-    sample = texts.join(F.broadcast(chosen), "id").repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    sample = texts.join(F.broadcast(chosen), "id").repartition(cores, "draw")
     return sample.groupBy("draw", "label").agg(F.max("text").alias("text"))

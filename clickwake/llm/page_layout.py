@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 MARKUP = re.compile(
@@ -23,7 +24,8 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("p pre li dt dd caption figcaption summary address".split())
 WRAPPERS = set("article main section div center td".split())
 FURNITURE = set("nav menu header footer aside form dialog".split())
-BLOCKS = PARAGRAPHS | WRAPPERS | FURNITURE | set("br hr ul ol dl table tr th blockquote figure details fieldset".split())
+OTHER_BLOCKS = set("br hr ul ol dl table tr th blockquote figure details fieldset".split())
+BLOCKS = PARAGRAPHS | WRAPPERS | FURNITURE | OTHER_BLOCKS
 UNSEEN = set("template svg canvas object video audio select button label".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -39,11 +41,13 @@ FURNITURE_WORDS = set(
 )
 # Class names such as `has-sidebar` or `tag-cookies` describe a state or topic, not the element.
 DESCRIPTIVE_NAME = re.compile(r"^(?:tag|category|author)-|(?:^|[-_])(?:has|is|no|with|without)[-_]")
+ARTICLE_HEADER = re.compile(r"(?:article|content|entry|post|story)[-_]*header")
+SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9].*|[0-9]{3}.*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A wrapper passes this share of its score outwards, so the tightest one around the prose wins.
-INHERITED_SHARE = 0.7
+INHERITED_SHARE = dict.fromkeys(WRAPPERS, 0.7) | {"section": 0.85}
 DECLARED_BONUS = 3.0
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.7
 PATH_STEPS, STEP_CHARS = 6, 80
@@ -51,13 +55,18 @@ PATH_STEPS, STEP_CHARS = 6, 80
 
 @dataclass(slots=True, eq=False)
 class Container:
-    """An element that holds the blocks from `first` up to `end`."""
+    """An element that holds the blocks from `first` up to `end`.
+
+    It is declared if its markup calls it an article or the main part. `chars` counts its own text;
+    the other sums include what lies inside it, furniture aside. Prose is text outside links.
+    """
 
     tag: str
     parent: Container | None
     first: int
     end: int = 0
-    classes: str = ""
+    classes: Sequence[str] = ()
+    label: str = ""
     is_declared: bool = False
     is_furniture: bool = False
     is_hidden: bool = False
@@ -69,14 +78,18 @@ class Container:
     kept_chars: int = 0
     heading_chars: int = 0
     prose: float = 0.0
+    is_titled: bool = False
+    paragraph_prose: float = 0.0
 
     @property
     def score(self) -> float:
-        return self.prose * DECLARED_BONUS + 1 if self.is_declared else self.prose
+        """Prose counts more in a declared article, and twice where it stands right beside a headline."""
+        prose = self.prose + self.paragraph_prose * self.is_titled
+        return prose * DECLARED_BONUS + 1 if self.is_declared else prose
 
     @property
     def step(self) -> str:
-        return (self.tag + self.classes)[:STEP_CHARS]
+        return (self.tag + self.label)[:STEP_CHARS]
 
     @property
     def path(self) -> str:
@@ -87,12 +100,31 @@ class Container:
             node = node.parent
         return ">".join(reversed(steps))
 
+    @property
+    def is_title_in_header(self) -> bool:
+        """An article's own header is dropped like any other, but for the headline in it."""
+        header = self.parent
+        if self.tag not in HEADINGS or "header" not in header.step:
+            return False
+        return header.parent.is_declared or bool(ARTICLE_HEADER.search(header.step))
+
+    def take_in(self, inner: Container) -> None:
+        self.prose += inner.prose * INHERITED_SHARE.get(inner.tag, 1)
+        self.paragraph_prose += inner.prose if inner.tag == "p" else 0
+        self.kept_chars += inner.kept_chars
+        self.heading_chars += inner.kept_chars if inner.tag in HEADINGS else inner.heading_chars
+        self.link_chars += inner.link_chars
+        self.links += inner.links
+        self.has_main |= inner.has_main
+        self.is_titled |= inner.tag == "h1" and self.tag != "section"
+
     def describe(self, attribute_text: str) -> None:
         attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(attribute_text)}
         role = attributes.get("role", "")
         classes = [name for name in attributes.get("class", "").split() if not DESCRIPTIVE_NAME.search(name)]
         words = NAME_WORD.findall(" ".join([*classes, attributes.get("id", ""), role]))
-        self.classes = "".join(sorted({"." + re.sub(r"[0-9].*", "*", name) for name in classes}))
+        names = [f".{name}" for name in classes] or [f"#{name}" for name in attributes.get("id", "").split()]
+        self.classes, self.label = classes, "".join(sorted({SERIAL_NUMBER.sub("*", name) for name in names}))
         self.has_main |= role == "main" or attributes.get("itemprop") == "articleBody"
         self.is_declared |= self.has_main
         self.is_furniture |= self.tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
@@ -187,19 +219,11 @@ class Page:
             is_menu = node.links >= MENU_LINKS and node.link_chars > MENU_LINK_SHARE * node.kept_chars
             is_menu &= node.tag not in PARAGRAPHS and not node.is_declared
             node.is_furniture = node.is_hidden or (node.is_furniture or is_menu) and not is_frame
-            if not node.is_furniture:
-                parent.prose += node.prose * (INHERITED_SHARE if node.tag in WRAPPERS else 1)
-                parent.kept_chars += node.kept_chars
-                parent.heading_chars += node.kept_chars if node.tag in HEADINGS else node.heading_chars
-                parent.link_chars += node.link_chars
-                parent.links += node.links
-                parent.has_main |= node.has_main
             parent.has_headline |= node.has_headline
+            if not node.is_furniture:
+                parent.take_in(node)
         for node in self._containers[1:]:
-            holder = node.parent.parent
-            # An article's own header is dropped like any other, but for the headline in it.
-            is_title = node.tag in HEADINGS and "header" in node.parent.step and holder and holder.is_declared
-            node.is_furniture |= holder.is_furniture if is_title else node.parent.is_furniture
+            node.is_furniture |= (node.parent.parent if node.is_title_in_header else node.parent).is_furniture
 
     def candidates(self) -> list[Container]:
         """The containers that may hold the article, innermost first."""
@@ -221,6 +245,7 @@ class Page:
         """The blocks of a container and of its siblings of the same class, without furniture."""
         parts = [container]
         if container.classes:
-            parts = [node for node in self._containers if node.parent is container.parent and node.step == container.step]
+            siblings = (node for node in self._containers if node.parent is container.parent)
+            parts = [node for node in siblings if (node.tag, node.classes) == (container.tag, container.classes)]
         blocks = (block for part in parts for block in self._blocks[part.first : part.end])
         return "\n".join(text for text, node in blocks if not node.is_furniture)

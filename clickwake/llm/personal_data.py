@@ -32,12 +32,16 @@ DIGIT_NAME = f"(?a:{'|'.join(DIGIT_NAMES)})"
 OPENING, CLOSING = r"[\[({<] ?", r" ?[\])}>]"
 HIDDEN_DOT = rf"(?: ?{OPENING}(?:dot|\.){CLOSING} ?| dot |_dot_)"
 # A bare "at" is mostly a preposition. It counts before a disguised domain, or after what looks like a mailbox.
+MAILBOX_END = "[a-z][._]?[0-9]{1,4}|[a-z]{2}[._][a-z]{2,30}"
 HIDDEN_AT = (
     rf" ?{OPENING}(?:at|@){CLOSING} ?|_at_| @ "
-    rf"| at (?:(?=[\w.-]++{HIDDEN_DOT}\w)|(?<=(?:[a-z][._]?[0-9]{{1,4}}|[a-z]{{2}}[._][a-z]{{2,30}}) at )(?=[\w-]++\.[a-z]))"
+    rf"| at (?:(?=[\w.-]++{HIDDEN_DOT}\w)|(?<=(?:{MAILBOX_END}) at )(?=[\w-]++\.[a-z]))"
 )
 # Every identifier, plain or disguised, holds one of these. Texts without any are not searched.
-CLUE = rf"(?i)[0-9@]|[^\x00-\xa0\xc0-\xff]|{'|'.join(DIGIT_NAMES)}|{OPENING}at|_at_|[^a-z]dot[^a-z]|{OPENING}\.|[._][a-z]+[ \xa0]at"
+CLUE = (
+    rf"(?i)[0-9@]|[^\x00-\xa0\xc0-\xff]|{'|'.join(DIGIT_NAMES)}"
+    rf"|{OPENING}at|_at_|[^a-z]dot[^a-z]|{OPENING}\.|[._][a-z]+[ \xa0]at"
+)
 
 
 class Span(NamedTuple):
@@ -48,7 +52,7 @@ class Span(NamedTuple):
 
 
 SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, disguised: BOOLEAN>>"
-ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}))
+ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
 
 
 def _is_address(match: str) -> bool:
@@ -151,7 +155,8 @@ def find_spans(text: str) -> list[Span]:
 def _spans_of(spark: SparkSession, text: Column) -> Column:
     def search(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, CLUE).to_pylist()
-        return pa.array([find_spans(text.as_py()) if clue else [] for text, clue in zip(texts, suspect)], ARROW_SPANS)
+        found = [find_spans(text.as_py()) if clue else [] for text, clue in zip(texts, suspect)]
+        return pa.array(found, pa.list_(ARROW_SPAN))
 
     ship_package(spark)
     return F.arrow_udf(search, SPANS)(text)
@@ -178,4 +183,4 @@ def redacted(text_column: str = "text", spans_column: str = "spans") -> Column:
         return F.struct(grown.otherwise(state.text).alias("text"), F.greatest(state.done, span.end).alias("done"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
-    return F.aggregate(spans, start, cover, lambda state: F.concat(state.text, F.substr(text, (state.done + 1).cast("int"))))
+    return F.aggregate(spans, start, cover, lambda end: F.concat(end.text, F.substr(text, (end.done + 1).cast("int"))))

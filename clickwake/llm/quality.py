@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,7 +117,8 @@ def _fit_fold(examples: pa.Table, cost: float) -> pa.Table:
     weights, bias = fit_hinge(*training, log_count_ratios(*training), cost)
     margins = np.array([weights[features].sum() + bias for features, out in zip(rows, left_out) if out], np.float64)
     final = weights if fold == FOLDS else weights[:0]
-    return pa.table({"fold": [fold], "margins": [margins], "labels": [labels[left_out]], "weights": [final], "bias": [bias]})
+    fit = {"fold": fold, "margins": margins, "labels": labels[left_out], "weights": final, "bias": bias}
+    return pa.Table.from_pylist([fit])
 
 
 def _calibration(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -150,12 +152,14 @@ def fit_quality(
     fits = copies.groupBy("fold").applyInArrow(lambda table: _fit_fold(table, cost), columns).toArrow().sort_by("fold")
     if not fits.num_rows:
         return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0)
-    margins, truths, weights = (fits[name].combine_chunks().flatten().to_numpy() for name in ("margins", "labels", "weights"))
+    margins, truths, weights = (pc.list_flatten(fits[name]).to_numpy() for name in ("margins", "labels", "weights"))
     slope, intercept = _calibration(margins, truths)
     return QualityModel((slope * weights).astype(np.float32), slope * fits["bias"][-1].as_py() + intercept)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score"
+) -> DataFrame:
     """Add the probability that each whole text is good, replacing any column named `score_column`.
 
     Null and empty texts get the model's base score. Rows are scored apart, so they may repeat or

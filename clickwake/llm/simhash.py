@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.llm.components import connected_components
-from clickwake.plans.groups import look_up, with_group
 from clickwake.llm.rows import column, keep_marked, row_key, text_of, with_keeper
 from clickwake.llm.workers import per_row
+from clickwake.plans.groups import look_up, with_group
 from clickwake.plans.reuse import materialized
 
 BITS = 64
@@ -99,7 +99,8 @@ def _links_by_midpoint(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ]
     visits = fingerprints.withColumn("move", F.explode(F.lit(np.array(moves, np.uint64).view(np.int64))))
     host = F.min(F.when(F.bit_count("move") <= max_distance // 2, F.col("fingerprint")))
-    points = visits.groupBy(F.expr("fingerprint ^ move")).agg(host.alias("a"), F.collect_list("fingerprint").alias("met"))
+    met = F.collect_list("fingerprint")
+    points = visits.groupBy(F.expr("fingerprint ^ move")).agg(host.alias("a"), met.alias("met"))
     return points.where("a IS NOT NULL").select("a", F.explode(F.array_remove("met", F.col("a"))).alias("b"))
 
 

@@ -60,7 +60,7 @@ def _add_up(pile: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 
 @dataclass(frozen=True)
 class BitSlicedIndex:
-    """Rows in order of `ids`. `slices[attribute, bit]` marks those whose value less `floors[attribute]` has that bit."""
+    """Rows in order of `ids`. `slices[attribute, bit]` marks those with that bit in their excess over `floors`."""
 
     ids: np.ndarray
     floors: np.ndarray
@@ -89,7 +89,8 @@ class BitSlicedIndex:
         sums, carries = [], []
         while True:
             weight = len(sums)
-            pile = [bitmaps[slices + weight - shift] for shift, slices in enumerate(addends) if 0 <= weight - shift < bits]
+            reaching = [(weight - shift, slices) for shift, slices in enumerate(addends) if 0 <= weight - shift < bits]
+            pile = [bitmaps[slices + bit] for bit, slices in reaching]
             if not pile and not carries:
                 return np.stack(sums)
             total, carries = _add_up(np.concatenate(pile + carries))
@@ -130,14 +131,16 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
 
 def _build_block(rows: pa.Table, width: int) -> pa.Table:
     index = BitSlicedIndex.build(rows["id"].to_numpy(), _matrix(rows, width))
-    return pa.table({"block": rows["block"][:1], "ids": [index.ids], "floors": [index.floors], "slices": [index.slices.tobytes()]})
+    stored = {"ids": index.ids, "floors": index.floors, "slices": index.slices.tobytes()}
+    return pa.Table.from_pylist([{"block": rows["block"][0].as_py(), **stored}])
 
 
 def _search_block(stored: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     hits = []
     if stored.num_rows and queries.num_rows:
         ids, floors = (stored[name][0].values.to_numpy() for name in ("ids", "floors"))
-        slices = np.frombuffer(stored["slices"][0].as_py(), np.uint64).reshape(len(floors), -1, math.ceil(len(ids) / 64))
+        shape = len(floors), -1, math.ceil(len(ids) / 64)
+        slices = np.frombuffer(stored["slices"][0].as_py(), np.uint64).reshape(shape)
         hits = BitSlicedIndex(ids, floors, slices).search(queries["id"].to_numpy(), _matrix(queries, len(floors)), k)
     return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), ["query_id", "id", "score"])
 
@@ -183,7 +186,8 @@ def top_k_by_inner_product(
         tasks = min(2 * blocks * query_blocks - 1, max(shuffle_partitions(spark), blocks))
         return copies.repartition(tasks, "block", "query_block").groupBy("block", "query_block")
 
-    index = dealt(vectors, "block", blocks).groupBy("block").applyInArrow(lambda rows: _build_block(rows, width), INDEX_COLUMNS)
+    in_blocks = dealt(vectors, "block", blocks).groupBy("block")
+    index = in_blocks.applyInArrow(lambda rows: _build_block(rows, width), INDEX_COLUMNS)
     asked = dealt(queries.withColumn("values", F.slice("values", 1, width)), "query_block", query_blocks)
     tiles = sent_to_tiles(index, "query_block", query_blocks).cogroup(sent_to_tiles(asked, "block", blocks))
     hits = tiles.applyInArrow(lambda stored, batch: _search_block(stored, batch, k), HIT_COLUMNS)

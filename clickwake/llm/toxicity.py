@@ -150,6 +150,22 @@ def _telling_features(examples: DataFrame, toxic_share: float) -> dict[str, floa
     return dict(telling.orderBy("ridge", "name").limit(MAX_FEATURES).collect())
 
 
+def _text_entries(examples: DataFrame) -> DataFrame:
+    name = F.explode(F.array_append("features", BIAS))
+    return examples.select("draw", name, F.expr("CAST(2 * label - 1 AS TINYINT)")).toDF("row", "name", "value")
+
+
+def _swap_entries(examples: DataFrame, max_rows: int) -> DataFrame:
+    """The commonest distinct swaps, each scaled so that its squared change counts as often as it occurs."""
+    swaps = examples.select(F.inline("changes")).groupBy("lost", "gained").count()
+    swaps = swaps.orderBy(F.desc("count"), "lost", "gained").limit(max_rows)
+    return swaps.withColumn("name", F.explode(F.concat("lost", "gained"))).selectExpr(
+        "xxhash64(lost, size(lost), gained) AS row",
+        "name",
+        "sqrt(count) * IF(array_contains(lost, name), -1, 1) AS value",
+    )
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -178,12 +194,9 @@ def fit_toxicity(
         return ToxicityModel({}, 0.0)
     ridges = {BIAS: 1e-3, **_telling_features(examples, (toxic + 1) / (count + 2))}
     names = list(ridges)
-    numbered = F.broadcast(spark.createDataFrame(pa.table({"name": names, "feature": np.arange(len(names), dtype=np.int32)})))
-    texts = examples.selectExpr("draw AS row", f"explode(array_append(features, '{BIAS}')) AS name", "CAST(2 * label - 1 AS TINYINT) AS value")
-    swaps = examples.select(F.inline("changes")).groupBy("lost", "gained").count().orderBy(F.desc("count"), "lost", "gained")
-    swaps = swaps.limit(max_rows).selectExpr("xxhash64(lost, size(lost), gained) AS row", "*", "explode(concat(lost, gained)) AS name")
-    swaps = swaps.withColumn("value", F.expr("sqrt(count) * IF(array_contains(lost, name), -1, 1)"))
-    matrices = (_Columns(entries.join(numbered, "name").select("row", "feature", "value"), len(names)) for entries in (texts, swaps))
+    numbered = F.broadcast(spark.createDataFrame(pa.table({"name": names, "feature": np.int32(range(len(names)))})))
+    entries = _text_entries(examples), _swap_entries(examples, max_rows)
+    matrices = (_Columns(rows.join(numbered, "name").drop("name"), len(names)) for rows in entries)
     bias, *weights = _descend(*matrices, np.array([*ridges.values()]), fairness).tolist()
     return ToxicityModel({name: weight for name, weight in zip(names[1:], weights) if weight}, bias)
 
@@ -192,7 +205,9 @@ def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
     return per_row(docs.sparkSession, model.probability, "DOUBLE")(text_of(text_column))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "score"
+) -> DataFrame:
     """Add the probability that each whole text is toxic, replacing any column named `score_column`.
 
     Null and empty texts get the model's lowest score. Rows are scored apart, so they may repeat or

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.llm.workers import per_partition
@@ -136,7 +136,7 @@ def _fetch(locations: Iterator[dict]) -> Iterator[tuple]:
                 yield from (_split_record(data[wanted.start - first : wanted.stop - first]) for wanted in ranges)
 
 
-def header(head: str, name: str):
+def header(head: str, name: str) -> Column:
     """The value of the first field of this name in the column `head`, or null."""
     return F.nullif(F.regexp_extract(head, rf"(?i)\n\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit(""))
 

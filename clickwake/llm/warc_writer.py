@@ -18,9 +18,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.plans.groups import with_group
 from clickwake.llm.rows import column, join_by_key, row_key, text_of
 from clickwake.llm.workers import per_partition
+from clickwake.plans.groups import with_group
 from clickwake.plans.reuse import evaluated_once, materialized
 from clickwake.storage import Folder, arrow_location
 
@@ -133,7 +133,9 @@ def write_packages(
     spark, captured_at = pages.sparkSession, (captured_at or datetime.now()).astimezone(UTC)
     folder = Folder(spark, folder).uri()
     pages = pages.select(
-        column(id_column).alias("id"), column(url_column).alias("url"), text_of(html_column).cast("binary").alias("payload")
+        column(id_column).alias("id"),
+        column(url_column).alias("url"),
+        text_of(html_column).cast("binary").alias("payload"),
     )
 
     def write(records: Iterator[dict]) -> Iterator[tuple[str]]:

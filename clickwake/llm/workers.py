@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import functools
 import io
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -15,31 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from clickwake.storage import Folder, scratch_folder
+from clickwake.storage import Folder, passing_folder
 
 PACKAGE = Path(__file__).parent.parent
 BATCH_BYTES = 1 << 20
 BATCH_ROWS = 10_000
 
-
-@functools.lru_cache(maxsize=1)
-def _shipped_to(context: SparkContext) -> list[str]:
-    return []
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that they need no installed copy."""
-    shipped = _shipped_to(spark.sparkContext)
-    if shipped or not PACKAGE.is_dir():
+    if spark.sparkContext in _SUPPLIED or not PACKAGE.is_dir():
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
         for module in sorted(PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(PACKAGE.parent))
-    folder, name = Folder(spark, scratch_folder(spark, "code")), f"{PACKAGE.name}-workers.zip"
+    folder, name = Folder(spark, passing_folder(spark, "code")), f"{PACKAGE.name}-{uuid4().hex}.zip"
     folder.create(name, packed.getvalue())
     spark.sparkContext.addPyFile(f"{folder.uri()}/{name}")
-    shipped.append(name)
+    _SUPPLIED.add(spark.sparkContext)
 
 
 def per_row(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:

@@ -72,7 +72,8 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
 def read_directory(file: pa.NativeFile) -> dict[str, Member]:
     directory, members, at = file.read_at(*_locate_directory(file)), {}, 0
     while at < len(directory):
-        flags, method, stored, size, name_size, extra_size, comment_size, offset = _unpack(CENTRAL_HEADER, directory, at)
+        header = _unpack(CENTRAL_HEADER, directory, at)
+        flags, method, stored, size, name_size, extra_size, comment_size, offset = header
         name_at = at + CENTRAL_HEADER[1].size
         extra_at = name_at + name_size
         name = directory[name_at:extra_at].decode("utf-8" if flags & UTF8_FLAG else "cp437")

@@ -16,15 +16,15 @@ from tests.llm.support import documents, prose, sample_rows
 from tests.support import bag
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-ODD_TEXTS = ["", " \n\t ", "ΟΔΟΣ İstanbul é", "it's WE'LL !'s", "a<|endoftext|>b <|ENDOFTEXT|>", "x\x1cy\xa0z\x00"]
-ODD_TEXTS += ["a" * 5000, "=" * 777 + "-" * 333, "1234 ½ 😀😀 日本語", "</w> ₜ́"]
+ODD_TEXTS = ["", " \n\t ", "ΟΔΟΣ İstanbul e\u0301", "it's WE'LL !'s", "a<|endoftext|>b <|ENDOFTEXT|>"]
+ODD_TEXTS += ["x\x1cy\xa0z\x00", "a" * 5000, "=" * 777 + "-" * 333, "1234 ½ 😀😀 日本語", "</w> ₜ\u0301"]
 
 
 @pytest.mark.parametrize("file", FILES)
 def test_odd_and_random_texts_match_the_library(tokenizer_dir, file):
     draw, settled = random.Random(1), settled_characters()
     texts = ODD_TEXTS + ["".join(draw.choices("aabnt e!'s\n.0É", k=80)) for _ in range(500)]
-    texts += [" ".join(f"a{c}1{c}̣́" for c in settled[at : at + 50]) for at in range(0, len(settled), 50)]
+    texts += [" ".join(f"a{c}1{c}\u0301\u0323" for c in settled[at : at + 50]) for at in range(0, len(settled), 50)]
     vocabulary, library = Vocabulary(tokenizer_dir / file), Tokenizer.from_file(str(tokenizer_dir / file))
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     ids = vocabulary.encoder(pa.array(texts))
@@ -49,7 +49,8 @@ def test_backtracking_equals_merging_for_random_merges(tmp_path, seed):
 
 
 def test_byte_level_round_trip_is_exact_for_every_kind_of_row(spark, tokenizer_dir):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, None), (51, prose(random.Random(2), 300_000)), *[(52, "twice")] * 2]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, None), (51, prose(random.Random(2), 300_000))]
+    rows += [(52, "twice")] * 2
     vocabulary = Vocabulary(tokenizer_dir / "byte_bpe_50k.json")
     encoded = encode(documents(spark, rows), vocabulary, keep=["doc_id", "token_ids", "dotted.name"])
     assert encoded.columns == ["doc_id", "dotted.name", "token_ids"]
@@ -61,7 +62,7 @@ def test_null_and_unknown_ids_are_skipped(spark, tokenizer_dir):
     ids = [(1, None), (2, []), (3, [None, 64, -5, 10**6, 65]), (4, [127])]
     rows = spark.createDataFrame(ids, "doc_id BIGINT, token_ids ARRAY<INT>").coalesce(1)
     decoded = decode(rows, Vocabulary(tokenizer_dir / "byte_bpe_50k.json"))
-    assert set(bag(decoded)) == {(1, ""), (2, ""), (3, "ab"), (4, "�")}
+    assert set(bag(decoded)) == {(1, ""), (2, ""), (3, "ab"), (4, "\ufffd")}
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):

@@ -63,8 +63,9 @@ def test_dual_descent_finds_the_widest_margin():
 
 def test_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e")])
-    labels = documents(spark, [(1, 0, 0), (1, 1, 1), (2, 0, 0), (3, None, None), (4, 7, 7), (None, 1, 1), (9, 1, 1)], LABELS)
-    whole, bounded = (bag(labelled_sample(docs, labels, "toxic", rows, "doc_id", "text").select("text", "label")) for rows in (9, 1))
+    labels = documents(spark, [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (9, 1)], "doc_id BIGINT, x INT")
+    samples = (labelled_sample(docs, labels, "x", rows, "doc_id", "text") for rows in (9, 1))
+    whole, bounded = (bag(sample.select("text", "label")) for sample in samples)
     assert whole == {("b", 1): 1, ("", 0): 1}
     assert bounded < whole and bounded.total() == 1
 

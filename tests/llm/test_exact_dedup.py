@@ -13,8 +13,8 @@ from tests.llm.support import assert_equals_sql, documents
 from tests.support import bag, plan_of
 
 LONG = "word " * 200_000
-TEXTS = [None, "", " ", "\t\r\n", "a b", "a \x0b\x0cb", "a\nb", "A b", "a b ", "a\xa0b", "é", "é", "alone in length"]
-TEXTS += [LONG + "x", LONG + "y", LONG.replace(" ", "\n ") + "x", *["hot"] * 40]
+TEXTS = [None, "", " ", "\t\r\n", "a b", "a \x0b\x0cb", "a\nb", "A b", "a b ", "a\xa0b", "é", "e\u0301"]
+TEXTS += ["alone in length", LONG + "x", LONG + "y", LONG.replace(" ", "\n ") + "x", *["hot"] * 40]
 ROWS = [(-7 * number, text) for number, text in enumerate(TEXTS)]
 ROWS += [(None, "hot"), (None, "no id"), (None, "no ID"), (5, "twice"), (5, "twice"), (5, "hot")]
 

@@ -31,6 +31,8 @@ LAYOUTS = [
     f"<title>x</title>Title<br>{FIRST}<br><br>{SECOND}<form><p>Name<input><button>Send</button></form>",
     f'<article>{STORY}<script>a("</p>")</script><!-- <p>x --><style>p{{}}</style><p hidden>x<svg><text>x</text></svg>',
     f'<ARTICLE data-x="a>b"><H1>Ti<b>tle</H1><P>{FIRST}<span class="share">Share</span><P><a href=/x>{SECOND}</a>',
+    f'<div class="row"><div class="col-8">{STORY}</div><div class="col-4"><p>{OTHER[:400]}</p></div></div>',
+    f"<div class=post><div class=post-header><h1>Title</h1>today</div><div class=p>{FIRST}</div><div class=p>{SECOND}",
 ]
 
 

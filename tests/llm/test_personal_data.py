@@ -24,7 +24,7 @@ DISGUISES = {
     "jo77 at example.com": "email",
     "jo_at_example_dot_com": "email",
     "jоhn＠exаmple．com": "email",
-    "jo​@exam­ple.com": "email",
+    "jo\u200b@exam\u00adple.com": "email",
     "ﬁona@example.com": "email",
     "ｊｏ at ｅｘａｍｐｌｅ ｄｏｔ org": "email",
     "192[.]0[.]2[.]17": "ip",
@@ -34,7 +34,7 @@ DISGUISES = {
     "plus one five five five zero one zero zero one two three": "phone",
     "+١ ٥٥٥ ٠١٠ ٠١٢٣": "phone",
 }
-CLEAN = ["Meet me at noon. Come at one, two or three.", "Read it at example.com today", "a polka dot dress, plus one hat"]
+CLEAN = ["Meet me at noon. Come at one, two or three.", "Read it at example.com", "a polka dot dress, plus one hat"]
 CLEAN += ["Привет, это обычный текст.", "version 1.2.3 of 2025-03-01", "300.1.2.3", "4111 1111 1111 1112", "ſix ſeven"]
 
 
@@ -43,7 +43,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         return [int(symbol) for symbol in re.findall("[0-9]", match)][::-1]
 
     def luhn(match):
-        return sum(digit if place % 2 == 0 else 2 * digit - 9 * (digit > 4) for place, digit in enumerate(digits(match)))
+        return sum(2 * digit - 9 * (digit > 4) if place % 2 else digit for place, digit in enumerate(digits(match)))
 
     rules = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -51,19 +51,20 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(match) % 10 == 0),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, valid in rules for match in re.finditer(pattern, text) if valid(match[0])]
+    return [(kind, *hit.span()) for kind, rule, valid in rules for hit in re.finditer(rule, text) if valid(hit[0])]
 
 
 def random_texts(count: int) -> list[str]:
-    pieces = [*"@@...-+ _(a1é", "ab", "0007", "255", "256", "4111111111111111", "+1 555 0100", "1.2.3", " at ", " dot ", "[at]"]
-    pieces += ["[.]", "two ", "​", "\xa0", "_at_", "_dot_"]
+    pieces = [*"@@...-+ _(a1é", "ab", "0007", "255", "256", "4111111111111111", "+1 555 0100", "1.2.3"]
+    pieces += [" at ", " dot ", "[at]"]
+    pieces += ["[.]", "two ", "\u200b", "\xa0", "_at_", "_dot_"]
     draw = random.Random(1)
     return ["".join(draw.choices(pieces, k=draw.randint(1, 14))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("disguise", DISGUISES)
 def test_disguise_maps_back_to_its_source_characters(disguise):
-    text = f"😀 ﬂ​ two [dot] «{disguise}» ​ nine"
+    text = f"😀 ﬂ\u200b two [dot] «{disguise}» \u200b nine"
     found = [(span.kind, text[span.start : span.end]) for span in find_spans(text) if span.disguised]
     assert found == [(DISGUISES[disguise], disguise)]
 
@@ -78,7 +79,7 @@ def test_plain_spans_are_those_of_the_plain_patterns():
         assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "+1 ", "a@", "a.", " at a", "one ", "​", " "])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "+1 ", "a@", "a.", " at a", "one ", "\u200b", " "])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     assert find_spans(f"{unit * 100_000} ! jo@example.com")[0].kind == "email"
@@ -89,7 +90,8 @@ def test_spark_skips_no_text_that_holds_a_span(spark):
     texts = [*DISGUISES, *CLEAN, *random_texts(5000), None, "", "word " * 200_000 + "jo@example.com"]
     rows = [*enumerate(texts), (None, "10.0.0.1"), (None, "10.0.0.1")]
     found = find_personal_data(documents(spark, rows)).select("doc_id", "spans").collect()
-    assert Counter((doc_id, *spans) for doc_id, spans in found) == Counter((doc_id, *find_spans(text or "")) for doc_id, text in rows)
+    expected = Counter((doc_id, *find_spans(text or "")) for doc_id, text in rows)
+    assert Counter((doc_id, *spans) for doc_id, spans in found) == expected
     assert find_personal_data(documents(spark, [])).count() == 0
 
 

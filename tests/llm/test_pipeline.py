@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
+from clickwake.llm import bpe
 from clickwake.plans.reuse import materialized
 from tests.llm.support import DOCS, documents, prose
 from tests.llm.test_classifiers import LABELS, corpus
@@ -41,3 +43,11 @@ def test_no_documents_give_no_rows(spark, tmp_path, tokenizer_dir):
     land(tmp_path / "documents.parquet", [], COLUMNS)
     land(tmp_path / "labels.parquet", [], LABELS)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_example_in_the_readme_works(spark, tmp_path, tokenizer_dir):
+    land(tmp_path / "documents.parquet", [(doc_id, "ask jo@example.com", "books") for doc_id in (1, 2)], COLUMNS)
+    example = Path(bpe.__file__).with_name("README.md").read_text().split("```python")[1].split("```")[0]
+    exec(example, {"spark": spark, "root": tmp_path, "tokenizer_file": tokenizer_dir / "byte_bpe_50k.json"})
+    decoded = bpe.decode(spark.read.parquet(f"{tmp_path}/tokens"), bpe.Vocabulary(tokenizer_dir / "byte_bpe_50k.json"))
+    assert bag(decoded) == Counter([(1, "ask [email]")])

@@ -32,7 +32,8 @@ def record(url: str, body: bytes) -> bytes:
 def foreign_package(path, bodies: dict[str, bytes], index="index.cdx", archive_method=zipfile.ZIP_STORED, overshoot=0):
     archive, lines = b"", ["!meta 0 {}"]
     for url, body in bodies.items():
-        entry = {"url": url, "filename": "é.warc", "offset": str(len(archive)), "length": len(record(url, body)) + overshoot}
+        length = len(record(url, body)) + overshoot
+        entry = {"url": url, "filename": "é.warc", "offset": str(len(archive)), "length": length}
         archive += record(url, body)
         lines.append(f"key 20250301000000 {json.dumps(entry)}")
     with zipfile.ZipFile(path, "w") as package:
@@ -51,14 +52,17 @@ def test_every_payload_comes_back_directly_or_through_its_revisit(spark, tmp_pat
     write_packages(documents(spark, rows, PAGES), str(folder), package_bytes=4000)
     (folder / "left-by-a-lost-task.wacz").write_bytes(b"PK")
     found = read_records(read_indexes(written_packages(spark, str(folder)))).select(
-        "*", header("warc_head", PAGE_ID).cast("long").alias("page"), header("warc_head", "WARC-Refers-To").alias("origin")
+        "*",
+        header("warc_head", PAGE_ID).cast("long").alias("page"),
+        header("warc_head", "WARC-Refers-To").alias("origin"),
     )
     records = found.collect()
     payloads = {row.record_id: row.payload.decode() for row in records if row.record_type == "response"}
     restored = Counter((row.page, payloads[row.origin or row.record_id]) for row in records)
     assert restored == Counter((page_id, html or "") for page_id, _, html in rows)
     assert Counter(row.payload for row in records if row.record_type == "revisit") == {b"": 42}
-    assert {row.url for row in records if row.page in (200, 201, 202)} == {"about:blank", "http://é/%20a%0D%0AWARC-Type:%20forged"}
+    odd_urls = {row.url for row in records if row.page in (200, 201, 202)}
+    assert odd_urls == {"about:blank", "http://é/%20a%0D%0AWARC-Type:%20forged"}
 
 
 def test_packages_are_sound_to_other_tools(spark, tmp_path):
