@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.clock import epoch_micros, hour_start
 
+# A busy URL has a sketch in every partition. They are merged in two steps, so many at a time.
+MERGED_AT_ONCE = 1000
+
 
 def change_rates(events: DataFrame) -> DataFrame:
     """Inserts, updates, deletes and invalid events per hour, from distinct screened events."""
@@ -50,5 +53,9 @@ def users_per_url(clicks: DataFrame, log2_entries: int = 13) -> DataFrame:
     """
     # The sketch would skip the empty name, so it is given hashes.
     user = F.expr("IF(user_name IS NULL, NULL, xxhash64(user_name))")
-    users = F.theta_sketch_estimate(F.theta_sketch_agg(user, log2_entries)).alias("approx_users")
-    return clicks.where("url IS NOT NULL").groupBy("url").agg(F.count("*").alias("click_count"), users)
+    visits = clicks.where("url IS NOT NULL").withColumn("share", F.expr(f"spark_partition_id() DIV {MERGED_AT_ONCE}"))
+    shares = visits.groupBy("url", "share").agg(
+        F.count("*").alias("clicks"), F.theta_sketch_agg(user, log2_entries).alias("sketch")
+    )
+    users = F.theta_sketch_estimate(F.theta_union_agg("sketch", log2_entries))
+    return shares.groupBy("url").agg(F.sum("clicks").alias("click_count"), users.alias("approx_users"))

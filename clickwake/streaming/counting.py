@@ -34,7 +34,7 @@ from clickwake.operators.screening import accepted, rejected, screen_keys, set_a
 from clickwake.plans.reuse import cached
 from clickwake.sources.files import stream_files
 from clickwake.sources.snapshot import Snapshot
-from clickwake.streaming.ingest import append_stream, for_each_screened, upsert_aggregate
+from clickwake.streaming.ingest import for_each_screened, upsert_aggregate
 from clickwake.streaming.ordering import in_order
 from clickwake.streaming.progress import BatchHandler, Progress
 from clickwake.streaming.replication import after_snapshot
@@ -142,7 +142,7 @@ def add_to_counts(
     added = accepted(screened(clicks)).selectExpr("user_name", "nvl2(url, 1L, 0L) AS url_count")
     return [
         upsert_aggregate(add_up(opening, added, ["user_name"]), target, progress),
-        append_stream(rejected(screened(clicks)), quarantine, nameless),
+        nameless.for_each_batch(rejected(screened(clicks)), lambda rows, batch: set_aside(rows, quarantine, batch)),
     ]
 
 

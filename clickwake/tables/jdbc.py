@@ -60,7 +60,7 @@ class JdbcTable(Table):
         self._positions = f"{self.table}_positions"
 
     def read(self) -> DataFrame:
-        """Read in parallel by ranges of the key, or of any one column in a keyless table.
+        """Read in parallel by ranges of the key, or of any columns in a keyless table.
 
         Ranges are read at different moments, so a row could move between those of another column.
         """
@@ -93,10 +93,14 @@ class JdbcTable(Table):
             return None
         if KEY_DIGEST in stored:
             return digest_ranges(stored[KEY_DIGEST], self.connections)
-        if integers := self._of_type(self.key or self.columns, IntegralType):
-            return balanced_ranges(connection, self.table, stored[integers[0]], self.connections)
-        if texts := self._of_type(self.key, StringType):
-            return text_ranges(self.database, connection, self.table, stored[texts[0]], self.connections)
+        integers, texts = (
+            [stored[name] for name in self._of_type(self.key or self.columns, kind)]
+            for kind in (IntegralType, StringType)
+        )
+        if integers:
+            return balanced_ranges(connection, self.table, integers[0], self.connections, texts)
+        if texts and self.key:
+            return text_ranges(self.database, connection, self.table, texts[0], self.connections)
         return None
 
     def _prepare(self, connection: Connection) -> dict[str, str]:

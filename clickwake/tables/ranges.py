@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from clickwake.tables.database import Connection, Database
@@ -35,24 +36,35 @@ def _closer_look(connection: Connection, table: str, column: str, cell: _Cell) -
     return [_Cell(*row) for row in found]
 
 
-def balanced_ranges(connection: Connection, table: str, column: str, readers: int) -> list[str]:
-    """Up to `readers` conditions on an integer column; every row meets exactly one of them."""
-    whole = _Cell(*connection.integers(f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {table}")[0])
-    share = whole.rows / readers
-    cells, pending = [], [whole] if whole.rows else []
+def balanced_ranges(
+    connection: Connection, table: str, column: str, readers: int, texts: Sequence[str] = ()
+) -> list[str]:
+    """Up to `readers` conditions on an integer column; every row meets exactly one of them.
+
+    A value, or null, that has rows for several readers is shared out by the lengths of the columns `texts`.
+    """
+    [(*extent, rows)] = connection.integers(
+        f"SELECT MIN({column}), MAX({column}), COUNT({column}), COUNT(*) FROM {table}"
+    )
+    cells, pending = [], [whole] if (whole := _Cell(*extent)).rows else []
     while pending:
         cell = pending.pop()
-        if cell.rows > share / 2 and cell.low < cell.high:
+        if 2 * readers * cell.rows > rows and cell.low < cell.high:
             pending += _closer_look(connection, table, column, cell)
         else:
             cells.append(cell)
 
-    cuts, passed = [], 0
+    starts, passed = {0: whole.low}, 0
     for cell in sorted(cells):
-        if passed >= share * (len(cuts) + 1):
-            cuts.append(cell.low)
+        starts.setdefault(passed * readers // rows, cell.low)
         passed += cell.rows
-    return _between(column, cuts)
+    length = " + ".join(f"COALESCE(LENGTH({text}), 0)" for text in texts)
+    widths = (after - reader if texts else 1 for reader, after in pairwise([*starts, readers]))
+    return [
+        f"({condition}) AND MOD({length}, {width}) = {remainder}" if width > 1 else condition
+        for condition, width in zip(_between(column, [*starts.values()][1:]), widths)
+        for remainder in range(width)
+    ]
 
 
 def digest_ranges(column: str, readers: int) -> list[str]:

@@ -41,6 +41,14 @@ def test_readers_share_clumped_ids_evenly_and_miss_none(spark, database, readers
     assert max(shares.values()) <= 1.5 * len(rows) / readers
 
 
+def test_readers_share_a_hot_id_and_the_null_ids(spark, database):
+    rows = [(key, "x" * (number % 60)) for number, key in enumerate([*[7] * 300, *[None] * 300, *range(300)])]
+    table = JdbcTable(spark, "hot", COLUMNS, database, connections=9)
+    table.append(frame(spark, rows, COLUMNS))
+    assert bag(table.read()) == Counter(rows)
+    assert max(bag(table.read().select(F.spark_partition_id())).values()) <= 1.5 * len(rows) / 9
+
+
 @pytest.mark.parametrize("made_by_others", [False, True])
 def test_text_keyed_table_is_shared_among_readers_by_its_key_alone(spark, database, made_by_others):
     if made_by_others:
