@@ -20,19 +20,32 @@ from clickwake.llm.top_k import top_k_by_inner_product
 from clickwake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from clickwake.llm.warc_reader import header, read_indexes, read_records
 from clickwake.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_packages
-from clickwake.storage import scratch_folder
+from clickwake.storage import Folder, scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=2, seed=42)
 THRESHOLD = 0.7
+ROW_GROUP_BYTES, LEAST_TASK_BYTES = 128 << 20, 512 << 10
 # The documents whose labels each classifier never sees.
 TOXICITY_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 QUALITY_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 
 
+def _path(sf_dir: str, table: str) -> str:
+    return f"{sf_dir.rstrip('/')}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(_path(sf_dir, table))
+
+
+def read_spread(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    """A table for costly work on each row. One small file would be read by a single core, so it is dealt out."""
+    rows, files = read_table(spark, sf_dir, table), Folder(spark, _path(sf_dir, table))
+    if files.is_single_file() and files.size() <= ROW_GROUP_BYTES:
+        return rows.repartition(min(spark.sparkContext.defaultParallelism, files.size() // LEAST_TASK_BYTES + 1))
+    return rows
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -49,7 +62,7 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
-    return tokenized(read_table(spark, sf_dir, "documents"), tokenizer_dir).drop("token_ids")
+    return tokenized(read_spread(spark, sf_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
 EXACT_COPIES_SQL = r"""
@@ -63,17 +76,17 @@ WINDOW same AS (PARTITION BY plain)
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose texts are equal but for white space, and say which of each group stays."""
     digest = F.sha2(normalized(text_of("text")), 256)
-    return find_exact_copies(read_table(spark, sf_dir, "documents").withColumn("text_sha256", digest), ["text_sha256"])
+    return find_exact_copies(read_spread(spark, sf_dir, "documents").withColumn("text_sha256", digest), ["text_sha256"])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decide how often each document is taken, so that its source comes to its target share of words."""
-    return plan_mix(read_table(spark, sf_dir, "documents"), RECIPE)
+    return plan_mix(read_spread(spark, sf_dir, "documents"), RECIPE)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and its group of near copies."""
-    return find_near_copies(read_table(spark, sf_dir, "documents"), NEAR_COPIES)
+    return find_near_copies(read_spread(spark, sf_dir, "documents"), NEAR_COPIES)
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,7 +99,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+    return find_personal_data(read_spread(spark, sf_dir, "documents")).select(
         "doc_id",
         *map(count_of, KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"),
@@ -121,7 +134,7 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    return extract_main_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_main_text(read_spread(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
@@ -136,15 +149,15 @@ def _predictions(scored: DataFrame, held_out: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn toxicity from two thirds of the labels, and score every document."""
-    scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    scored = score_toxicity(read_spread(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
     return _predictions(scored, TOXICITY_HELD_OUT)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn quality from three quarters of the labels, and score every document."""
-    docs = read_table(spark, sf_dir, "documents")
-    model = fit_quality(docs, read_table(spark, sf_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"))
-    return _predictions(score_quality(docs, model), QUALITY_HELD_OUT)
+    labels = read_table(spark, sf_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
+    model = fit_quality(read_table(spark, sf_dir, "documents"), labels)
+    return _predictions(score_quality(read_spread(spark, sf_dir, "documents"), model), QUALITY_HELD_OUT)
 
 
 NEAREST_VECTORS_SQL = """

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.llm.labelled import labelled_sample, sigmoid
-from clickwake.llm.rows import text_of
+from clickwake.llm.rows import text_of, unused_name
 from clickwake.llm.workers import per_row
 from clickwake.plans.reuse import materialized
 
@@ -44,7 +44,9 @@ MAX_TRAINING_ROWS = 12_000
 MAX_FEATURES = 20_000
 # The log-likelihood ratio that some of very many harmless features reach by chance.
 CHANCE_EVIDENCE = 9.0
-SPARSITY, RIDGE = 0.01, 2.0
+SPARSITY, RIDGE = 0.002, 2.0
+# Per text. It keeps the base score near 2%, within reach of a single sure insult.
+BIAS_RIDGE = 0.005
 MAX_PASSES, NEWCOMERS_PER_PASS, TOLERANCE = 120, 20, 3e-3
 
 
@@ -192,7 +194,7 @@ def fit_toxicity(
     count, toxic = examples.agg(F.count("*"), F.sum("label")).first()
     if not count:
         return ToxicityModel({}, 0.0)
-    ridges = {BIAS: 1e-3, **_telling_features(examples, (toxic + 1) / (count + 2))}
+    ridges = {BIAS: BIAS_RIDGE * count, **_telling_features(examples, (toxic + 1) / (count + 2))}
     names = list(ridges)
     numbered = F.broadcast(spark.createDataFrame(pa.table({"name": names, "feature": np.int32(range(len(names)))})))
     entries = _text_entries(examples), _swap_entries(examples, max_rows)
@@ -218,4 +220,6 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
     """The rows that `score_toxicity` puts below the threshold, with all their columns."""
-    return docs.where(_score(docs, model, text_column) < threshold)
+    # A filter never passes a generator, so the scoring stays behind any repartitioning that is meant to spread it.
+    name, score = unused_name(docs, "score"), F.explode(F.array(_score(docs, model, text_column)))
+    return docs.withColumn(name, score).where(F.col(name) < threshold).drop(name)

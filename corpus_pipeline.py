@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on the folder's documents, and return the encoded mix."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_spread(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
