@@ -13,7 +13,6 @@ from clickwake.queries.stored_clicks import CLICK_TABLE, WRITTEN_BACK_SQL, click
 from clickwake.queries.workspace import Workspace
 from clickwake.session import batch_bytes
 from clickwake.sources.replay import replay_parquet
-from clickwake.storage import Folder
 from clickwake.streaming.handoff import append_and_follow
 from clickwake.streaming.ingest import append_once_each, for_each_screened, insert_stream
 from clickwake.streaming.printing import print_clicks
@@ -72,11 +71,11 @@ def replay_with_cancel(spark: SparkSession, sf_dir: str) -> DataFrame:
     clicks = replay_parquet(spark, files, REPLAYED_COLUMNS, work.path("cursor"), batch_bytes(spark), readers)
     sink = clicks.writeStream.format("parquet").option("path", work.path("received"))
 
-    # Spark logs a micro-batch's offsets as it begins, so the cancel falls in the middle of the first.
-    cancelled, begun = progress.start(sink), Folder(spark, f"{progress.path}/offsets")
+    # The cancel comes as soon as tasks are reading, and so falls in the middle of the first micro-batch.
+    cancelled, jobs = progress.start(sink), spark.sparkContext.statusTracker()
     try:
-        while not begun.has("0") and not cancelled.awaitTermination(0.02):
-            pass
+        while not (jobs.getJobIdsForGroup(cancelled.runId) or cancelled.lastProgress):
+            cancelled.awaitTermination(0.02)
     finally:
         cancelled.stop()
     resumed = progress.start(sink)
