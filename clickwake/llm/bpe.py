@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickwake.llm.rows import column, text_of
-from clickwake.llm.workers import Memo, ship_package, small_batches
+from clickwake.llm.workers import Memo, prepare_workers, small_batches
 
 IDS, DECODED = "token_ids ARRAY<INT>", "decoded STRING"
 # Tokenizer files write these bytes as themselves, and the others as the code points from 256 on.
@@ -225,7 +225,7 @@ def _converted(
     rows: DataFrame, keep: Sequence[str], source: Column, columns: str, convert: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:
     """The columns `keep`, and those made from `source`. These outgrow their input, so they leave in small batches."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     made = StructType.fromDDL(columns)
     chosen = rows.select(*(column(name) for name in keep if name.lower() not in made.names), source)
     schema = StructType([*chosen.schema.fields[:-1], *made])

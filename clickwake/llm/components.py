@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.llm.workers import ship_package
+from clickwake.llm.workers import prepare_workers
 from clickwake.plans.groups import look_up
 from clickwake.plans.reuse import materialized
 
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Links may repeat, and may join a node to itself.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     links = _contracted(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
     while not _are_stars(links):
         onward = links.groupBy("node").agg(F.min("root").alias("next")).withColumnRenamed("node", "root")

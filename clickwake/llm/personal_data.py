@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.llm.rows import column, text_of
-from clickwake.llm.workers import ship_package
+from clickwake.llm.workers import prepare_workers
 
 # Cyrillic and Greek letters and some punctuation, above the ASCII characters that they resemble.
 LOOK_ALIKES = str.maketrans(
@@ -158,7 +158,7 @@ def _spans_of(spark: SparkSession, text: Column) -> Column:
         found = [find_spans(text.as_py()) if clue else [] for text, clue in zip(texts, suspect)]
         return pa.array(found, pa.list_(ARROW_SPAN))
 
-    ship_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(search, SPANS)(text)
 
 

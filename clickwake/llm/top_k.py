@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwake.llm.rows import column
-from clickwake.llm.workers import ship_package
+from clickwake.llm.workers import prepare_workers
 from clickwake.plans.reuse import evaluated_once
 from clickwake.session import shuffle_partitions
 
@@ -172,7 +172,7 @@ def top_k_by_inner_product(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     vectors = _quantised(vectors, scale, id_column, vector_column)
     queries = _quantised(queries, scale, id_column, vector_column).groupBy("id").agg(F.min("values").alias("values"))
     count, width = vectors.select(F.count("*"), F.greatest(F.max(F.size("values")), F.lit(1))).first()

@@ -19,13 +19,25 @@ from pyspark.sql.types import DataType, StructType
 from clickwake.storage import Folder, passing_folder
 
 PACKAGE = Path(__file__).parent.parent
+ARROW_BYTES_SETTING, ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 BATCH_BYTES = 1 << 20
 BATCH_ROWS = 10_000
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the executors with the library, and bound the session's Arrow batches unless it has done so itself.
+
+    Spark's default batch holds tens of megabytes of documents, and both the JVM and Python keep
+    several such buffers. The bound must outlast this call, since it is read when a plan runs.
+    """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, ARROW_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that they need no installed copy."""
     if spark.sparkContext in _SUPPLIED or not PACKAGE.is_dir():
         return
@@ -41,7 +53,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def per_row(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
     """A column function that calls `function` on each row of Arrow batches, unpacking one row at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -53,7 +65,7 @@ def per_row(spark: SparkSession, function: Callable, returns: str) -> Callable[.
 
 def per_partition(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[Sequence]], columns: str) -> DataFrame:
     """Stream each partition's rows, as dictionaries, through a generator of tuples with the given columns."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def packed(results: list[Sequence]) -> pa.RecordBatch:
