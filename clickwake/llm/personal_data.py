@@ -39,7 +39,7 @@ HIDDEN_AT = (
 )
 # Every identifier, plain or disguised, holds one of these. Texts without any are not searched.
 CLUE = (
-    rf"(?i)[0-9@]|[^\x00-\xa0\xc0-\xff]|{'|'.join(DIGIT_NAMES)}"
+    rf"(?i)[0-9@]|[^\x00-\xa0\xc0-\xff]|\b(?:{'|'.join(DIGIT_NAMES)})\b"
     rf"|{OPENING}at|_at_|[^a-z]dot[^a-z]|{OPENING}\.|[._][a-z]+[ \xa0]at"
 )
 
