@@ -17,8 +17,8 @@ def column(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column in which null counts as empty."""
-    return F.coalesce(column(name), F.lit(""))
+    """A text column in which null counts as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name)), F.lit(""))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

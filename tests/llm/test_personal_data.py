@@ -95,6 +95,11 @@ def test_spark_skips_no_text_that_holds_a_span(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_bytes_that_are_not_utf8_count_as_one_character(spark):
+    docs = spark.range(1).selectExpr("concat(CAST(X'FF20' AS STRING), '10.0.0.1') AS text")
+    assert find_personal_data(docs).select("spans").first().spans == [("ip", 2, 10, False)]
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     texts = {None: None, "é nothing": "é nothing", "😀 jo@10.0.0.1, or jo [at] example.com!": "😀 [email], or [email]!"}
     assert dict(find_personal_data(documents(spark, enumerate(texts))).select("text", redacted()).collect()) == texts
