@@ -13,18 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickwake.llm.rows import column
 from clickwake.llm.workers import prepare_workers
-from clickwake.plans.reuse import evaluated_once
-from clickwake.session import shuffle_partitions
 
 INDEX_COLUMNS = "block BIGINT, ids ARRAY<BIGINT>, floors ARRAY<BIGINT>, slices BINARY"
 HIT_COLUMNS = "query_id BIGINT, id BIGINT, score BIGINT"
 VALUES_PER_BLOCK = 1 << 20
-QUERIES_PER_BLOCK = 256
+# A block of queries has a quarter of that, about as many bytes, unless smaller ones keep more cores busy.
+QUERY_SHARE, FEWEST_QUERIES = 4, 64
+MOST_TASKS = 200_000
 # Queries are added up together while their bitmaps of one weight, in 64-bit words, stay about this small.
 WORDS_AT_ONCE = 1 << 18
 LARGEST_VALUE, LARGEST_SCORE = 1 << 61, (1 << 63) - 1
@@ -153,6 +153,13 @@ def _quantised(rows: DataFrame, scale: float, id_column: str, vector_column: str
     return rows.where(usable).select(column(id_column).cast("long").alias("id"), values.alias("values"))
 
 
+def _grid(vectors: int, queries: int, width: int, cores: int) -> tuple[int, int]:
+    """Into how many blocks the vectors and the queries are dealt."""
+    blocks = vectors * width // VALUES_PER_BLOCK + 1
+    to_fill_cores = min(3 * cores // blocks, queries // FEWEST_QUERIES)
+    return blocks, max(QUERY_SHARE * queries * width // VALUES_PER_BLOCK + 1, to_fill_cores)
+
+
 def top_k_by_inner_product(
     vectors: DataFrame,
     queries: DataFrame,
@@ -176,14 +183,14 @@ def top_k_by_inner_product(
     vectors = _quantised(vectors, scale, id_column, vector_column)
     queries = _quantised(queries, scale, id_column, vector_column).groupBy("id").agg(F.min("values").alias("values"))
     count, width = vectors.select(F.count("*"), F.greatest(F.max(F.size("values")), F.lit(1))).first()
-    blocks, query_blocks = count * width // VALUES_PER_BLOCK + 1, queries.count() // QUERIES_PER_BLOCK + 1
+    blocks, query_blocks = _grid(count, queries.count(), width, spark.sparkContext.defaultParallelism)
 
     def dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
         return rows.withColumn(name, F.pmod(F.xxhash64("id", "values"), F.lit(parts)))
 
-    def sent_to_tiles(rows: DataFrame, name: str, parts: int):
-        copies = evaluated_once(rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))))
-        tasks = min(2 * blocks * query_blocks - 1, max(shuffle_partitions(spark), blocks))
+    def sent_to_tiles(rows: DataFrame, name: str, parts: int) -> GroupedData:
+        copies = rows.withColumn(name, F.expr(f"explode(sequence(0L, {parts - 1}))"))
+        tasks = min(2 * blocks * query_blocks - 1, MOST_TASKS)
         return copies.repartition(tasks, "block", "query_block").groupBy("block", "query_block")
 
     in_blocks = dealt(vectors, "block", blocks).groupBy("block")
