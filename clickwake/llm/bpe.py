@@ -34,7 +34,9 @@ VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 TO_BYTE = dict(enumerate(sorted(set(range(256)) - VISIBLE_BYTES), 256))
 # Added to a word's last byte, where a vocabulary marks word ends.
 WORD_END = 256
-KNOWN_WORDS, KNOWN_PAIRS = 600_000, 300_000
+KNOWN_WORDS = 500_000
+# A prime number of slots. A pair takes its slot from whichever held it before.
+PAIR_SLOTS = 1_000_003
 
 # The two usual ways in which tokenizer files cut text into words, and how the second normalises it first.
 SPACED_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -76,19 +78,13 @@ class WordCutter:
         return [text[start:end] for _, (start, end) in self._steps.pre_tokenizer.pre_tokenize_str(text)]
 
 
-class Encoder:
-    """Turns texts into token ids. Tokens and words are spelled in symbols, one character for each byte."""
+class Backtracker:
+    """Turns one word into token ids. Tokens and words are spelled in symbols, one character for each byte."""
 
-    def __init__(self, definition: dict):
-        model = definition["model"]
+    def __init__(self, model: dict):
         self._suffix = model["end_of_word_suffix"]
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        by_length = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
-        self._cut = WordCutter(definition)
         self._index_tokens(self._learn_merges(model["vocab"], model["merges"]))
-        self._compatible = Memo(self._stay_apart, KNOWN_PAIRS)
-        self._words = Memo(self._encode_word, KNOWN_WORDS)
+        self._pair_table = array("q", [-1]) * PAIR_SLOTS
 
     def _learn_merges(self, ids: dict[str, int], merges: list) -> dict[int, str]:
         """Note how and when each token is made, and spell those that some word can end up with."""
@@ -101,7 +97,7 @@ class Encoder:
         for rank, merge in enumerate(merges):
             first, second = merge.split(" ") if isinstance(merge, str) else merge
             pair, token = (ids[first], ids[second]), ids[first + second]
-            if pair[0] in spelled and pair[1] in spelled and self._stay_apart(pair):
+            if pair[0] in spelled and pair[1] in spelled and self._stay_apart(*pair):
                 spelled[token] = spelled[pair[0]] + spelled[pair[1]]
                 self._made_at[token], self._halves[token], self._merged_at[pair] = rank, pair, rank
         return spelled
@@ -120,9 +116,8 @@ class Encoder:
     def _as_word(self, symbols: str) -> str:
         return symbols[:-1] + chr(ord(symbols[-1]) + WORD_END) if self._suffix else symbols
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, the latest first, and see that none across their border came earlier."""
-        left, right = pair
         deadline = float("inf")
         while self._merged_at.get((left, right), deadline) >= deadline:
             if self._made_at[left] > self._made_at[right]:
@@ -134,7 +129,16 @@ class Encoder:
                 return True
         return False
 
-    def _encode_word(self, word: str) -> bytes:
+    def _compatible(self, left: int, right: int) -> int:
+        """Look a pair up in the compatibility table, which is filled as pairs are met."""
+        pair = left * len(self._length) + right
+        entry = self._pair_table[pair % PAIR_SLOTS]
+        if entry >> 1 != pair:
+            entry = self._pair_table[pair % PAIR_SLOTS] = pair << 1 | self._stay_apart(left, right)
+        return entry & 1
+
+    def encode(self, word: str) -> bytes:
+        """The word's ids as 32-bit integers."""
         length, shorter, compatible = self._length, self._shorter, self._compatible
         symbols = self._as_word(word.encode().decode("latin-1"))
         longest = {end + 1 - length[token]: token for end, token in self._matcher.iter(symbols)}
@@ -144,7 +148,7 @@ class Encoder:
                 dead_ends.add(position)
                 position -= length[tokens[-1]]
                 candidate = shorter[tokens.pop()]
-            elif position + length[candidate] in dead_ends or (tokens and not compatible[tokens[-1], candidate]):
+            elif position + length[candidate] in dead_ends or (tokens and not compatible(tokens[-1], candidate)):
                 candidate = shorter[candidate]
             else:
                 tokens.append(candidate)
@@ -152,6 +156,17 @@ class Encoder:
                 candidate = longest.get(position)
         return tokens.tobytes()
 
+
+class Encoder:
+    """Turns texts into token ids, and remembers those of frequent words."""
+
+    def __init__(self, definition: dict):
+        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        by_length = sorted(self._special, key=len, reverse=True)
+        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
+        self._cut = WordCutter(definition)
+        self._words = Memo(Backtracker(definition["model"]).encode, KNOWN_WORDS)
+
     def _encode_text(self, text: str) -> bytes:
         return b"".join(
             array("i", [self._special[part]])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
@@ -95,9 +95,9 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class Memo(dict):
-    """A function's results for short arguments; a hit runs no Python code.
+    """A function's results for short texts; a hit runs no Python code.
 
-    When it is full, the newest quarter is forgotten, since frequent arguments come early.
+    When it is full, the newest quarter is forgotten, since frequent texts come early.
     """
 
     LONGEST_KEY = 64
@@ -107,7 +107,7 @@ class Memo(dict):
         self._function = function
         self._capacity = capacity
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str):
         value = self._function(key)
         if len(key) <= self.LONGEST_KEY:
             if len(self) >= self._capacity:
