@@ -11,11 +11,14 @@ harder its weight is held to zero, so the rare words of a long text do not add u
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +42,8 @@ WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 # A feature of every text, under a name that no word has.
 BIAS = "*"
-STEM_LENGTHS = (4, 5, 6, 7)
+# A stem is written with one wildcard for each letter of the ending that was cut off.
+WILDCARD, ENDING_LENGTHS, SHORTEST_STEM = "?", (1, 2, 3, 4), 3
 MAX_TRAINING_ROWS = 12_000
 MAX_FEATURES = 20_000
 # The log-likelihood ratio that some of very many harmless features reach by chance.
@@ -50,10 +54,18 @@ BIAS_RIDGE = 0.005
 MAX_PASSES, NEWCOMERS_PER_PASS, TOLERANCE = 120, 20, 3e-3
 
 
-def features(text: str) -> set[str]:
-    """A text's words in lower case, and their stems."""
+def _words(text: str) -> set[str]:
+    """A text's words in lower case. What may be a plural also counts as its singular."""
     words = set(WORD.findall(" ".join(set(text.lower().split()))))
-    return words.union(*([word[:length] for word in words] for length in STEM_LENGTHS))
+    return words.union([word[:-1] for word in words if word[-1] == "s" and len(word) > SHORTEST_STEM])
+
+
+def features(text: str) -> set[str]:
+    """A text's words and their stems. `idiot??` is shared by inflected forms, but not by longer compounds."""
+    words = _words(text)
+    return words.union(
+        [word[:-cut] + WILDCARD * cut for cut in ENDING_LENGTHS for word in words if len(word) - cut >= SHORTEST_STEM]
+    )
 
 
 @dataclass(frozen=True)
@@ -63,8 +75,18 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    @functools.cached_property
+    def _by_ending(self) -> list[tuple[itemgetter, dict[str, float]]]:
+        """For each length of ending, how to cut it off and the weights by stem, so that scoring spells no features."""
+        tables = defaultdict(dict)
+        for name, weight in self.weights.items():
+            tables[name.count(WILDCARD)][name.rstrip(WILDCARD)] = weight
+        return [(itemgetter(slice(-cut or None)), table) for cut, table in tables.items()]
+
     def probability(self, text: str) -> float:
-        return float(sigmoid(self.bias + math.fsum(map(self.weights.get, features(text) & self.weights.keys()))))
+        words = _words(text)
+        found = (table[stem] for stem_of, table in self._by_ending for stem in table.keys() & map(stem_of, words))
+        return float(sigmoid(self.bias + math.fsum(found)))
 
 
 class IdentitySwapper:

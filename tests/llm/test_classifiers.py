@@ -8,10 +8,10 @@ import zlib
 import numpy as np
 import pytest
 
-from clickwake.llm.labelled import labelled_sample
+from clickwake.llm.labelled import labelled_sample, sigmoid
 from clickwake.llm.quality import fit_hinge, fit_quality, log_count_ratios, score_quality
 from clickwake.llm.queries import quality_scores, toxicity_scores
-from clickwake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from clickwake.llm.toxicity import ToxicityModel, drop_toxic, features, fit_toxicity, score_toxicity
 from tests.llm.support import DOCS, documents, prose, sample_rows
 from tests.support import bag, land
 
@@ -46,6 +46,25 @@ def test_counterfactual_penalty_clears_neutral_mentions_but_not_insults(training
     assert min(map(fair.probability, ["You dolt!", "Christian NITWITS", "fine words " * 100_000 + "dunce"])) > 0.7
 
 
+def test_unseen_inflections_of_an_insult_are_caught_but_not_its_compounds(spark):
+    draw, docs = random.Random(2), []
+    for doc_id in range(400):
+        ending = "".join(draw.choices("aeioklmn", k=6 if doc_id % 8 else 2))
+        docs.append((doc_id, f"{prose(draw, 30)} dummkopf{ending}"))
+    labels = [(doc_id, 1, int(doc_id % 8 == 0)) for doc_id, _ in docs]
+    model = fit_toxicity(documents(spark, docs), documents(spark, labels, LABELS))
+    assert model.probability("Dummkopfzu") > 0.7
+    assert model.probability("Dummkopfzuzuzu") < 0.1
+
+
+@pytest.mark.parametrize("text", ["", "s is bus", "Dolts, dolt and DOLTISH dolts?", "größte Übels _ 12345"])
+def test_score_adds_each_feature_of_the_text_once(text):
+    known = sorted(features("a bus dolt doltery größer übel 12399"))
+    model = ToxicityModel({name: 0.01 * place for place, name in enumerate(known, 1)}, -1.0)
+    logit = model.bias + sum(model.weights.get(name, 0) for name in features(text))
+    assert model.probability(text) == pytest.approx(sigmoid(logit))
+
+
 def test_filter_drops_the_toxic_rows_and_changes_no_other(training):
     docs, labels = training
     assert bag(drop_toxic(docs, fit_toxicity(docs, labels))) == bag(docs.where("doc_id % 5 > 0"))
