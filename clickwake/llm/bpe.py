@@ -38,10 +38,10 @@ KNOWN_WORDS = 500_000
 # A prime number of slots. A pair takes its slot from whichever held it before.
 PAIR_SLOTS = 1_000_003
 
-# The two usual ways in which tokenizer files cut text into words, and how the second normalises it first.
-SPACED_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-BARE_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-BARE_SPLIT = {"type": "Split", "pattern": {"Regex": BARE_WORDS.pattern}, "behavior": "Removed", "invert": True}
+# How a tokenizer file that drops white space cuts text into words, and how it normalises the text first.
+CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+BARE_WORDS = CONTRACTIONS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BARE_SPLIT = {"type": "Split", "pattern": {"Regex": BARE_WORDS}, "behavior": "Removed", "invert": True}
 FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
@@ -51,6 +51,18 @@ def settled_characters() -> str:
     return "".join(symbol for symbol in symbols if ucd_3_2_0.category(symbol) not in ("Cn", "Cs", "Co"))
 
 
+def _word_pattern(characters: str, spaced: bool) -> re.Pattern:
+    """One of the two usual ways to cut text of these characters: with the white space between words, or without.
+
+    Written out as plain sets, the Unicode classes are matched twice as fast.
+    """
+    letter, number, space = (re.escape("".join(regex.findall(kind, characters))) for kind in (r"\pL", r"\pN", r"\s"))
+    other = f"[^{space}{letter}{number}]"
+    if spaced:
+        return re.compile(f" ?[{letter}]++|{CONTRACTIONS}| ?[{number}]+| ?{other}+|[{space}]+(?![^{space}])|[{space}]+")
+    return re.compile(f" ?+([{letter}]++|{CONTRACTIONS}|[{number}]|{other}+)")
+
+
 class WordCutter:
     """Normalises text and cuts it into words as a tokenizer file says.
 
@@ -61,19 +73,22 @@ class WordCutter:
     def __init__(self, definition: dict):
         without_model = {**definition, "model": {**definition["model"], "vocab": {}, "merges": []}}
         self._steps = tokenizers.Tokenizer.from_str(json.dumps(without_model))
-        self._unsettled = re.compile(f"[^{re.escape(settled_characters())}]")
         normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"]
         self._spaced = not normalizer and splitter.get("use_regex")
         self._bare = normalizer.get("normalizers") == FOLDING and [
             step for step in splitter.get("pretokenizers", ()) if step.get("use_regex", True)
         ] == [BARE_SPLIT]
+        settled = settled_characters()
+        self._unsettled = re.compile(f"[^{re.escape(settled)}]")
+        # Some settled capitals got their small letters only later.
+        self._words = _word_pattern("".join(sorted({*settled, *settled.lower()})), self._spaced)
 
     def __call__(self, text: str) -> list[str]:
         if self._spaced and not self._unsettled.search(text):
-            return SPACED_WORDS.findall(text)
+            return self._words.findall(text)
         if self._bare and not self._unsettled.search(text):
             # Letters are lowered one by one, without Python's rule for a final sigma.
-            return BARE_WORDS.findall(normalize("NFC", text).replace("Σ", "σ").lower())
+            return self._words.findall(normalize("NFC", text).replace("Σ", "σ").lower())
         text = self._steps.normalizer.normalize_str(text) if self._steps.normalizer else text
         return [text[start:end] for _, (start, end) in self._steps.pre_tokenizer.pre_tokenize_str(text)]
 

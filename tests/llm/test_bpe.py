@@ -18,6 +18,7 @@ from tests.support import bag
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 ODD_TEXTS = ["", " \n\t ", "ΟΔΟΣ İstanbul e\u0301", "it's WE'LL !'s", "a<|endoftext|>b <|ENDOFTEXT|>"]
 ODD_TEXTS += ["x\x1cy\xa0z\x00", "a" * 5000, "=" * 777 + "-" * 333, "1234 ½ 😀😀 日本語", "</w> ₜ\u0301"]
+ODD_TEXTS += ["a" + " " * 100_000 + "\n 's  'd\u2003\x85 b "]
 
 
 @pytest.mark.parametrize("file", FILES)
