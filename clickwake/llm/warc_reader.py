@@ -9,7 +9,6 @@ a single huge package is read by many tasks.
 from __future__ import annotations
 
 import gzip
-import io
 import itertools
 import json
 import zlib
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.llm.workers import per_partition
-from clickwake.llm.zip_directory import DEFLATED, STORED, Member, read_directory
+from clickwake.llm.zip_directory import STORED, Member, read_directory
 from clickwake.session import shuffle_partitions
 from clickwake.storage import arrow_location
 
@@ -30,7 +29,7 @@ RECORDS = "warc_head STRING, http_head STRING, payload BINARY"
 # Records that start in the same stretch of a package go to one task, which fetches neighbours together.
 STRETCH_BYTES = 4 << 20
 MAX_GAP_BYTES = 64 << 10
-GZIP_MAGIC = b"\x1f\x8b"
+GZIP_MAGIC, GZIP_WBITS = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
 
 
@@ -40,14 +39,20 @@ def list_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") ->
     return files.select(F.col("path").alias("package"))
 
 
+def _gunzipped(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Inflate a series of gzip members, which need not end where a chunk does."""
+    inflater = None
+    for chunk in chunks:
+        while chunk:
+            inflater = inflater or zlib.decompressobj(GZIP_WBITS)
+            yield inflater.decompress(chunk)
+            chunk, inflater = inflater.unused_data, None if inflater.eof else inflater
+    if inflater:
+        raise ValueError("a gzipped index is cut off")
+
+
 def _index_chunks(file: pa.NativeFile, index: Member) -> Iterator[bytes]:
-    stream = file.get_stream(index.data_offset(file), index.stored_size)
-    if index.method == STORED and index.name.endswith(".gz"):
-        stream = pa.CompressedInputStream(stream, "gzip")
-    elif index.method not in (STORED, DEFLATED) or index.name.endswith(".gz"):
-        raise ValueError(f"{index.name} is compressed in a way that is not supported")
-    chunks = iter(lambda: stream.read(io.DEFAULT_BUFFER_SIZE), b"")
-    return map(zlib.decompressobj(-zlib.MAX_WBITS).decompress, chunks) if index.method == DEFLATED else chunks
+    return _gunzipped(index.chunks(file)) if index.name.endswith(".gz") else index.chunks(file)
 
 
 def _index_entries(chunks: Iterable[bytes]) -> Iterator[dict]:
@@ -90,7 +95,7 @@ def _locate(packages: Iterator[dict]) -> Iterator[tuple]:
         with _open(package) as file:
             try:
                 yield from _locations_in(package, file)
-            except ValueError as error:
+            except (ValueError, LookupError, zlib.error) as error:
                 raise ValueError(f"{package}: {error}") from error
 
 

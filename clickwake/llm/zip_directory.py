@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import struct
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 
 STORED, DEFLATED = 0, 8
+# On an object store, each read is a request.
+CHUNK_BYTES = 256 << 10
 # Signatures and layouts of the ZIP format's records; padding stands for the fields not needed here.
 END = b"PK\x05\x06", struct.Struct("<4s8xIIH")
 ZIP64_LOCATOR = b"PK\x06\x07", struct.Struct("<4s4xQ4x")
 ZIP64_END = b"PK\x06\x06", struct.Struct("<4s36xQQ")
-CENTRAL_HEADER = b"PK\x01\x02", struct.Struct("<4s4xHH8xIIHHH8xI")
+CENTRAL_HEADER = b"PK\x01\x02", struct.Struct("<4s4xHH4xIIIHHH8xI")
 LOCAL_HEADER = b"PK\x03\x04", struct.Struct("<4s22xHH")
 ZIP64_EXTRA, MOVED_TO_ZIP64, LONGEST_COMMENT, UTF8_FLAG = 0x0001, 0xFFFFFFFF, 0xFFFF, 0x0800
 
@@ -34,11 +38,26 @@ class Member:
     method: int
     stored_size: int
     header_offset: int
+    checksum: int
 
     def data_offset(self, file: pa.NativeFile) -> int:
         """Where the member's bytes start. Only its local header tells, since that has extra fields of its own."""
         return self.header_offset + LOCAL_HEADER[1].size + sum(_read(LOCAL_HEADER, file, self.header_offset))
 
+    def chunks(self, file: pa.NativeFile) -> Iterator[bytes]:
+        """The member's content, piece by piece. At its end, it is held against the directory's checksum."""
+        if self.method not in (STORED, DEFLATED):
+            raise ValueError(f"{self.name} is compressed in a way that is not supported")
+        stream, checksum = file.get_stream(self.data_offset(file), self.stored_size), 0
+        chunks = iter(lambda: stream.read(CHUNK_BYTES), b"")
+        if self.method == DEFLATED:
+            chunks = map(zlib.decompressobj(-zlib.MAX_WBITS).decompress, chunks)
+        for chunk in chunks:
+            checksum = zlib.crc32(chunk, checksum)
+            yield chunk
+        if checksum != self.checksum:
+            raise ValueError(f"damaged ZIP file: {self.name} does not match its checksum")
+
 
 def _locate_directory(file: pa.NativeFile) -> tuple[int, int]:
     """The central directory's size and offset, from the ZIP64 end record if there is one."""
@@ -73,11 +92,11 @@ def read_directory(file: pa.NativeFile) -> dict[str, Member]:
     directory, members, at = file.read_at(*_locate_directory(file)), {}, 0
     while at < len(directory):
         header = _unpack(CENTRAL_HEADER, directory, at)
-        flags, method, stored, size, name_size, extra_size, comment_size, offset = header
+        flags, method, checksum, stored, size, name_size, extra_size, comment_size, offset = header
         name_at = at + CENTRAL_HEADER[1].size
         extra_at = name_at + name_size
         name = directory[name_at:extra_at].decode("utf-8" if flags & UTF8_FLAG else "cp437")
         _, stored, offset = _widened([size, stored, offset], directory[extra_at : extra_at + extra_size])
-        members[name] = Member(name, method, stored, offset)
+        members[name] = Member(name, method, stored, offset, checksum)
         at = extra_at + extra_size + comment_size
     return members

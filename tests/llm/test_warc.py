@@ -14,7 +14,7 @@ import pytest
 from clickwake.llm.queries import ARCHIVED_PAGES_SQL, archive_pages
 from clickwake.llm.warc_reader import header, list_packages, read_indexes, read_records
 from clickwake.llm.warc_writer import PAGE_ID, write_packages, written_packages
-from clickwake.llm.zip_directory import ZIP64_END, read_directory
+from clickwake.llm.zip_directory import CHUNK_BYTES, ZIP64_END, read_directory
 from tests.llm.support import PAGES, assert_equals_sql, documents, prose
 from tests.support import bag, land
 
@@ -95,6 +95,31 @@ def test_package_that_cannot_be_range_read_fails_by_name(spark, tmp_path, flaw):
         read_indexes(list_packages(spark, str(tmp_path))).collect()
 
 
+@pytest.mark.parametrize("old, new", [(b"\norg,", b"\n!rg,"), (b'"offset"', b'"offsex"')], ids=["hidden", "garbled"])
+def test_damaged_index_line_fails_by_name(spark, tmp_path, old, new):
+    write_packages(documents(spark, ROWS[:3], PAGES).coalesce(1), str(tmp_path))
+    [path] = tmp_path.glob("*.wacz")
+    path.write_bytes(path.read_bytes().replace(old, new, 1))
+    with pytest.raises(Exception, match=path.name):
+        read_indexes(written_packages(spark, str(tmp_path))).collect()
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_long_gzipped_index_is_read_whole_unless_it_is_cut_off(spark, tmp_path, method):
+    def locations(index: bytes):
+        with zipfile.ZipFile(tmp_path / "long.wacz", "w") as package:
+            package.writestr("archive/a.warc", bytes(9000))
+            package.writestr("indexes/index.cdx.gz", index, method)
+        return read_indexes(list_packages(spark, str(tmp_path))).collect()
+
+    entries = ({"url": str(offset), "filename": "a.warc", "offset": offset, "length": 1} for offset in range(9000))
+    index = b"".join(gzip.compress(f"key 0 {json.dumps(entry)}\n".encode()) for entry in entries)
+    assert len(index) > 2 * CHUNK_BYTES
+    assert sorted(int(row.url) for row in locations(index)) == list(range(9000))
+    with pytest.raises(Exception, match="long.wacz: a gzipped index is cut off"):
+        locations(index[:-20])
+
+
 @pytest.mark.parametrize("kept_bytes", [0, 3, 200])
 def test_cut_off_file_is_no_zip(tmp_path, kept_bytes):
     foreign_package(tmp_path / "whole.wacz", {"a:": b"body"})
