@@ -11,6 +11,7 @@ import bisect
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,13 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.llm.rows import column, text_of
-from clickwake.llm.workers import prepare_workers
+from clickwake.llm.workers import per_row, prepare_workers
 
 # Cyrillic and Greek letters and some punctuation, above the ASCII characters that they resemble.
 LOOK_ALIKES = str.maketrans(
     "авекмнорстухіјѕһԁԛԝАВЕКМНОРСТУХІЈЅαεικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ‐‑‒–−。",
     "abekmhopctyxijshdqwABEKMHOPCTYXIJSaeikvoptuxABEZHIKMNOPTYX-----.",
 )
+# Letters that pass for digits. They count as such in a word of digits, or between two parts of a number.
+LETTER_DIGITS = str.maketrans("OoIl", "0011")
+LETTERED_NUMBER = r"\b(?=[0-9]*+[OoIl])(?:[OoIl]*+[0-9][0-9OoIl]*+\b|(?<=[0-9][.-])[OoIl]++(?=[.-][0-9]))"
 DIGIT_NAMES = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
 DIGIT_NAME = f"(?a:{'|'.join(DIGIT_NAMES)})"
 OPENING, CLOSING = r"[\[({<] ?", r" ?[\])}>]"
@@ -99,6 +103,9 @@ TRANSDUCERS = [
         re.compile(rf"\b({DIGIT_NAME})\b(?:[ ,-]{{1,2}}(?={DIGIT_NAME}\b))?", re.IGNORECASE),
         lambda match: str(DIGIT_NAMES.index(match[1].lower())),
     ),
+    (re.compile(LETTERED_NUMBER), lambda match: match[0].translate(LETTER_DIGITS)),
+    (re.compile(r"\b(?:double|(triple))[ -]([0-9])", re.IGNORECASE), lambda match: match[2] * (3 if match[1] else 2)),
+    (re.compile(r"(?<=[0-9])(?:[ -][Oo][Hh])++[ -](?=[0-9])"), lambda match: "0" * match[0].lower().count("oh")),
     (re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE), lambda match: "+"),
     (regex.compile(HIDDEN_AT, regex.IGNORECASE), lambda match: "@"),
     (regex.compile(HIDDEN_DOT, regex.IGNORECASE), lambda match: "."),
@@ -172,15 +179,19 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return docs.withColumn("spans", _spans_of(docs.sparkSession, text_of(text_column)))
 
 
-def redacted(text_column: str = "text", spans_column: str = "spans") -> Column:
-    """A text with a mark such as `[email]` in place of each span. Overlapping spans share the first one's mark."""
-    text = column(text_column)
-    spans = F.sort_array(F.transform(column(spans_column), lambda span: F.struct(span.start, span.end, span.kind)))
+def _redact(text: str, spans: list[dict] | None) -> str:
+    pieces, done = [], 0
+    for start, end, kind in sorted(map(itemgetter("start", "end", "kind"), spans or ())):
+        if start >= done:
+            pieces += text[done:start], f"[{kind}]"
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
 
-    def cover(state: Column, span: Column) -> Column:
-        before = F.substring(text, (state.done + 1).cast("int"), (span.start - state.done).cast("int"))
-        grown = F.when(span.start >= state.done, F.concat(state.text, before, F.lit("["), span.kind, F.lit("]")))
-        return F.struct(grown.otherwise(state.text).alias("text"), F.greatest(state.done, span.end).alias("done"))
+def redacted(text_column: str = "text", spans_column: str = "spans") -> Column:
+    """A text with a mark such as `[email]` in place of each span. Overlapping spans share the first one's mark.
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
-    return F.aggregate(spans, start, cover, lambda end: F.concat(end.text, F.substr(text, (end.done + 1).cast("int"))))
+    The text is copied once, however many spans it has. Null stays null.
+    """
+    redact = per_row(SparkSession.active(), _redact, "STRING")
+    return F.when(column(text_column).isNotNull(), redact(text_of(text_column), column(spans_column)))

@@ -28,14 +28,20 @@ DISGUISES = {
     "ﬁona@example.com": "email",
     "ｊｏ at ｅｘａｍｐｌｅ ｄｏｔ org": "email",
     "192[.]0[.]2[.]17": "ip",
+    "l92.O.2.I7": "ip",
     "one nine two dot zero dot two dot one seven": "ip",
     "４１１１ １１１１ １１１１ １１１１": "card",
     "Four one one one 1111 1111 one-one-one-one": "card",
+    "4l11 1111 11I1 111l": "card",
+    "four triple one 1111 1111 11 double one": "card",
+    "+1 555 O1O O123": "phone",
+    "plus one triple five oh one oh oh one two three": "phone",
     "plus one five five five zero one zero zero one two three": "phone",
     "+١ ٥٥٥ ٠١٠ ٠١٢٣": "phone",
 }
 CLEAN = ["Meet me at noon. Come at one, two or three.", "Read it at example.com", "a polka dot dress, plus one hat"]
 CLEAN += ["Привет, это обычный текст.", "version 1.2.3 of 2025-03-01", "300.1.2.3", "4111 1111 1111 1112", "ſix ſeven"]
+CLEAN += ["Take 1.2.3.I did.", "Oh, a double 6 and 10l of oil"]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -79,7 +85,9 @@ def test_plain_spans_are_those_of_the_plain_patterns():
         assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "+1 ", "a@", "a.", " at a", "one ", "\u200b", " "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1 ", "1.", "+1 ", "a@", "a.", " at a", "one ", "\u200b", " ", "l", "1O", " oh"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     assert find_spans(f"{unit * 100_000} ! jo@example.com")[0].kind == "email"
@@ -105,6 +113,11 @@ def test_redaction_covers_overlapping_spans_once(spark):
     assert dict(find_personal_data(documents(spark, enumerate(texts))).select("text", redacted()).collect()) == texts
 
 
+def test_long_list_of_addresses_is_redacted_whole(spark):
+    found = find_personal_data(documents(spark, [(1, "é jo@example.com\n" * 100_000)]))
+    assert found.select(redacted()).first()[0] == "é [email]\n" * 100_000
+
+
 def test_sample_report_equals_brute_force(spark, sample_dir):
     expected = Counter()
     for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
