@@ -153,6 +153,12 @@ def _quantised(rows: DataFrame, scale: float, id_column: str, vector_column: str
     return rows.where(usable).select(column(id_column).cast("long").alias("id"), values.alias("values"))
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Repeats of a row share a block. No more than k of them can be among any k best, so a hot row never fills it."""
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return vectors.groupBy("id", "values").count().withColumn("count", repeats).drop("count")
+
+
 def _grid(vectors: int, queries: int, width: int, cores: int) -> tuple[int, int]:
     """Into how many blocks the vectors and the queries are dealt."""
     blocks = vectors * width // VALUES_PER_BLOCK + 1
@@ -193,7 +199,7 @@ def top_k_by_inner_product(
         tasks = min(2 * blocks * query_blocks - 1, MOST_TASKS)
         return copies.repartition(tasks, "block", "query_block").groupBy("block", "query_block")
 
-    in_blocks = dealt(vectors, "block", blocks).groupBy("block")
+    in_blocks = dealt(_contenders(vectors, k), "block", blocks).groupBy("block")
     index = in_blocks.applyInArrow(lambda rows: _build_block(rows, width), INDEX_COLUMNS)
     asked = dealt(queries.withColumn("values", F.slice("values", 1, width)), "query_block", query_blocks)
     tiles = sent_to_tiles(index, "query_block", query_blocks).cogroup(sent_to_tiles(asked, "block", blocks))
