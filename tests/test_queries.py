@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -21,7 +23,7 @@ from clickwake.queries import (
 from clickwake.queries.shop import BINLOG_VIEWS_SQL
 from clickwake.queries.workspace import Workspace
 from clickwake.session import BATCH_BYTES_SETTING
-from tests.support import assert_equals_sql, bag, plan_of, run_sql
+from tests.support import assert_equals_sql, bag, land, plan_of, run_sql
 
 EXPECTED = {
     stored_clicks.scan_table: stored_clicks.STORED_CLICKS_SQL,
@@ -183,6 +185,35 @@ def test_query_equals_its_sql_and_sets_bad_rows_aside(spark, data_dir, workspace
         assert not quarantine.parts() or quarantine.read().isEmpty()
 
 
+@pytest.mark.parametrize(
+    "query, lines, table, key, text",
+    [
+        (shared_log.replicate_from_binlog, "binlog_lines", "click", "record_id", "url"),
+        (shared_log.join_wishes_to_counts, "cdc_lines", "click", "record_id", "url"),
+        (shared_log.join_wishes_to_counts, "cdc_lines", "wish_list", "wish_id", "owner"),
+    ],
+)
+def test_each_unusable_line_is_quarantined_once_with_its_reason(
+    spark, tmp_path, workspace, query, lines, table, key, text
+):
+    # A made-up event, and one way to damage it for each reason.
+    source = {"db": "test", "table": table, "file": "log.7", "pos": 4, "row": 0}
+    sound = {"op": "c", "seq": 1, "source": source, "after": {key: 1}}
+    damaged = {
+        "bad_json": [sound],
+        "no_source": sound | {"source": None},
+        "bad_op": sound | {"op": "x"},
+        "bad_seq": sound | {"seq": "1", "source": source | {"file": "log"}},
+        "no_image": sound | {"after": None},
+        "bad_key": sound | {"after": {}},
+        "bad_value": sound | {"after": {key: 1, text: 5}},
+    }
+    payloads = map(json.dumps, [*damaged.values(), sound])
+    land(tmp_path / f"{lines}.parquet", enumerate(payloads), "line_no BIGINT, payload STRING")
+    query(spark, str(tmp_path))
+    assert bag(workspace.quarantine().read().select("line_no", "_reason")) == Counter(enumerate(damaged))
+
+
 def test_inserts_by_name_reach_a_database(session_with_database, awkward_dir):
     counts = stored_clicks.insert_by_name(session_with_database, awkward_dir)
     assert_equals_sql(counts, awkward_dir, stored_clicks.STAGED_COUNTS_SQL)
