@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickwake.llm.components import connected_components
 from clickwake.llm.rows import column, keep_marked, row_key, text_of, with_keeper
 from clickwake.llm.workers import per_row
-from clickwake.plans.groups import look_up, with_group
+from clickwake.plans.groups import look_up, shuffled, with_group
 from clickwake.plans.reuse import materialized
 
 BITS = 64
@@ -113,7 +113,7 @@ def link_fingerprints(fingerprints: DataFrame, method: SimHash) -> DataFrame:
     entries = members.where(F.col("group_size") <= CROWD).unionByName(
         crowded.select("segment").distinct(), allowMissingColumns=True
     )
-    matches = _variants(entries, width, 0, "a").join(_variants(entries, width, 1, "b"), "variant")
+    matches = _variants(entries, width, 0, "a").join(shuffled(_variants(entries, width, 1, "b")), "variant")
     verified = f"coalesce(bit_count(a ^ b) BETWEEN 1 AND {method.max_distance}, true)"
     matches = materialized(matches.where(verified).select("a", "b"), "matches")
     beside_crowd = matches.where("isnull(a) != isnull(b)").select(F.coalesce("a", "b"))
