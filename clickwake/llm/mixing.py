@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.llm.rows import column, join_by_key, row_key, text_of, unused_name
-from clickwake.plans.groups import look_up
+from clickwake.plans.groups import look_up, shuffled
 from clickwake.plans.ordered import ranked
 from clickwake.plans.reuse import materialized
 
@@ -139,7 +139,7 @@ def _planned(docs: DataFrame, recipe: Recipe, id_column: str, text_column: str,
         .withColumn("owed", F.expr("size * (rate - floor(rate))"))
     )
     winners = _rounded_up(claims, sources.agg(F.max("entrants")).first()[0] or 0, recipe.seed)
-    return rated.join(winners.withColumn("extra", F.lit(1)), "row_key", "left").withColumn(
+    return rated.join(shuffled(winners.withColumn("extra", F.lit(1))), "row_key", "left").withColumn(
         "copies", F.expr("CAST(floor(rate) + coalesce(extra, 0) AS INT)")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.hashing import fingerprint
 from clickwake.functions.names import quoted
-from clickwake.plans.groups import fits_broadcast, with_group
+from clickwake.plans.groups import fits_broadcast, shuffled, with_group
 from clickwake.plans.reuse import materialized
 
 
@@ -48,7 +48,8 @@ def join_by_key(rows: DataFrame, key: Column, decided: DataFrame, how: str) -> D
     """Join rows to a stored table by its `row_key`. The rows are shuffled only if that table measures large."""
     name = unused_name(rows, "row_key")
     decided = decided.withColumnRenamed("row_key", name)
-    return rows.join(F.broadcast(decided) if fits_broadcast(decided) else decided, key == F.col(name), how).drop(name)
+    decided = F.broadcast(decided) if fits_broadcast(decided) else shuffled(decided)
+    return rows.join(decided, key == F.col(name), how).drop(name)
 
 
 def keep_marked(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:

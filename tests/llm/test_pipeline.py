@@ -6,12 +6,15 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from clickwake.llm import bpe
+from clickwake.plans import groups
 from clickwake.plans.reuse import materialized
 from tests.llm.support import DOCS, documents, prose
 from tests.llm.test_classifiers import LABELS, corpus
-from tests.support import bag, land
+from tests.support import bag, land, plan_of
 
 COLUMNS = f"{DOCS}, source STRING"
 
@@ -39,6 +42,25 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert bag(corpus_pipeline.run(spark, str(tmp_path)).drop("token_ids")) == bag(docs.drop("token_ids"))
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_copies, corpus_pipeline.mix])
+def test_decisions_that_measure_large_are_not_broadcast_on_an_estimate(
+    spark, tmp_path, monkeypatch, written_plans, stage
+):
+    draw = random.Random(7)
+    rows = [(doc_id, prose(draw, 20), ["web", "books", None][doc_id % 3]) for doc_id in range(60)]
+    land(tmp_path / "documents.parquet", [*rows, rows[0], (100, rows[1][1].upper(), "web")], COLUMNS)
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    expected = bag(stage(spark, docs, str(tmp_path)))
+
+    written_plans.clear()
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", -1)
+    result = stage(spark, docs, str(tmp_path))
+    assert bag(result) == expected
+    steps = "\n".join([*written_plans, plan_of(result)]).splitlines()
+    # However many the sources are, ranking them broadcasts only one row per partition.
+    assert [step for step in steps if "BroadcastHashJoin" in step and "[_range#" not in step] == []
+
+
 def test_no_documents_give_no_rows(spark, tmp_path, tokenizer_dir):
     land(tmp_path / "documents.parquet", [], COLUMNS)
     land(tmp_path / "labels.parquet", [], LABELS)
