Read the stored tallies once per batch in cdc_replicate_keyless

Symptom: Replicating a source without a key read 7.7 million rows for an input of 1.7 million.
Evidence: Each micro-batch scanned the stored per-row tallies twice, read back the tallies it had just written, and derived its keys three times.
Fix: Look the tallies up once by the batch's keys, add the batch to them in one aggregation, and feed both writes from that result. The stored state and the order of the writes stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 850 s, shuffle 3.12 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 176 -> 134 MB; at 6 GB of input CPU 2730 -> 2204 s, shuffle 19.37 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 25.75 -> 18.91 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 859 -> 767 s, shuffle 2.91 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 437 MB.

@@ -66,24 +66,32 @@ def _balance() -> Column:
     return F.sum(sign()).alias("_balance")
 
 
-def tally(changes: DataFrame) -> DataFrame:
+def tally(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each distinct row with `_balance`, its additions less its retractions, and when it was last added.
 
     `_added` is the position of any addition, and `_updated` that of a `+U`. Two plain maxima keep
-    this a hash aggregation, where the maximum of a struct would sort.
+    this a hash aggregation, where the maximum of a struct would sort. `earlier` tallies are added
+    in the same shuffle, by `combine_tallies`.
     """
-    added = F.expr(f"max(IF(op IN {ADDITIONS}, seq, NULL)) AS _added")
-    updated = F.expr("max(IF(op = '+U', seq, NULL)) AS _updated")
-    return changes.groupBy(*row_columns(changes)).agg(_balance(), added, updated)
+    added = F.when(is_addition(), F.col("seq")).alias("_added")
+    updated = F.expr("IF(op = '+U', seq, NULL) AS _updated")
+    singles = changes.select(*row_columns(changes), sign().alias("_balance"), added, updated)
+    return _summed(singles) if earlier is None else combine_tallies(earlier, singles)
 
 
 def _tallied_columns(tallies: DataFrame) -> list[str]:
-    return [name for name in tallies.columns if name not in ("_balance", "_added", "_updated")]
+    return [name for name in tallies.columns if name not in ("_balance", "_added", "_updated", "_changed")]
 
 
-def combine_tallies(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _summed(tallies: DataFrame, *more: Column) -> DataFrame:
     totals = F.expr("sum(_balance) AS _balance"), F.expr("max(_added) AS _added"), F.expr("max(_updated) AS _updated")
-    return earlier.unionByName(later).groupBy(*_tallied_columns(later)).agg(*totals)
+    return tallies.groupBy(*_tallied_columns(tallies)).agg(*totals, *more)
+
+
+def combine_tallies(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One tally for each row of either side. `_changed` tells whether `later` has a part in it."""
+    both = earlier.withColumn("_changed", F.lit(False)).unionByName(later.withColumn("_changed", F.lit(True)))
+    return _summed(both, F.bool_or("_changed").alias("_changed"))
 
 
 def newest_live(tallies: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -110,10 +110,14 @@ def replicate_keyless(
         target.merge(newest_live(tallies.read(), target.key), opening)
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        with cached(tally(new.drop("_content"))) as added:
-            tallies.merge(combine_tallies(tallies.lookup(added.select(target.columns)), added), batch)
-            keys = added.select(*target.key).distinct()
-            with cached(newest_live(tallies.lookup(keys), target.key)) as live:
+        # After a stop between the two writes, the stored tallies already count this batch.
+        uncounted = new.limit(0) if tallies.has(batch) else new
+        with (
+            cached(new.select(*target.key).distinct()) as keys,
+            cached(tally(uncounted.drop("_content"), tallies.lookup(keys))) as totals,
+        ):
+            tallies.merge(totals.where("_changed"), batch)
+            with cached(newest_live(totals, target.key)) as live:
                 target.merge(replacing(keys, live), batch)
 
     apply_once = once_each(apply, ["seq", "_content"], progress)
