Shuffle the changes once in changelog_materialize_unkeyed

Symptom: Materializing a 12 MB changelog with repeated keys shuffled 79 MB.
Evidence: Dropping repeats, tallying rows and picking each key's newest row each shuffled whole rows (32, 30 and 18 MB), and the first two hardly reduced them.
Fix: Partition by key once and run all three steps on one sort. A scan of the keys first finds hot ones, whose changes keep the spread-out plan so that no task gathers them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 258 -> 250 s, shuffle 0.83 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.44 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 647 -> 501 s, shuffle 5.14 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.58 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 262 -> 261 s, shuffle 0.79 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.42 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwake.functions.changes import ADDITIONS, is_addition, is_known_kind, kind_rank, sign
+from clickwake.functions.changes import is_addition, is_known_kind, kind_rank, sign
 from clickwake.functions.names import quoted
 from clickwake.operators.relational import select
 from clickwake.plans.repeat import repeat_rows
+from clickwake.plans.skew import has_hot_key
 
 
 def is_changelog(rows: DataFrame) -> bool:
@@ -66,26 +67,28 @@ def _balance() -> Column:
     return F.sum(sign()).alias("_balance")
 
 
-def tally(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def tally(changes: DataFrame, earlier: DataFrame | None = None, presorted: bool = False) -> DataFrame:
     """Each distinct row with `_balance`, its additions less its retractions, and when it was last added.
 
-    `_added` is the position of any addition, and `_updated` that of a `+U`. Two plain maxima keep
-    this a hash aggregation, where the maximum of a struct would sort. `earlier` tallies are added
-    in the same shuffle, by `combine_tallies`.
+    `_added` is the position of the last addition, and `_updated` equals it if that is a `+U`.
+    `earlier` tallies are added in the same shuffle, by `combine_tallies`. Without them, changes that
+    are `presorted` by row are tallied as they pass, with no hash table.
     """
     added = F.when(is_addition(), F.col("seq")).alias("_added")
     updated = F.expr("IF(op = '+U', seq, NULL) AS _updated")
     singles = changes.select(*row_columns(changes), sign().alias("_balance"), added, updated)
-    return _summed(singles) if earlier is None else combine_tallies(earlier, singles)
+    return _summed(singles, presorted=presorted) if earlier is None else combine_tallies(earlier, singles)
 
 
 def _tallied_columns(tallies: DataFrame) -> list[str]:
     return [name for name in tallies.columns if name not in ("_balance", "_added", "_updated", "_changed")]
 
 
-def _summed(tallies: DataFrame, *more: Column) -> DataFrame:
-    totals = F.expr("sum(_balance) AS _balance"), F.expr("max(_added) AS _added"), F.expr("max(_updated) AS _updated")
-    return tallies.groupBy(*_tallied_columns(tallies)).agg(*totals, *more)
+def _summed(tallies: DataFrame, *more: Column, presorted: bool = False) -> DataFrame:
+    # Spark takes the maximum of a struct from sorted rows, and keeps plain maxima in a hash table.
+    last = "max(struct(_added, _updated))" if presorted else "struct(max(_added) AS _added, max(_updated) AS _updated)"
+    totals = F.expr("sum(_balance) AS _balance"), F.expr(f"{last} AS _last")
+    return tallies.groupBy(*_tallied_columns(tallies)).agg(*totals, *more).select("*", "_last.*").drop("_last")
 
 
 def combine_tallies(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -101,12 +104,26 @@ def newest_live(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
     return tallies.where("_balance > 0").groupBy(*key).agg(newest.alias("newest")).select("newest.row.*")
 
 
+def _distinct_by_key(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each change once, partitioned by key and sorted by row, so that grouping by either needs no shuffle."""
+    same_row = Window.partitionBy(*row_columns(changes)).orderBy("seq", "op")
+    # Copies share a rank, which is the row number of only the first of them.
+    is_first = F.rank().over(same_row) == F.row_number().over(same_row)
+    return changes.repartition(*key).withColumn("_first", is_first).where("_first").drop("_first")
+
+
 def materialize_newest_live(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """A keyed table from a source that repeats keys: each key's newest row that is still there.
 
     Deleting the newer of two rows with one key brings the older one back. Repeated changes count once.
+
+    The changes are shuffled once, by key. Those of a hot key, which a scan finds beforehand, are
+    instead spread over all tasks and reduced step by step. Either way gives the same row.
     """
-    return newest_live(tally(changes.distinct()), key)
+    hot = has_hot_key(changes, key)
+    ordinary = changes if hot is None else changes.where(~hot)
+    rows = newest_live(tally(_distinct_by_key(ordinary, key), presorted=True), key)
+    return rows if hot is None else rows.union(newest_live(tally(changes.where(hot).distinct()), key))
 
 
 def rebuild_keyless(changes: DataFrame) -> DataFrame:
