Shuffle the source once per comparison in replica_repair

Symptom: Repairing a copy shuffled 71 MB for 6 MB of input.
Evidence: The source was shuffled by key to keep one row per key, and again (12 MB) because the comparison joined on a struct of that key. The confirming comparison repeated both.
Fix: Once null keys are quarantined, join on the plain key columns, which reuses the source's partitioning, and build the row structs after the join. Both comparisons still cover every row exactly.
Effect: at 1 GB of input CPU 338 -> 232 s, shuffle 0.72 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 761 -> 492 s, shuffle 4.92 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 397 -> 314 s, shuffle 0.72 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -38,11 +38,14 @@ def catch_up(copy: Table, events: DataFrame, quarantine: Sink) -> None:
     copy.merge(last_actions(set_aside(events, quarantine), copy.key))
 
 
-def repair(copy: Table, source: DataFrame) -> DataFrame:
-    """Make a copy equal to its source with the fewest changes, confirm it, and give the changes."""
-    changes = materialized(differences(copy.read(), source, copy.key), "repair")
+def repair(copy: Table, source: DataFrame, null_keys: bool = True) -> DataFrame:
+    """Make a copy equal to its source with the fewest changes, confirm it, and give the changes.
+
+    `null_keys` tells whether a key of the source may hold a null, as in `differences`.
+    """
+    changes = materialized(differences(copy.read(), source, copy.key, null_keys), "repair")
     copy.merge(changes.where("op <> '-U'").selectExpr("*", "op = '-D' AS _deleted"))
-    if not differences(copy.read(), source, copy.key).isEmpty():
+    if not differences(copy.read(), source, copy.key, null_keys).isEmpty():
         raise StillDifferent(f"table {copy.name} still differs from its source")
     return changes
 
@@ -64,4 +67,4 @@ def run_repair(spark: SparkSession, settings: Settings) -> DataFrame:
     """Make `target` hold just what `run_copy` takes from `source`, and give the changes that it took."""
     source, copy = _source_and_copy(spark, settings)
     keyed = set_aside(screen_keys(source, copy.key), open_quarantine(spark, settings.get("quarantine")))
-    return repair(copy, one_per_key(keyed, copy.key))
+    return repair(copy, one_per_key(keyed, copy.key), null_keys=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.changes import transition
@@ -14,11 +14,27 @@ from clickwake.operators.events import key_changes
 from clickwake.operators.timeline import Timeline
 
 
-def differences(copy: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The fewest changes, as `op` and the row, that make `copy` equal to `source`."""
+def differences(copy: DataFrame, source: DataFrame, key: Sequence[str], null_keys: bool = True) -> DataFrame:
+    """The fewest changes, as `op` and the row, that make `copy` equal to `source`.
+
+    Turn `null_keys` off if no key of `source` holds a null. A source that is partitioned by its key
+    then stays in place, where a join that matches nulls would shuffle it again.
+    """
+    columns = [quoted(name) for name in copy.columns]
     # As a struct, a key with nulls matches itself.
-    whole_key, row = F.struct(*key).alias("key"), F.struct(*copy.columns)
-    pairs = copy.select(whole_key, row.alias("old")).join(source.select(whole_key, row.alias("new")), "key", "full")
+    join_key = ["_key"] if null_keys else [quoted(name) for name in key]
+
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*columns, F.struct(*key).alias("_key")).alias(side)
+
+    def row_of(side: str, present: Column) -> Column:
+        return F.when(present, F.struct(*(f"{side}.{name}" for name in columns)))
+
+    matched = F.expr(" AND ".join(f"_copy.{name} = _source.{name}" for name in join_key))
+    in_source = F.isnotnull(f"_source.{join_key[0]}")
+    old, new = row_of("_copy", matched | ~in_source), row_of("_source", in_source)
+    joined = keyed(copy, "_copy").join(keyed(source, "_source"), matched, "full")
+    pairs = joined.select(old.alias("old"), new.alias("new"))
     return pairs.select(transition("old", "new")).select("op", "image.*")
 
 
